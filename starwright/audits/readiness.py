@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright import tables
@@ -12,9 +12,9 @@ from starwright.functions.dates import day_of
 from starwright.functions.money import sum_units
 from starwright.functions.text import customer_code, text_width
 from starwright.operators.constraints import any_null, domain_counts, repeated_keys
-from starwright.operators.lookup import lookup
-from starwright.operators.reshape import stack, union_all
+from starwright.operators.reshape import stack
 from starwright.plans.dimensions import DIMENSIONS, Dimension
+from starwright.plans.staging import LINE_KEY, lines_with_headers
 from starwright.schema import TEXT, Field, TableSpec
 from starwright.sources.extracts import Extracts, extract_name, open_extracts
 
@@ -37,15 +37,12 @@ _FED_FIELDS = {
     tables.ORDER_DETAILS: (tables.FACT_ORDERS.field("quantity"),),
 }
 
-# The links between source tables: the referring table and column, and the table it points at.
-_LINKS = (
-    (tables.ORDER_DETAILS, "order_id", tables.ORDERS),
-    (tables.ORDER_DETAILS, "product_id", tables.PRODUCTS),
-    (tables.ORDERS, "customer_id", tables.CUSTOMERS),
-    (tables.ORDERS, "ship_via", tables.SHIPPERS),
-    (tables.PRODUCTS, "supplier_id", tables.SUPPLIERS),
-    (tables.PRODUCTS, "category_id", tables.CATEGORIES),
-)
+# The links between source tables: each referring column and the table it points at.
+_LINKS = {
+    tables.ORDER_DETAILS: {"order_id": tables.ORDERS, "product_id": tables.PRODUCTS},
+    tables.ORDERS: {"customer_id": tables.CUSTOMERS, "ship_via": tables.SHIPPERS},
+    tables.PRODUCTS: {"supplier_id": tables.SUPPLIERS, "category_id": tables.CATEGORIES},
+}
 
 
 def check_domains(spark: SparkSession, location: str) -> DataFrame:
@@ -79,23 +76,18 @@ def check_fact_merge_keys(spark: SparkSession, location: str) -> DataFrame:
 
     ``surplus_quantity`` is what the load loses by keeping only the first of those orders.
     """
-    extracts = open_extracts(spark, location)
-    order_key = tables.ORDERS.primary_key
-    orders = (
-        extracts.table(tables.ORDERS)
-        .where(~any_null(["customer_id", "order_date"]))
-        .select(
-            *order_key,
+    lines = lines_with_headers(open_extracts(spark, location), "customer_id", "order_date")
+    kept_quantity = F.coalesce(F.min_by("quantity", "order_id"), F.lit(0))
+    return (
+        lines.where(~any_null(["customer_id", "order_date"]))
+        .select(*LINE_KEY, "quantity", "customer_id", "order_date")
+        .distinct()
+        .groupBy(
+            "source_db",
+            "product_id",
             customer_code().alias("customer_code"),
             day_of("order_date").alias("order_day"),
         )
-        .distinct()
-    )
-    lines = extracts.distinct(tables.ORDER_DETAILS, "quantity")
-    kept_quantity = F.coalesce(F.min_by("quantity", "order_id"), F.lit(0))
-    return (
-        lookup(lines, orders, order_key, "inner", profile=extracts.table(tables.ORDER_DETAILS))
-        .groupBy("source_db", "product_id", "customer_code", "order_day")
         .agg(
             F.count("*").alias("line_count"),
             F.min("order_id").alias("first_order_id"),
@@ -109,7 +101,13 @@ def check_fact_merge_keys(spark: SparkSession, location: str) -> DataFrame:
 def check_source_references(spark: SparkSession, location: str) -> DataFrame:
     """Count per source the links that are null or resolve at home, elsewhere or nowhere."""
     extracts = open_extracts(spark, location)
-    return union_all(_link_counts(extracts, *link) for link in _LINKS)
+
+    def counts(spec: TableSpec, links: dict[str, TableSpec]) -> DataFrame:
+        rows = extracts.distinct(spec)
+        per_link = {name: _link_counts(rows, name, extracts, links[name]) for name in links}
+        return stack(per_link, "column_name")
+
+    return stack({extract_name(spec): counts(spec, _LINKS[spec]) for spec in _LINKS}, "table_name")
 
 
 def source_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -137,37 +135,28 @@ def source_profile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _link_counts(extracts: Extracts, spec: TableSpec, column: str, target: TableSpec) -> DataFrame:
-    def value(name: str):
+def _link_counts(rows: DataFrame, column: str, extracts: Extracts, target: TableSpec) -> DataFrame:
+    def value(name: str) -> Column:
         return (customer_code(name) if target == tables.CUSTOMERS else F.col(name)).alias("value")
 
-    # Both sides shrink to a row per value and database first, so a popular value is no hot key.
-    own_columns = [column] if column not in spec.primary_key else []
-    referring = extracts.table(spec).select(*spec.primary_key, *own_columns).distinct()
-    used = referring.groupBy("source_db", value(column)).count()
-    holders = (
-        extracts.table(target)
-        .groupBy(value(target.primary_key[-1]))
-        .agg(F.collect_set("source_db").alias("databases"))
+    sides = {
+        "uses": rows.select("source_db", value(column)),
+        "holds": extracts.table(target).select("source_db", value(target.primary_key[-1])),
+    }
+    # One row per value and database is left for the window, however popular a value is.
+    per_value = (
+        stack(sides, "side")
+        .groupBy("value", "source_db")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )
     resolves = (
         F.when(F.isnull("value"), "null")
-        .when(F.isnull("databases"), "missing")
-        .when(F.array_contains("databases", F.col("source_db")), "own")
-        .otherwise("other")
+        .when(F.col("holds") > 0, "own")
+        .when(F.max("holds").over(Window.partitionBy("value")) > 0, "other")
+        .otherwise("missing")
     )
-    return (
-        used.join(holders, "value", "left")
-        .withColumn("resolves", resolves)
-        .groupBy(
-            F.lit(extract_name(spec)).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "source_db",
-        )
-        .agg(
-            *(
-                sum_units(F.when(F.col("resolves") == how, F.col("count"))).alias(f"{how}_rows")
-                for how in ("null", "own", "other", "missing")
-            )
-        )
+    counts = (
+        sum_units(F.when(F.col("resolves") == how, F.col("uses"))).alias(f"{how}_rows")
+        for how in ("null", "own", "other", "missing")
     )
+    return per_value.withColumn("resolves", resolves).groupBy("source_db").agg(*counts)

@@ -9,15 +9,13 @@ from starwright.functions.dates import date_key
 from starwright.functions.money import amount_or_zero, gross_total, sum_amount
 from starwright.functions.text import customer_code
 from starwright.operators.constraints import any_null
-from starwright.operators.lookup import lookup
 from starwright.plans.dimensions import load_dimensions
-from starwright.plans.facts import merge_facts, resolve_for_load
+from starwright.plans.facts import merge_lines, prepare_lines
 from starwright.plans.load import split_by_reason
-from starwright.plans.staging import LINE_KEY, raw_lines
+from starwright.plans.staging import LINE_KEY, lines_with_headers
 from starwright.sources.extracts import open_extracts
 from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import Warehouse, open_warehouse
-from starwright.tables import ORDERS
 
 _MERGE_OUTCOMES = ("matched", "refused", "inserted")
 
@@ -32,7 +30,7 @@ def reconcile_line_flow(spark: SparkSession, location: str) -> DataFrame:
     extracts = open_extracts(spark, location)
     with Scratch(spark) as scratch:
         rebuilt = {load.spec: load.rows() for load in load_dimensions(spark, extracts, scratch)}
-        resolved = resolve_for_load(extracts, Warehouse(rebuilt.get), scratch)
+        resolved = prepare_lines(extracts, Warehouse(rebuilt.get), scratch)
         delivered = (
             resolved.groupBy(*LINE_KEY, F.isnotnull("reason").alias("is_dropped"))
             .count()
@@ -46,7 +44,7 @@ def reconcile_line_flow(spark: SparkSession, location: str) -> DataFrame:
         )
         staged, _ = split_by_reason(resolved)
         merged = (
-            merge_facts(staged)
+            merge_lines(staged)
             .outcomes()
             .groupBy("source_db")
             .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in _MERGE_OUTCOMES))
@@ -61,20 +59,10 @@ def reconcile_daily_totals(spark: SparkSession, location: str) -> DataFrame:
 
     The sources are counted at the fact table's grain: the first line per product, customer and day.
     """
-    extracts = open_extracts(spark, location)
-    orders = (
-        extracts.table(ORDERS)
-        .where(~any_null(["customer_id", "order_date"]))
-        .select(
-            *ORDERS.primary_key,
-            customer_code().alias("customer_code"),
-            date_key("order_date").alias("date_key"),
-        )
-        .distinct()
-    )
     in_sources = (
-        lookup(raw_lines(extracts), orders, ORDERS.primary_key, "inner")
-        .groupBy("customer_code", "product_id", "date_key")
+        lines_with_headers(open_extracts(spark, location), "customer_id", "order_date")
+        .where(~any_null(["customer_id", "order_date"]))
+        .groupBy(customer_code(), "product_id", date_key("order_date").alias("date_key"))
         .agg(F.min_by(gross_total(), F.struct("source_db", "order_id")).alias("total"))
         .groupBy("date_key")
         .agg(F.count("*").alias("source_rows"), sum_amount("total").alias("source_total"))

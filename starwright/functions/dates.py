@@ -72,14 +72,24 @@ def in_calendar_range(key: ColumnOrName) -> Column:
     return as_column(key).between(key_of(FIRST_DAY), key_of(LAST_DAY))
 
 
+def is_calendar_key(key: ColumnOrName) -> Column:
+    """Whether a yyyymmdd key names a day of the calendar, unlike 0 or 20230230."""
+    month, day = key_month(key) % 100, as_column(key) % 100
+    # Every fourth year is a leap year from 1901 to 2099.
+    february = F.when(key_year(key) % 4 == 0, 29).otherwise(28)
+    days = F.when(month == 2, february).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    return in_calendar_range(key) & month.between(1, 12) & day.between(1, days)
+
+
 def calendar_day(key: ColumnOrName) -> Column:
-    """The calendar day that a yyyymmdd key names, or null for keys such as 0 and 20230230."""
-    key = as_column(key)
-    year, month = (key / 10000).cast("int"), key_month(key) % 100
-    # Counting months and days never raises; an impossible day spills into another month instead.
-    first_of_month = F.add_months(F.lit(date(1970, 1, 1)), (year - 1970) * 12 + month - 1)
-    day = F.date_add(first_of_month, (key % 100).cast("int") - 1)
-    return F.when(in_calendar_range(key) & (F.month(day) == month), day)
+    """The calendar day that a yyyymmdd key names, or null if there is none."""
+    day = F.make_date(key_year(key), key_month(key) % 100, as_column(key) % 100)
+    return F.when(is_calendar_key(key), day)
+
+
+def key_year(key: ColumnOrName) -> Column:
+    """The yyyy part of a date key, valid or not."""
+    return (as_column(key) / 10000).cast("int")
 
 
 def key_month(key: ColumnOrName) -> Column:
@@ -87,6 +97,12 @@ def key_month(key: ColumnOrName) -> Column:
     return (as_column(key) / 100).cast("int")
 
 
+def first_day_of(month: ColumnOrName) -> Column:
+    """The first day of a valid yyyymm month."""
+    month = as_column(month)
+    return F.make_date((month / 100).cast("int"), month % 100, F.lit(1))
+
+
 def month_partition(key: ColumnOrName) -> Column:
     """The storage partition of a date key. Stray keys share one, which bounds their number."""
     return F.when(in_calendar_range(key), key_month(key)).otherwise(UNDATED)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import key_of
 from starwright.functions.money import sum_units
-from starwright.reports.star import dated, with_category
+from starwright.reports.star import dated, with_category, with_order_day
 from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import open_warehouse
 
@@ -38,13 +38,15 @@ def category_demand_forecast(
     """
     warehouse = open_warehouse(spark, location)
     last_day = start + timedelta(days - 1)
+    facts = dated(warehouse.facts).where(F.col("order_date_key") <= key_of(last_day))
     per_key = (
-        with_category(warehouse.facts.where(F.col("order_date_key") <= key_of(last_day)), warehouse)
+        with_category(facts, warehouse)
         .where(F.isnotnull("category_name"))
         .groupBy("category_name", "order_date_key")
         .agg(sum_units("quantity").alias("units"))
     )
-    daily = Scratch(spark).keep(dated(per_key).select("category_name", "order_day", "units"))
+    daily = Scratch(spark).keep(with_order_day(per_key))
+    daily = daily.select("category_name", "order_day", "units")
     history = daily.where(F.col("order_day") < start).withColumns(
         {"age": F.datediff(F.lit(start), "order_day"), "units": F.greatest("units", F.lit(0))}
     )

@@ -91,21 +91,20 @@ def foreign_key_violations(rows: DataFrame, spec: TableSpec, read: TableReader)
     """
     columns = [field.name for field in spec.foreign_keys]
     used = (
-        rows.select(*(F.col(name).cast("bigint") for name in columns))
-        .unpivot([], columns, "column_name", "key_value")
-        .where(F.col("key_value").isNotNull())
-        .groupBy("key_value", "column_name")
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "key_value"))
+        .where(F.isnotnull("key_value"))
+        .groupBy("key_value", "position")
         .agg(F.count("*").alias("row_count"))
     )
     allowed = union_all(
-        read(field.references).select(
-            F.col(*field.references.primary_key).cast("bigint").alias("key_value"),
-            F.lit(field.name).alias("column_name"),
-        )
-        for field in spec.foreign_keys
+        read(parent).select(*parent.primary_key, F.lit(position)).toDF("key_value", "position")
+        for position, parent in enumerate(field.references for field in spec.foreign_keys)
+    )
+    return used.join(allowed, ["key_value", "position"], "anti").select(
+        F.get(F.lit(columns), "position").alias("column_name"),
+        F.col("key_value").cast("bigint"),
+        "row_count",
     )
-    orphans = used.join(allowed, ["key_value", "column_name"], "anti")
-    return orphans.select("column_name", "key_value", "row_count")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

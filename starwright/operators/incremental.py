@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starwright.operators.conform import bind_by_name
 from starwright.operators.lookup import narrow_to
@@ -22,9 +21,7 @@ def append_unseen(store: Store, spec: TableSpec, batch: DataFrame) -> Draft:
     batch, key = bind_by_name(batch, spec), list(spec.primary_key)
     new = batch.dropDuplicates(key)
     if spec.name in store.tables:
-        seen = _stored_keys(store, spec, batch).withColumn("_seen", F.lit(True))
-        # Spark would move an anti join ahead of the aggregate, and shuffle every copy.
-        new = new.join(seen, key, "left").where(F.isnull("_seen"))
+        new = new.join(_stored_keys(store, spec, batch), key, "anti")
     return store.write(spec, new, replacing=())
 
 

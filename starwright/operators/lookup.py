@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Roughly how much input the search for hot keys aggregates, however large the input is.
-_PROFILED_BYTES = 1 << 20
+# The search for hot keys samples about this much input per shuffle partition.
+_PROFILED_BYTES = 64 * 1024
 # A hot key is split until no piece exceeds this fraction of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
 

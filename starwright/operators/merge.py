@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions import ColumnOrName
 from starwright.operators.constraints import any_null, no_fault
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import fits_broadcast, lookup
 from starwright.sources.scratch import Scratch
 
 
@@ -60,7 +60,7 @@ class Merge:
         update_fault: Column | None = None,
         scratch: Scratch | None = None,
     ):
-        self._incoming, self._rule, self._target = incoming, rule, target
+        self._incoming, self._rule, self._target, self._scratch = incoming, rule, target, scratch
         candidates = self._mark_stored(self._one_per_load()).withColumns(
             {
                 "_insert_fault": no_fault() if insert_fault is None else insert_fault,
@@ -81,7 +81,7 @@ class Merge:
 
     def updated_target(self) -> DataFrame:
         """Every target row after the updates, repeats included, and whether it ``changed``."""
-        updates = self._decisions.where("_updates_target").select(*self._rule.keys, "_latest")
+        updates = self._few_decisions("_updates_target", *self._rule.keys, "_latest")
         current = F.struct(*self._rule.update)
         matched = (
             lookup(self._target, updates, self._rule.keys)
@@ -97,12 +97,17 @@ class Merge:
         if not self._rule.tiebreak:
             return refused
         keys, tiebreak = self._rule.keys_in_load, F.col(self._rule.tiebreak)
-        winners = self._decisions.where("_contested").select(*keys, tiebreak.alias("_winner"))
+        winners = self._few_decisions("_contested", *keys, tiebreak.alias("_winner"))
         losers = lookup(self._incoming, winners, keys, "inner").where(tiebreak > F.col("_winner"))
         return refused.unionByName(
             losers.drop("_winner").distinct().withColumn("reason", F.lit("merge key: repeated"))
         )
 
+    def _few_decisions(self, flag: str, *columns: ColumnOrName) -> DataFrame:
+        # Spark cannot tell how few rows the flag leaves. Stored apart, their size is measured.
+        rows = self._decisions.where(flag).select(*columns)
+        return self._scratch.keep(rows) if self._scratch and not fits_broadcast(rows) else rows
+
     def _one_per_load(self) -> DataFrame:
         tiebreak = self._rule.tiebreak
         if not tiebreak:

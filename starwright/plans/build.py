@@ -29,9 +29,30 @@ from starwright.sources.extracts import Extracts, SourceLocation, open_extracts
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
 from starwright.sources.warehouse import published_warehouse
-from starwright.tables import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SUPPLIERS, DIM_TIME, FACT_ORDERS
-
-STAR = (DIM_TIME, DIM_PRODUCTS, DIM_CUSTOMERS, DIM_SUPPLIERS, FACT_ORDERS)
+from starwright.tables import (
+    CATEGORIES,
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    DIM_SUPPLIERS,
+    DIM_TIME,
+    FACT_ORDERS,
+    ORDER_DETAILS,
+    ORDERS,
+    PRODUCTS,
+    SHIPPERS,
+    SUPPLIERS,
+)
+
+# The tables of the star and the source tables that each is loaded from.
+_SOURCES = {
+    DIM_TIME: (),
+    DIM_PRODUCTS: (PRODUCTS, CATEGORIES),
+    DIM_CUSTOMERS: (CUSTOMERS,),
+    DIM_SUPPLIERS: (SUPPLIERS,),
+    FACT_ORDERS: (ORDER_DETAILS, ORDERS, SHIPPERS, PRODUCTS),
+}
+STAR = tuple(_SOURCES)
 
 
 class Build:
@@ -46,10 +67,11 @@ class Build:
     def run(self, tables: Sequence[TableSpec] = STAR, *, resume: bool = False) -> DataFrame:
         """Load ``tables`` and return their count report, which is published as ``row_counts``.
 
-        A new build first withdraws whatever the store held. A resumed one keeps the tables that
-        earlier runs finished, and with them the keys they handed out.
+        A new build withdraws whatever the store held, once it has found all its sources. A resumed
+        one keeps the tables that earlier runs finished, and with them the keys they handed out.
         """
         store = self._store
+        self._open_sources(tables)
         earlier_runs = store.notes.get("run", 0) if resume else 0
         store.publish([], {"run": earlier_runs + 1}, reset=not earlier_runs)
 
@@ -62,6 +84,10 @@ class Build:
         report = count_report(self._extracts, published_warehouse(store), tables)
         return store.replace(TableSpec.like("row_counts", report), report)
 
+    def _open_sources(self, tables: Sequence[TableSpec]) -> None:
+        needed = {source for spec in tables for source in _SOURCES[spec]}
+        run_together(self._store.spark, *(partial(self._extracts.table, spec) for spec in needed))
+
     def _finish(self, spec: TableSpec) -> None:
         drafts = self._write(spec)
         enforce(drafts[0].rows, spec, published_warehouse(self._store).table)

@@ -16,7 +16,7 @@ from starwright.functions.money import discount_rate, net_total
 from starwright.operators.constraints import field_faults, first_fault
 from starwright.operators.merge import Merge, MergeRule, first_per_key
 from starwright.plans.load import Load, split_by_reason
-from starwright.plans.staging import raw_lines, resolve_lines
+from starwright.plans.staging import DETAILS, raw_lines, resolve_lines, with_details
 from starwright.schema import TEXT, Field
 from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.scratch import Scratch
@@ -37,22 +37,31 @@ FACT_ORDER_LINES = replace(
 )
 
 
-def fact_fault(staged: DataFrame) -> Column:
-    """The first column rule of the fact table that a staged row breaks, or null."""
-    return first_fault(field_faults(staged, FACT_ORDERS.fields))
+def check_lines(keyed: DataFrame, extracts: Extracts) -> DataFrame:
+    """Add as ``fault`` the first column rule that a keyed line would break as a fact, if any."""
+    detailed = with_details(keyed.drop("shipped_date_key"), extracts)
+    return detailed.withColumn("fault", _column_fault(detailed)).drop(*DETAILS)
 
 
-def merge_facts(
-    staged: DataFrame, scratch: Scratch | None = None, target: DataFrame | None = None
+def prepare_lines(extracts: Extracts, dimensions: Warehouse, scratch: Scratch) -> DataFrame:
+    """All delivered lines, resolved and checked, and stored so that the joins run only once."""
+    resolved = resolve_lines(raw_lines(extracts), extracts, dimensions)
+    return scratch.keep(check_lines(resolved, extracts))
+
+
+def merge_lines(
+    checked: DataFrame, scratch: Scratch | None = None, target: DataFrame | None = None
 ) -> Merge:
-    """Merge staged lines. Only inserts are checked, since an update writes just the order id."""
-    return Merge(staged, FACT_MERGE, target, insert_fault=fact_fault(staged), scratch=scratch)
+    """Merge checked lines. A fault stops only an insert, since an update writes just the id."""
+    return Merge(checked, FACT_MERGE, target, insert_fault=F.col("fault"), scratch=scratch)
 
 
-def resolve_for_load(extracts: Extracts, dimensions: Warehouse, scratch: Scratch) -> DataFrame:
-    """All delivered lines with their keys or drop ``reason``, stored so that the joins run once."""
-    resolved = resolve_lines(raw_lines(extracts), extracts, dimensions)
-    return scratch.keep(resolved.drop("shipped_date_key"))
+def fact_load(merge: Merge, extracts: Extracts, dropped: DataFrame | None = None) -> Load:
+    """The facts that a merge inserts, and a quarantine of what it and the lookups left out."""
+    set_aside = merge.set_aside()
+    if dropped is not None:
+        set_aside = set_aside.unionByName(dropped.distinct())
+    return Load(FACT_ORDERS, with_details(merge.inserted(), extracts), set_aside.drop("fault"))
 
 
 def load_facts(
@@ -63,16 +72,16 @@ def load_facts(
     The quarantine takes the lines that fail a lookup, repeat a triple within their source, or break
     a column rule.
     """
-    staged, dropped = split_by_reason(resolve_for_load(extracts, dimensions, scratch))
+    staged, dropped = split_by_reason(prepare_lines(extracts, dimensions, scratch))
     if target is None:
-        return _as_load(merge_facts(staged, scratch), dropped)
+        return fact_load(merge_lines(staged, scratch), extracts, dropped)
 
-    # A line can match only within its order month, so the rest of the history is not shuffled.
+    # A line can match only within its order month, so the rest of the history is not joined.
     months = partitions_of(staged, FACT_ORDERS)
     in_reach = FACT_ORDERS.partition().isin(*months)
-    merge = merge_facts(staged, scratch, target.where(in_reach))
+    merge = merge_lines(staged, scratch, target.where(in_reach))
     return replace(
-        _as_load(merge, dropped),
+        fact_load(merge, extracts, dropped),
         stored=merge.updated_target(),
         partitions=months,
         untouched=target.where(~in_reach),
@@ -92,15 +101,20 @@ def fact_order_lines(spark: SparkSession, location: str, output: str | None = No
     Orders of one day stay apart here. A line that several sources hold comes from the first.
     """
     extracts = open_extracts(spark, location)
-    lines = resolve_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
-    lines = lines.withColumn("total_price", net_total("total_price"))
+
+    def discounted(lines: DataFrame) -> DataFrame:
+        return with_details(lines, extracts).withColumn("total_price", net_total("total_price"))
+
+    keyed = resolve_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
+    lines = discounted(keyed)
     no_fraction = F.isnotnull("discount") & discount_rate().isNull()
-    reason = F.coalesce("reason", F.when(no_fraction, "discount: out of range"), fact_fault(lines))
+    fault = F.when(no_fraction, "discount: out of range").otherwise(_column_fault(lines))
+    checked = lines.withColumn("reason", F.coalesce("reason", fault)).drop(*DETAILS)
     with Scratch(spark) as scratch:
-        accepted, refused = split_by_reason(scratch.keep(lines.withColumn("reason", reason)))
-        facts = first_per_key(accepted, FACT_ORDER_LINES.primary_key, "source_db")
+        accepted, refused = split_by_reason(scratch.keep(checked))
+        facts = discounted(first_per_key(accepted, FACT_ORDER_LINES.primary_key, "source_db"))
         return Load(FACT_ORDER_LINES, facts, refused.distinct()).publish(Store(spark, output))
 
 
-def _as_load(merge: Merge, dropped: DataFrame) -> Load:
-    return Load(FACT_ORDERS, merge.inserted(), merge.set_aside().unionByName(dropped.distinct()))
+def _column_fault(facts: DataFrame) -> Column:
+    return first_fault(field_faults(facts, FACT_ORDERS.fields))

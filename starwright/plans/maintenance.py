@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import key_month, key_of, month_partitions
 from starwright.functions.money import sum_amount
-from starwright.operators.conform import conform
 from starwright.operators.constraints import (
     any_null,
     field_faults,
@@ -20,7 +20,7 @@ from starwright.operators.constraints import (
 from starwright.operators.lookup import lookup
 from starwright.operators.reshape import stack
 from starwright.plans.dimensions import DIMENSIONS, Dimension
-from starwright.plans.facts import merge_facts
+from starwright.plans.facts import check_lines, fact_load, merge_lines
 from starwright.plans.load import Load, split_by_reason
 from starwright.plans.staging import raw_lines, stage_lines, with_date_keys
 from starwright.session import run_together
@@ -42,13 +42,13 @@ def fill_shipped_dates(facts: DataFrame, orders: DataFrame) -> DataFrame:
         with_date_keys(orders)
         .where(~any_null(["order_date_key", "shipped_date_key"]))
         .groupBy(*same_order)
-        .agg(F.min_by("shipped_date_key", "source_db").alias("shipped_on"))
+        .agg(F.min_by("shipped_date_key", "source_db").alias("shipped_date_key"))
     )
-    updates = {
-        "filled": F.isnull("shipped_date_key") & F.isnotnull("shipped_on"),
-        "shipped_date_key": F.coalesce("shipped_date_key", "shipped_on"),
-    }
-    return lookup(facts, shipments, same_order).withColumns(updates).drop("shipped_on")
+    # Most of a history has its shipped date already, and stays out of the join.
+    has_key = F.isnotnull("shipped_date_key")
+    waiting = lookup(facts.where(~has_key).drop("shipped_date_key"), shipments, same_order)
+    settled = facts.where(has_key).withColumn("filled", F.lit(False))
+    return settled.unionByName(waiting.withColumn("filled", has_key))
 
 
 def shipped_date_backfill(
@@ -56,7 +56,7 @@ def shipped_date_backfill(
 ) -> DataFrame:
     """Write the fact table with its empty shipped dates filled in, and show which were."""
     orders = open_extracts(spark, location).table(ORDERS)
-    filled = Scratch(spark).keep(fill_shipped_dates(open_warehouse(spark, location).facts, orders))
+    filled = fill_shipped_dates(open_warehouse(spark, location).facts, orders)
     Store(spark, output).replace(FACT_ORDERS, filled)
     return filled.select(*FACT_ORDERS.primary_key, "order_id", "shipped_date_key", "filled")
 
@@ -76,9 +76,9 @@ def reload_period(
     rest_of_months = store.read(FACT_ORDERS.name, months).where(~in_period.eqNullSafe(True))
 
     with Scratch(store.spark) as scratch:
-        staged = stage_lines(raw_lines(extracts), extracts, dimensions).drop("shipped_date_key")
-        merge = merge_facts(scratch.keep(staged), scratch)
-        load = Load(FACT_ORDERS, merge.inserted(), merge.set_aside(), rest_of_months, months)
+        staged = stage_lines(raw_lines(extracts), extracts, dimensions)
+        merge = merge_lines(scratch.keep(check_lines(staged, extracts)), scratch)
+        load = replace(fact_load(merge, extracts), stored=rest_of_months, partitions=months)
         store.publish(load.write(store, in_place=True))
 
 
@@ -112,17 +112,18 @@ def enforce_fact_constraints(store: Store, dimensions: Warehouse) -> DataFrame:
     """
     key = list(FACT_ORDERS.primary_key)
     rest = F.struct(*(name for name in FACT_ORDERS.columns if name not in key))
+    facts = store.read(FACT_ORDERS.name)
     with Scratch(store.spark) as scratch:
-        checked = _with_row_faults(store.read(FACT_ORDERS.name), dimensions, scratch)
-        valid, faulty = split_by_reason(checked)
+        valid, faulty = split_by_reason(_with_row_faults(facts, dimensions, scratch))
         per_key = scratch.keep(
             valid.groupBy(*key).agg(
                 F.min(rest).alias("rest"), (F.min(rest) == F.max(rest)).alias("unique")
             )
         )
-        clashing = lookup(valid, per_key.where(~F.col("unique")).select(*key), key, "semi")
+        shared_keys = scratch.keep(per_key.where(~F.col("unique")).select(*key))
+        clashing = lookup(valid, shared_keys, key, "semi", profile=facts)
         refused = faulty.unionByName(clashing.withColumn("reason", F.lit("primary key: repeated")))
-        survivors = conform(per_key.where("unique").select(*key, "rest.*"), FACT_ORDERS)
+        survivors = per_key.where("unique").select(*key, "rest.*")
         return Load(FACT_ORDERS, survivors, refused.distinct()).publish(store)
 
 

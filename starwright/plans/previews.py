@@ -76,9 +76,7 @@ def surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
         CUSTOMER.identify(open_extracts(spark, location).table(CUSTOMERS))
         .groupBy("customer_code")
         .agg(F.min("source_db").alias("source_db"))
-        .join(known, "customer_code", "left")
-        .where(F.isnull("customer_key"))
-        .drop("customer_key")
+        .join(known, "customer_code", "anti")
     )
     keyed = assign_keys(
         new,

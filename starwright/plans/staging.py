@@ -1,8 +1,9 @@
 """Turning order lines into keyed fact rows.
 
 A line needs its order, shipper and product from its own source, three surrogate keys and two
-calendar days. Everything that depends only on the order or only on the product is resolved on
-those smaller tables first, so the lines themselves pass through just two joins.
+calendar days. Whatever depends only on the order or only on the product is resolved on those
+smaller tables first, so the lines themselves are shuffled twice at most. They travel as numbers
+only; the shipper's text and the total are added afterwards.
 """
 
 from __future__ import annotations
@@ -22,81 +23,87 @@ from starwright.tables import ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
 LINE_KEY = ORDER_DETAILS.primary_key
 MEASURES = ("unit_price", "quantity", "discount")
 DATE_ROLES = ("order_date", "required_date", "shipped_date")
+DATE_KEYS = tuple(f"{role}_key" for role in DATE_ROLES)
+DETAILS = ("total_price", "shipper_company", "shipper_phone")
 
-STAGED_COLUMNS = (
-    *LINE_KEY,
-    "product_key",
-    "customer_key",
-    "supplier_key",
-    "order_date_key",
-    "required_date_key",
-    "shipped_date_key",
-    *MEASURES,
-    "total_price",
-    "shipper_company",
-    "shipper_phone",
-)
+_SHIPPER_OF_ORDER = ("source_db", "ship_via")
 
 # What a line must find, in the order it is tested, and the column that stays null if it does not.
 _LOOKUPS = {
     "order": "has_order",
-    "shipper": "shipper_id",
-    "source_product": "in_catalogue",
+    "shipper": "has_shipper",
+    "source_product": "has_product",
     "product": "product_key",
     "supplier": "supplier_key",
     "customer": "customer_key",
     "order_date": "order_date_key",
     "required_date": "required_date_key",
 }
+_MARKERS = ("has_order", "has_shipper", "has_product")
 
 
 def raw_lines(extracts: Extracts) -> DataFrame:
-    """The order lines as delivered, for loads whose merge removes the copies anyway."""
+    """The order lines as delivered, copies included."""
     return extracts.table(ORDER_DETAILS).select(*LINE_KEY, *MEASURES)
 
 
-def with_date_keys(orders: DataFrame) -> DataFrame:
-    """Add the calendar key of each of an order's three dates; null where the calendar lacks it."""
-    return orders.withColumns({f"{role}_key": calendar_key(role) for role in DATE_ROLES})
-
-
-def with_shipper(orders: DataFrame, extracts: Extracts, how: str) -> DataFrame:
-    """Add ``shipper_id``, ``shipper_company`` and ``shipper_phone`` from the order's source."""
-    shippers = extracts.distinct(SHIPPERS).select(
-        "source_db",
-        F.col("shipper_id").alias("ship_via"),
-        "shipper_id",
-        F.col("company_name").alias("shipper_company"),
-        F.col("phone").alias("shipper_phone"),
-    )
-    return lookup(orders, shippers, ["source_db", "ship_via"], how, profile=extracts.table(ORDERS))
-
-
-def resolve_lines(lines: DataFrame, extracts: Extracts, warehouse: Warehouse) -> DataFrame:
+def resolve_lines(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Every line with the keys it finds, and as ``reason`` the first lookup it fails, if any."""
     reason = first_fault({name: F.isnull(column) for name, column in _LOOKUPS.items()})
-    carried = [name for name in lines.columns if name not in STAGED_COLUMNS]
-    resolved = _look_up(lines, extracts, warehouse)
-    return resolved.select(*STAGED_COLUMNS, *carried, reason.alias("reason"))
+    return _look_up(lines, extracts, dimensions).withColumn("reason", reason).drop(*_MARKERS)
 
 
-def stage_lines(lines: DataFrame, extracts: Extracts, warehouse: Warehouse) -> DataFrame:
+def stage_lines(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Only the lines that pass every lookup. Spark plans this with inner joins."""
-    found = _look_up(lines, extracts, warehouse).where(~any_null(_LOOKUPS.values()))
-    return found.select(*STAGED_COLUMNS)
+    found = _look_up(lines, extracts, dimensions).where(~any_null(_LOOKUPS.values()))
+    return found.drop(*_MARKERS)
 
 
-def unresolved_lines(lines: DataFrame, extracts: Extracts, warehouse: Warehouse) -> DataFrame:
+def unresolved_lines(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """The distinct lines that fail a lookup, as they came, each with its ``reason``."""
-    failed = resolve_lines(lines, extracts, warehouse).where(F.isnotnull("reason"))
-    return failed.select(*LINE_KEY, *MEASURES, "reason").distinct()
+    failed = resolve_lines(lines, extracts, dimensions).where(F.isnotnull("reason"))
+    return failed.select(*lines.columns, "reason").distinct()
+
+
+def with_details(lines: DataFrame, extracts: Extracts) -> DataFrame:
+    """Complete keyed lines with their gross ``total_price`` and their shipper's name and phone."""
+    return with_shipper(lines.withColumn("total_price", gross_total()), extracts, "left")
+
+
+def with_shipper(rows: DataFrame, extracts: Extracts, how: str) -> DataFrame:
+    """Add ``shipper_company`` and ``shipper_phone`` for each row's source and ``ship_via``."""
+    return lookup(rows, _shippers(extracts), _SHIPPER_OF_ORDER, how, profile=extracts.table(ORDERS))
+
+
+def with_date_keys(orders: DataFrame) -> DataFrame:
+    """Add the calendar key of each of an order's three dates; null where the calendar lacks it."""
+    return orders.withColumns(dict(zip(DATE_KEYS, map(calendar_key, DATE_ROLES))))
+
+
+def lines_with_headers(extracts: Extracts, *header: str) -> DataFrame:
+    """The delivered lines whose source has their order, with the named columns of that order.
+
+    The join brings the copies of a line together, so dropping them afterwards needs no shuffle.
+    """
+    orders = extracts.distinct(ORDERS, *header)
+    return lookup(raw_lines(extracts), orders, ORDERS.primary_key, "inner")
 
 
 def fact_staging_join(spark: SparkSession, location: str) -> DataFrame:
     """Key the order lines against the standing dimensions; measures are not checked."""
     extracts = open_extracts(spark, location)
-    lines = extracts.distinct(ORDER_DETAILS, *MEASURES)
-    return stage_lines(lines, extracts, open_warehouse(spark, location)).drop("shipped_date_key")
+    staged = stage_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
+    # Copies go after the join with the orders, whose shuffle has already brought them together.
+    return with_details(staged.dropDuplicates(list(LINE_KEY)), extracts).select(
+        *LINE_KEY,
+        "product_key",
+        "customer_key",
+        "supplier_key",
+        "order_date_key",
+        "required_date_key",
+        *MEASURES,
+        *DETAILS,
+    )
 
 
 def dropped_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -110,43 +117,47 @@ def order_line_join(spark: SparkSession, location: str) -> DataFrame:
     """Flatten order headers and shippers onto the order lines of the same source."""
     extracts = open_extracts(spark, location)
     header = ("customer_id", "order_date", "required_date")
-    orders = with_shipper(extracts.distinct(ORDERS, *header, "ship_via"), extracts, "inner")
-    lines = extracts.distinct(ORDER_DETAILS, *MEASURES)
-    flat = lookup(lines, orders, ORDERS.primary_key, "inner", profile=raw_lines(extracts))
-    return flat.select(*LINE_KEY, *header, *MEASURES, "shipper_company", "shipper_phone")
+    flat = lines_with_headers(extracts, *header, "ship_via").distinct()
+    return with_shipper(flat, extracts, "inner").select(
+        *LINE_KEY, *header, *MEASURES, "shipper_company", "shipper_phone"
+    )
 
 
 def date_role_lookup(spark: SparkSession, location: str) -> DataFrame:
     """Resolve each order's three dates to calendar keys; only the shipped key may be missing."""
-    keyed = with_date_keys(open_extracts(spark, location).table(ORDERS))
-    dated = keyed.select(*ORDERS.primary_key, *(f"{role}_key" for role in DATE_ROLES))
-    return dated.where(~any_null(["order_date_key", "required_date_key"])).distinct()
+    keyed = with_date_keys(open_extracts(spark, location).distinct(ORDERS, *DATE_ROLES))
+    dated = keyed.where(~any_null(["order_date_key", "required_date_key"]))
+    return dated.select(*ORDERS.primary_key, *DATE_KEYS)
 
 
-def _look_up(lines: DataFrame, extracts: Extracts, warehouse: Warehouse) -> DataFrame:
-    with_product = lookup(lines, _keyed_products(extracts, warehouse), PRODUCTS.primary_key)
-    with_order = lookup(
-        with_product, _keyed_orders(extracts, warehouse), ORDERS.primary_key, profile=lines
-    )
-    return with_order.withColumn("total_price", gross_total())
+def _look_up(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
+    with_product = lookup(lines, _keyed_products(extracts, dimensions), PRODUCTS.primary_key)
+    orders = _keyed_orders(extracts, dimensions)
+    return lookup(with_product, orders, ORDERS.primary_key, profile=lines)
 
 
-def _keyed_products(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
+def _keyed_products(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Each source's products with their key and that of the supplier which this source names."""
-    raw = extracts.table(PRODUCTS)
-    products = extracts.distinct(PRODUCTS, "supplier_id")
-    products = lookup(products, PRODUCT.keys_in(warehouse), "product_id", profile=raw)
-    products = lookup(products, SUPPLIER.keys_in(warehouse), "supplier_id", profile=raw)
-    return products.select(
-        *PRODUCTS.primary_key, "product_key", "supplier_key", F.lit(True).alias("in_catalogue")
-    )
+    raw = extracts.table(PRODUCTS).select(*PRODUCTS.primary_key, "supplier_id")
+    keyed = lookup(raw, PRODUCT.keys_in(dimensions), "product_id")
+    keyed = lookup(keyed, SUPPLIER.keys_in(dimensions), "supplier_id", profile=raw)
+    once = keyed.drop("supplier_id").dropDuplicates(list(PRODUCTS.primary_key))
+    return once.withColumn("has_product", F.lit(True))
 
 
-def _keyed_orders(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
-    """Each source's orders with their customer key, date keys and shipper."""
+def _keyed_orders(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
+    """Each source's orders with their customer key and date keys."""
     raw = with_date_keys(CUSTOMER.identify(extracts.table(ORDERS))).select(
-        *ORDERS.primary_key, "customer_code", "ship_via", *(f"{role}_key" for role in DATE_ROLES)
+        *ORDERS.primary_key, "customer_code", "ship_via", *DATE_KEYS
     )
-    orders = lookup(raw.distinct(), CUSTOMER.keys_in(warehouse), "customer_code", profile=raw)
-    orders = with_shipper(orders, extracts, "left").withColumn("has_order", F.lit(True))
-    return orders.drop("customer_code", "ship_via")
+    shippers = _shippers(extracts).select(*_SHIPPER_OF_ORDER, F.lit(True).alias("has_shipper"))
+    keyed = lookup(raw, CUSTOMER.keys_in(dimensions), "customer_code")
+    keyed = lookup(keyed, shippers, _SHIPPER_OF_ORDER, profile=raw)
+    # Dropping copies last leaves the orders partitioned as the join with the lines needs them.
+    once = keyed.drop("customer_code").dropDuplicates(list(ORDERS.primary_key))
+    return once.withColumn("has_order", F.lit(True))
+
+
+def _shippers(extracts: Extracts) -> DataFrame:
+    shippers = extracts.distinct(SHIPPERS, "company_name", "phone")
+    return shippers.toDF(*_SHIPPER_OF_ORDER, "shipper_company", "shipper_phone")

@@ -39,7 +39,8 @@ def shipper_punctuality(spark: SparkSession, location: str) -> DataFrame:
         F.sum("late").alias("late_count"),
         F.percentile("days", 0.5, F.col("orders")).alias("median_days"),
     )
-    return with_shipper(monthly, extracts, "inner").select(
+    named = with_shipper(monthly, extracts, "inner").withColumnRenamed("ship_via", "shipper_id")
+    return named.select(
         "source_db", "shipper_id", "order_month", "shipper_company", *monthly.columns[len(group) :]
     )
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starwright.functions import dates
 from starwright.functions.money import (
-    GRAND_TOTAL,
     amount_or_zero,
     discount_rate,
     gross_total,
@@ -20,7 +19,7 @@ from starwright.functions.money import (
     sum_units,
 )
 from starwright.operators.lookup import lookup
-from starwright.reports.star import dated, with_category
+from starwright.reports.star import dated, with_category, with_order_day
 from starwright.sources.warehouse import open_warehouse
 
 _WEEK = 7
@@ -36,7 +35,7 @@ def revenue_by_category_quarter(spark: SparkSession, location: str) -> DataFrame
     warehouse = open_warehouse(spark, location)
     breakdown = ("year", "quarter_label", "category_name")
     per_day = (
-        with_category(warehouse.facts.where(dates.in_calendar_range("order_date_key")), warehouse)
+        with_category(dated(warehouse.facts), warehouse)
         .groupBy("order_date_key", "category_name")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -45,7 +44,7 @@ def revenue_by_category_quarter(spark: SparkSession, location: str) -> DataFrame
         )
     )
     totals = (
-        dated(per_day)
+        with_order_day(per_day)
         .withColumns(
             {"year": F.year("order_day"), "quarter_label": dates.quarter_label("order_day")}
         )
@@ -66,12 +65,12 @@ def weekly_revenue_by_country(spark: SparkSession, location: str) -> DataFrame:
     countries = warehouse.customers.select("customer_key", "country")
     # Lines collapse into orders first, which is all that the two distinct counts need.
     orders = (
-        warehouse.facts.where(dates.in_calendar_range("order_date_key"))
+        dated(warehouse.facts)
         .groupBy("order_id", "customer_key", "order_date_key")
         .agg(F.sum("total_price").alias("revenue"))
     )
     return (
-        lookup(dated(orders), countries, "customer_key", profile=warehouse.facts)
+        lookup(with_order_day(orders), countries, "customer_key", profile=warehouse.facts)
         .groupBy(
             F.year("order_day").alias("year"),
             dates.week_of_year("order_day").alias("week_of_year"),
@@ -88,11 +87,11 @@ def weekly_revenue_by_country(spark: SparkSession, location: str) -> DataFrame:
 def daily_revenue_calendar(spark: SparkSession, location: str) -> DataFrame:
     """Give a gapless daily revenue series with trailing-week, year-to-date and year-ago figures."""
     per_key = (
-        open_warehouse(spark, location)
-        .facts.groupBy("order_date_key")
+        dated(open_warehouse(spark, location).facts)
+        .groupBy("order_date_key")
         .agg(F.count("*").alias("fact_rows"), F.sum("total_price").alias("revenue"))
     )
-    daily = dated(per_key)
+    daily = with_order_day(per_key)
     series = daily.agg(F.min("order_day").alias("start"), F.max("order_day").alias("end")).select(
         "start", F.explode(F.sequence("start", "end")).alias("day")
     )
@@ -125,7 +124,7 @@ def top_products_per_category(spark: SparkSession, location: str, top: int = 5)
     warehouse = open_warehouse(spark, location)
     yearly = (
         dated(warehouse.facts)
-        .groupBy("product_key", F.year("order_day").alias("year"))
+        .groupBy("product_key", dates.key_year("order_date_key").alias("year"))
         .agg(sum_amount("total_price").alias("revenue"))
     )
     # Spark keeps only each task's best rows ahead of this window, however large a category is.
@@ -143,7 +142,7 @@ def supplier_yearly_revenue(spark: SparkSession, location: str) -> DataFrame:
     warehouse = open_warehouse(spark, location)
     yearly = (
         dated(warehouse.facts)
-        .groupBy("supplier_key", F.year("order_day").alias("year"))
+        .groupBy("supplier_key", dates.key_year("order_date_key").alias("year"))
         .agg(
             sum_amount(gross_total()).alias("gross"),
             sum_amount(share_of(gross_total(), discount_rate())).alias("discount_given"),
@@ -156,7 +155,7 @@ def supplier_yearly_revenue(spark: SparkSession, location: str) -> DataFrame:
         "company_name",
         "gross",
         "discount_given",
-        F.max("gross").over(year_before).cast(GRAND_TOTAL).alias("previous_gross"),
+        F.max("gross").over(year_before).alias("previous_gross"),
     )
 
 
@@ -165,17 +164,21 @@ def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
     warehouse = open_warehouse(spark, location)
     monthly = (
         dated(warehouse.facts)
-        .groupBy("customer_key", dates.month_start("order_day").alias("month"))
+        .groupBy("customer_key", dates.key_month("order_date_key").alias("month"))
         .agg(F.sum("total_price").alias("revenue"))
         .join(warehouse.customers.select("customer_key"), "customer_key")
     )
     # Both windows run over at most one row per calendar month.
     cohorts = (
-        monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
-        .groupBy("cohort_month", dates.months_apart("month", "cohort_month").alias("months_since"))
+        monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_key")))
+        .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_customers"), sum_amount("revenue").alias("revenue"))
     )
-    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return cohorts.withColumn("cohort_size", cohort_size).select(
-        "cohort_month", "months_since", "active_customers", "cohort_size", "revenue"
+    cohort, month = dates.first_day_of("cohort"), dates.first_day_of("month")
+    return cohorts.select(
+        cohort.alias("cohort_month"),
+        dates.months_apart(month, cohort).alias("months_since"),
+        "active_customers",
+        F.max("active_customers").over(Window.partitionBy("cohort")).alias("cohort_size"),
+        "revenue",
     )

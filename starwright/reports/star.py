@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import calendar_day, in_calendar_range
+from starwright.functions.dates import calendar_day, is_calendar_key
 from starwright.operators.lookup import lookup
 from starwright.schema import TableSpec
 from starwright.sources.store import Store
@@ -13,10 +13,12 @@ from starwright.sources.warehouse import Warehouse, open_warehouse
 
 
 def dated(facts: DataFrame) -> DataFrame:
-    """The rows whose ``order_date_key`` names a calendar day, with that ``order_day``."""
-    in_range = facts.where(in_calendar_range("order_date_key"))
-    with_day = in_range.withColumn("order_day", calendar_day("order_date_key"))
-    return with_day.where(F.isnotnull("order_day"))
+    """The rows whose ``order_date_key`` names a day of the calendar."""
+    return facts.where(is_calendar_key("order_date_key"))
+
+
+def with_order_day(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("order_day", calendar_day("order_date_key"))
 
 
 def with_category(facts: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -36,11 +36,12 @@ class Extracts:
     def distinct(self, spec: TableSpec, *columns: str) -> DataFrame:
         """A table without repeated deliveries: its primary key and ``columns``, or all of it.
 
-        Rows with one key are copies, so leaving columns out first merges nothing else. Spark drops
-        copies before the shuffle, which keeps a row delivered a million times from being a hot key.
+        Rows with one key are copies, so any of them will do. Spark drops copies before the shuffle,
+        which keeps a row delivered a million times from being a hot key, and a join on the key
+        needs no second shuffle.
         """
-        rows = self.table(spec)
-        return (rows.select(*spec.primary_key, *columns) if columns else rows).distinct()
+        rows = self.table(spec).dropDuplicates(list(spec.primary_key))
+        return rows.select(*spec.primary_key, *columns) if columns else rows
 
     def replacing(self, spec: TableSpec, rows: DataFrame) -> Extracts:
         """The same extracts with ``rows`` in place of one table, such as a part of it."""

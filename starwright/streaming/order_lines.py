@@ -14,10 +14,10 @@ from starwright.operators.constraints import domain_faults, first_fault
 from starwright.operators.incremental import append_unseen, upsert
 from starwright.operators.lookup import narrow_to
 from starwright.operators.merge import first_per_key
-from starwright.plans.facts import FACT_MERGE, fact_fault
+from starwright.plans.facts import FACT_MERGE, check_lines
 from starwright.plans.lines import LINE_ARCHIVE
 from starwright.plans.load import quarantine_name, split_by_reason
-from starwright.plans.staging import resolve_lines
+from starwright.plans.staging import resolve_lines, with_details
 from starwright.schema import BIGINT, TEXT, Field
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
@@ -81,11 +81,10 @@ def _merge_lines(
     for spec in (ORDERS, PRODUCTS):
         needed = narrow_to(extracts.table(spec), batch.select(*spec.primary_key))
         extracts = extracts.replacing(spec, needed)
-    lines = resolve_lines(batch, extracts, dimensions).drop("shipped_date_key")
-    checked = scratch.keep(lines.withColumn("reason", F.coalesce("reason", fact_fault(lines))))
-    accepted, refused = split_by_reason(checked)
+    lines = scratch.keep(check_lines(resolve_lines(batch, extracts, dimensions), extracts))
+    accepted, refused = split_by_reason(lines.withColumn("reason", F.coalesce("reason", "fault")))
     source = F.col("source_db")
-    facts = accepted.withColumns(
+    facts = with_details(accepted, extracts).withColumns(
         {"first_source": source, "first_order_id": F.col("order_id"), "last_source": source}
     )
     return run_together(

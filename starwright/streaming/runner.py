@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.errors import TableNotFound
 from starwright.schema import TableSpec
 from starwright.sources.extracts import extract_name
+from starwright.sources.folder import Folder
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
 
@@ -38,8 +40,11 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, location: str, spec: TableSpec, pace: Pace) -> DataFrame:
     """Follow an extract under its declared schema as its files land."""
+    folder, name = Folder(spark, location), f"{extract_name(spec)}.parquet"
+    if not folder.has(name):
+        raise TableNotFound(f"no table at {folder.path(name)}")
     # As a one-name glob, the path may be a folder of files or a single file.
-    path = f"{location}/{{{extract_name(spec)}.parquet}}"
+    path = folder.path(f"{{{name}}}")
     return (
         spark.readStream.schema(spec.schema)
         .option("maxFilesPerTrigger", pace.files_per_batch)

@@ -28,7 +28,7 @@ _STRAY_DAYS = (
     datetime(2049, 12, 31),
     datetime(2050, 1, 1),
 )
-_DATE_KEYS = (20221231, 20230101, 20230302, 20240101, 20240229, 20240331, 20240401)
+_DATE_KEYS = (19701229, 20221231, 20230101, 20230302, 20240101, 20240229, 20240331, 20240401)
 _STRAY_DATE_KEYS = (None, 0, -150, 20230230, 20240230, 20241301, 20240100, 20500101, 2**31 - 1)
 _PRICES = tuple(map(Decimal, ("10", "0.0001", "19.9999", "2.5")))
 _STRAY_PRICES = (None, *map(Decimal, ("0", "-3.3333", "999999999999999.9999", "500000000000000")))
