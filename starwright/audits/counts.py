@@ -11,6 +11,7 @@ from starwright import tables
 from starwright.operators.reshape import stack, union_all
 from starwright.schema import TableSpec
 from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.warehouse import Warehouse, open_warehouse
 
 # Each warehouse table and the source table that has a row for each of its rows.
@@ -55,6 +56,6 @@ def count_report(
     return union_all([per_database, *stored])
 
 
-def reconcile_row_counts(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_row_counts(spark: SparkSession, location: Location) -> DataFrame:
     """Count the rows of the sources and of the standing warehouse, without loading anything."""
     return count_report(open_extracts(spark, location), open_warehouse(spark, location))

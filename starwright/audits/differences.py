@@ -12,6 +12,7 @@ from starwright.operators.reshape import stack
 from starwright.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starwright.plans.staging import MEASURES
 from starwright.sources.extracts import Extracts, extract_name, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.warehouse import open_warehouse
 from starwright.tables import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS
 
@@ -19,7 +20,7 @@ from starwright.tables import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS
 _DRIFTING = ("category_name", "discontinued", "quantity_per_unit", "reorder_level", "unit_price")
 
 
-def source_conflicts(spark: SparkSession, location: str) -> DataFrame:
+def source_conflicts(spark: SparkSession, location: Location) -> DataFrame:
     """Show each customer and supplier attribute on which a later source contradicts the first."""
     extracts = open_extracts(spark, location)
     conflicts = {
@@ -29,7 +30,9 @@ def source_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return stack(conflicts, "table_name")
 
 
-def source_order_diff(spark: SparkSession, location: str, a: str = "a", b: str = "b") -> DataFrame:
+def source_order_diff(
+    spark: SparkSession, location: Location, a: str = "a", b: str = "b"
+) -> DataFrame:
     """Compare two databases order by order.
 
     An id is in only one of them, names different orders, names copies whose lines differ, or names
@@ -50,16 +53,17 @@ def source_order_diff(spark: SparkSession, location: str, a: str = "a", b: str =
         .groupBy("order_id")
         .agg(*presence, differ(F.col("order_date"), customer_code()).alias("other_order"))
     )
+    # The constant tells a line whose measures are all null from a line that is absent.
     lines = (
         extracts.table(ORDER_DETAILS)
         .where(in_a | in_b)
         .groupBy("order_id", "product_id")
-        .agg(*presence, differ(*map(F.col, MEASURES)).alias("amended"))
+        .agg(*presence, differ(F.lit(True), *map(F.col, MEASURES)).alias("differs"))
         .groupBy("order_id")
         .agg(
             F.count_if("in_a").alias("lines_a"),
             F.count_if("in_b").alias("lines_b"),
-            F.count_if(F.col("amended") | (F.col("in_a") != F.col("in_b"))).alias("differing_lines"),
+            F.count_if("differs").alias("differing_lines"),
         )
     )
     status = (
@@ -73,7 +77,7 @@ def source_order_diff(spark: SparkSession, location: str, a: str = "a", b: str =
     return compared.select("order_id", status.alias("status"), *lines.columns[1:])
 
 
-def dimension_drift(spark: SparkSession, location: str) -> DataFrame:
+def dimension_drift(spark: SparkSession, location: Location) -> DataFrame:
     """Find stored products that no source has any more, or whose first source has moved on."""
     extracts = open_extracts(spark, location)
     raw = extracts.table(PRODUCTS).select(*PRODUCTS.primary_key, "category_id", *_DRIFTING[1:])

@@ -9,23 +9,24 @@ from starwright.functions.dates import key_month
 from starwright.functions.money import GRAND_TOTAL, gross_total, net_total
 from starwright.operators import constraints
 from starwright.operators.reshape import stack
+from starwright.sources.locations import Location
 from starwright.sources.warehouse import EXPORT_NAMES, open_warehouse
 from starwright.tables import FACT_ORDERS
 
 
-def check_primary_key(spark: SparkSession, location: str) -> DataFrame:
+def check_primary_key(spark: SparkSession, location: Location) -> DataFrame:
     """Find the primary keys of the fact table that are repeated or hold a null."""
     facts = open_warehouse(spark, location).facts
     return constraints.primary_key_violations(facts, FACT_ORDERS.primary_key)
 
 
-def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
     """Find the keys in the fact table that their dimension or the calendar lacks."""
     warehouse = open_warehouse(spark, location)
     return constraints.foreign_key_violations(warehouse.facts, FACT_ORDERS, warehouse.table)
 
 
-def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+def check_not_null(spark: SparkSession, location: Location) -> DataFrame:
     """Count the nulls in every required column of the warehouse."""
     warehouse = open_warehouse(spark, location)
     counts = {
@@ -37,7 +38,7 @@ def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def check_total_price(spark: SparkSession, location: str) -> DataFrame:
+def check_total_price(spark: SparkSession, location: Location) -> DataFrame:
     """Count per month the stored totals that are gross, discounted, wrong or incomplete.
 
     ``difference`` is how far the booked amounts lie from the gross ones.

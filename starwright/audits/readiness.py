@@ -17,6 +17,7 @@ from starwright.plans.dimensions import DIMENSIONS, Dimension
 from starwright.plans.staging import LINE_KEY, lines_with_headers
 from starwright.schema import TEXT, Field, TableSpec
 from starwright.sources.extracts import Extracts, extract_name, open_extracts
+from starwright.sources.locations import Location
 
 # The warehouse columns that each source table feeds, under the source's own column names.
 _FED_FIELDS = {
@@ -45,7 +46,7 @@ _LINKS = {
 }
 
 
-def check_domains(spark: SparkSession, location: str) -> DataFrame:
+def check_domains(spark: SparkSession, location: Location) -> DataFrame:
     """Count the source values that are too long or too large for their warehouse column."""
     extracts = open_extracts(spark, location)
     counts = {
@@ -55,7 +56,7 @@ def check_domains(spark: SparkSession, location: str) -> DataFrame:
     return stack(counts, "table_name")
 
 
-def check_merge_keys(spark: SparkSession, location: str) -> DataFrame:
+def check_merge_keys(spark: SparkSession, location: Location) -> DataFrame:
     """Find the dimension members that one source holds more than once.
 
     ``distinct_rows`` is 1 for plain copies; more means that a merge has to choose.
@@ -71,7 +72,7 @@ def check_merge_keys(spark: SparkSession, location: str) -> DataFrame:
     return stack({extract_name(each.source): repeats(each) for each in DIMENSIONS}, "table_name")
 
 
-def check_fact_merge_keys(spark: SparkSession, location: str) -> DataFrame:
+def check_fact_merge_keys(spark: SparkSession, location: Location) -> DataFrame:
     """Find customers who ordered a product twice in a day, which the fact table cannot hold.
 
     ``surplus_quantity`` is what the load loses by keeping only the first of those orders.
@@ -98,7 +99,7 @@ def check_fact_merge_keys(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def check_source_references(spark: SparkSession, location: str) -> DataFrame:
+def check_source_references(spark: SparkSession, location: Location) -> DataFrame:
     """Count per source the links that are null or resolve at home, elsewhere or nowhere."""
     extracts = open_extracts(spark, location)
 
@@ -110,7 +111,7 @@ def check_source_references(spark: SparkSession, location: str) -> DataFrame:
     return stack({extract_name(spec): counts(spec, _LINKS[spec]) for spec in _LINKS}, "table_name")
 
 
-def source_profile(spark: SparkSession, location: str) -> DataFrame:
+def source_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Profile the text columns of the dimension sources, to size the warehouse's columns."""
     extracts = open_extracts(spark, location)
 

@@ -24,7 +24,11 @@ CHECK_DOMAINS_SQL = union_all(
     for table, column, broken in _DOMAIN_RULES
 )
 
-_MERGE_KEYS = {"src_products": "product_id", "src_customers": code(), "src_suppliers": "supplier_id"}
+_MERGE_KEYS = {
+    "src_products": "product_id",
+    "src_customers": code(),
+    "src_suppliers": "supplier_id",
+}
 
 CHECK_MERGE_KEYS_SQL = union_all(
     f"""SELECT '{table}' AS table_name, source_db, {key}::VARCHAR AS merge_key,

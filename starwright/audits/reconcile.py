@@ -14,13 +14,14 @@ from starwright.plans.facts import merge_lines, prepare_lines
 from starwright.plans.load import split_by_reason
 from starwright.plans.staging import LINE_KEY, lines_with_headers
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import Warehouse, open_warehouse
 
 _MERGE_OUTCOMES = ("matched", "refused", "inserted")
 
 
-def reconcile_line_flow(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_line_flow(spark: SparkSession, location: Location) -> DataFrame:
     """Account for every raw order line in a rebuild, to tell overlap from loss.
 
     Each line is a ``repeated`` delivery, is ``dropped`` by a lookup, ``collided`` with an earlier
@@ -54,7 +55,7 @@ def reconcile_line_flow(spark: SparkSession, location: str) -> DataFrame:
         return Scratch(spark).keep(flow.withColumnRenamed("staged", "collided"))
 
 
-def reconcile_daily_totals(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_daily_totals(spark: SparkSession, location: Location) -> DataFrame:
     """Compare line counts and amounts of sources and warehouse per day, to find days to reload.
 
     The sources are counted at the fact table's grain: the first line per product, customer and day.

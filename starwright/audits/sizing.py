@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.text import customer_code
 from starwright.operators.reshape import stack
 from starwright.sources.extracts import extract_name, open_extracts
+from starwright.sources.locations import Location
 from starwright.tables import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SUPPLIERS
 
 # A theta sketch of 2**14 entries is exact up to that many keys and within about 1% beyond.
@@ -53,7 +54,7 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
 
 
 def approx_source_overlap(
-    spark: SparkSession, location: str, a: str = "a", b: str = "b"
+    spark: SparkSession, location: Location, a: str = "a", b: str = "b"
 ) -> DataFrame:
     """Estimate how many keys two databases hold and share, so overlap is not taken for loss."""
     extracts = open_extracts(spark, location)
@@ -70,7 +71,7 @@ def approx_source_overlap(
     return stack(overlaps, "table_name")
 
 
-def approx_hot_keys(spark: SparkSession, location: str, share: float = 0.0075) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, location: Location, share: float = 0.0075) -> DataFrame:
     """Find the products and customers that dominate the extracts and would skew a plain join.
 
     The default share surely finds every key with 1% of the rows and none with less than 0.5%.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.lookup import lookup
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.tables import CATEGORIES, PRODUCTS
 
@@ -22,7 +23,7 @@ _ANY_NAME = ""
 _SMOOTHING = 20.0
 
 
-def product_category_model(spark: SparkSession, location: str) -> DataFrame:
+def product_category_model(spark: SparkSession, location: Location) -> DataFrame:
     """Suggest a category for each product, to rescue those without one and flag misfiled ones."""
     extracts = open_extracts(spark, location)
     categories = extracts.table(CATEGORIES).select(*CATEGORIES.primary_key).distinct()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import key_of
 from starwright.functions.money import sum_units
 from starwright.reports.star import dated, with_category, with_order_day
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import open_warehouse
 
@@ -30,7 +31,7 @@ _SEASON_LIMITS = (0.5, 2.0)
 
 
 def category_demand_forecast(
-    spark: SparkSession, location: str, start: date = date(2024, 3, 1), days: int = 28
+    spark: SparkSession, location: Location, start: date = date(2024, 3, 1), days: int = 28
 ) -> DataFrame:
     """Forecast each category's daily units from ``start`` on, learning only from earlier facts.
 

@@ -10,11 +10,12 @@ from starwright.operators.components import connected_components, star_edges
 from starwright.operators.lookup import lookup
 from starwright.plans.dimensions import CUSTOMER
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.tables import CUSTOMERS
 
 
-def customer_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
+def customer_duplicate_groups(spark: SparkSession, location: Location) -> DataFrame:
     """Group the customer codes that a shared phone, or name and postal code, chain together.
 
     A group is named by its lowest code. A code without such links is a group of one.

@@ -14,6 +14,7 @@ from starwright.functions.dates import day_of
 from starwright.operators.constraints import any_null
 from starwright.plans.staging import DATE_ROLES
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.tables import ORDERS
 
@@ -22,7 +23,7 @@ _LONGEST_LEAD = 90
 
 
 def late_shipment_model(
-    spark: SparkSession, location: str, cutoff: date = date(2025, 7, 1)
+    spark: SparkSession, location: Location, cutoff: date = date(2025, 7, 1)
 ) -> DataFrame:
     """Give each order from ``cutoff`` on its probability of shipping late.
 

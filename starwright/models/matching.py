@@ -21,6 +21,7 @@ from starwright.operators.constraints import any_null
 from starwright.operators.lookup import lookup
 from starwright.operators.reshape import stack
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import open_warehouse
 from starwright.tables import CONTACT_COLUMNS, CUSTOMERS
@@ -45,7 +46,7 @@ _CHANCE_GROUP_SIZE = 4
 
 
 def customer_match_model(
-    spark: SparkSession, location: str, threshold: float = 0.5
+    spark: SparkSession, location: Location, threshold: float = 0.5
 ) -> DataFrame:
     """Score the differently spelled customer records that are likely to be one company.
 
@@ -64,7 +65,7 @@ def customer_match_model(
     return likely.drop("found_by", "same_spelling", "agreement")
 
 
-def _records(spark: SparkSession, location: str) -> DataFrame:
+def _records(spark: SparkSession, location: Location) -> DataFrame:
     """Source and warehouse customers, with their fields reduced to what identifies a company."""
     in_sources = open_extracts(spark, location).distinct(CUSTOMERS)
     in_sources = in_sources.withColumn("record", F.concat_ws(":", "source_db", "customer_id"))
@@ -141,4 +142,5 @@ def _score(pairs: DataFrame, known: DataFrame) -> DataFrame:
         known.select(features.alias("features"), label.alias("label"))
     )
     probability = vector_to_array(F.col("probability"))[1].alias("match_probability")
-    return model.transform(pairs.withColumn("features", features)).select(*pairs.columns, probability)
+    scored = model.transform(pairs.withColumn("features", features))
+    return scored.select(*pairs.columns, probability)

@@ -6,7 +6,7 @@ The row-level faults let a load refuse single rows; the table-level checks audit
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from starwright.errors import ConstraintViolation
 from starwright.functions.text import text_width
 from starwright.operators.reshape import union_all
-from starwright.schema import TEXT, Field, TableSpec
+from starwright.schema import TEXT, Field, TableReader, TableSpec
 
-TableReader = Callable[[TableSpec], DataFrame]
 
 
 def any_null(columns: Iterable[str]) -> Column:

@@ -25,7 +25,8 @@ from starwright.plans.load import Load, quarantine_name
 from starwright.schema import TableSpec
 from starwright.session import run_together
 from starwright.sources.calendar import build_calendar
-from starwright.sources.extracts import Extracts, SourceLocation, open_extracts
+from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location, Sources
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
 from starwright.sources.warehouse import published_warehouse
@@ -111,7 +112,7 @@ class Build:
 
 def warehouse_build(
     spark: SparkSession,
-    source: SourceLocation,
+    source: Location | Sources,
     output: str | None = None,
     *,
     resume: bool = False,
@@ -144,28 +145,28 @@ def build_status(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dim_products(
-    spark: SparkSession, source: SourceLocation, output: str | None = None
+    spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the product dimension from all order databases, with categories flattened in."""
     return _rebuild(spark, source, output, DIM_PRODUCTS).withColumns(picture_as_hex())
 
 
 def dim_customers(
-    spark: SparkSession, source: SourceLocation, output: str | None = None
+    spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the customer dimension from all order databases."""
     return _rebuild(spark, source, output, DIM_CUSTOMERS)
 
 
 def dim_suppliers(
-    spark: SparkSession, source: SourceLocation, output: str | None = None
+    spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the supplier dimension from all order databases."""
     return _rebuild(spark, source, output, DIM_SUPPLIERS)
 
 
 def fact_orders(
-    spark: SparkSession, source: SourceLocation, output: str | None = None
+    spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the dimensions and the facts, and show each fact with the members its keys stand for."""
     store = Store(spark, output)
@@ -180,7 +181,7 @@ def fact_orders(
 
 
 def quarantine_summary(
-    spark: SparkSession, source: SourceLocation, output: str | None = None
+    spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Rebuild the warehouse and count the rows it set aside, by table, source and reason."""
     store = Store(spark, output)
@@ -195,7 +196,7 @@ def quarantine_summary(
 
 
 def _rebuild(
-    spark: SparkSession, source: SourceLocation, output: str | None, spec: TableSpec
+    spark: SparkSession, source: Location | Sources, output: str | None, spec: TableSpec
 ) -> DataFrame:
     store = Store(spark, output)
     Build(open_extracts(spark, source), store).run([spec])

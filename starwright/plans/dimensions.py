@@ -23,6 +23,7 @@ from starwright.plans.load import Load, split_by_reason
 from starwright.schema import TableSpec
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from starwright.sources.warehouse import Warehouse, open_warehouse, with_supplier_code
@@ -169,27 +170,29 @@ def picture_as_hex() -> dict[str, Column]:
     return {"picture": F.hex("picture")}
 
 
-def dim_products_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def dim_products_upsert(
+    spark: SparkSession, location: Location, output: str | None = None
+) -> DataFrame:
     """Upsert the sources' products into the standing product dimension."""
     return _upsert(PRODUCT, spark, location, output).withColumns(picture_as_hex())
 
 
 def dim_customers_upsert(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Upsert the sources' customers into the standing dimension, whose id spellings stay."""
     return _upsert(CUSTOMER, spark, location, output)
 
 
 def dim_suppliers_upsert(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Upsert the sources' suppliers into the standing supplier dimension."""
     return _upsert(SUPPLIER, spark, location, output).drop("supplier_code")
 
 
 def _upsert(
-    dimension: Dimension, spark: SparkSession, location: str, output: str | None
+    dimension: Dimension, spark: SparkSession, location: Location, output: str | None
 ) -> DataFrame:
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     return upsert_dimension(dimension, extracts, standing, Store(spark, output))

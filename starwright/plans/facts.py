@@ -19,6 +19,7 @@ from starwright.plans.load import Load, split_by_reason
 from starwright.plans.staging import DETAILS, raw_lines, resolve_lines, with_details
 from starwright.schema import TEXT, Field
 from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store, partitions_of
 from starwright.sources.warehouse import Warehouse, open_warehouse
@@ -88,14 +89,18 @@ def load_facts(
     )
 
 
-def fact_orders_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def fact_orders_upsert(
+    spark: SparkSession, location: Location, output: str | None = None
+) -> DataFrame:
     """Upsert the order lines into the standing fact table, with the dimensions as they stand."""
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     with Scratch(spark) as scratch:
         return load_facts(extracts, standing, scratch, standing.facts).publish(Store(spark, output))
 
 
-def fact_order_lines(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def fact_order_lines(
+    spark: SparkSession, location: Location, output: str | None = None
+) -> DataFrame:
     """Load a fact table with one row per order line, its shipped date and its discounted total.
 
     Orders of one day stay apart here. A line that several sources hold comes from the first.

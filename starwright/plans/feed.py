@@ -11,6 +11,7 @@ from starwright.operators.conform import conform
 from starwright.operators.merge import MergeRule, collapse_loads, last_per_key
 from starwright.schema import BIGINT, TEXT, Field, TableSpec
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.tables import DIM_PRODUCTS, DIM_SUPPLIERS, PRODUCT_FEED
 
 PARSED_COLUMNS = ("unit_price", "units_in_stock", "units_on_order", "reorder_level", "discontinued")
@@ -39,13 +40,13 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return feed.withColumns({**parsed, "bad_columns": bad_columns})
 
 
-def conform_schema(spark: SparkSession, location: str) -> DataFrame:
+def conform_schema(spark: SparkSession, location: Location) -> DataFrame:
     """Convert the product feed to the warehouse's types and name the values that do not convert."""
-    feed = parse_feed(open_extracts(spark, location).table(PRODUCT_FEED))
-    return conform(feed.withColumnRenamed("supplier_id", "supplier_code"), CONFORMED_FEED).distinct()
+    feed = parse_feed(open_extracts(spark, location).table(PRODUCT_FEED)).distinct()
+    return conform(feed.withColumnRenamed("supplier_id", "supplier_code"), CONFORMED_FEED)
 
 
-def multi_load_merge(spark: SparkSession, location: str) -> DataFrame:
+def multi_load_merge(spark: SparkSession, location: Location) -> DataFrame:
     """Catch up on many daily product loads at once, as if they were merged one after another.
 
     A load is what one source landed on one day, and counts with its newest version of a product.

@@ -12,6 +12,7 @@ from starwright.functions.dates import date_key, month_partition, month_start
 from starwright.operators.incremental import append_unseen
 from starwright.plans.staging import LINE_KEY, MEASURES
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.store import Store
 from starwright.tables import ORDER_DETAILS
 
@@ -23,7 +24,7 @@ LINE_ARCHIVE = replace(
 )
 
 
-def line_totals(spark: SparkSession, location: str) -> DataFrame:
+def line_totals(spark: SparkSession, location: Location) -> DataFrame:
     """Compute the exact gross and discounted total of every order line."""
     lines = open_extracts(spark, location).distinct(ORDER_DETAILS, *MEASURES)
     return lines.select(
@@ -34,7 +35,7 @@ def line_totals(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def union_distinct(spark: SparkSession, location: str) -> DataFrame:
+def union_distinct(spark: SparkSession, location: Location) -> DataFrame:
     """Combine the lines of all databases without duplicates, counting the sources of each."""
     lines = open_extracts(spark, location).table(ORDER_DETAILS)
     return lines.groupBy("order_id", "product_id", *MEASURES).agg(

@@ -25,6 +25,7 @@ from starwright.plans.load import Load, split_by_reason
 from starwright.plans.staging import raw_lines, stage_lines, with_date_keys
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from starwright.sources.warehouse import EXPORT_NAMES, Warehouse, open_warehouse
@@ -52,7 +53,7 @@ def fill_shipped_dates(facts: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def shipped_date_backfill(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Write the fact table with its empty shipped dates filled in, and show which were."""
     orders = open_extracts(spark, location).table(ORDERS)
@@ -84,14 +85,14 @@ def reload_period(
 
 def fact_period_reload(
     spark: SparkSession,
-    location: str,
+    location: Location,
     output: str | None = None,
     first_day: date = date(2024, 1, 1),
     last_day: date = date(2024, 3, 31),
 ) -> DataFrame:
     """Reload a period in a copy of the fact table, and compare each month before and after."""
     standing, store = open_warehouse(spark, location), Store(spark, output)
-    before = store.replace(FACT_ORDERS, standing.facts)
+    before = _working_copy(standing, store)
     reload_period(store, open_extracts(spark, location), standing, first_day, last_day)
 
     both = stack({"before": before, "after": store.read(FACT_ORDERS.name)}, "side")
@@ -128,16 +129,16 @@ def enforce_fact_constraints(store: Store, dimensions: Warehouse) -> DataFrame:
 
 
 def fact_constrained_rewrite(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Rewrite a copy of the fact table so that it keeps every declared constraint."""
     standing, store = open_warehouse(spark, location), Store(spark, output)
-    store.replace(FACT_ORDERS, standing.facts)
+    _working_copy(standing, store)
     return enforce_fact_constraints(store, standing)
 
 
 def dimension_duplicate_repair(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Keep the lowest key of each member that a dimension holds twice, and repoint its facts.
 
@@ -158,14 +159,21 @@ def dimension_duplicate_repair(
         )
     store.publish(run_together(spark, *(partial(store.write, *each) for each in repaired.items())))
 
-    facts_after = store.read(FACT_ORDERS.name)
+    before, after = standing.facts, store.read(FACT_ORDERS.name)
     reports = {
-        EXPORT_NAMES[dimension.spec]: _count_moves(moved, dimension.key, standing.facts, facts_after)
+        EXPORT_NAMES[dimension.spec]: _count_moves(moved, dimension.key, before, after)
         for dimension, moved in moves.items()
     }
     return stack(reports, "table_name")
 
 
+def _working_copy(standing: Warehouse, store: Store) -> DataFrame:
+    """The facts in ``store``, copied there first unless that is where they stand."""
+    if standing.lives_in(store):
+        return standing.facts
+    return store.replace(FACT_ORDERS, standing.facts)
+
+
 def _with_row_faults(facts: DataFrame, dimensions: Warehouse, scratch: Scratch) -> DataFrame:
     """Add as ``reason`` the first column rule or foreign key that each fact breaks."""
     # Unknown keys are far fewer than known ones, so the facts are joined with those instead.

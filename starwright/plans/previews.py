@@ -1,4 +1,4 @@
-"""Dry runs of the dimension loads: what would be staged, matched and keyed. Nothing is validated."""
+"""Dry runs of the dimension loads: what would be staged, matched and keyed."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from starwright.operators.keys import assign_keys, highest_key
 from starwright.operators.lookup import lookup
 from starwright.plans.dimensions import CUSTOMER, picture_as_hex
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import open_warehouse
 from starwright.tables import CATEGORIES, CUSTOMERS, DIM_PRODUCTS, PRODUCTS
 
 
-def product_category_join(spark: SparkSession, location: str) -> DataFrame:
+def product_category_join(spark: SparkSession, location: Location) -> DataFrame:
     """List each source's products with its own categories flattened in.
 
     A product whose category its source lacks is left out, as it is from the dimension.
@@ -30,7 +31,7 @@ def product_category_join(spark: SparkSession, location: str) -> DataFrame:
     return catalogue.select("source_db", *DIM_PRODUCTS.columns[1:])
 
 
-def merge_match_split(spark: SparkSession, location: str) -> DataFrame:
+def merge_match_split(spark: SparkSession, location: Location) -> DataFrame:
     """Tell for each incoming customer whether a merge would insert it, update it or do nothing.
 
     Each row is compared with the standing dimension alone. ``matches`` counts the stored rows with
@@ -65,7 +66,7 @@ def merge_match_split(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
+def surrogate_keys(spark: SparkSession, location: Location) -> DataFrame:
     """Give every customer code its stored key, or the next free one if it is new.
 
     New codes are numbered without gaps by the first source that has them and then by code.

@@ -15,7 +15,8 @@ from starwright.plans.load import Load, Written
 from starwright.plans.staging import LINE_KEY, raw_lines, unresolved_lines
 from starwright.schema import TableSpec
 from starwright.session import run_together
-from starwright.sources.extracts import Extracts, SourceLocation, open_extracts
+from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location, Sources
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from starwright.sources.warehouse import EXPORT_NAMES, Warehouse, open_warehouse
@@ -25,7 +26,7 @@ HELD_LINES = "held_lines"
 
 def warehouse_refresh(
     spark: SparkSession,
-    source: SourceLocation,
+    source: Location | Sources,
     warehouse: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -36,10 +37,8 @@ def warehouse_refresh(
     for readers, and its rerun gives the same tables. If ``output`` is the location of a published
     warehouse itself, only the fact months that the extracts reach are rewritten.
     """
-    warehouse = warehouse or source
-    extracts, standing = open_extracts(spark, source), open_warehouse(spark, warehouse)
+    extracts, standing = open_extracts(spark, source), open_warehouse(spark, warehouse or source)
     store = Store(spark, output)
-    in_place = bool(store.tables) and store.location == str(warehouse).rstrip("/")
 
     with Scratch(spark) as scratch:
         loads = load_dimensions(spark, extracts, scratch, standing)
@@ -49,7 +48,7 @@ def warehouse_refresh(
         changes = stack({EXPORT_NAMES[load.spec]: _changes(load) for load in loads}, "table_name")
         facts, log = run_together(
             spark,
-            lambda: loads[-1].write(store, in_place=in_place),
+            lambda: loads[-1].write(store, in_place=standing.lives_in(store)),
             lambda: store.write(TableSpec.like("refresh_changes", changes), changes),
         )
         store.publish([*chain(*written), *facts, log])
@@ -79,7 +78,9 @@ def retry_held_lines(extracts: Extracts, dimensions: Warehouse, store: Store) ->
     )
 
 
-def dropped_lines_retry(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def dropped_lines_retry(
+    spark: SparkSession, location: Location, output: str | None = None
+) -> DataFrame:
     """Retry the dropped lines after merging the dimensions, to tell early lines from bad ones."""
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     store = Store(spark, output)

@@ -17,6 +17,7 @@ from starwright.operators.constraints import any_null, first_fault
 from starwright.operators.lookup import lookup
 from starwright.plans.dimensions import CUSTOMER, PRODUCT, SUPPLIER
 from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.warehouse import Warehouse, open_warehouse
 from starwright.tables import ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
 
@@ -89,7 +90,7 @@ def lines_with_headers(extracts: Extracts, *header: str) -> DataFrame:
     return lookup(raw_lines(extracts), orders, ORDERS.primary_key, "inner")
 
 
-def fact_staging_join(spark: SparkSession, location: str) -> DataFrame:
+def fact_staging_join(spark: SparkSession, location: Location) -> DataFrame:
     """Key the order lines against the standing dimensions; measures are not checked."""
     extracts = open_extracts(spark, location)
     staged = stage_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
@@ -106,14 +107,14 @@ def fact_staging_join(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def dropped_lines(spark: SparkSession, location: str) -> DataFrame:
+def dropped_lines(spark: SparkSession, location: Location) -> DataFrame:
     """List the lines that staging leaves out, with the lookup they fail and the amount lost."""
     extracts = open_extracts(spark, location)
     dropped = unresolved_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
     return dropped.select(*LINE_KEY, "reason", gross_total().alias("lost_total"))
 
 
-def order_line_join(spark: SparkSession, location: str) -> DataFrame:
+def order_line_join(spark: SparkSession, location: Location) -> DataFrame:
     """Flatten order headers and shippers onto the order lines of the same source."""
     extracts = open_extracts(spark, location)
     header = ("customer_id", "order_date", "required_date")
@@ -123,7 +124,7 @@ def order_line_join(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def date_role_lookup(spark: SparkSession, location: str) -> DataFrame:
+def date_role_lookup(spark: SparkSession, location: Location) -> DataFrame:
     """Resolve each order's three dates to calendar keys; only the shipped key may be missing."""
     keyed = with_date_keys(open_extracts(spark, location).distinct(ORDERS, *DATE_ROLES))
     dated = keyed.where(~any_null(["order_date_key", "required_date_key"]))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starwright.functions import dates
 from starwright.sources.calendar import date_spine
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.warehouse import open_warehouse
 from starwright.tables import DIM_TIME, ORDERS
 
 
-def order_calendar_attributes(spark: SparkSession, location: str) -> DataFrame:
+def order_calendar_attributes(spark: SparkSession, location: Location) -> DataFrame:
     """Give every order the calendar's attributes of its day, also outside the stored calendar."""
     day = dates.day_of("order_date")
     orders = open_extracts(spark, location).distinct(ORDERS, "order_date")
@@ -31,7 +32,7 @@ def order_calendar_attributes(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def weekday_occurrence(spark: SparkSession, location: str) -> DataFrame:
+def weekday_occurrence(spark: SparkSession, location: Location) -> DataFrame:
     """Number each calendar day's weekday in its month, quarter and year, beside its order count.
 
     This lets a third Tuesday be compared with other third Tuesdays.
@@ -55,7 +56,7 @@ def weekday_occurrence(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def calendar_activity(spark: SparkSession, location: str) -> DataFrame:
+def calendar_activity(spark: SparkSession, location: Location) -> DataFrame:
     """List the calendar dimension with the facts ordered, due and shipped on each of its days."""
     warehouse = open_warehouse(spark, location)
     roles = {

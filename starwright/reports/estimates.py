@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import key_month
 from starwright.reports.star import dated, with_category
 from starwright.schema import MONEY, TableSpec
+from starwright.sources.locations import Location
 from starwright.sources.store import Store
 from starwright.sources.warehouse import Warehouse, open_warehouse
 
@@ -48,7 +49,7 @@ def roll_up_customers(sketches: DataFrame) -> DataFrame:
 
 
 def approx_active_customers(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Estimate distinct buyers per category by month, year and all time from stored sketches."""
     sketches = monthly_customer_sketches(open_warehouse(spark, location))
@@ -56,7 +57,7 @@ def approx_active_customers(
     return roll_up_customers(Store(spark, output).replace(spec, sketches))
 
 
-def approx_line_total_quantiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_line_total_quantiles(spark: SparkSession, location: Location) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the fact totals in each category.
 
     Every estimate is a total that occurs. Spark's summary holds doubles, which blur the decimals

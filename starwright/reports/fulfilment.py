@@ -11,12 +11,13 @@ from starwright.functions.dates import FIRST_DAY, LAST_DAY, day_of, month_start
 from starwright.operators.constraints import any_null
 from starwright.plans.staging import DATE_ROLES, with_shipper
 from starwright.sources.extracts import open_extracts
+from starwright.sources.locations import Location
 from starwright.tables import ORDERS
 
 _BACKLOGS = ("open_orders", "overdue_orders")
 
 
-def shipper_punctuality(spark: SparkSession, location: str) -> DataFrame:
+def shipper_punctuality(spark: SparkSession, location: Location) -> DataFrame:
     """Measure each carrier's monthly orders, late shipments and exact median days to ship."""
     extracts = open_extracts(spark, location)
     group = ("source_db", "ship_via", "order_month")
@@ -45,7 +46,7 @@ def shipper_punctuality(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def open_order_backlog(spark: SparkSession, location: str) -> DataFrame:
+def open_order_backlog(spark: SparkSession, location: Location) -> DataFrame:
     """Count each database's open and overdue orders at the end of every day of order entry.
 
     An order is not repeated for each day it is open. It adds one when it opens or falls overdue

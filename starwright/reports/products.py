@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starwright.operators.lookup import lookup
 from starwright.operators.pairs import repeated_pairs
 from starwright.reports.star import dated
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import open_warehouse
 
 
-def reorder_alerts(spark: SparkSession, location: str) -> DataFrame:
+def reorder_alerts(spark: SparkSession, location: Location) -> DataFrame:
     """List active products at or below their reorder level, with sales and latest supplier."""
     warehouse = open_warehouse(spark, location)
     available = sum(F.coalesce(name, F.lit(0)) for name in ("units_in_stock", "units_on_order"))
@@ -39,7 +40,7 @@ def reorder_alerts(spark: SparkSession, location: str) -> DataFrame:
     return alerts.join(sales, "product_key", "left").fillna({"units_sold": 0})
 
 
-def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, location: Location) -> DataFrame:
     """Find the pairs of products that share at least two orders.
 
     ``lift`` is how many times more often they do than if they were bought independently.

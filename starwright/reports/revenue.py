@@ -20,6 +20,7 @@ from starwright.functions.money import (
 )
 from starwright.operators.lookup import lookup
 from starwright.reports.star import dated, with_category, with_order_day
+from starwright.sources.locations import Location
 from starwright.sources.warehouse import open_warehouse
 
 _WEEK = 7
@@ -27,7 +28,7 @@ _WEEK = 7
 _YEAR_OF_WEEKS = 364
 
 
-def revenue_by_category_quarter(spark: SparkSession, location: str) -> DataFrame:
+def revenue_by_category_quarter(spark: SparkSession, location: Location) -> DataFrame:
     """Report revenue by year, quarter and category, with subtotals.
 
     ``level`` is the number of those three that a row is broken down by; 0 is the grand total.
@@ -59,7 +60,7 @@ def revenue_by_category_quarter(spark: SparkSession, location: str) -> DataFrame
     return totals.select("level", *breakdown, "fact_rows", "total_quantity", "revenue")
 
 
-def weekly_revenue_by_country(spark: SparkSession, location: str) -> DataFrame:
+def weekly_revenue_by_country(spark: SparkSession, location: Location) -> DataFrame:
     """Report revenue, orders and buyers per customer country in Sunday-based weeks."""
     warehouse = open_warehouse(spark, location)
     countries = warehouse.customers.select("customer_key", "country")
@@ -84,7 +85,7 @@ def weekly_revenue_by_country(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def daily_revenue_calendar(spark: SparkSession, location: str) -> DataFrame:
+def daily_revenue_calendar(spark: SparkSession, location: Location) -> DataFrame:
     """Give a gapless daily revenue series with trailing-week, year-to-date and year-ago figures."""
     per_key = (
         dated(open_warehouse(spark, location).facts)
@@ -119,7 +120,7 @@ def daily_revenue_calendar(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def top_products_per_category(spark: SparkSession, location: str, top: int = 5) -> DataFrame:
+def top_products_per_category(spark: SparkSession, location: Location, top: int = 5) -> DataFrame:
     """Rank the best-selling products of each category and year; ties go to the lower key."""
     warehouse = open_warehouse(spark, location)
     yearly = (
@@ -137,7 +138,7 @@ def top_products_per_category(spark: SparkSession, location: str, top: int = 5)
     )
 
 
-def supplier_yearly_revenue(spark: SparkSession, location: str) -> DataFrame:
+def supplier_yearly_revenue(spark: SparkSession, location: Location) -> DataFrame:
     """Report each supplier's yearly gross, the discounts it hides, and the year before's gross."""
     warehouse = open_warehouse(spark, location)
     yearly = (
@@ -159,7 +160,7 @@ def supplier_yearly_revenue(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
+def customer_cohorts(spark: SparkSession, location: Location) -> DataFrame:
     """Track how many customers still buy, and for how much, in each month after their first."""
     warehouse = open_warehouse(spark, location)
     monthly = (

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.functions.dates import calendar_day, is_calendar_key
 from starwright.operators.lookup import lookup
 from starwright.schema import TableSpec
+from starwright.sources.locations import Location
 from starwright.sources.store import Store
 from starwright.sources.warehouse import Warehouse, open_warehouse
 
@@ -48,7 +48,9 @@ def flatten_star(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def star_flat_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def star_flat_export(
+    spark: SparkSession, location: Location, output: str | None = None
+) -> DataFrame:
     """Export the star as one wide table, ``flat_orders``, for reporting tools."""
     flat = flatten_star(open_warehouse(spark, location))
     return Store(spark, output).replace(TableSpec.like("flat_orders", flat), flat)

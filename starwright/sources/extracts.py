@@ -1,7 +1,7 @@
 """Reading the order databases.
 
 They come either as stacked extracts, one ``src_<table>.parquet`` per table with a ``source_db``
-column, or as one folder per database with the tables under their own names (``Order Details``).
+column, or one by one with their own names for tables and columns (``Order Details``, ``OrderID``).
 Jobs see no difference: every table is one DataFrame over all databases.
 """
 
@@ -12,17 +12,15 @@ from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql.types import StructField, StructType
 
-from starwright import tables
 from starwright.errors import SchemaMismatch, TableNotFound
 from starwright.operators.conform import bind_by_name
-from starwright.operators.constraints import TableReader
 from starwright.operators.reshape import stack
-from starwright.schema import TableSpec
-
-SourceLocation = str | Mapping[str, str]
+from starwright.schema import TableReader, TableSpec
+from starwright.sources.locations import Location, Sources, sources_at
 
+_CATALOG = "catalog:"
 # Columns that extraction adds and that the databases themselves do not have.
 _EXTRACT_COLUMNS = ("source_db", "entered_at")
 
@@ -48,29 +46,37 @@ class Extracts:
         return Extracts(lambda wanted: rows if wanted == spec else self.table(wanted))
 
 
-def open_extracts(spark: SparkSession, location: SourceLocation) -> Extracts:
-    """Open a folder of stacked extracts, or a mapping from database names to their folders."""
-    if isinstance(location, Mapping):
-        return Extracts(lambda spec: bind_by_name(scan_databases(spark, location, spec), spec))
+def open_extracts(spark: SparkSession, location: Location | Sources) -> Extracts:
+    """Open the order databases, stacked in one folder or each in a place of its own."""
+    sources = sources_at(location)
+    if isinstance(sources, Mapping):
+        return Extracts(lambda spec: bind_by_name(scan_databases(spark, sources, spec), spec))
     return Extracts(
-        lambda spec: read_declared(spark, f"{location}/{extract_name(spec)}.parquet", spec.schema)
+        lambda spec: read_declared(spark, f"{sources}/{extract_name(spec)}.parquet", spec.schema)
     )
 
 
-def scan_databases(spark: SparkSession, folders: Mapping[str, str], spec: TableSpec) -> DataFrame:
-    """Read one table from the folder of every database, and label each row with its origin."""
-    columns = database_columns(spec)
-    schema = T.StructType([T.StructField(columns[name], spec.field(name).type) for name in columns])
-    copies = {
-        database: read_declared(spark, f"{folder}/{database_table(spec)}", schema).toDF(*columns)
-        for database, folder in folders.items()
-    }
-    if not copies:
+def scan_databases(spark: SparkSession, places: Mapping[str, str], spec: TableSpec) -> DataFrame:
+    """Read one table from every database, and label each row with its origin.
+
+    A database's place is a folder of Parquet tables, or ``catalog:<database>`` for one in Spark's
+    catalog, where table names have underscores for spaces.
+    """
+    if not places:
         raise TableNotFound(f"no database to read {database_table(spec)} from")
+    columns = database_columns(spec)
+    schema = StructType([StructField(columns[name], spec.field(name).type) for name in columns])
+
+    def read(place: str) -> DataFrame:
+        if place.startswith(_CATALOG):
+            return _read_catalog(spark, f"{place.removeprefix(_CATALOG)}.{spec.name}", schema)
+        return read_declared(spark, f"{place}/{database_table(spec)}", schema)
+
+    copies = {database: read(place).toDF(*columns) for database, place in places.items()}
     return stack({"OLTP": stack(copies, "source_db")}, "source_type")
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet under a declared schema, binding columns by name.
 
     Spark would fill a column that the files lack with nulls; here that is an error.
@@ -104,6 +110,14 @@ def database_columns(spec: TableSpec) -> dict[str, str]:
     }
 
 
+def _read_catalog(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    if not spark.catalog.tableExists(name):
+        raise TableNotFound(f"no table {name} in the catalog")
+    rows = spark.table(name)
+    _require_columns(name, rows.columns, schema.names)
+    return rows.to(schema)
+
+
 def _require_columns(table: str, stored: Iterable[str], declared: Iterable[str]) -> None:
     present = {name.lower() for name in stored}
     missing = [name for name in declared if name.lower() not in present]

@@ -14,6 +14,7 @@ Nothing is ever changed or removed. One process at a time writes to a location.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from threading import Lock
@@ -32,6 +33,8 @@ from starwright.sources.scratch import fresh_location
 _LISTINGS = "_published"
 _PARTITION = "part"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -83,7 +86,8 @@ class Store:
     def paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
         """The plain Parquet folders that hold a table, or just the given partitions of it."""
         if name not in self._tables:
-            raise TableNotFound(f"no table {name} has been published at {self.location}")
+            present = ", ".join(self.tables) or "none"
+            raise TableNotFound(f"no table {name} at {self.location}; published are: {present}")
         return [
             self._folder.path(folder)
             for folder in self._tables[name]["folders"]
@@ -126,6 +130,7 @@ class Store:
         self, drafts: Iterable[Draft], notes: Mapping[str, Any] | None = None, *, reset=False
     ) -> None:
         """Show drafts and notes to readers, all at once. ``reset`` withdraws everything else."""
+        drafts = list(drafts)
         with self._lock:
             tables = {} if reset else dict(self._tables)
             for draft in drafts:
@@ -140,6 +145,8 @@ class Store:
             if not self._folder.create_text(f"{_LISTINGS}/{number:010d}.json", listing):
                 raise ConcurrentWrite(f"another job has published at {self.location}")
             self._number, self._tables, self._notes = number, tables, notes
+        for draft in drafts:
+            _log.info("published %s at %s", draft.spec.name, self.location)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as a table's new contents and read them back; they may come from it."""
@@ -151,6 +158,15 @@ class Store:
         self.publish([self.write(spec, rows, replacing=())])
         return self.read(spec.name)
 
+    def superseded_paths(self, name: str) -> list[str]:
+        """The writes of a table that nothing in it uses any more, for a retention job to clear.
+
+        Ask only while no job is writing here, since an unpublished draft looks the same.
+        """
+        in_use = {folder.split("/")[1] for folder in self._tables.get(name, {}).get("folders", [])}
+        unused = (write for write in self._folder.names_in(name) if write not in in_use)
+        return [self._folder.path(f"{name}/{write}") for write in unused]
+
 
 def partitions_of(rows: DataFrame, spec: TableSpec) -> frozenset[int]:
     """The partitions that ``rows`` fall in. A declaration bounds how many there can be."""

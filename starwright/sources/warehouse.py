@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starwright.functions.text import pad
-from starwright.operators.constraints import TableReader
-from starwright.schema import TableSpec
+from starwright.schema import TableReader, TableSpec
 from starwright.sources.calendar import build_calendar
 from starwright.sources.extracts import read_declared
+from starwright.sources.locations import Location, warehouse_at
 from starwright.sources.store import Draft, Store
 from starwright.tables import DIM_CUSTOMERS, DIM_PRODUCTS, DIM_SUPPLIERS, DIM_TIME, FACT_ORDERS
 
@@ -28,8 +28,9 @@ EXPORT_NAMES = {
 class Warehouse:
     """The tables of the star as they stand, unchecked. Each is opened on first use."""
 
-    def __init__(self, read: TableReader):
+    def __init__(self, read: TableReader, published_at: str | None = None):
         self.table = cache(read)
+        self._published_at = published_at
 
     @property
     def products(self) -> DataFrame:
@@ -47,22 +48,33 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.table(FACT_ORDERS)
 
+    def lives_in(self, store: Store) -> bool:
+        """Whether publishing to ``store`` updates this very warehouse."""
+        return self._published_at == store.location
+
     def with_drafts(self, drafts: Iterable[Draft]) -> Warehouse:
         """The warehouse as it will be once ``drafts`` have replaced their tables."""
         drafted = {draft.spec: draft.rows for draft in drafts}
         return Warehouse(lambda spec: drafted[spec] if spec in drafted else self.table(spec))
 
 
-def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
+def open_warehouse(spark: SparkSession, location: Location) -> Warehouse:
     """Open the tables published at a location or, if there are none, those exported to it."""
-    store = Store(spark, location)
+    store = Store(spark, warehouse_at(location))
     if store.tables or store.notes:
         return published_warehouse(store)
-    return Warehouse(lambda spec: _read_exported(spark, location, spec))
+    return Warehouse(lambda spec: _read_exported(spark, store.location, spec))
 
 
 def published_warehouse(store: Store) -> Warehouse:
-    return Warehouse(lambda spec: store.read(spec.name))
+    """The tables of a store. One that was refreshed from an export has no calendar of its own."""
+
+    def read(spec: TableSpec) -> DataFrame:
+        if spec == DIM_TIME and spec.name not in store.tables:
+            return build_calendar(store.spark)
+        return store.read(spec.name)
+
+    return Warehouse(read, store.location)
 
 
 def with_supplier_code(suppliers: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from starwright.plans.staging import resolve_lines, with_details
 from starwright.schema import BIGINT, TEXT, Field
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
 from starwright.sources.warehouse import Warehouse, open_warehouse
@@ -45,7 +46,7 @@ INVALID_LINES = replace(
 
 
 def stream_fact_orders(
-    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a fact table current from arriving order lines, whatever order they arrive in.
 
@@ -60,7 +61,7 @@ def stream_fact_orders(
 
 
 def stream_line_validation(
-    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Route each arriving line once to a clean table or a quarantine, and count the outcomes."""
     store = Store(spark, output)
@@ -99,7 +100,8 @@ def _combine_facts(facts: DataFrame) -> DataFrame:
     # Inverting the bits reverses the order of the ids and, unlike negation, cannot overflow.
     precedence = F.struct("last_source", F.bitwise_not("order_id"))
     latest = F.max_by(F.struct("last_source", "order_id"), precedence).alias("latest")
-    first = first_per_key(facts, FACT_MERGE.keys, F.struct("first_source", "first_order_id"), latest)
+    origin = F.struct("first_source", "first_order_id")
+    first = first_per_key(facts, FACT_MERGE.keys, origin, latest)
     return first.withColumns({name: F.col("latest")[name] for name in ("last_source", "order_id")})
 
 

@@ -18,6 +18,7 @@ from starwright.operators.reshape import stack, union_all
 from starwright.plans.lines import LINE_ARCHIVE
 from starwright.schema import TableSpec
 from starwright.session import run_together
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store, partitions_of
 from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -42,7 +43,7 @@ PAIRING_WINDOW = timedelta(days=7)
 
 
 def stream_daily_orders(
-    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain daily order and customer counts, correcting past days when late orders arrive."""
     store = Store(spark, output)
@@ -52,7 +53,7 @@ def stream_daily_orders(
 
 
 def stream_order_line_join(
-    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair arriving lines with headers entered within a week of them, whichever comes first.
 
@@ -68,7 +69,7 @@ def stream_order_line_join(
 
 
 def stream_reconcile_counts(
-    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the source side of the count report current while headers and lines stream in."""
     store = Store(spark, output)

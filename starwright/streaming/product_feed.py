@@ -27,6 +27,7 @@ from starwright.plans.load import quarantine_name, split_by_reason
 from starwright.schema import BIGINT, TEXT, TIMESTAMP, Field, TableSpec
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store, partitions_of
 from starwright.sources.warehouse import open_warehouse
@@ -56,7 +57,7 @@ _PRODUCTS_PER_BUCKET = 1_000_000
 
 
 def stream_dim_products(
-    spark: SparkSession, location: str, output: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Upsert arriving product changes into a copy of the standing dimension.
 
@@ -83,11 +84,14 @@ def _copy_dimension(products: DataFrame, store: Store) -> None:
     store.publish([copy], {_BUCKETS: buckets})
 
 
-def _apply_feed(store: Store, extracts: Extracts, batch: DataFrame, scratch: Scratch) -> list[Draft]:
+def _apply_feed(
+    store: Store, extracts: Extracts, batch: DataFrame, scratch: Scratch
+) -> list[Draft]:
     parsed = parse_feed(batch.withColumn("message", F.struct(*batch.columns)))
     staged = PRODUCT.stage(extracts.replacing(PRODUCTS, parsed))
     unreadable = F.when(F.col("bad_columns") != "", F.concat("bad_columns", F.lit(": unreadable")))
-    reason = F.coalesce(unreadable, "reason", first_fault(field_faults(staged, DIM_PRODUCTS.fields)))
+    broken_rule = first_fault(field_faults(staged, DIM_PRODUCTS.fields))
+    reason = F.coalesce(unreadable, "reason", broken_rule)
     accepted, refused = split_by_reason(scratch.keep(staged.withColumn("reason", reason)))
     return run_together(
         store.spark,

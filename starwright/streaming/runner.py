@@ -7,7 +7,7 @@ reads only the partitions it can affect.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from starwright.errors import TableNotFound
 from starwright.schema import TableSpec
 from starwright.sources.extracts import extract_name
 from starwright.sources.folder import Folder
+from starwright.sources.locations import Location, sources_at
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
 
@@ -38,9 +39,12 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, location: str, spec: TableSpec, pace: Pace) -> DataFrame:
+def read_stream(spark: SparkSession, location: Location, spec: TableSpec, pace: Pace) -> DataFrame:
     """Follow an extract under its declared schema as its files land."""
-    folder, name = Folder(spark, location), f"{extract_name(spec)}.parquet"
+    sources = sources_at(location)
+    if isinstance(sources, Mapping):
+        raise TableNotFound("a stream needs a folder of stacked extracts, not separate databases")
+    folder, name = Folder(spark, sources), f"{extract_name(spec)}.parquet"
     if not folder.has(name):
         raise TableNotFound(f"no table at {folder.path(name)}")
     # As a one-name glob, the path may be a folder of files or a single file.
