@@ -1,11 +1,11 @@
-"""Where the databases disagree with each other, or the warehouse with them."""
+"""Where the databases disagree with each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.text import customer_code, names_where
+from starwright.functions.text import customer_code
 from starwright.operators.lookup import lookup
 from starwright.operators.merge import first_per_key
 from starwright.operators.reshape import stack
@@ -13,11 +13,8 @@ from starwright.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starwright.plans.staging import MEASURES
 from starwright.sources.extracts import Extracts, extract_name, open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.warehouse import open_warehouse
-from starwright.tables import CATEGORIES, ORDER_DETAILS, ORDERS, PRODUCTS
-
-# The product attributes that matter to reports and that no merge ever updates.
-_DRIFTING = ("category_name", "discontinued", "quantity_per_unit", "reorder_level", "unit_price")
+from starwright.sources.scratch import Scratch
+from starwright.tables import ORDER_DETAILS, ORDERS
 
 
 def source_conflicts(spark: SparkSession, location: Location) -> DataFrame:
@@ -77,29 +74,28 @@ def source_order_diff(
     return compared.select("order_id", status.alias("status"), *lines.columns[1:])
 
 
-def dimension_drift(spark: SparkSession, location: Location) -> DataFrame:
-    """Find stored products that no source has any more, or whose first source has moved on."""
+def renumbered_orders(spark: SparkSession, location: Location) -> DataFrame:
+    """Find orders that a later database holds under another id than the first one does.
+
+    Orders are the same if their customer, order date and set of products are. Comparing by id
+    takes these for two orders, and a fact table at line grain counts them twice.
+    """
     extracts = open_extracts(spark, location)
-    raw = extracts.table(PRODUCTS).select(*PRODUCTS.primary_key, "category_id", *_DRIFTING[1:])
-    current = lookup(
-        first_per_key(raw, ["product_id"], "source_db"),
-        extracts.distinct(CATEGORIES, "category_name"),
-        CATEGORIES.primary_key,
-        profile=raw,
-    ).select("product_id", F.struct(*_DRIFTING).alias("current"))
-
-    retired = F.isnull("current")
-    stale = names_where(
-        {name: ~F.col(name).eqNullSafe(F.col(f"current.{name}")) for name in _DRIFTING}
-    )
-    stored = open_warehouse(spark, location).products
-    compared = lookup(stored, current, "product_id").select(
-        "product_key",
-        "product_id",
-        F.when(retired, "retired").otherwise("stale").alias("status"),
-        F.when(retired, "").otherwise(stale).alias("stale_columns"),
-    )
-    return compared.where((F.col("status") == "retired") | (F.col("stale_columns") != ""))
+    order = list(ORDERS.primary_key)
+    # A hash of the set stands in for it, so that no order's lines are gathered in one row.
+    products = F.bit_xor(F.xxhash64("product_id")).alias("products")
+    lines = extracts.distinct(ORDER_DETAILS)
+    contents = lines.groupBy(*order).agg(F.count("*").alias("line_count"), products)
+    identity = ["customer_code", "order_date", "line_count", "products"]
+    headers = CUSTOMER.identify(extracts.distinct(ORDERS))
+    orders = Scratch(spark).keep(headers.join(contents, order).select(*order, *identity).dropna())
+
+    firsts = first_per_key(orders, identity, F.struct(*order))
+    firsts = firsts.withColumnsRenamed({"source_db": "first_source", "order_id": "first_order_id"})
+    later = lookup(orders, firsts, identity).where(F.col("source_db") > F.col("first_source"))
+    under_same_id = orders.withColumnRenamed("source_db", "first_source")
+    renumbered = later.join(under_same_id, under_same_id.columns, "anti")
+    return renumbered.select(*order, "first_source", "first_order_id", "line_count")
 
 
 def _conflicts(dimension: Dimension, extracts: Extracts) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The comparisons between databases, and with the warehouse, in DuckDB SQL."""
+"""The comparisons between databases in DuckDB SQL."""
 
 from starwright.functions.expressions_sql import CONTACT_WIDTHS, code, union_all
 
@@ -49,17 +49,21 @@ FULL JOIN (SELECT DISTINCT * FROM src_orders WHERE source_db = 'b') b USING (ord
 LEFT JOIN lines USING (order_id)
 """
 
-_DRIFTING = ("category_name", "discontinued", "quantity_per_unit", "reorder_level", "unit_price")
-_STALE = ", ".join(f"CASE WHEN d.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _DRIFTING)
-
-DIMENSION_DRIFT_SQL = f"""
-WITH first_listing AS (
-    FROM src_products LEFT JOIN src_categories USING (source_db, category_id)
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY source_db) = 1
+RENUMBERED_ORDERS_SQL = f"""
+WITH orders AS (
+    SELECT source_db, order_id, {code()} AS customer, order_date,
+           list_sort(list(DISTINCT product_id)) AS products
+    FROM src_orders JOIN src_order_details USING (source_db, order_id)
+    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+),
+originals AS (
+    FROM orders
+    QUALIFY source_db = min(source_db) OVER (PARTITION BY customer, order_date, products)
 )
-SELECT product_key, product_id,
-       CASE WHEN source_db IS NULL THEN 'retired' ELSE 'stale' END AS status,
-       CASE WHEN source_db IS NULL THEN '' ELSE concat_ws(',', {_STALE}) END AS stale_columns
-FROM dw_products d LEFT JOIN first_listing s USING (product_id)
-WHERE status = 'retired' OR stale_columns <> ''
+SELECT later.source_db, later.order_id, originals.source_db AS first_source,
+       min(originals.order_id) AS first_order_id, len(products) AS line_count
+FROM orders later JOIN originals USING (customer, order_date, products)
+GROUP BY 1, 2, 3, 5
+HAVING NOT bool_or(originals.order_id = later.order_id)
 """

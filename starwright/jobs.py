@@ -3,7 +3,7 @@
 A job takes a Spark session and the location of its tables, and returns a DataFrame.
 """
 
-from starwright.audits import counts, differences, integrity, readiness, reconcile, sizing
+from starwright.audits import counts, differences, drift, integrity, readiness, reconcile, sizing
 from starwright.models import categories, demand, duplicates, lateness, matching
 from starwright.plans import (
     build,
@@ -64,7 +64,9 @@ JOBS = {
         readiness.source_profile,
         differences.source_conflicts,
         differences.source_order_diff,
-        differences.dimension_drift,
+        differences.renumbered_orders,
+        drift.dimension_drift,
+        drift.fact_drift,
         sizing.approx_source_overlap,
         sizing.approx_hot_keys,
         star.star_flat_export,

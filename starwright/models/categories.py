@@ -26,84 +26,77 @@ _SMOOTHING = 20.0
 def product_category_model(spark: SparkSession, location: Location) -> DataFrame:
     """Suggest a category for each product, to rescue those without one and flag misfiled ones."""
     extracts = open_extracts(spark, location)
-    categories = extracts.table(CATEGORIES).select(*CATEGORIES.primary_key).distinct()
-    categories = categories.withColumn("known_category_id", F.col("category_id"))
-    # The list of categories is short and does not grow with the catalogue.
-    labels = sorted(row[0] for row in categories.select("category_id").distinct().collect())
+    categories = extracts.distinct(CATEGORIES).select(
+        *CATEGORIES.primary_key, F.col("category_id").alias("known_category_id")
+    )
     products = lookup(extracts.table(PRODUCTS), categories, CATEGORIES.primary_key)
 
-    is_prior = F.col("word") == _ANY_NAME
-    evidence = (
-        _counts_of_others(Scratch(spark).keep(_product_words(products)), labels)
+    is_prior, others = F.col("word") == _ANY_NAME, F.col("others")
+    scored = (
+        _with_counts_of_others(Scratch(spark).keep(_product_words(products)))
         .select("product_id", "word", "others", F.inline("listings"))
         .groupBy(*PRODUCTS.primary_key, "known_category_id")
         .agg(
-            F.max(F.when(is_prior, F.col("others"))).alias("sizes"),
-            F.collect_list(F.when(~is_prior, F.col("others"))).alias("word_counts"),
+            F.first(F.when(is_prior, others), ignorenulls=True).alias("sizes"),
+            F.collect_list(F.when(~is_prior, others)).alias("word_counts"),
         )
-        .withColumn("catalogue", _total(F.col("sizes")))
+        .withColumn("catalogue", _total(F.map_values("sizes")))
         .withColumn("scores", _log_scores())
         .withColumn("best", F.array_max("scores"))
     )
     best = F.col("best")
-    suggested = F.get(_id_array(labels), F.array_position("scores", best).cast("int") - 1)
-    odds = _total(F.transform(F.array_compact("scores"), lambda score: F.exp(score - best)))
-    # A catalogue with a single labelled product has nothing to go on for that product itself.
-    return evidence.select(
+    odds = _total(F.transform("scores", lambda each: F.exp(each["score"] - best["score"])))
+    # The only labelled product of a catalogue has no scores, and only one label to be given.
+    return scored.select(
         *PRODUCTS.primary_key,
         "known_category_id",
-        F.coalesce(suggested, _only_label(products)).alias("predicted_category_id"),
+        F.coalesce(best["label"], F.array_min(F.map_keys("sizes"))).alias("predicted_category_id"),
         F.when(best.isNull(), 0.0).otherwise(1 / odds).alias("confidence"),
     )
 
 
 def _product_words(products: DataFrame) -> DataFrame:
     """One row per product and word, with the ``listings`` (source and label) that use the word."""
-    name = F.lower(F.coalesce("product_name", F.lit("")))
+    name = F.upper(F.coalesce("product_name", F.lit("")))
     words = F.array_union(F.split(name, r"[^\p{L}\p{N}]+"), F.array(F.lit(_ANY_NAME)))
     return (
         products.withColumn("word", F.explode(words))
         .groupBy("product_id", "word")
         .agg(F.collect_set(F.struct("source_db", "known_category_id")).alias("listings"))
+        .withColumn("labels", F.array_distinct(F.array_compact("listings.known_category_id")))
     )
 
 
-def _counts_of_others(product_words: DataFrame, labels: list[int]) -> DataFrame:
-    """Add ``others``: for each label in turn, the number of other products that have the word."""
-    own_labels = F.array_compact(F.col("listings.known_category_id"))
-    is_own = [F.array_contains("own_labels", label) for label in labels]
-    product_words = product_words.withColumn("own_labels", own_labels)
-    counts = product_words.groupBy("word").agg(F.array(*map(F.count_if, is_own)).alias("counts"))
-    others = (F.col("counts")[i] - own.cast("int") for i, own in enumerate(is_own))
-    return lookup(product_words, counts, "word").withColumn(
-        "others", F.array(*others).cast("array<double>")
+def _with_counts_of_others(product_words: DataFrame) -> DataFrame:
+    """Add ``others``, which maps each label to the number of other products that have the word."""
+    # A word's map has an entry per category, however many products use the word.
+    counts = (
+        product_words.select("word", F.explode("labels").alias("label"))
+        .groupBy("word", "label")
+        .count()
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts"))
+    )
+    others = F.transform_values(
+        "counts", lambda label, count: count - F.array_contains("labels", label).cast("int")
     )
+    return lookup(product_words, counts, "word").withColumn("others", others)
 
 
 def _log_scores() -> Column:
-    """The log posterior of each label up to a constant; null for one that no other product has."""
-
-    def score(size: Column, position: Column) -> Column:
-        prior = size / F.col("catalogue")
-        return F.when(
-            size > 0,
-            F.aggregate(
-                "word_counts",
-                F.log(prior),
-                lambda so_far, counts: so_far + F.log1p(counts[position] / (_SMOOTHING * prior)),
-            ),
+    """Each ``label`` that another product has, with its log posterior up to a constant."""
+
+    def scored(category: Column) -> Column:
+        label, prior = category["key"], category["value"] / F.col("catalogue")
+        evidence = F.transform(
+            "word_counts",
+            lambda counts: F.log1p(F.coalesce(counts[label], F.lit(0)) / (_SMOOTHING * prior)),
         )
+        return F.struct((F.log(prior) + _total(evidence)).alias("score"), label.alias("label"))
 
-    return F.transform("sizes", score)
+    return F.transform(F.map_entries(F.map_filter("sizes", lambda _, size: size > 0)), scored)
 
 
 def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _id_array(labels: list[int]) -> Column:
-    return F.lit(labels).cast("array<bigint>")
-
-
-def _only_label(products: DataFrame) -> Column:
-    return products.agg(F.min("known_category_id")).scalar()
+    """The sum of an array, taken in sorted order so that row order cannot change its rounding."""
+    return F.aggregate(F.sort_array(values), F.lit(0.0), lambda so_far, value: so_far + value)

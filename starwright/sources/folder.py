@@ -26,6 +26,11 @@ class Folder:
         entries = self._files.listStatus(self._child(name)) if self.has(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The file name that sorts last among those matching a glob, if any does."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -64,9 +64,8 @@ class Store:
         self._folder = Folder(spark, location or fresh_location(spark, "store"))
         self._lock = Lock()
         self._number, self._tables, self._notes = 0, {}, {}
-        listings = [name for name in self._folder.names_in(_LISTINGS) if name.endswith(".json")]
-        if listings:
-            latest = json.loads(self._folder.read_text(f"{_LISTINGS}/{listings[-1]}"))
+        if listing := self._folder.last_match(f"{_LISTINGS}/*.json"):
+            latest = json.loads(self._folder.read_text(f"{_LISTINGS}/{listing}"))
             self._number, self._tables = latest["number"], latest["tables"]
             self._notes = latest["notes"]
 

@@ -15,8 +15,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "4g",
         # The tests run many short jobs, which never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

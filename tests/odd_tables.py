@@ -138,6 +138,16 @@ class _Generator:
         }
 
 
+def _shared(rows: list[dict]) -> list[dict]:
+    """Copies of some orders: under one new id in two databases, and under another in the third."""
+    originals = [row for row in rows if row["source_db"] == "a" and row["order_id"] < 10]
+    return [
+        row | {"source_db": db, "order_id": row["order_id"] + shift}
+        for row in originals
+        for db, shift in zip(DATABASES, (100, 100, 200))
+    ]
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all twelve input tables."""
     make = _Generator(seed)
@@ -166,18 +176,23 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return make.contact() | {"homepage": make.text(200, 0.5)}
 
     spellings = {(db, make.spelling(code)) for db, code in make.keys(_CODES * 2, 0.6)}
-    lines = make.keys([(order, product) for order in range(1, 70) for product in range(1, 15)], 0.2)
+    pairs = [(order, product) for order in range(1, 70) for product in range(1, 15)]
+    orders = [
+        {"source_db": db, "order_id": order, **make.order()}
+        for db, order in make.keys(range(1, 72), 0.93)
+    ]
+    lines = [
+        {"source_db": db, "order_id": order, "product_id": product, **make.line()}
+        for db, (order, product) in make.keys(pairs, 0.2)
+    ]
     return {
         "src_categories": extract("category_id", make.keys(range(1, 5)), category),
         "src_shippers": extract("shipper_id", make.keys(range(1, 6), 0.95), shipper),
         "src_customers": extract("customer_id", sorted(spellings), make.contact),
         "src_suppliers": extract("supplier_id", make.keys((1, 2, 3, 4, 1234567, -1234)), supplier),
         "src_products": extract("product_id", make.keys(range(1, 14)), make.product),
-        "src_orders": extract("order_id", make.keys(range(1, 72), 0.93), make.order),
-        "src_order_details": make.delivered(
-            {"source_db": db, "order_id": order, "product_id": product, **make.line()}
-            for db, (order, product) in lines
-        ),
+        "src_orders": make.delivered(orders + _shared(orders)),
+        "src_order_details": make.delivered(lines + _shared(lines)[4:]),
         "src_product_feed": make.delivered({"feed_id": n, **make.change()} for n in range(200)),
         "dw_products": dimension(
             "product", [*range(1, 11), 1, 1, 2, 50], lambda: make.product() | category()

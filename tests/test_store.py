@@ -101,7 +101,8 @@ def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own(spark):
     lasting = Scratch(spark).keep(spark.range(3))
     with Scratch(spark) as scratch:
         passing = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert passing.exists() and passing.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+        assert passing.exists() and passing.is_relative_to(shared.removeprefix("file:"))
     assert not passing.exists() and lasting.count() == 3
 
 
