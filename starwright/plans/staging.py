@@ -126,9 +126,9 @@ def order_line_join(spark: SparkSession, location: Location) -> DataFrame:
 
 def date_role_lookup(spark: SparkSession, location: Location) -> DataFrame:
     """Resolve each order's three dates to calendar keys; only the shipped key may be missing."""
-    keyed = with_date_keys(open_extracts(spark, location).distinct(ORDERS, *DATE_ROLES))
-    dated = keyed.where(~any_null(["order_date_key", "required_date_key"]))
-    return dated.select(*ORDERS.primary_key, *DATE_KEYS)
+    keyed = with_date_keys(open_extracts(spark, location).table(ORDERS))
+    once = keyed.select(*ORDERS.primary_key, *DATE_KEYS).dropDuplicates(list(ORDERS.primary_key))
+    return once.where(~any_null(["order_date_key", "required_date_key"]))
 
 
 def _look_up(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
