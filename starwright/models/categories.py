@@ -20,7 +20,7 @@ from starwright.tables import CATEGORIES, PRODUCTS
 # Every name has the empty word, so its counts are the sizes of the categories.
 _ANY_NAME = ""
 # Each word starts out as if seen on this many products spread like the whole catalogue.
-_SMOOTHING = 20.0
+_SMOOTHING = 2.0
 
 
 def product_category_model(spark: SparkSession, location: Location) -> DataFrame:

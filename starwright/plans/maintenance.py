@@ -27,7 +27,7 @@ from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
-from starwright.sources.store import Store
+from starwright.sources.store import Store, partitions_of
 from starwright.sources.warehouse import EXPORT_NAMES, Warehouse, open_warehouse
 from starwright.tables import FACT_ORDERS, ORDERS
 
@@ -56,10 +56,15 @@ def shipped_date_backfill(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Write the fact table with its empty shipped dates filled in, and show which were."""
-    orders = open_extracts(spark, location).table(ORDERS)
-    filled = fill_shipped_dates(open_warehouse(spark, location).facts, orders)
-    Store(spark, output).replace(FACT_ORDERS, filled)
-    return filled.select(*FACT_ORDERS.primary_key, "order_id", "shipped_date_key", "filled")
+    standing, store = open_warehouse(spark, location), Store(spark, output)
+    facts = fill_shipped_dates(standing.facts, open_extracts(spark, location).table(ORDERS))
+    if standing.lives_in(store):
+        months = partitions_of(facts.where("filled"), FACT_ORDERS)
+        changed_months = facts.where(FACT_ORDERS.partition().isin(*months))
+        store.publish([store.write(FACT_ORDERS, changed_months, replacing=months)])
+    else:
+        store.replace(FACT_ORDERS, facts)
+    return facts.select(*FACT_ORDERS.primary_key, "order_id", "shipped_date_key", "filled")
 
 
 def reload_period(

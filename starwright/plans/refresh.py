@@ -67,7 +67,10 @@ def hold_dropped_lines(extracts: Extracts, dimensions: Warehouse, store: Store)
 
 
 def retry_held_lines(extracts: Extracts, dimensions: Warehouse, store: Store) -> DataFrame:
-    """Put the held lines through the lookups again; those that still fail stay held."""
+    """Put the held lines through the lookups again, and tell which have ``recovered``.
+
+    Those will go in with the next fact load. The others stay held.
+    """
     held = store.read(HELD_LINES)
     failing = unresolved_lines(held.drop("reason"), extracts, dimensions)
     still_held = store.replace(TableSpec.like(HELD_LINES, failing), failing)

@@ -59,9 +59,9 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, location: Location) -> Warehouse:
-    """Open the tables published at a location or, if there are none, those exported to it."""
+    """Open the star published at a location or, if there is none, the one exported to it."""
     store = Store(spark, warehouse_at(location))
-    if store.tables or store.notes:
+    if any(spec.name in store.tables for spec in (DIM_TIME, *EXPORT_NAMES)):
         return published_warehouse(store)
     return Warehouse(lambda spec: _read_exported(spark, store.location, spec))
 

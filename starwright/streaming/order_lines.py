@@ -20,11 +20,11 @@ from starwright.plans.load import quarantine_name, split_by_reason
 from starwright.plans.staging import resolve_lines, with_details
 from starwright.schema import BIGINT, TEXT, Field
 from starwright.session import run_together
-from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
-from starwright.sources.warehouse import Warehouse, open_warehouse
+from starwright.sources.warehouse import open_warehouse
 from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from starwright.tables import FACT_ORDERS, ORDER_DETAILS, ORDERS, PRODUCTS
 
@@ -54,9 +54,8 @@ def stream_fact_orders(
     the fact and the last source's lowest order supplies its ``order_id``.
     """
     store = Store(spark, output)
-    extracts, dimensions = open_extracts(spark, location), open_warehouse(spark, location)
     lines = read_stream(spark, location, ORDER_DETAILS, pace)
-    run_stream(lines, store, partial(_merge_lines, store, extracts, dimensions), pace)
+    run_stream(lines, store, partial(_merge_lines, store, location), pace)
     return store.read(STREAMED_FACTS.name).select(*FACT_ORDERS.columns)
 
 
@@ -77,8 +76,11 @@ def stream_line_validation(
 
 
 def _merge_lines(
-    store: Store, extracts: Extracts, dimensions: Warehouse, batch: DataFrame, scratch: Scratch
+    store: Store, location: Location, batch: DataFrame, scratch: Scratch
 ) -> list[Draft]:
+    # Opened for each batch, so that a long run sees the orders and members added meanwhile.
+    extracts = open_extracts(store.spark, location)
+    dimensions = open_warehouse(store.spark, location)
     for spec in (ORDERS, PRODUCTS):
         needed = narrow_to(extracts.table(spec), batch.select(*spec.primary_key))
         extracts = extracts.replacing(spec, needed)

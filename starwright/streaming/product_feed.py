@@ -68,7 +68,7 @@ def stream_dim_products(
     if _BUCKETS not in store.notes:
         _copy_dimension(open_warehouse(spark, location).products, store)
     feed = read_stream(spark, location, PRODUCT_FEED, pace)
-    run_stream(feed, store, partial(_apply_feed, store, open_extracts(spark, location)), pace)
+    run_stream(feed, store, partial(_apply_feed, store, location), pace)
     shown = [name for name in DIM_PRODUCTS.columns[1:] if name not in ("description", "picture")]
     return store.read(DIM_PRODUCTS.name).select("product_key", "old_key", *shown)
 
@@ -85,8 +85,9 @@ def _copy_dimension(products: DataFrame, store: Store) -> None:
 
 
 def _apply_feed(
-    store: Store, extracts: Extracts, batch: DataFrame, scratch: Scratch
+    store: Store, location: Location, batch: DataFrame, scratch: Scratch
 ) -> list[Draft]:
+    extracts = open_extracts(store.spark, location)
     parsed = parse_feed(batch.withColumn("message", F.struct(*batch.columns)))
     staged = PRODUCT.stage(extracts.replacing(PRODUCTS, parsed))
     unreadable = F.when(F.col("bad_columns") != "", F.concat("bad_columns", F.lit(": unreadable")))

@@ -8,13 +8,15 @@ reads only the partitions it can affect.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.errors import TableNotFound
+from starwright.errors import TableNotFound, WarehouseError
 from starwright.schema import TableSpec
-from starwright.sources.extracts import extract_name
+from starwright.sources.extracts import extract_name, read_declared
 from starwright.sources.folder import Folder
 from starwright.sources.locations import Location, sources_at
 from starwright.sources.scratch import Scratch
@@ -47,6 +49,9 @@ def read_stream(spark: SparkSession, location: Location, spec: TableSpec, pace:
     folder, name = Folder(spark, sources), f"{extract_name(spec)}.parquet"
     if not folder.has(name):
         raise TableNotFound(f"no table at {folder.path(name)}")
+    # Files that have landed must have the declared columns; that none has yet is fine.
+    with suppress(TableNotFound):
+        read_declared(spark, folder.path(name), spec.schema)
     # As a one-name glob, the path may be a folder of files or a single file.
     path = folder.path(f"{{{name}}}")
     return (
@@ -64,11 +69,17 @@ def run_stream(stream: DataFrame, store: Store, write_batch: BatchWriter, pace:
     A batch's tables are published together with its number. If the job stops before that, Spark
     repeats the batch against unchanged tables; if it stops after, the repeat is skipped.
     """
+    failures = []
 
     def publish(batch: DataFrame, number: int) -> None:
-        if number != store.notes.get(_LAST_BATCH):
+        if number == store.notes.get(_LAST_BATCH):
+            return
+        try:
             with Scratch(store.spark) as scratch:
                 store.publish(write_batch(batch, scratch), {_LAST_BATCH: number})
+        except WarehouseError as failure:
+            failures.append(failure)
+            raise
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
@@ -79,5 +90,10 @@ def run_stream(stream: DataFrame, store: Store, write_batch: BatchWriter, pace:
     )
     try:
         query.awaitTermination()
+    except StreamingQueryException as stopped:
+        # Spark hands back only the text of a Python error, which callers could not catch by type.
+        if failures:
+            raise failures[0] from stopped
+        raise
     finally:
         query.stop()

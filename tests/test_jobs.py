@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -10,8 +12,6 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from starwright.jobs import JOBS
 from tests.support import assert_same_rows, given_tables, run_sql, sql_of
 
-EXACT_JOBS = [name for name, job in JOBS.items() if sql_of(job)]
-
 UNSCALABLE = {
     "cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
     "Python in the data path": r"EvalPython|InPandas|InArrow",
@@ -23,54 +23,49 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of everything that a job writes on the way to its result."""
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture(scope="module", params=JOBS)
+def runs(request, spark, spark_at_scale, odd_location, empty_location) -> SimpleNamespace:
+    """One job run on all inputs at once, with the plans of all it wrote and returned."""
+    job, plans, write = JOBS[request.param], [], DataFrameWriter.parquet
+    inputs = {
+        "given": (spark, given_tables("sf0.01")),
+        "odd without broadcasts": (spark_at_scale, odd_location),
+        "empty": (spark, empty_location),
+    }
 
-    def recording(writer, *arguments, **options):
+    def recording_write(writer, path):
         plans.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
-
-
-def check_result(name: str, result: DataFrame, location: str) -> None:
-    rows, sql = result.toArrow(), sql_of(JOBS[name])
-    if sql:
-        assert_same_rows(rows, run_sql(sql, location))
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_matches_sql_on_the_given_tables(spark, name):
-    location = given_tables("sf0.01")
-    check_result(name, JOBS[name](spark, location), location)
+        write(writer, path)
 
+    def run(session, location):
+        result = job(session, location)
+        plans.append(physical_plan(result))
+        return result.toArrow(), sql_of(job) and run_sql(sql_of(job), location)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_scales_and_stays_right_on_odd_rows(spark_at_scale, odd_location, written_plans, name):
-    result = JOBS[name](spark_at_scale, odd_location)
-    for plan in [*written_plans, physical_plan(result)]:
-        assert not [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
-    check_result(name, result, odd_location)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        results = {name: pool.submit(run, *arguments) for name, arguments in inputs.items()}
+    return SimpleNamespace(results=results, plans=plans)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_copes_with_empty_tables(spark, empty_location, name):
-    check_result(name, JOBS[name](spark, empty_location), empty_location)
+@pytest.mark.parametrize("tables", ["given", "odd without broadcasts", "empty"])
+def test_runs_and_matches_its_sql(runs, tables):
+    rows, expected = runs.results[tables].result()
+    assert rows.num_rows or tables == "empty"
+    if expected is not None:
+        assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_odd_rows_give_each_comparison_something_to_compare(odd_location, name):
-    assert run_sql(sql_of(JOBS[name]), odd_location).num_rows
+def test_plans_scale(runs):
+    for flaw, pattern in UNSCALABLE.items():
+        assert not any(re.search(pattern, plan) for plan in runs.plans), flaw
 
 
 def test_plan_patterns_recognise_their_flaws(spark):
     rows = spark.range(100)
     flawed = {
         "cross join": rows.crossJoin(rows),
-        "Python in the data path": rows.mapInArrow(iter, rows.schema),
+        "Python in the data path": rows.mapInArrow(lambda batches: batches, rows.schema),
         "window or sort in one task": rows.selectExpr("row_number() OVER (ORDER BY -id)"),
     }
     for flaw, example in flawed.items():

@@ -68,12 +68,13 @@ def test_a_period_may_end_within_a_month_and_reloads_the_same_twice(spark, site)
 
 
 def test_a_backfill_changes_only_empty_shipped_dates_and_only_once(spark, site):
-    before = open_warehouse(spark, site).facts
+    before, old_month = open_warehouse(spark, site).facts, fact_paths(spark, site, 202212)
     filled = maintenance.shipped_date_backfill(spark, site, site.warehouse).where("filled").count()
     after, waiting = open_warehouse(spark, site).facts, F.isnull("shipped_date_key")
     assert 0 < filled == before.where(waiting).count() - after.where(waiting).count()
     assert_same_rows(after.drop("shipped_date_key"), before.drop("shipped_date_key"))
     assert maintenance.shipped_date_backfill(spark, site).where("filled").isEmpty()
+    assert fact_paths(spark, site, 202212) == old_month
 
 
 def test_a_rewritten_table_keeps_its_constraints_and_loses_no_row(spark, site):

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 import zlib
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from starwright.functions.dates import key_of
 from starwright.functions.expressions_sql import DATED_FACTS
-from starwright.models.categories import product_category_model
+from starwright.models.categories import _SMOOTHING, product_category_model
 from starwright.models.demand import category_demand_forecast
 from starwright.models.lateness import late_shipment_model
 from starwright.models.matching import customer_match_model
+from starwright.plans.staging import DATE_ROLES
 from tests.support import given_tables, run_sql, write_tables
 
 
@@ -58,6 +62,24 @@ def test_lateness_is_ranked_better_than_by_carrier_and_lead_time(spark):
     assert area_under_curve(late, shipped.late_probability) > area_under_curve(late, shipped.share)
 
 
+def test_lateness_learns_a_slow_carrier_and_scores_unknown_ones(spark, tmp_path):
+    draw, orders = random.Random(5), []
+    for number in range(900):
+        placed = datetime(2025, 1, 1) + timedelta(draw.randrange(300), hours=draw.choice([0, 9]))
+        carrier = draw.choice([1, 2, None] if placed.month < 7 else [1, 2, None, 99])
+        took = draw.randint(6, 12) if carrier == 2 else draw.randint(-1, 8)
+        shipped = placed + timedelta(took) if number % 20 else None
+        dates = dict(zip(DATE_ROLES, (placed, placed + timedelta(7), shipped)))
+        orders.append({"source_db": "a", "order_id": number, "ship_via": carrier, **dates})
+    location = write_tables(tmp_path, {"src_orders": orders + orders[:50]})
+
+    scored = late_shipment_model(spark, location).toArrow().to_pandas()
+    assert len(scored) == sum(order["order_date"].month >= 7 for order in orders)
+    slow = scored.order_id.map(lambda number: orders[number]["ship_via"] == 2)
+    assert scored.late_probability[slow].mean() == pytest.approx(5 / 7, abs=0.1)
+    assert area_under_curve(slow, scored.late_probability) > 0.99
+
+
 def test_lateness_does_not_see_later_shipments(spark, odd_rows, odd_location, tmp_path):
     def scored(order):
         return (order["order_date"] or datetime.min) >= datetime(2025, 7, 1)
@@ -79,6 +101,31 @@ def test_categories_are_suggested_far_better_than_the_most_common_one(spark):
     assert (correct - max(labels.values())) / len(labelled) > 0.4
 
 
+def test_suggestions_equal_retraining_without_each_product(spark, odd_rows, odd_location):
+    def words(product):
+        return set(re.findall(r"[^\W_]+", (product["product_name"] or "").upper()))
+
+    known = {(row["source_db"], row["category_id"]) for row in odd_rows["src_categories"]}
+    products = {(row["source_db"], row["product_id"]): row for row in odd_rows["src_products"]}
+    labelled = [row for row in products.values() if (row["source_db"], row["category_id"]) in known]
+    suggestions = product_category_model(spark, odd_location).collect()
+    assert len(suggestions) == len(products)
+
+    for db, product_id, _, suggested, confidence in suggestions:
+        others = [row for row in labelled if row["product_id"] != product_id]
+        sizes = products_per_label(others)
+        odds = {label: size / sizes.total() for label, size in sizes.items()}
+        for word in words(products[db, product_id]):
+            for label, count in products_per_label(r for r in others if word in words(r)).items():
+                odds[label] *= 1 + count / (_SMOOTHING * sizes[label] / sizes.total())
+        assert odds[suggested] == pytest.approx(max(odds.values()))
+        assert confidence == pytest.approx(odds[suggested] / sum(odds.values()))
+
+
+def products_per_label(rows) -> Counter:
+    return Counter(label for _, label in {(row["product_id"], row["category_id"]) for row in rows})
+
+
 def test_a_suggestion_does_not_rest_on_the_products_own_label(
     spark, odd_rows, odd_location, tmp_path
 ):
@@ -129,6 +176,27 @@ def test_demand_is_forecast_better_than_by_the_last_four_weeks(spark, scale):
     assert error < baseline_error
 
 
+@pytest.mark.parametrize("weeks", [3, 70])
+def test_a_steady_weekly_pattern_is_continued_exactly(spark, tmp_path, weeks):
+    days = [date(2024, 3, 28) - timedelta(age) for age in range(7 * weeks + 28)]
+    facts = [
+        {"product_key": key, "order_date_key": key_of(day), "quantity": key * day.weekday()}
+        for day in days
+        for key in (1, 2, 3, 4)
+    ]
+    odd = [{"product_key": 1, "order_date_key": key, "quantity": 999} for key in (None, 20240230)]
+    contents = {
+        "dw_order_facts": [*facts, *odd, {"product_key": 1, "order_date_key": 20240229}],
+        "dw_products": [
+            {"product_key": key, "category_name": name}
+            for key, name in enumerate(["Tea", "Rye", None], start=1)
+        ],
+    }
+    forecasts = category_demand_forecast(spark, write_tables(tmp_path, contents)).collect()
+    assert len(forecasts) == 2 * 28
+    assert [row[3] for row in forecasts] == pytest.approx([row[2] for row in forecasts])
+
+
 def test_the_forecast_does_not_see_its_own_days(spark, odd_rows, odd_location, tmp_path):
     def ahead(fact):
         return (fact["order_date_key"] or 0) >= 20240301
@@ -168,3 +236,35 @@ def test_matching_finds_companies_whose_shared_code_is_hidden(spark, tmp_path):
     assert len(found) > 0.95 * len(held_out) > 100
     assert len(found) > 0.9 * len(proposed)
     assert len({(match.record, match.other_record) for match in matches}) == len(matches)
+
+
+def test_matching_tells_a_respelled_company_from_one_on_the_same_switchboard(spark, tmp_path):
+    # All companies, people, addresses and numbers are made up for the test.
+    draw = random.Random(11)
+
+    def word():
+        return "".join(draw.choices("abcdefghijklmnopé", k=8)).title()
+
+    def company(number):
+        return {
+            "source_db": "a",
+            "customer_id": f"C{number:03d}",
+            "company_name": f"{word()} Foods",
+            "contact_name": word(),
+            "address": f"{number} {word()} Lane",
+            "city": word(),
+            "postal_code": f"{draw.randrange(10**5):05d}",
+            "phone": "555-0100" if number % 3 == 0 else f"555-{1000 + number}",
+        }
+
+    def respelled(row, **changes):
+        name, phone = f"{row['company_name'].upper()}, Inc.", row["phone"].replace("-", " ")
+        return row | {"source_db": "b", "company_name": name, "phone": phone} | changes
+
+    companies = [company(number) for number in range(90)]
+    second_code = respelled(companies[81], customer_id="TWIN", contact_name=None)
+    blank = {"source_db": "b", "customer_id": "BLANK", "company_name": " ", "phone": "n/a"}
+    customers = [*companies, *map(respelled, companies[:60]), second_code, second_code, blank]
+    matches = customer_match_model(spark, write_tables(tmp_path, {"src_customers": customers}))
+    pairs = {(row.record, row.other_record) for row in matches.collect()}
+    assert pairs == {(f"a:C{n:03d}", f"b:C{n:03d}") for n in range(60)} | {("a:C081", "b:TWIN")}

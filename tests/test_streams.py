@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwright.errors import TableNotFound
+from starwright.errors import SchemaMismatch, TableNotFound
 from starwright.sources.store import Store
 from starwright.streaming import order_lines, orders, product_feed
 from starwright.streaming.runner import Pace
@@ -105,3 +105,12 @@ def assert_quarantine_as_in_one_batch(job, spark, landing: Landing, whole: str,
 def test_a_missing_extract_is_named(spark, tmp_path):
     with pytest.raises(TableNotFound, match="src_orders"):
         orders.stream_daily_orders(spark, str(tmp_path))
+    write_rows(tmp_path / "src_order_details.parquet", "src_order_details", [])
+    with pytest.raises(TableNotFound, match="src_orders"):
+        order_lines.stream_fact_orders(spark, str(tmp_path))
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    write_rows(tmp_path / "src_orders.parquet", "src_order_details", [])
+    with pytest.raises(SchemaMismatch, match="customer_id"):
+        orders.stream_daily_orders(spark, str(tmp_path))
