@@ -13,7 +13,7 @@ from starwright.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starwright.plans.staging import MEASURES
 from starwright.sources.extracts import Extracts, extract_name, open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import checkpointed
 from starwright.tables import ORDER_DETAILS, ORDERS
 
 
@@ -88,7 +88,7 @@ def renumbered_orders(spark: SparkSession, location: Location) -> DataFrame:
     contents = lines.groupBy(*order).agg(F.count("*").alias("line_count"), products)
     identity = ["customer_code", "order_date", "line_count", "products"]
     headers = CUSTOMER.identify(extracts.distinct(ORDERS))
-    orders = Scratch(spark).keep(headers.join(contents, order).select(*order, *identity).dropna())
+    orders = checkpointed(headers.join(contents, order).select(*order, *identity).dropna())
 
     firsts = first_per_key(orders, identity, F.struct(*order))
     firsts = firsts.withColumnsRenamed({"source_db": "first_source", "order_id": "first_order_id"})

@@ -15,7 +15,7 @@ from starwright.plans.load import split_by_reason
 from starwright.plans.staging import LINE_KEY, lines_with_headers
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.warehouse import Warehouse, open_warehouse
 
 _MERGE_OUTCOMES = ("matched", "refused", "inserted")
@@ -52,7 +52,7 @@ def reconcile_line_flow(spark: SparkSession, location: Location) -> DataFrame:
         )
         collided = F.col("staged") - sum(map(F.col, _MERGE_OUTCOMES))
         flow = delivered.join(merged, "source_db", "left").fillna(0).withColumn("staged", collided)
-        return Scratch(spark).keep(flow.withColumnRenamed("staged", "collided"))
+        return checkpointed(flow.withColumnRenamed("staged", "collided"))
 
 
 def reconcile_daily_totals(spark: SparkSession, location: Location) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line: ``python -m starwright build | refresh | run | jobs | status | show``."""
+"""The command line: ``python -m starwright --help`` lists its commands."""
 
 from __future__ import annotations
 
@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.errors import WarehouseError
 from starwright.jobs import JOBS
 from starwright.plans.build import build_status, warehouse_build
+from starwright.plans.lines import append_order_lines, archive_summary
 from starwright.plans.refresh import warehouse_refresh
 from starwright.session import get_session
+from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Site, Sources
 from starwright.sources.store import Store
+from starwright.tables import ORDER_DETAILS
 
 _SOURCES_HELP = "a folder of stacked extracts, or NAME=PLACE,NAME=PLACE for separate databases"
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -32,8 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in JOBS.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -74,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("warehouse")
     refresh.add_argument("output", help="where to publish; the warehouse itself to update it")
 
+    archive = command("archive", "append an extract's new order lines to an archive", _archive)
+    archive.add_argument("extracts")
+    archive.add_argument("archive")
+
     run = command("run", "run any job by name", _run)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("location", help=_SOURCES_HELP)
@@ -105,6 +111,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse_refresh(spark, options.sources, options.warehouse, options.output)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = Store(spark, options.archive)
+    append_order_lines(store, open_extracts(spark, options.extracts).table(ORDER_DETAILS))
+    return archive_summary(store)
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return build_status(spark, options.warehouse)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions import ColumnOrName, as_column
 
-# The days that the warehouse calendar covers, both included.
+# The days that the warehouse calendar covers, both included. Every job takes its range from here.
 FIRST_DAY = date(1970, 12, 29)
 LAST_DAY = date(2049, 12, 31)
 
@@ -74,9 +74,9 @@ def in_calendar_range(key: ColumnOrName) -> Column:
 
 def is_calendar_key(key: ColumnOrName) -> Column:
     """Whether a yyyymmdd key names a day of the calendar, unlike 0 or 20230230."""
-    month, day = key_month(key) % 100, as_column(key) % 100
-    # Every fourth year is a leap year from 1901 to 2099.
-    february = F.when(key_year(key) % 4 == 0, 29).otherwise(28)
+    year, month, day = key_year(key), key_month(key) % 100, as_column(key) % 100
+    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    february = F.when(is_leap, 29).otherwise(28)
     days = F.when(month == 2, february).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
     return in_calendar_range(key) & month.between(1, 12) & day.between(1, days)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starwright.operators.lookup import lookup
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import checkpointed
 from starwright.tables import CATEGORIES, PRODUCTS
 
 # Every name has the empty word, so its counts are the sizes of the categories.
@@ -33,7 +33,7 @@ def product_category_model(spark: SparkSession, location: Location) -> DataFrame
 
     is_prior, others = F.col("word") == _ANY_NAME, F.col("others")
     scored = (
-        _with_counts_of_others(Scratch(spark).keep(_product_words(products)))
+        _with_counts_of_others(checkpointed(_product_words(products)))
         .select("product_id", "word", "others", F.inline("listings"))
         .groupBy(*PRODUCTS.primary_key, "known_category_id")
         .agg(

@@ -16,7 +16,7 @@ from starwright.functions.dates import key_of
 from starwright.functions.money import sum_units
 from starwright.reports.star import dated, with_category, with_order_day
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import checkpointed
 from starwright.sources.warehouse import open_warehouse
 
 # The weight that a week keeps for each week of its age.
@@ -46,7 +46,7 @@ def category_demand_forecast(
         .groupBy("category_name", "order_date_key")
         .agg(sum_units("quantity").alias("units"))
     )
-    daily = Scratch(spark).keep(with_order_day(per_key))
+    daily = checkpointed(with_order_day(per_key))
     daily = daily.select("category_name", "order_day", "units")
     history = daily.where(F.col("order_day") < start).withColumns(
         {"age": F.datediff(F.lit(start), "order_day"), "units": F.greatest("units", F.lit(0))}

@@ -11,7 +11,7 @@ from starwright.operators.lookup import lookup
 from starwright.plans.dimensions import CUSTOMER
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import Scratch, checkpointed
 from starwright.tables import CUSTOMERS
 
 
@@ -27,8 +27,9 @@ def customer_duplicate_groups(spark: SparkSession, location: Location) -> DataFr
         F.when(name.isNotNull() & postal_code.isNotNull(), F.array(name, postal_code)),
     )
     holders = customers.select("customer_code", F.explode(traits).alias("trait")).dropna()
-    linked = connected_components(star_edges(holders, "trait", "customer_code"), Scratch(spark))
-    linked = linked.toDF("customer_code", "group_code")
+    with Scratch(spark) as scratch:
+        components = connected_components(star_edges(holders, "trait", "customer_code"), scratch)
+        linked = checkpointed(components.toDF("customer_code", "group_code"))
 
     sizes = linked.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
     grouped = (

@@ -39,11 +39,12 @@ def late_shipment_model(
         .withColumns({"was_late": shipped > due, **features})
     )
     # Orders with the same features and outcome train as one weighted row, so the iterations of
-    # the fit cost the same however many orders there are.
+    # the fit cost the same however many orders there are. Sorting makes its sums repeatable.
     history = (
         orders.where((ordered < cutoff) & (shipped < cutoff))
         .groupBy(*features, F.col("was_late").cast("double").alias("label"))
         .count()
+        .orderBy(*features, "label")
     )
     with Scratch(spark) as scratch:
         scored = _score(orders.where(ordered >= cutoff), scratch.keep(history), list(features))

@@ -22,12 +22,12 @@ from starwright.operators.lookup import lookup
 from starwright.operators.reshape import stack
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.warehouse import open_warehouse
 from starwright.tables import CONTACT_COLUMNS, CUSTOMERS
 
 # Endings of company names that state a legal form and often change while the company does not.
-_LEGAL_FORMS = ("CO", "COOP", "CORP", "GMBH", "GROUP", "INC", "LLC", "LTD", "PLC")
+_LEGAL_FORMS = "( (CO|COOP|CORP|GMBH|GROUP|INC|LLC|LTD|PLC))+$"
 
 _BLOCKS = (
     ("code",),
@@ -53,14 +53,15 @@ def customer_match_model(
     A ``record`` is named by its database and customer id, or by ``dw`` and its key. Matches without
     ``same_code`` are the duplicates that the dimension load cannot see.
     """
-    scratch = Scratch(spark)
-    records = scratch.keep(_records(spark, location))
-    pairs = stack({"block": _block_pairs(records), "chance": _chance_pairs(records)}, "found_by")
-    compared = scratch.keep(_compare(scratch.keep(pairs), records))
-
     by_chance = F.col("found_by") == "chance"
-    known = compared.where(F.col("same_code") | by_chance)
-    scored = _score(compared.where(~by_chance & ~F.col("same_spelling")), known)
+    with Scratch(spark) as scratch:
+        records = scratch.keep(_records(spark, location))
+        pairs = {"block": _block_pairs(records), "chance": _chance_pairs(records)}
+        compared = checkpointed(_compare(scratch.keep(stack(pairs, "found_by")), records))
+        # Pairs that agree alike train as one weighted example, which bounds the cost of the fit.
+        known = compared.where(F.col("same_code") | by_chance)
+        examples = scratch.keep(known.groupBy("agreement", "same_code").count())
+        scored = _score(compared.where(~by_chance & ~F.col("same_spelling")), examples)
     likely = scored.where(F.col("match_probability") >= threshold)
     return likely.drop("found_by", "same_spelling", "agreement")
 
@@ -76,9 +77,7 @@ def _records(spark: SparkSession, location: Location) -> DataFrame:
         "company_name",
         F.xxhash64(F.rtrim("customer_id"), *CONTACT_COLUMNS).alias("spelling"),
         customer_code().alias("code"),
-        F.regexp_replace(_words("company_name"), f"( ({'|'.join(_LEGAL_FORMS)}))+$", "").alias(
-            "name"
-        ),
+        F.regexp_replace(_words("company_name"), _LEGAL_FORMS, "").alias("name"),
         _words("contact_name").alias("contact"),
         _words("address").alias("address"),
         _words("city").alias("city"),
@@ -107,7 +106,7 @@ def _chance_pairs(records: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Rate each field of a pair from -1 (unlike) to 1 (alike); a missing value says nothing."""
+    """Rate each field of a pair in ten steps from -1 (unlike) to 1 (alike), or 0 if missing."""
     joined = pairs
     for end, side in (("parent", "one"), ("node", "other")):
         fields = records.select(F.col("record").alias(end), F.struct("*").alias(side))
@@ -118,6 +117,7 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
     for field in _COMPARED_BY_SPELLING:
         longer = F.greatest(F.length(one[field]), F.length(other[field]))
         likeness.append(1 - F.levenshtein(one[field], other[field]) / longer)
+    ratings = (F.coalesce(F.rint(10 * alike) / 5 - 1, F.lit(0.0)) for alike in likeness)
     return joined.select(
         one["record"].alias("record"),
         other["record"].alias("other_record"),
@@ -127,19 +127,19 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
         other["company_name"].alias("other_company_name"),
         (one["code"] == other["code"]).alias("same_code"),
         (one["spelling"] == other["spelling"]).alias("same_spelling"),
-        F.array(*(F.coalesce(2 * alike - 1, F.lit(0.0)) for alike in likeness)).alias("agreement"),
+        F.array(*ratings).alias("agreement"),
         "found_by",
     )
 
 
-def _score(pairs: DataFrame, known: DataFrame) -> DataFrame:
+def _score(pairs: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``match_probability``. With examples of only one kind, the code alone decides."""
     label = F.col("same_code").cast("double")
-    if known.select(label).distinct().count() < 2:
+    if examples.select(label).distinct().count() < 2:
         return pairs.withColumn("match_probability", label)
     features = array_to_vector(F.col("agreement"))
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(
-        known.select(features.alias("features"), label.alias("label"))
+    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=25, tol=1e-4).fit(
+        examples.withColumns({"features": features, "label": label})
     )
     probability = vector_to_array(F.col("probability"))[1].alias("match_probability")
     scored = model.transform(pairs.withColumn("features", features))

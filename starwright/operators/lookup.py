@@ -43,7 +43,8 @@ def lookup(
     if not hot.num_rows:
         return rows.join(table, keys, how)
     pieces = rows.sparkSession.createDataFrame(hot)
-    # The input partition is the salt: it splits exact copies too, and a rerun task repeats it.
+    # The input partition is the salt. Unlike a hash it splits exact copies, and unlike a random
+    # number it is the same when a lost task runs again.
     spread = _with_pieces(rows, pieces, keys).withColumn(
         "_salt", F.spark_partition_id() % F.col("_pieces")
     )
@@ -54,10 +55,16 @@ def lookup(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows whose key is not among the ``wanted`` ones, if that can be done without a shuffle.
+    """Cheaply drop most rows of a large table whose key is not among the ``wanted`` ones.
 
-    This spares a join with a small batch from shuffling all of a large table.
+    This spares a join with a small batch from shuffling the whole table. The range of the wanted
+    keys lets the scan skip files, and the keys themselves filter the rest if they can be broadcast.
     """
+    if fits_broadcast(rows):
+        return rows
+    ranges = wanted.agg(*(F.struct(F.min(key), F.max(key)) for key in wanted.columns)).first()
+    for key, (lowest, highest) in zip(wanted.columns, ranges):
+        rows = rows.where(F.col(key).between(lowest, highest))
     keys = wanted.distinct()
     return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
 

@@ -1,8 +1,8 @@
 """Building the warehouse from nothing: calendar and dimensions first, then the facts.
 
-Each table is written, checked against its declaration and only then published, together with its
-quarantine and a note that it is finished. A build that stops can therefore be resumed from the
-warehouse location alone, and readers never see part of a table.
+Each table is written, checked against its declaration and then recorded as finished, so a build
+that stops can be resumed from the warehouse location alone. Readers keep the earlier warehouse
+until the last table is finished, and then get the new one all at once.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from starwright.functions.money import GRAND_TOTAL, sum_amount, sum_units
 from starwright.operators.constraints import enforce
 from starwright.operators.lookup import lookup
 from starwright.operators.reshape import stack
-from starwright.plans.dimensions import DIMENSIONS, load_dimension, picture_as_hex
+from starwright.plans.dimensions import DIMENSIONS, load_dimension, with_hex_picture
 from starwright.plans.facts import load_facts
 from starwright.plans.load import Load, quarantine_name
 from starwright.schema import TableSpec
@@ -55,6 +55,8 @@ _SOURCES = {
 }
 STAR = tuple(_SOURCES)
 
+_RUN = "run"
+
 
 class Build:
     """One run of a build from ``extracts`` into ``store``.
@@ -63,49 +65,53 @@ class Build:
     """
 
     def __init__(self, extracts: Extracts, store: Store, *, strict: bool = False):
-        self._extracts, self._store, self._strict = extracts, store, strict
+        self._spark, self._extracts, self._strict = store.spark, extracts, strict
+        self._store, self._upcoming = store, store.upcoming()
 
     def run(self, tables: Sequence[TableSpec] = STAR, *, resume: bool = False) -> DataFrame:
-        """Load ``tables`` and return their count report, which is published as ``row_counts``.
+        """Replace everything in the store with ``tables`` and their count report, ``row_counts``.
 
-        A new build withdraws whatever the store held, once it has found all its sources. A resumed
-        one keeps the tables that earlier runs finished, and with them the keys they handed out.
+        With ``resume``, an unfinished build keeps the tables that its earlier runs finished, and
+        with them the keys they handed out. Returns the report.
         """
-        store = self._store
         self._open_sources(tables)
-        earlier_runs = store.notes.get("run", 0) if resume else 0
-        store.publish([], {"run": earlier_runs + 1}, reset=not earlier_runs)
+        upcoming = self._upcoming
+        earlier_runs = upcoming.notes.get(_RUN, 0) if resume else 0
+        upcoming.publish([], {_RUN: earlier_runs + 1}, reset=not earlier_runs)
 
-        pending = [spec for spec in tables if _finished_note(spec) not in store.notes]
+        pending = [spec for spec in tables if _finished_note(spec) not in upcoming.notes]
         parents = (partial(self._finish, spec) for spec in pending if spec != FACT_ORDERS)
-        run_together(store.spark, *parents)
+        run_together(self._spark, *parents)
         if FACT_ORDERS in pending:
             self._finish(FACT_ORDERS)
 
-        report = count_report(self._extracts, published_warehouse(store), tables)
-        return store.replace(TableSpec.like("row_counts", report), report)
+        counts = count_report(self._extracts, published_warehouse(upcoming), tables)
+        report = upcoming.replace(TableSpec.like("row_counts", counts), counts)
+        self._store.switch_to(upcoming)
+        return report
 
     def _open_sources(self, tables: Sequence[TableSpec]) -> None:
+        """Fail on a missing table or column now, not hours into the build."""
         needed = {source for spec in tables for source in _SOURCES[spec]}
-        run_together(self._store.spark, *(partial(self._extracts.table, spec) for spec in needed))
+        run_together(self._spark, *(partial(self._extracts.table, spec) for spec in needed))
 
     def _finish(self, spec: TableSpec) -> None:
         drafts = self._write(spec)
-        enforce(drafts[0].rows, spec, published_warehouse(self._store).table)
-        self._store.publish(drafts, {_finished_note(spec): self._store.notes["run"]})
+        enforce(drafts[0].rows, spec, published_warehouse(self._upcoming).table)
+        self._upcoming.publish(drafts, {_finished_note(spec): self._upcoming.notes[_RUN]})
 
     def _write(self, spec: TableSpec) -> Sequence[Draft]:
         if spec == DIM_TIME:
-            return [self._store.write(spec, build_calendar(self._store.spark))]
-        with Scratch(self._store.spark) as scratch:
-            written = self._load(spec, scratch).write(self._store)
+            return [self._upcoming.write(spec, build_calendar(self._spark))]
+        with Scratch(self._spark) as scratch:
+            written = self._load(spec, scratch).write(self._upcoming)
         if self._strict:
             _require_empty(written.quarantine.rows, spec)
         return written
 
     def _load(self, spec: TableSpec, scratch: Scratch) -> Load:
         if spec == FACT_ORDERS:
-            return load_facts(self._extracts, published_warehouse(self._store), scratch)
+            return load_facts(self._extracts, published_warehouse(self._upcoming), scratch)
         dimension = next(dimension for dimension in DIMENSIONS if dimension.spec == spec)
         return load_dimension(dimension, self._extracts, scratch)
 
@@ -124,8 +130,10 @@ def warehouse_build(
 
 
 def build_status(spark: SparkSession, location: str) -> DataFrame:
-    """List the finished tables of a build: the run that finished each, its rows and fact totals."""
-    store = Store(spark, location)
+    """List the finished tables of the latest build: the run that finished each, rows and totals."""
+    published = Store(spark, location)
+    upcoming = published.upcoming()
+    store = upcoming if _RUN in upcoming.notes else published
 
     def status(spec: TableSpec) -> DataFrame:
         quantity, price = F.lit(None).cast("bigint"), F.lit(None).cast(GRAND_TOTAL)
@@ -148,30 +156,29 @@ def dim_products(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the product dimension from all order databases, with categories flattened in."""
-    return _rebuild(spark, source, output, DIM_PRODUCTS).withColumns(picture_as_hex())
+    products = _rebuild(spark, source, output, [DIM_PRODUCTS]).read(DIM_PRODUCTS.name)
+    return with_hex_picture(products)
 
 
 def dim_customers(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the customer dimension from all order databases."""
-    return _rebuild(spark, source, output, DIM_CUSTOMERS)
+    return _rebuild(spark, source, output, [DIM_CUSTOMERS]).read(DIM_CUSTOMERS.name)
 
 
 def dim_suppliers(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the supplier dimension from all order databases."""
-    return _rebuild(spark, source, output, DIM_SUPPLIERS)
+    return _rebuild(spark, source, output, [DIM_SUPPLIERS]).read(DIM_SUPPLIERS.name)
 
 
 def fact_orders(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the dimensions and the facts, and show each fact with the members its keys stand for."""
-    store = Store(spark, output)
-    Build(open_extracts(spark, source), store).run()
-    warehouse = published_warehouse(store)
+    warehouse = published_warehouse(_rebuild(spark, source, output, STAR))
     facts = warehouse.facts
     for dimension in DIMENSIONS:
         members = dimension.identify(warehouse.table(dimension.spec))
@@ -184,8 +191,7 @@ def quarantine_summary(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Rebuild the warehouse and count the rows it set aside, by table, source and reason."""
-    store = Store(spark, output)
-    Build(open_extracts(spark, source), store).run()
+    store = _rebuild(spark, source, output, STAR)
     quarantines = {
         spec.name: store.read(quarantine_name(spec)).select("source_db", "reason")
         for spec in STAR
@@ -196,11 +202,11 @@ def quarantine_summary(
 
 
 def _rebuild(
-    spark: SparkSession, source: Location | Sources, output: str | None, spec: TableSpec
-) -> DataFrame:
+    spark: SparkSession, source: Location | Sources, output: str | None, tables: Sequence[TableSpec]
+) -> Store:
     store = Store(spark, output)
-    Build(open_extracts(spark, source), store).run([spec])
-    return store.read(spec.name)
+    Build(open_extracts(spark, source), store).run(tables)
+    return store
 
 
 def _finished_note(spec: TableSpec) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import tables
@@ -165,16 +165,16 @@ def upsert_dimension(
     return merged.select(key, old_key.alias("old_key"), *merged.columns[1:])
 
 
-def picture_as_hex() -> dict[str, Column]:
-    """For ``withColumns``: shows the category picture as text."""
-    return {"picture": F.hex("picture")}
+def with_hex_picture(rows: DataFrame) -> DataFrame:
+    """Show the category picture as text."""
+    return rows.withColumn("picture", F.hex("picture"))
 
 
 def dim_products_upsert(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Upsert the sources' products into the standing product dimension."""
-    return _upsert(PRODUCT, spark, location, output).withColumns(picture_as_hex())
+    return with_hex_picture(_upsert(PRODUCT, spark, location, output))
 
 
 def dim_customers_upsert(

@@ -26,7 +26,7 @@ from starwright.plans.staging import raw_lines, stage_lines, with_date_keys
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.store import Store, partitions_of
 from starwright.sources.warehouse import EXPORT_NAMES, Warehouse, open_warehouse
 from starwright.tables import FACT_ORDERS, ORDERS
@@ -149,8 +149,8 @@ def dimension_duplicate_repair(
 
     Publishes the four repaired tables and lists each removed key with the facts it had.
     """
-    standing, store, scratch = open_warehouse(spark, location), Store(spark, output), Scratch(spark)
-    jobs = (partial(scratch.keep, _surplus_keys(dimension, standing)) for dimension in DIMENSIONS)
+    standing, store = open_warehouse(spark, location), Store(spark, output)
+    jobs = (partial(checkpointed, _surplus_keys(dimension, standing)) for dimension in DIMENSIONS)
     moves = dict(zip(DIMENSIONS, run_together(spark, *jobs)))
 
     repaired = {FACT_ORDERS: standing.facts}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.keys import assign_keys, highest_key
 from starwright.operators.lookup import lookup
-from starwright.plans.dimensions import CUSTOMER, picture_as_hex
+from starwright.plans.dimensions import CUSTOMER, with_hex_picture
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
@@ -23,7 +23,7 @@ def product_category_join(spark: SparkSession, location: Location) -> DataFrame:
     extracts = open_extracts(spark, location)
     catalogue = lookup(
         extracts.distinct(PRODUCTS),
-        extracts.distinct(CATEGORIES).withColumns(picture_as_hex()),
+        with_hex_picture(extracts.distinct(CATEGORIES)),
         CATEGORIES.primary_key,
         "inner",
         profile=extracts.table(PRODUCTS),

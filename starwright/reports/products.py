@@ -9,7 +9,7 @@ from starwright.operators.lookup import lookup
 from starwright.operators.pairs import repeated_pairs
 from starwright.reports.star import dated
 from starwright.sources.locations import Location
-from starwright.sources.scratch import Scratch
+from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.warehouse import open_warehouse
 
 
@@ -45,18 +45,17 @@ def products_bought_together(spark: SparkSession, location: Location) -> DataFra
 
     ``lift`` is how many times more often they do than if they were bought independently.
     """
-    scratch = Scratch(spark)
-    facts = open_warehouse(spark, location).facts
-    contents = scratch.keep(
-        facts.select("order_id", "product_key").toDF("basket", "item").dropna().distinct()
-    )
+    lines = open_warehouse(spark, location).facts.select("order_id", "product_key").dropna()
+    with Scratch(spark) as scratch:
+        contents = scratch.keep(lines.distinct().toDF("basket", "item"))
+        pairs = scratch.keep(repeated_pairs(contents, scratch))
+        return checkpointed(_with_lift(pairs, contents))
+
+
+def _with_lift(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     all_baskets = contents.select("basket").distinct().count()
     popularity = contents.groupBy("item").count()
-
-    pairs = scratch.keep(
-        repeated_pairs(contents, scratch).toDF("product_key_1", "product_key_2", "baskets_both")
-    )
-    counted = pairs
+    counted = pairs = pairs.toDF("product_key_1", "product_key_2", "baskets_both")
     for side in (1, 2):
         baskets = popularity.toDF(f"product_key_{side}", f"baskets_{side}")
         counted = lookup(counted, baskets, f"product_key_{side}", profile=pairs)

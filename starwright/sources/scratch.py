@@ -26,11 +26,7 @@ def fresh_location(spark: SparkSession, label: str) -> str:
 
 
 class Scratch:
-    """A new folder for the intermediate tables of one job.
-
-    Used in a ``with`` block, it removes that folder at the end. A job whose lazy result still
-    reads the tables uses it without one, and they stay like any other checkpoint.
-    """
+    """A new folder for the intermediate tables of one job, removed when a ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -51,3 +47,8 @@ class Scratch:
     def __exit__(self, *error) -> None:
         own_folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._location)
         own_folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(own_folder, True)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Store rows that a job's lazy result goes on reading. They stay, like any other checkpoint."""
+    return Scratch(rows.sparkSession).keep(rows)

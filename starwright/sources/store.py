@@ -30,7 +30,8 @@ from starwright.schema import TableSpec
 from starwright.sources.folder import Folder
 from starwright.sources.scratch import fresh_location
 
-_LISTINGS = "_published"
+_PUBLISHED = "_published"
+_UPCOMING = "_upcoming"
 _PARTITION = "part"
 
 _log = logging.getLogger(__name__)
@@ -59,13 +60,15 @@ class Store:
     Without a location, the store is a new one in the cluster's shared folder.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, listings: str = _PUBLISHED
+    ):
+        self.spark, self._listings = spark, listings
         self._folder = Folder(spark, location or fresh_location(spark, "store"))
         self._lock = Lock()
         self._number, self._tables, self._notes = 0, {}, {}
-        if listing := self._folder.last_match(f"{_LISTINGS}/*.json"):
-            latest = json.loads(self._folder.read_text(f"{_LISTINGS}/{listing}"))
+        if listing := self._folder.last_match(f"{listings}/*.json"):
+            latest = json.loads(self._folder.read_text(f"{listings}/{listing}"))
             self._number, self._tables = latest["number"], latest["tables"]
             self._notes = latest["notes"]
 
@@ -129,23 +132,25 @@ class Store:
         self, drafts: Iterable[Draft], notes: Mapping[str, Any] | None = None, *, reset=False
     ) -> None:
         """Show drafts and notes to readers, all at once. ``reset`` withdraws everything else."""
-        drafts = list(drafts)
         with self._lock:
-            tables = {} if reset else dict(self._tables)
+            tables, kept_notes = ({}, {}) if reset else (dict(self._tables), self._notes)
             for draft in drafts:
                 earlier = tables.get(draft.spec.name, {}).get("folders", [])
                 tables[draft.spec.name] = {
                     "schema": draft.spec.schema.jsonValue(),
                     "folders": [*_not_replaced(earlier, draft.replacing), *draft.folders],
                 }
-            notes = {**({} if reset else self._notes), **(notes or {})}
-            number = self._number + 1
-            listing = json.dumps({"number": number, "tables": tables, "notes": notes})
-            if not self._folder.create_text(f"{_LISTINGS}/{number:010d}.json", listing):
-                raise ConcurrentWrite(f"another job has published at {self.location}")
-            self._number, self._tables, self._notes = number, tables, notes
-        for draft in drafts:
-            _log.info("published %s at %s", draft.spec.name, self.location)
+            self._add_listing(tables, {**kept_notes, **(notes or {})})
+
+    def upcoming(self) -> Store:
+        """A second set of tables at this location, which readers see only after ``switch_to``."""
+        return type(self)(self.spark, self.location, _UPCOMING)
+
+    def switch_to(self, upcoming: Store) -> None:
+        """Replace all tables and notes with the upcoming ones, and leave none upcoming."""
+        with self._lock:
+            self._add_listing(upcoming._tables, upcoming._notes)
+        upcoming.publish([], reset=True)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as a table's new contents and read them back; they may come from it."""
@@ -160,12 +165,22 @@ class Store:
     def superseded_paths(self, name: str) -> list[str]:
         """The writes of a table that nothing in it uses any more, for a retention job to clear.
 
-        Ask only while no job is writing here, since an unpublished draft looks the same.
+        Ask only while no job is writing or waiting to be resumed; its drafts would look the same.
         """
         in_use = {folder.split("/")[1] for folder in self._tables.get(name, {}).get("folders", [])}
         unused = (write for write in self._folder.names_in(name) if write not in in_use)
         return [self._folder.path(f"{name}/{write}") for write in unused]
 
+    def _add_listing(self, tables: dict, notes: dict) -> None:
+        number = self._number + 1
+        listing = json.dumps({"number": number, "tables": tables, "notes": notes})
+        if not self._folder.create_text(f"{self._listings}/{number:010d}.json", listing):
+            raise ConcurrentWrite(f"another job has published at {self.location}")
+        changed = sorted(name for name in tables if tables[name] != self._tables.get(name))
+        if changed:
+            _log.info("%s now lists new %s", self._folder.path(self._listings), ", ".join(changed))
+        self._number, self._tables, self._notes = number, tables, notes
+
 
 def partitions_of(rows: DataFrame, spec: TableSpec) -> frozenset[int]:
     """The partitions that ``rows`` fall in. A declaration bounds how many there can be."""

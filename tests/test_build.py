@@ -145,11 +145,14 @@ def test_every_row_left_out_is_quarantined_with_its_reason(spark, sources):
     ]
 
 
-def test_a_strict_build_publishes_only_tables_without_refusals(spark, sources, tmp_path):
+def test_a_strict_build_fails_on_refusals_and_leaves_the_earlier_warehouse(spark, sources):
+    earlier = Store(spark)
+    Build(open_extracts(spark, sources), earlier, strict=True).run([tables.DIM_SUPPLIERS])
     with pytest.raises(ConstraintViolation, match="product_name: too long"):
-        warehouse_build(spark, sources, str(tmp_path), strict=True)
-    published = Store(spark, str(tmp_path)).tables
-    assert published == ["dim_suppliers", "dim_suppliers_quarantine", "dim_time"]
+        warehouse_build(spark, sources, earlier.location, strict=True)
+    now = Store(spark, earlier.location)
+    assert now.tables == earlier.tables
+    assert now.paths("dim_suppliers") == earlier.paths("dim_suppliers")
 
 
 def test_a_table_that_breaks_its_declaration_is_not_published(spark, sources):
@@ -160,7 +163,7 @@ def test_a_table_that_breaks_its_declaration_is_not_published(spark, sources):
     store = DoublingStore(spark)
     with pytest.raises(ConstraintViolation, match="primary key: repeated"):
         Build(open_extracts(spark, sources), store).run([tables.DIM_SUPPLIERS])
-    assert not store.tables
+    assert not store.tables and not store.upcoming().tables
 
 
 def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, sources, built):
@@ -173,10 +176,13 @@ def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, sources,
     stopped = FailingStore(spark)
     with pytest.raises(SparkRuntimeException, match="power cut"):
         Build(open_extracts(spark, sources), stopped).run()
-    assert "fact_orders" not in Store(spark, stopped.location).tables
+    assert not Store(spark, stopped.location).tables
+    assert build_status(spark, stopped.location).count() == 4
+    finished_files = stopped.upcoming().paths("dim_products")
 
     warehouse_build(spark, sources, stopped.location, resume=True)
-    assert Store(spark, stopped.location).paths("dim_products") == stopped.paths("dim_products")
+    assert Store(spark, stopped.location).paths("dim_products") == finished_files
+    assert not stopped.upcoming().tables
     assert_same_star(spark, stopped.location, built)
     status = {row[0]: tuple(row[1:]) for row in build_status(spark, stopped.location).collect()}
     assert status["dim_time"] == (1, 28858, None, None)

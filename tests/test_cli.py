@@ -22,6 +22,14 @@ def test_a_built_warehouse_can_be_inspected_and_reported_on(spark, odd_location,
     assert {row.position for row in spark.read.parquet(saved).collect()} == {1}
 
 
+def test_archiving_an_extract_twice_adds_nothing(odd_location, tmp_path, capsys):
+    summaries = []
+    for _ in range(2):
+        assert main(["archive", odd_location, str(tmp_path)]) == 0
+        summaries.append(sorted(capsys.readouterr().out.splitlines()))
+    assert summaries[0] == summaries[1] and len(summaries[0]) > 10
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = capsys.readouterr().out.splitlines()

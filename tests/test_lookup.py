@@ -59,7 +59,9 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark):
     small, large = (Scratch(session).keep(dimension(session).limit(n)) for n in (10, ROWS))
     assert fits_broadcast(small) and fits_broadcast(small.join(small, "key").join(small, "key"))
     assert not fits_broadcast(large) and not fits_broadcast(small.join(large, "key"))
-    assert narrow_to(large, small.select("key")).count() == 10
+    assert narrow_to(large, small.select("key").where("key <> 4")).count() == 9
+    assert narrow_to(large, large.select("key").where("key <> 4 AND key < 20")).count() == 10
+    assert narrow_to(large, small.select("key").limit(0)).isEmpty()
     assert narrow_to(small, large.select("key")) is small
 
 
