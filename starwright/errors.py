@@ -21,5 +21,9 @@ class ConcurrentWrite(WarehouseError):
     """Another process published to a store while this one was writing to it."""
 
 
+class OutputInUse(WarehouseError):
+    """An output location holds tables that the job would corrupt."""
+
+
 class NoSharedFolder(WarehouseError):
     """The cluster names no shared folder for intermediate tables."""

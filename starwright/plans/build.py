@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.audits.counts import count_report
-from starwright.errors import ConstraintViolation, TableNotFound
+from starwright.errors import ConstraintViolation, OutputInUse, TableNotFound
 from starwright.functions.money import GRAND_TOTAL, sum_amount, sum_units
 from starwright.operators.constraints import enforce
 from starwright.operators.lookup import lookup
@@ -69,11 +69,17 @@ class Build:
         self._store, self._upcoming = store, store.upcoming()
 
     def run(self, tables: Sequence[TableSpec] = STAR, *, resume: bool = False) -> DataFrame:
-        """Replace everything in the store with ``tables`` and their count report, ``row_counts``.
+        """Publish ``tables`` and their count report, ``row_counts``, and return that report.
 
-        With ``resume``, an unfinished build keeps the tables that its earlier runs finished, and
-        with them the keys they handed out. Returns the report.
+        A build that includes the facts discards everything the store held. With ``resume``, an
+        unfinished build keeps the tables that its earlier runs finished, and so their keys.
         """
+        with_facts = FACT_ORDERS in tables
+        if not with_facts and FACT_ORDERS.name in self._store.tables:
+            raise OutputInUse(
+                f"the facts at {self._store.location} use the keys that a rebuilt dimension would"
+                " change; upsert the dimension, or rebuild the whole warehouse"
+            )
         self._open_sources(tables)
         upcoming = self._upcoming
         earlier_runs = upcoming.notes.get(_RUN, 0) if resume else 0
@@ -87,7 +93,7 @@ class Build:
 
         counts = count_report(self._extracts, published_warehouse(upcoming), tables)
         report = upcoming.replace(TableSpec.like("row_counts", counts), counts)
-        self._store.switch_to(upcoming)
+        self._store.switch_to(upcoming, reset=with_facts)
         return report
 
     def _open_sources(self, tables: Sequence[TableSpec]) -> None:

@@ -146,10 +146,11 @@ class Store:
         """A second set of tables at this location, which readers see only after ``switch_to``."""
         return type(self)(self.spark, self.location, _UPCOMING)
 
-    def switch_to(self, upcoming: Store) -> None:
-        """Replace all tables and notes with the upcoming ones, and leave none upcoming."""
+    def switch_to(self, upcoming: Store, *, reset: bool = False) -> None:
+        """Publish all upcoming tables and notes at once. ``reset`` withdraws everything else."""
         with self._lock:
-            self._add_listing(upcoming._tables, upcoming._notes)
+            tables, notes = ({}, {}) if reset else (self._tables, self._notes)
+            self._add_listing(tables | upcoming._tables, notes | upcoming._notes)
         upcoming.publish([], reset=True)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

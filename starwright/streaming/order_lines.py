@@ -25,7 +25,7 @@ from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
 from starwright.sources.warehouse import open_warehouse
-from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stream_store
 from starwright.tables import FACT_ORDERS, ORDER_DETAILS, ORDERS, PRODUCTS
 
 # Each fact remembers which line supplied it, so that a line arriving later can still outrank it.
@@ -53,7 +53,7 @@ def stream_fact_orders(
     Among the valid lines of a product, customer and day, the first source's lowest order supplies
     the fact and the last source's lowest order supplies its ``order_id``.
     """
-    store = Store(spark, output)
+    store = stream_store(spark, output, "fact_orders")
     lines = read_stream(spark, location, ORDER_DETAILS, pace)
     run_stream(lines, store, partial(_merge_lines, store, location), pace)
     return store.read(STREAMED_FACTS.name).select(*FACT_ORDERS.columns)
@@ -63,7 +63,7 @@ def stream_line_validation(
     spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Route each arriving line once to a clean table or a quarantine, and count the outcomes."""
-    store = Store(spark, output)
+    store = stream_store(spark, output, "line_validation")
     lines = read_stream(spark, location, ORDER_DETAILS, pace)
     run_stream(_with_outcome(lines), store, partial(_route_lines, store), pace)
     return (

@@ -21,7 +21,7 @@ from starwright.session import run_together
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store, partitions_of
-from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stream_store
 from starwright.tables import ORDER_DETAILS, ORDERS
 
 DAILY_ORDERS = "daily_orders"
@@ -46,7 +46,7 @@ def stream_daily_orders(
     spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain daily order and customer counts, correcting past days when late orders arrive."""
-    store = Store(spark, output)
+    store = stream_store(spark, output, "daily_orders")
     orders = read_stream(spark, location, ORDERS, pace).where(F.isnotnull("order_date"))
     run_stream(orders, store, partial(_recount_days, store), pace)
     return store.read(DAILY_ORDERS)
@@ -60,7 +60,7 @@ def stream_order_line_join(
     A pair is written by the batch that completes it. Spark's stream-stream join would have to drop
     late rows at a watermark or keep both streams in executor state for ever.
     """
-    store = Store(spark, output)
+    store = stream_store(spark, output, "order_line_join")
     headers = read_stream(spark, location, ORDERS, pace).withColumn("is_header", F.lit(True))
     lines = read_stream(spark, location, ORDER_DETAILS, pace).withColumn("is_header", F.lit(False))
     both = headers.unionByName(lines, allowMissingColumns=True)
@@ -72,7 +72,7 @@ def stream_reconcile_counts(
     spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the source side of the count report current while headers and lines stream in."""
-    store = Store(spark, output)
+    store = stream_store(spark, output, "reconcile_counts")
     arrivals = {
         spec.name: read_stream(spark, location, spec, pace).select("source_db", "entered_at")
         for spec in (ORDERS, ORDER_DETAILS)

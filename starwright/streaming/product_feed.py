@@ -31,7 +31,7 @@ from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store, partitions_of
 from starwright.sources.warehouse import open_warehouse
-from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stream_store
 from starwright.tables import DIM_PRODUCTS, PRODUCT_FEED, PRODUCTS
 
 REFUSED_CHANGES = replace(
@@ -64,7 +64,7 @@ def stream_dim_products(
     A product has the name of its newest valid change, and a new product the other columns of its
     oldest. A key never changes once given; ``old_key`` is null for a new product.
     """
-    store = Store(spark, output)
+    store = stream_store(spark, output, "dim_products")
     if _BUCKETS not in store.notes:
         _copy_dimension(open_warehouse(spark, location).products, store)
     feed = read_stream(spark, location, PRODUCT_FEED, pace)

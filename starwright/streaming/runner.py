@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.errors import TableNotFound, WarehouseError
+from starwright.errors import OutputInUse, TableNotFound, WarehouseError
 from starwright.schema import TableSpec
 from starwright.sources.extracts import extract_name, read_declared
 from starwright.sources.folder import Folder
@@ -24,6 +24,7 @@ from starwright.sources.store import Draft, Store
 
 BatchWriter = Callable[[DataFrame, Scratch], Iterable[Draft]]
 
+_OWNER = "stream"
 _LAST_BATCH = "last batch"
 
 
@@ -41,6 +42,16 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_store(spark: SparkSession, output: str | None, name: str) -> Store:
+    """Open the output of the stream ``name``, which must be new or that stream's own."""
+    store = Store(spark, output)
+    if not store.tables and not store.notes:
+        store.publish([], {_OWNER: name})
+    if store.notes.get(_OWNER) != name:
+        raise OutputInUse(f"another job writes to {store.location}; a stream needs its own output")
+    return store
+
+
 def read_stream(spark: SparkSession, location: Location, spec: TableSpec, pace: Pace) -> DataFrame:
     """Follow an extract under its declared schema as its files land."""
     sources = sources_at(location)

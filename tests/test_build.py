@@ -11,8 +11,16 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starwright import tables
-from starwright.errors import ConstraintViolation, TableNotFound
-from starwright.plans.build import STAR, Build, build_status, quarantine_summary, warehouse_build
+from starwright.errors import ConstraintViolation, OutputInUse, TableNotFound
+from starwright.plans.build import (
+    STAR,
+    Build,
+    build_status,
+    dim_customers,
+    dim_suppliers,
+    quarantine_summary,
+    warehouse_build,
+)
 from starwright.sources.extracts import database_columns, database_table, open_extracts
 from starwright.sources.store import Store
 from tests.support import assert_same_rows, write_tables
@@ -155,6 +163,15 @@ def test_a_strict_build_fails_on_refusals_and_leaves_the_earlier_warehouse(spark
     assert now.paths("dim_suppliers") == earlier.paths("dim_suppliers")
 
 
+def test_a_single_dimension_is_rebuilt_beside_others_but_not_under_facts(spark, sources, built):
+    location = Store(spark).location
+    dim_suppliers(spark, sources, location)
+    dim_customers(spark, sources, location)
+    assert {"dim_customers", "dim_suppliers"} <= set(Store(spark, location).tables)
+    with pytest.raises(OutputInUse):
+        dim_customers(spark, sources, built.location)
+
+
 def test_a_table_that_breaks_its_declaration_is_not_published(spark, sources):
     class DoublingStore(Store):
         def write(self, spec, rows, replacing=None):

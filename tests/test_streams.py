@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starwright.errors import SchemaMismatch, TableNotFound
+from starwright.errors import OutputInUse, SchemaMismatch, TableNotFound
 from starwright.sources.store import Store
 from starwright.streaming import order_lines, orders, product_feed
 from starwright.streaming.runner import Pace
@@ -114,3 +114,9 @@ def test_a_missing_column_is_named(spark, tmp_path):
     write_rows(tmp_path / "src_orders.parquet", "src_order_details", [])
     with pytest.raises(SchemaMismatch, match="customer_id"):
         orders.stream_daily_orders(spark, str(tmp_path))
+
+
+def test_a_stream_does_not_share_its_output(spark, odd_location, tmp_path):
+    orders.stream_reconcile_counts(spark, odd_location, str(tmp_path))
+    with pytest.raises(OutputInUse):
+        orders.stream_daily_orders(spark, odd_location, str(tmp_path))
