@@ -160,4 +160,5 @@ def _link_counts(rows: DataFrame, column: str, extracts: Extracts, target: Table
         sum_units(F.when(F.col("resolves") == how, F.col("uses"))).alias(f"{how}_rows")
         for how in ("null", "own", "other", "missing")
     )
-    return per_value.withColumn("resolves", resolves).groupBy("source_db").agg(*counts)
+    used = per_value.withColumn("resolves", resolves).where(F.col("uses") > 0)
+    return used.groupBy("source_db").agg(*counts)

@@ -45,7 +45,9 @@ class _Generator:
         return self.random.choice(stray if self.random.random() < odds else usual)
 
     def keys(self, ids, share=0.85):
-        return [(db, key) for db in DATABASES for key in ids if self.random.random() < share]
+        """Most ids in each database, and one in a database that hardly any other table has."""
+        usual = [(db, key) for db in DATABASES for key in ids if self.random.random() < share]
+        return [*usual, (self.random.choice(("B", "d", "e", "f")), ids[0])]
 
     def delivered(self, rows):
         rows = [row for row in rows for _ in range(self.pick([1], [2, 3], 0.15))]
