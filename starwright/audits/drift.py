@@ -15,6 +15,7 @@ from starwright.plans.facts import FACT_MERGE, check_lines, merge_lines
 from starwright.plans.staging import DETAILS, MEASURES, raw_lines, stage_lines, with_details
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
+from starwright.sources.scratch import checkpointed
 from starwright.sources.store import partitions_of
 from starwright.sources.warehouse import open_warehouse
 from starwright.tables import CATEGORIES, FACT_ORDERS, ORDERS, PRODUCTS
@@ -57,7 +58,7 @@ def fact_drift(spark: SparkSession, location: Location) -> DataFrame:
     extracts = extracts.replacing(ORDERS, extracts.table(ORDERS).where(overlapping))
 
     staged = check_lines(stage_lines(raw_lines(extracts), extracts, standing), extracts)
-    current = with_details(merge_lines(staged).inserted(), extracts).select(
+    current = with_details(merge_lines(checkpointed(staged)).inserted(), extracts).select(
         *FACT_MERGE.keys, F.struct(*_FACT_ATTRIBUTES).alias("current")
     )
     compared = lookup(standing.facts, current, FACT_MERGE.keys, "inner").select(

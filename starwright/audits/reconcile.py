@@ -9,16 +9,24 @@ from starwright.functions.dates import date_key
 from starwright.functions.money import amount_or_zero, gross_total, sum_amount
 from starwright.functions.text import customer_code
 from starwright.operators.constraints import any_null
+from starwright.operators.reshape import union_all
 from starwright.plans.dimensions import load_dimensions
 from starwright.plans.facts import merge_lines, prepare_lines
 from starwright.plans.load import split_by_reason
-from starwright.plans.staging import LINE_KEY, lines_with_headers
+from starwright.plans.staging import lines_with_headers
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.warehouse import Warehouse, open_warehouse
 
-_MERGE_OUTCOMES = ("matched", "refused", "inserted")
+# The columns of the line flow, and what became of the distinct lines that each counts.
+_FATES = {
+    "dropped": "dropped",
+    "collided": "outranked",
+    "matched": "matched",
+    "refused": "refused",
+    "inserted": "inserted",
+}
 
 
 def reconcile_line_flow(spark: SparkSession, location: Location) -> DataFrame:
@@ -31,28 +39,23 @@ def reconcile_line_flow(spark: SparkSession, location: Location) -> DataFrame:
     extracts = open_extracts(spark, location)
     with Scratch(spark) as scratch:
         rebuilt = {load.spec: load.rows() for load in load_dimensions(spark, extracts, scratch)}
-        resolved = prepare_lines(extracts, Warehouse(rebuilt.get), scratch)
-        delivered = (
-            resolved.groupBy(*LINE_KEY, F.isnotnull("reason").alias("is_dropped"))
-            .count()
-            .groupBy("source_db")
-            .agg(
-                F.sum("count").alias("raw_rows"),
-                F.sum(F.col("count") - 1).alias("repeated"),
-                F.count_if("is_dropped").alias("dropped"),
-                F.count_if(~F.col("is_dropped")).alias("staged"),
-            )
+        lines = prepare_lines(extracts, Warehouse(rebuilt.get), scratch)
+        staged, dropped = split_by_reason(lines)
+        fates = union_all(
+            [
+                lines.select("source_db", F.lit("delivered").alias("outcome")),
+                dropped.distinct().select("source_db", F.lit("dropped").alias("outcome")),
+                merge_lines(staged).outcomes().select("source_db", "outcome"),
+            ]
         )
-        staged, _ = split_by_reason(resolved)
-        merged = (
-            merge_lines(staged)
-            .outcomes()
-            .groupBy("source_db")
-            .agg(*(F.count_if(F.col("outcome") == name).alias(name) for name in _MERGE_OUTCOMES))
+        outcome = F.col("outcome")
+        raw_rows = F.count_if(outcome == "delivered")
+        flow = fates.groupBy("source_db").agg(
+            raw_rows.alias("raw_rows"),
+            (raw_rows - F.count_if(outcome != "delivered")).alias("repeated"),
+            *(F.count_if(outcome == fate).alias(column) for column, fate in _FATES.items()),
         )
-        collided = F.col("staged") - sum(map(F.col, _MERGE_OUTCOMES))
-        flow = delivered.join(merged, "source_db", "left").fillna(0).withColumn("staged", collided)
-        return checkpointed(flow.withColumnRenamed("staged", "collided"))
+        return checkpointed(flow)
 
 
 def reconcile_daily_totals(spark: SparkSession, location: Location) -> DataFrame:

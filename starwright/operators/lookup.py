@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The search for hot keys samples about this much input per shuffle partition.
-_PROFILED_BYTES = 64 * 1024
-# A hot key is split until no piece exceeds this fraction of an average shuffle partition.
-_PIECES_PER_PARTITION = 4
+from starwright.operators.skew import fits_broadcast, hot_keys, with_pieces
 
 
 def lookup(
@@ -40,17 +35,14 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     hot = hot_keys(rows if profile is None else profile, keys)
-    if not hot.num_rows:
+    if hot is None:
         return rows.join(table, keys, how)
-    pieces = rows.sparkSession.createDataFrame(hot)
     # The input partition is the salt. Unlike a hash it splits exact copies, and unlike a random
     # number it is the same when a lost task runs again.
-    spread = _with_pieces(rows, pieces, keys).withColumn(
-        "_salt", F.spark_partition_id() % F.col("_pieces")
-    )
-    copied = _with_pieces(table, pieces, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    )
+    own_salt = F.spark_partition_id() % F.col("_pieces")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    spread = with_pieces(rows, hot).withColumn("_salt", own_salt)
+    copied = with_pieces(table, hot).withColumn("_salt", every_salt)
     return spread.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -67,59 +59,3 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         rows = rows.where(F.col(key).between(lowest, highest))
     keys = wanted.distinct()
     return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The keys too frequent for one task, each with the number of ``_pieces`` to split it into.
-
-    Frequencies are estimated from a sample, which decides only how the work is spread. The number
-    of such keys is bounded by the number of shuffle partitions. Null counts as a key.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    slots = _PIECES_PER_PARTITION * partitions
-    fraction = min(1.0, partitions * _PROFILED_BYTES / max(estimated_bytes(rows), 1))
-    # The rollup puts the size of the sample ahead of the most frequent keys.
-    counts = (
-        rows.select(F.struct(*keys).alias("key"))
-        .sample(fraction, seed=0)
-        .rollup("key")
-        .count()
-        .orderBy(F.desc("count"), F.col("key").isNotNull())
-        .limit(slots + 1)
-        .select("key.*", "count")
-        .toArrow()
-    )
-    sampled, *frequencies = counts["count"].to_pylist() or [0]
-    pieces = [math.ceil(count * slots / sampled) for count in frequencies]
-    pieces = pa.array([number for number in pieces if number > 1], pa.int32())
-    return counts.select(list(keys)).slice(1, len(pieces)).append_column("_pieces", pieces)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate for a DataFrame, but no more than the size of everything it reads.
-
-    Without column statistics Spark takes a join to be as large as the product of its sides. A
-    chain of lookups multiplies no rows, so the sum of its inputs is the tighter bound.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    read = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return min(read, int(plan.stats().sizeInBytes()))
-
-
-def _with_pieces(side: DataFrame, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hot = pieces.select(*(F.col(key).alias(f"_hot_{key}") for key in keys), "_pieces")
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    return side.join(F.broadcast(hot), same_key, "left").select(
-        *side.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces")
-    )

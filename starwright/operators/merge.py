@@ -2,21 +2,24 @@
 
 A merge inserts a row whose key is unknown and, where the key is known, overwrites only a few
 columns. Applied load by load, that leaves each key with the columns of the first row that could be
-inserted and the overwritten columns of the last row that could update. Both are found together,
-so the number of shuffles does not grow with the number of loads.
+inserted and the overwritten columns of the last row that could update. Both are found in one
+shuffle, however many loads there are.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions import ColumnOrName
 from starwright.operators.constraints import any_null, no_fault
-from starwright.operators.lookup import fits_broadcast, lookup
+from starwright.operators.lookup import lookup
+from starwright.operators.skew import fits_broadcast, hot_keys, with_pieces
 from starwright.sources.scratch import Scratch
 
 
@@ -46,8 +49,8 @@ class Merge:
 
     The two faults name the rule that a row breaks as an insert or as an update and are null for a
     good row; a row good enough to insert must be good enough to update. A refused insert leaves
-    its key open for a later load. With a ``scratch`` folder the decisions are computed once,
-    however many of the results are used.
+    its key open for a later load. ``incoming`` is scanned for hot keys first, so it should be cheap
+    to read. With a ``scratch`` folder the decisions are computed once for all of the results.
     """
 
     def __init__(
@@ -60,28 +63,35 @@ class Merge:
         update_fault: Column | None = None,
         scratch: Scratch | None = None,
     ):
-        self._incoming, self._rule, self._target, self._scratch = incoming, rule, target, scratch
-        candidates = self._mark_stored(self._one_per_load()).withColumns(
-            {
-                "_insert_fault": no_fault() if insert_fault is None else insert_fault,
-                "_update_fault": no_fault() if update_fault is None else update_fault,
-            }
-        )
-        decisions = self._decide(candidates)
-        self._decisions = scratch.keep(decisions) if scratch else decisions
+        self._columns, self._rule = incoming.columns, rule
+        self._target, self._scratch = target, scratch
+        faults = {
+            "_insert_fault": no_fault() if insert_fault is None else insert_fault,
+            "_update_fault": no_fault() if update_fault is None else update_fault,
+        }
+        # Hot keys are aggregated first, so no window below ever has to hold one.
+        contenders, losers = _thin_hot_keys(incoming, rule)
+        decided = self._decide(self._mark_stored(self._rank(contenders)).withColumns(faults))
+        if losers is not None:
+            outranked = losers.withColumn("outcome", F.lit("outranked"))
+            decided = decided.unionByName(outranked, allowMissingColumns=True)
+        self._decisions = scratch.keep(decided) if scratch else decided
 
     def outcomes(self) -> DataFrame:
-        """Each row that continued, with its ``outcome``: inserted, matched or refused."""
-        return self._decisions.select(*self._incoming.columns, "outcome")
+        """Each distinct row with its ``outcome``: inserted, matched, refused or outranked."""
+        return self._decisions.select(*self._columns, "outcome")
 
     def inserted(self) -> DataFrame:
         """The new rows, with the updates of later loads already applied."""
         new = self._decisions.where(F.col("outcome") == "inserted")
-        return _overwrite(new, self._rule).select(*self._incoming.columns)
+        return _overwrite(new, self._rule).select(*self._columns)
 
     def updated_target(self) -> DataFrame:
         """Every target row after the updates, repeats included, and whether it ``changed``."""
-        updates = self._few_decisions("_updates_target", *self._rule.keys, "_latest")
+        updates = self._decisions.where("_updates_target").select(*self._rule.keys, "_latest")
+        if self._scratch and not fits_broadcast(updates):
+            # Spark cannot tell how few rows the filter leaves. Stored apart, they can be measured.
+            updates = self._scratch.keep(updates)
         current = F.struct(*self._rule.update)
         matched = (
             lookup(self._target, updates, self._rule.keys)
@@ -91,29 +101,22 @@ class Merge:
         return _overwrite(matched, self._rule).select(*self._target.columns, "changed")
 
     def set_aside(self) -> DataFrame:
-        """The distinct rows that were refused or lost a tiebreak, each with its ``reason``."""
-        refused = self._decisions.where(F.col("outcome") == "refused")
-        refused = refused.select(*self._incoming.columns, "reason")
-        if not self._rule.tiebreak:
-            return refused
-        keys, tiebreak = self._rule.keys_in_load, F.col(self._rule.tiebreak)
-        winners = self._few_decisions("_contested", *keys, tiebreak.alias("_winner"))
-        losers = lookup(self._incoming, winners, keys, "inner").where(tiebreak > F.col("_winner"))
-        return refused.unionByName(
-            losers.drop("_winner").distinct().withColumn("reason", F.lit("merge key: repeated"))
-        )
+        """The distinct rows that were refused or outranked, each with its ``reason``."""
+        rows = self._decisions.where(F.col("outcome").isin("refused", "outranked"))
+        return rows.select(*self._columns, "reason").fillna({"reason": "merge key: repeated"})
+
+    def _rank(self, rows: DataFrame) -> DataFrame:
+        """Drop copies, and flag the one row that ``_continues`` for each key and load."""
+        rule = self._rule
+        position = [*rule.sequence, rule.tiebreak] if rule.tiebreak else rule.sequence
+        in_order = Window.partitionBy(*rule.keys).orderBy(*position)
 
-    def _few_decisions(self, flag: str, *columns: ColumnOrName) -> DataFrame:
-        # Spark cannot tell how few rows the flag leaves. Stored apart, their size is measured.
-        rows = self._decisions.where(flag).select(*columns)
-        return self._scratch.keep(rows) if self._scratch and not fits_broadcast(rows) else rows
+        def starts(columns: Sequence[str]) -> Column:
+            same = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in columns)
+            return ~reduce(operator.and_, same)
 
-    def _one_per_load(self) -> DataFrame:
-        tiebreak = self._rule.tiebreak
-        if not tiebreak:
-            return self._incoming.distinct()
-        contested = (F.min(tiebreak) < F.max(tiebreak)).alias("_contested")
-        return first_per_key(self._incoming, self._rule.keys_in_load, tiebreak, contested)
+        ranked = rows.withColumns({"_continues": starts(rule.sequence), "_new": starts(position)})
+        return ranked.where("_new")
 
     def _mark_stored(self, rows: DataFrame) -> DataFrame:
         if self._target is None:
@@ -122,24 +125,28 @@ class Merge:
         stored_keys = self._target.select(*keys).distinct().withColumn("_stored", F.lit(True))
         return rows.join(stored_keys, keys, "left").fillna({"_stored": False})
 
-    def _decide(self, candidates: DataFrame) -> DataFrame:
-        # A key has one candidate per load by now, which bounds the size of these windows.
+    def _decide(self, rows: DataFrame) -> DataFrame:
         same_key = Window.partitionBy(*self._rule.keys)
-        load, stored, known = self._rule.load_order(), F.col("_stored"), F.col("_known")
-        may_insert = F.when(F.isnull("_insert_fault"), load)
-        may_update = F.when(F.isnull("_update_fault"), load)
+        load, continues, stored = self._rule.load_order(), F.col("_continues"), F.col("_stored")
+        may_insert = F.when(continues & F.isnull("_insert_fault"), load)
+        may_update = F.when(continues & F.isnull("_update_fault"), load)
         inserted_earlier = F.coalesce(F.min(may_insert).over(same_key) < load, F.lit(False))
-        in_context = candidates.withColumns(
+        in_context = rows.withColumns(
             {
                 "_known": stored | inserted_earlier,
                 "_latest": F.max_by(F.struct(*self._rule.update), may_update).over(same_key),
-                "_updates_target": stored & (F.max(may_update).over(same_key) == load),
+                "_updates_target": stored & (F.max(may_update).over(same_key) == may_update),
             }
         )
-        reason = F.when(known, F.col("_update_fault")).otherwise(F.col("_insert_fault"))
-        outcome = F.when(reason.isNotNull(), "refused").when(known, "matched").otherwise("inserted")
-        decided = in_context.withColumns({"outcome": outcome, "reason": reason})
-        return decided.drop("_insert_fault", "_update_fault", "_known", "_stored")
+        fault = F.when(F.col("_known"), F.col("_update_fault")).otherwise(F.col("_insert_fault"))
+        outcome = (
+            F.when(~continues, "outranked")
+            .when(fault.isNotNull(), "refused")
+            .when(F.col("_known"), "matched")
+            .otherwise("inserted")
+        )
+        verdict = outcome.alias("outcome"), F.when(continues, fault).alias("reason")
+        return in_context.select(*self._columns, *verdict, "_latest", "_updates_target")
 
 
 def merge(target: DataFrame, loads: DataFrame, rule: MergeRule) -> DataFrame:
@@ -185,6 +192,20 @@ def last_per_key(
     return _pick_per_key(rows, keys, F.max_by, order, aggregates)
 
 
+def _thin_hot_keys(rows: DataFrame, rule: MergeRule) -> tuple[DataFrame, DataFrame | None]:
+    """Aggregate each hot key down to one row per load. Returns what is left, and what lost."""
+    hot = hot_keys(rows, rule.keys)
+    if hot is None:
+        return rows, None
+    marked, is_hot = with_pieces(rows, hot), F.col("_pieces") > 1
+    ordinary, crowded = (marked.where(side).drop("_pieces") for side in (~is_hot, is_hot))
+    if not rule.tiebreak:
+        return ordinary.unionByName(crowded.distinct()), None
+    firsts = first_per_key(crowded, rule.keys_in_load, rule.tiebreak)
+    # Safe to broadcast: a row per load for each of a bounded number of hot keys.
+    winners = F.broadcast(firsts.select(*rule.keys_in_load, rule.tiebreak))
+    losers = crowded.join(winners, winners.columns, "anti").distinct()
+    return ordinary.unionByName(firsts), losers
 def _pick_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.lookup import lookup, shuffle_partitions
+from starwright.operators.lookup import lookup
+from starwright.operators.skew import shuffle_partitions
 from starwright.sources.scratch import Scratch
 
 # A basket that still has more items than this to pair is shared out between tasks.

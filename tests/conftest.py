@@ -32,6 +32,16 @@ def spark_at_scale(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def wide_cluster(spark) -> SparkSession:
+    """A session whose 32 shuffle partitions stay as they fall, so that skew shows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_rows() -> dict[str, list[dict]]:
     return odd_tables(seed=1)

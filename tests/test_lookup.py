@@ -3,22 +3,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.operators.lookup import fits_broadcast, hot_keys, lookup, narrow_to
+from starwright.operators.lookup import lookup, narrow_to
+from starwright.operators.skew import fits_broadcast, hot_keys
 from starwright.sources.scratch import Scratch
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_partition
 
 ROWS = 96_000
 
 
-@pytest.fixture
-def wide_cluster(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 def skewed(spark, hot):
     """A third of the rows are exact copies with the key ``hot``."""
     key = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(F.col("id"))
@@ -38,19 +30,15 @@ def test_salting_changes_no_result(spark_at_scale, how, hot):
 
 @pytest.mark.parametrize("hot", [6, None])
 def test_no_task_gets_a_hot_key_whole(wide_cluster, hot):
-    def busiest(joined):
-        return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
     rows, table = skewed(wide_cluster, hot), dimension(wide_cluster)
-    assert busiest(rows.join(table, "key", "left")) > ROWS / 3
-    assert busiest(lookup(rows, table, "key")) < 2.5 * ROWS / 32
+    assert largest_partition(rows.join(table, "key", "left")) > ROWS / 3
+    assert largest_partition(lookup(rows, table, "key")) < 2.5 * ROWS / 32
 
 
 def test_only_frequent_keys_are_split(wide_cluster):
-    [hot] = hot_keys(skewed(wide_cluster, 6), ["key"]).to_pylist()
-    assert hot == {"key": 6, "_pieces": 43}
-    assert not hot_keys(dimension(wide_cluster), ["key"]).num_rows
-    assert not hot_keys(dimension(wide_cluster).limit(0), ["key"]).num_rows
+    assert dict(hot_keys(skewed(wide_cluster, 6), ["key"]).collect()) == {6: 43}
+    assert hot_keys(dimension(wide_cluster), ["key"]) is None
+    assert hot_keys(dimension(wide_cluster).limit(0), ["key"]) is None
 
 
 def test_a_table_is_broadcast_only_within_the_threshold(spark):

@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starwright.operators.merge import Merge, MergeRule, collapse_loads, merge, split_matches
-from tests.support import assert_same_rows, bag
+from starwright.operators.merge import (
+    Merge,
+    MergeRule,
+    _thin_hot_keys,
+    collapse_loads,
+    merge,
+    split_matches,
+)
+from tests.support import assert_same_rows, bag, largest_partition
 
 COLUMNS = ("id", "source_db", "line", "name", "price")
 RULE = MergeRule(("id",), ("name",), tiebreak="line")
@@ -52,10 +60,12 @@ def merge_row_by_row(stored, incoming):
     return Counter(updated), Counter(map(tuple, rows[len(stored) :])), Counter(set_aside)
 
 
-@settings(max_examples=12, deadline=None, derandomize=True, database=None)
+@pytest.mark.parametrize("bystanders", [0, 150, 900], ids=["hot", "mixed", "ordinary"])
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(stored=targets, delivered=deliveries)
-def test_equals_merging_row_by_row(spark, stored, delivered):
+def test_equals_merging_row_by_row(spark, bystanders, stored, delivered):
     incoming = [(*key, *row[:2]) for key, row in delivered.items() for _ in range(row[2])]
+    incoming += [(100 + number, 1, 1, 1, 1) for number in range(bystanders)]
     no_name = F.when(F.isnull("name"), "no name")
     merged = Merge(
         table(spark, COLUMNS, incoming),
@@ -70,6 +80,20 @@ def test_equals_merging_row_by_row(spark, stored, delivered):
     assert bag(merged.set_aside()) == set_aside
 
 
+@pytest.mark.parametrize("line, outranked", [("id", 31_999), ("0", 0)], ids=["rivals", "copies"])
+def test_no_task_gets_a_hot_key_whole(wide_cluster, line, outranked):
+    rows = 96_000
+    incoming = wide_cluster.range(rows, numPartitions=32).selectExpr(
+        "if(id % 3 = 0, 0, id) AS id", "1 AS source_db", f"{line} AS line", "1 AS name"
+    )
+    contenders, _ = _thin_hot_keys(incoming, RULE)
+    assert contenders.where("id = 0").count() == 1
+    outcomes = Merge(incoming, RULE).outcomes()
+    assert largest_partition(outcomes) < rows / 32
+    of_hot_key = bag(outcomes.where("id = 0").select("outcome"))
+    assert of_hot_key == Counter({("inserted",): 1, ("outranked",): outranked})
+
+
 LOADS = [(1, 1, 0, 10, None), (1, 2, 0, None, 20), (2, 2, 0, 30, 40), (2, 3, 0, 50, 60)]
 
 
