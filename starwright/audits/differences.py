@@ -18,7 +18,11 @@ from starwright.tables import ORDER_DETAILS, ORDERS
 
 
 def source_conflicts(spark: SparkSession, location: Location) -> DataFrame:
-    """Show each customer and supplier attribute on which a later source contradicts the first."""
+    """Show each customer and supplier attribute on which a later source contradicts the first.
+
+    A load settles these silently, for the later name and the earlier everything else. Values are
+    compared exactly, and null differs from empty text.
+    """
     extracts = open_extracts(spark, location)
     conflicts = {
         extract_name(dimension.source): _conflicts(dimension, extracts)

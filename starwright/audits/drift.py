@@ -26,7 +26,10 @@ _FACT_ATTRIBUTES = ("supplier_key", "required_date_key", *MEASURES, *DETAILS)
 
 
 def dimension_drift(spark: SparkSession, location: Location) -> DataFrame:
-    """Find stored products that no source has any more, or that differ from their first source."""
+    """Find stored products that no source has any more, or that differ from their first source.
+
+    The former are ``retired``. The latter are ``stale``, and ``stale_columns`` says where.
+    """
     extracts = open_extracts(spark, location)
     raw = extracts.table(PRODUCTS).select(*PRODUCTS.primary_key, "category_id", *_OWN_ATTRIBUTES)
     current = lookup(

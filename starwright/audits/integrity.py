@@ -21,13 +21,19 @@ def check_primary_key(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
-    """Find the keys in the fact table that their dimension or the calendar lacks."""
+    """Find the keys in the fact table that their dimension or the calendar lacks.
+
+    Each unknown value is listed once per column, with the number of facts that hold it.
+    """
     warehouse = open_warehouse(spark, location)
     return constraints.foreign_key_violations(warehouse.facts, FACT_ORDERS, warehouse.table)
 
 
 def check_not_null(spark: SparkSession, location: Location) -> DataFrame:
-    """Count the nulls in every required column of the warehouse."""
+    """Count the nulls in every required column of the warehouse.
+
+    Clean columns are listed too, with 0, so that the report has the same rows every time.
+    """
     warehouse = open_warehouse(spark, location)
     counts = {
         name: constraints.null_counts(warehouse.table(spec), spec)

@@ -47,7 +47,11 @@ _LINKS = {
 
 
 def check_domains(spark: SparkSession, location: Location) -> DataFrame:
-    """Count the source values that are too long or too large for their warehouse column."""
+    """Count the source values that are too long or too large for their warehouse column.
+
+    There is one row per rule, and repeated deliveries count. Run it before a load to see how much
+    will be quarantined.
+    """
     extracts = open_extracts(spark, location)
     counts = {
         extract_name(spec): domain_counts(extracts.table(spec), fields)
@@ -100,7 +104,11 @@ def check_fact_merge_keys(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def check_source_references(spark: SparkSession, location: Location) -> DataFrame:
-    """Count per source the links that are null or resolve at home, elsewhere or nowhere."""
+    """Count per source the links that are null or resolve at home, elsewhere or nowhere.
+
+    ``own_rows`` find their target in the same database, ``other_rows`` only in another, and
+    ``missing_rows`` in none. Each distinct row counts once per link.
+    """
     extracts = open_extracts(spark, location)
 
     def counts(spec: TableSpec, links: dict[str, TableSpec]) -> DataFrame:
@@ -112,7 +120,11 @@ def check_source_references(spark: SparkSession, location: Location) -> DataFram
 
 
 def source_profile(spark: SparkSession, location: Location) -> DataFrame:
-    """Profile the text columns of the dimension sources, to size the warehouse's columns."""
+    """Profile the text columns of the dimension sources, to size the warehouse's columns.
+
+    Per column and source it counts the raw rows, the null and blank ones and the distinct values,
+    and gives the greatest width.
+    """
     extracts = open_extracts(spark, location)
 
     def cells(spec: TableSpec) -> DataFrame:

@@ -24,7 +24,11 @@ _SMOOTHING = 2.0
 
 
 def product_category_model(spark: SparkSession, location: Location) -> DataFrame:
-    """Suggest a category for each product, to rescue those without one and flag misfiled ones."""
+    """Suggest a category for each product, to rescue those without one and flag misfiled ones.
+
+    ``known_category_id`` is the stated category if the product's source has it, and ``confidence``
+    the model's probability for its suggestion.
+    """
     extracts = open_extracts(spark, location)
     categories = extracts.distinct(CATEGORIES).select(
         *CATEGORIES.primary_key, F.col("category_id").alias("known_category_id")

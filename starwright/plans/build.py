@@ -130,7 +130,11 @@ def warehouse_build(
     resume: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Rebuild the whole warehouse from the order databases and report the row counts of both."""
+    """Rebuild the whole warehouse from the order databases and report the row counts of both.
+
+    Whatever ``output`` held is replaced. ``resume`` continues an unfinished build there, and
+    ``strict`` fails the build rather than quarantine a row.
+    """
     build = Build(open_extracts(spark, source), Store(spark, output), strict=strict)
     return build.run(resume=resume)
 
@@ -161,7 +165,11 @@ def build_status(spark: SparkSession, location: str) -> DataFrame:
 def dim_products(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
-    """Load the product dimension from all order databases, with categories flattened in."""
+    """Load the product dimension from all order databases, with categories flattened in.
+
+    A product whose own source lacks its category is quarantined. The quarantine and the row counts
+    are published beside the dimension; the result shows the picture as hex.
+    """
     products = _rebuild(spark, source, output, [DIM_PRODUCTS]).read(DIM_PRODUCTS.name)
     return with_hex_picture(products)
 
@@ -169,14 +177,21 @@ def dim_products(
 def dim_customers(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
-    """Load the customer dimension from all order databases."""
+    """Load the customer dimension from all order databases.
+
+    Ids match whatever their case and trailing spaces. Of several spellings in one source the lowest
+    continues, and the dimension keeps the one inserted, padded to five characters.
+    """
     return _rebuild(spark, source, output, [DIM_CUSTOMERS]).read(DIM_CUSTOMERS.name)
 
 
 def dim_suppliers(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
-    """Load the supplier dimension from all order databases."""
+    """Load the supplier dimension from all order databases.
+
+    ``supplier_code`` is the id as text padded to five characters; a longer id stays whole.
+    """
     return _rebuild(spark, source, output, [DIM_SUPPLIERS]).read(DIM_SUPPLIERS.name)
 
 

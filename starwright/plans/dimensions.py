@@ -173,7 +173,10 @@ def with_hex_picture(rows: DataFrame) -> DataFrame:
 def dim_products_upsert(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Upsert the sources' products into the standing product dimension."""
+    """Upsert the sources' products into the standing product dimension.
+
+    Stored products keep their keys and take only a new name. ``old_key`` is null for an insert.
+    """
     return with_hex_picture(_upsert(PRODUCT, spark, location, output))
 
 

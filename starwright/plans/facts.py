@@ -92,7 +92,11 @@ def load_facts(
 def fact_orders_upsert(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Upsert the order lines into the standing fact table, with the dimensions as they stand."""
+    """Upsert the order lines into the standing fact table, with the dimensions as they stand.
+
+    Every stored row stays, faulty ones too, and a match changes only its ``order_id``. Running the
+    job again on its result changes nothing.
+    """
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     with Scratch(spark) as scratch:
         return load_facts(extracts, standing, scratch, standing.facts).publish(Store(spark, output))

@@ -41,7 +41,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, location: Location) -> DataFrame:
-    """Convert the product feed to the warehouse's types and name the values that do not convert."""
+    """Convert the product feed to the warehouse's types and name the values that do not convert.
+
+    A value that does not convert becomes null and is listed in ``bad_columns``. Blank text is null
+    too, but no fault.
+    """
     feed = parse_feed(open_extracts(spark, location).table(PRODUCT_FEED)).distinct()
     return conform(feed.withColumnRenamed("supplier_id", "supplier_code"), CONFORMED_FEED)
 

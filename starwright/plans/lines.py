@@ -25,7 +25,11 @@ LINE_ARCHIVE = replace(
 
 
 def line_totals(spark: SparkSession, location: Location) -> DataFrame:
-    """Compute the exact gross and discounted total of every order line."""
+    """Compute the exact gross and discounted total of every order line.
+
+    The discount counts at four decimals. One that is no fraction, such as 15 typed for 15%, gives
+    no rate and no net total.
+    """
     lines = open_extracts(spark, location).distinct(ORDER_DETAILS, *MEASURES)
     return lines.select(
         *LINE_KEY,
@@ -36,7 +40,10 @@ def line_totals(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def union_distinct(spark: SparkSession, location: Location) -> DataFrame:
-    """Combine the lines of all databases without duplicates, counting the sources of each."""
+    """Combine the lines of all databases without duplicates, counting the sources of each.
+
+    A line on which the databases disagree appears once for each version.
+    """
     lines = open_extracts(spark, location).table(ORDER_DETAILS)
     return lines.groupBy("order_id", "product_id", *MEASURES).agg(
         F.count_distinct("source_db").alias("sources")

@@ -95,7 +95,11 @@ def fact_period_reload(
     first_day: date = date(2024, 1, 1),
     last_day: date = date(2024, 3, 31),
 ) -> DataFrame:
-    """Reload a period in a copy of the fact table, and compare each month before and after."""
+    """Reload a period in a copy of the fact table, and compare each month before and after.
+
+    This is how measures amended in a source reach the warehouse, since merging never updates them.
+    If ``output`` is the published warehouse itself, no copy is made.
+    """
     standing, store = open_warehouse(spark, location), Store(spark, output)
     before = _working_copy(standing, store)
     reload_period(store, open_extracts(spark, location), standing, first_day, last_day)
@@ -136,7 +140,11 @@ def enforce_fact_constraints(store: Store, dimensions: Warehouse) -> DataFrame:
 def fact_constrained_rewrite(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Rewrite a copy of the fact table so that it keeps every declared constraint."""
+    """Rewrite a copy of the fact table so that it keeps every declared constraint.
+
+    Parquet enforces none of them, so a table that other tools wrote may break any. The rows that do
+    go to the quarantine with their reason.
+    """
     standing, store = open_warehouse(spark, location), Store(spark, output)
     _working_copy(standing, store)
     return enforce_fact_constraints(store, standing)

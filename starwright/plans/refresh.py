@@ -84,7 +84,11 @@ def retry_held_lines(extracts: Extracts, dimensions: Warehouse, store: Store) ->
 def dropped_lines_retry(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Retry the dropped lines after merging the dimensions, to tell early lines from bad ones."""
+    """Retry the dropped lines after merging the dimensions, to tell early lines from bad ones.
+
+    ``first_reason`` and ``reason_after`` name the first lookup that a line fails each time. The
+    merged dimensions and the lines still held are published to ``output``.
+    """
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     store = Store(spark, output)
     with Scratch(spark) as scratch:

@@ -91,7 +91,11 @@ def lines_with_headers(extracts: Extracts, *header: str) -> DataFrame:
 
 
 def fact_staging_join(spark: SparkSession, location: Location) -> DataFrame:
-    """Key the order lines against the standing dimensions; measures are not checked."""
+    """Key the order lines against the standing dimensions; measures are not checked.
+
+    Each distinct line is either here or in ``dropped_lines``. Where a dimension holds a member
+    twice, its lowest key is used.
+    """
     extracts = open_extracts(spark, location)
     staged = stage_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
     # Copies go after the join with the orders, whose shuffle has already brought them together.
@@ -108,14 +112,21 @@ def fact_staging_join(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def dropped_lines(spark: SparkSession, location: Location) -> DataFrame:
-    """List the lines that staging leaves out, with the lookup they fail and the amount lost."""
+    """List the lines that staging leaves out, with the lookup they fail and the amount lost.
+
+    ``reason`` is the first of ``order``, ``shipper``, ``source_product``, ``product``,
+    ``supplier``, ``customer``, ``order_date`` and ``required_date`` that the line does not find.
+    """
     extracts = open_extracts(spark, location)
     dropped = unresolved_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
     return dropped.select(*LINE_KEY, "reason", gross_total().alias("lost_total"))
 
 
 def order_line_join(spark: SparkSession, location: Location) -> DataFrame:
-    """Flatten order headers and shippers onto the order lines of the same source."""
+    """Flatten order headers and shippers onto the order lines of the same source.
+
+    Values stay as delivered. A line without its order or that order's shipper is left out.
+    """
     extracts = open_extracts(spark, location)
     header = ("customer_id", "order_date", "required_date")
     flat = lines_with_headers(extracts, *header, "ship_via").distinct()
@@ -125,7 +136,10 @@ def order_line_join(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def date_role_lookup(spark: SparkSession, location: Location) -> DataFrame:
-    """Resolve each order's three dates to calendar keys; only the shipped key may be missing."""
+    """Resolve each order's three dates to calendar keys; only the shipped key may be missing.
+
+    Only a midnight of the calendar has a key; times of day are not cut off.
+    """
     keyed = with_date_keys(open_extracts(spark, location).table(ORDERS))
     once = keyed.select(*ORDERS.primary_key, *DATE_KEYS).dropDuplicates(list(ORDERS.primary_key))
     return once.where(~any_null(["order_date_key", "required_date_key"]))

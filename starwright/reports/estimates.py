@@ -51,7 +51,11 @@ def roll_up_customers(sketches: DataFrame) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Estimate distinct buyers per category by month, year and all time from stored sketches."""
+    """Estimate distinct buyers per category by month, year and all time from stored sketches.
+
+    Distinct counts cannot be added up, but the monthly sketches in ``customer_sketches`` can be
+    combined into any longer period without reading the facts again.
+    """
     sketches = monthly_customer_sketches(open_warehouse(spark, location))
     spec = TableSpec.like("customer_sketches", sketches)
     return roll_up_customers(Store(spark, output).replace(spec, sketches))

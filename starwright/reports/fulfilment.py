@@ -18,7 +18,10 @@ _BACKLOGS = ("open_orders", "overdue_orders")
 
 
 def shipper_punctuality(spark: SparkSession, location: Location) -> DataFrame:
-    """Measure each carrier's monthly orders, late shipments and exact median days to ship."""
+    """Measure each carrier's monthly orders, late shipments and exact median days to ship.
+
+    Dates count by their day. An order is late if it ships on a day after its required date.
+    """
     extracts = open_extracts(spark, location)
     group = ("source_db", "ship_via", "order_month")
     ordered, due, shipped = map(day_of, DATE_ROLES)

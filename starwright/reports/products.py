@@ -14,7 +14,11 @@ from starwright.sources.warehouse import open_warehouse
 
 
 def reorder_alerts(spark: SparkSession, location: Location) -> DataFrame:
-    """List active products at or below their reorder level, with sales and latest supplier."""
+    """List active products at or below their reorder level, with sales and latest supplier.
+
+    ``available`` is the units in stock and on order. The dimension has no supplier, so the one to
+    ask comes from the product's last day of sales.
+    """
     warehouse = open_warehouse(spark, location)
     available = sum(F.coalesce(name, F.lit(0)) for name in ("units_in_stock", "units_on_order"))
     running_low = warehouse.products.withColumn("available", available).where(

@@ -61,7 +61,11 @@ def revenue_by_category_quarter(spark: SparkSession, location: Location) -> Data
 
 
 def weekly_revenue_by_country(spark: SparkSession, location: Location) -> DataFrame:
-    """Report revenue, orders and buyers per customer country in Sunday-based weeks."""
+    """Report revenue, orders and buyers per customer country in Sunday-based weeks.
+
+    No week spans two years. Orders and buyers are exact distinct counts, and unknown customers fall
+    under a null country.
+    """
     warehouse = open_warehouse(spark, location)
     countries = warehouse.customers.select("customer_key", "country")
     # Lines collapse into orders first, which is all that the two distinct counts need.
@@ -86,7 +90,11 @@ def weekly_revenue_by_country(spark: SparkSession, location: Location) -> DataFr
 
 
 def daily_revenue_calendar(spark: SparkSession, location: Location) -> DataFrame:
-    """Give a gapless daily revenue series with trailing-week, year-to-date and year-ago figures."""
+    """Give a gapless daily revenue series with trailing-week, year-to-date and year-ago figures.
+
+    Days without facts have 0. ``revenue_year_ago`` is that of the same weekday 52 weeks earlier,
+    and null before the series is that old.
+    """
     per_key = (
         dated(open_warehouse(spark, location).facts)
         .groupBy("order_date_key")
@@ -139,7 +147,11 @@ def top_products_per_category(spark: SparkSession, location: Location, top: int
 
 
 def supplier_yearly_revenue(spark: SparkSession, location: Location) -> DataFrame:
-    """Report each supplier's yearly gross, the discounts it hides, and the year before's gross."""
+    """Report each supplier's yearly gross, the discounts it hides, and the year before's gross.
+
+    Stored totals ignore discounts, so both amounts are computed from price and quantity.
+    ``previous_gross`` is null if the supplier sold nothing in the year just before.
+    """
     warehouse = open_warehouse(spark, location)
     yearly = (
         dated(warehouse.facts)
@@ -161,7 +173,10 @@ def supplier_yearly_revenue(spark: SparkSession, location: Location) -> DataFram
 
 
 def customer_cohorts(spark: SparkSession, location: Location) -> DataFrame:
-    """Track how many customers still buy, and for how much, in each month after their first."""
+    """Track how many customers still buy, and for how much, in each month after their first.
+
+    A cohort is the known customers whose first fact lies in the same month.
+    """
     warehouse = open_warehouse(spark, location)
     monthly = (
         dated(warehouse.facts)

@@ -51,7 +51,10 @@ def flatten_star(warehouse: Warehouse) -> DataFrame:
 def star_flat_export(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
-    """Export the star as one wide table, ``flat_orders``, for reporting tools."""
+    """Export the star as one wide table, ``flat_orders``, for reporting tools.
+
+    No fact is lost or multiplied: a key that finds nothing gives nulls.
+    """
     flat = flatten_star(open_warehouse(spark, location))
     return Store(spark, output).replace(TableSpec.like("flat_orders", flat), flat)
 

@@ -62,7 +62,11 @@ def stream_fact_orders(
 def stream_line_validation(
     spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Route each arriving line once to a clean table or a quarantine, and count the outcomes."""
+    """Route each arriving line once to a clean table or a quarantine, and count the outcomes.
+
+    The rules are the fact table's: price, quantity and discount are required, and quantity and
+    total must fit their types. Counts are per source and day of entry.
+    """
     store = stream_store(spark, output, "line_validation")
     lines = read_stream(spark, location, ORDER_DETAILS, pace)
     run_stream(_with_outcome(lines), store, partial(_route_lines, store), pace)

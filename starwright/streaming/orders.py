@@ -45,7 +45,10 @@ PAIRING_WINDOW = timedelta(days=7)
 def stream_daily_orders(
     spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Maintain daily order and customer counts, correcting past days when late orders arrive."""
+    """Maintain daily order and customer counts, correcting past days when late orders arrive.
+
+    An order counts once, on its order day. ``late_count`` is the orders entered on a later day.
+    """
     store = stream_store(spark, output, "daily_orders")
     orders = read_stream(spark, location, ORDERS, pace).where(F.isnotnull("order_date"))
     run_stream(orders, store, partial(_recount_days, store), pace)
@@ -71,7 +74,10 @@ def stream_order_line_join(
 def stream_reconcile_counts(
     spark: SparkSession, location: Location, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the source side of the count report current while headers and lines stream in."""
+    """Keep the source side of the count report current while headers and lines stream in.
+
+    Every row received counts, repeats too, so the counts equal those of the tables at rest.
+    """
     store = stream_store(spark, output, "reconcile_counts")
     arrivals = {
         spec.name: read_stream(spark, location, spec, pace).select("source_db", "entered_at")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from types import SimpleNamespace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -19,54 +19,56 @@ UNSCALABLE = {
 }
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def flaws(rows: DataFrame) -> list[str]:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [flaw for flaw, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
 
 
-@pytest.fixture(scope="module", params=JOBS)
-def runs(request, spark, spark_at_scale, odd_location, empty_location) -> SimpleNamespace:
-    """One job run on all inputs at once, with the plans of all it wrote and returned."""
-    job, plans, write = JOBS[request.param], [], DataFrameWriter.parquet
+@pytest.fixture(scope="module")
+def results(request, spark, spark_at_scale, odd_location, empty_location):
+    """The rows of each selected job and of its SQL. Jobs run several at a time, to save minutes.
+
+    The plan of everything that a job writes or returns is checked on the way.
+    """
     inputs = {
         "given": (spark, given_tables("sf0.01")),
-        "odd without broadcasts": (spark_at_scale, odd_location),
+        "odd_without_broadcasts": (spark_at_scale, odd_location),
         "empty": (spark, empty_location),
     }
 
-    def recording_write(writer, path):
-        plans.append(physical_plan(writer._df))
+    def checked_write(writer, path, write=DataFrameWriter.parquet):
+        assert not flaws(writer._df)
         write(writer, path)
 
-    def run(session, location):
-        result = job(session, location)
-        plans.append(physical_plan(result))
-        return result.toArrow(), sql_of(job) and run_sql(sql_of(job), location)
+    def run(name, tables):
+        (session, location), sql = inputs[tables], sql_of(JOBS[name])
+        result = JOBS[name](session, location)
+        assert not flaws(result)
+        return result.toArrow(), sql and run_sql(sql, location)
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor() as pool:
-        patch.setattr(DataFrameWriter, "parquet", recording_write)
-        results = {name: pool.submit(run, *arguments) for name, arguments in inputs.items()}
-    return SimpleNamespace(results=results, plans=plans)
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {item: pool.submit(run, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["given", "odd without broadcasts", "empty"])
-def test_runs_and_matches_its_sql(runs, tables):
-    rows, expected = runs.results[tables].result()
-    assert rows.num_rows or tables == "empty"
+@pytest.mark.parametrize("tables", ["given", "odd_without_broadcasts", "empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_scales_and_matches_its_sql(request, results, name, tables):
+    rows, expected = results[request.node].result()
+    assert rows.num_rows or tables == "empty", f"{name} has nothing to be checked on"
     if expected is not None:
         assert_same_rows(rows, expected)
 
 
-def test_plans_scale(runs):
-    for flaw, pattern in UNSCALABLE.items():
-        assert not any(re.search(pattern, plan) for plan in runs.plans), flaw
+def test_flawed_plans_are_recognised(spark):
+    rows = spark.range(100)
+    assert flaws(rows.crossJoin(rows)) == ["cross join"]
+    assert flaws(rows.mapInArrow(lambda data: data, rows.schema)) == ["Python in the data path"]
+    assert flaws(rows.selectExpr("rank() OVER (ORDER BY -id)")) == ["window or sort in one task"]
 
 
-def test_plan_patterns_recognise_their_flaws(spark):
-    rows = spark.range(100)
-    flawed = {
-        "cross join": rows.crossJoin(rows),
-        "Python in the data path": rows.mapInArrow(lambda batches: batches, rows.schema),
-        "window or sort in one task": rows.selectExpr("row_number() OVER (ORDER BY -id)"),
-    }
-    for flaw, example in flawed.items():
-        assert re.search(UNSCALABLE[flaw], physical_plan(example))
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
