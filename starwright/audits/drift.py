@@ -11,14 +11,14 @@ from starwright.functions.dates import date_key, month_partition
 from starwright.functions.text import names_where
 from starwright.operators.lookup import lookup
 from starwright.operators.merge import first_per_key
-from starwright.plans.facts import FACT_MERGE, check_lines, merge_lines
-from starwright.plans.staging import DETAILS, MEASURES, raw_lines, stage_lines, with_details
+from starwright.plans.facts import FACT_MERGE, load_facts
+from starwright.plans.staging import DETAILS, MEASURES, only_orders
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import checkpointed
+from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.store import partitions_of
 from starwright.sources.warehouse import open_warehouse
-from starwright.tables import CATEGORIES, FACT_ORDERS, ORDERS, PRODUCTS
+from starwright.tables import CATEGORIES, FACT_ORDERS, PRODUCTS
 
 _OWN_ATTRIBUTES = ("discontinued", "quantity_per_unit", "reorder_level", "unit_price")
 _PRODUCT_ATTRIBUTES = ("category_name", *_OWN_ATTRIBUTES)
@@ -58,12 +58,10 @@ def fact_drift(spark: SparkSession, location: Location) -> DataFrame:
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     stored_months = partitions_of(standing.facts, FACT_ORDERS)
     overlapping = month_partition(date_key("order_date")).isin(*stored_months)
-    extracts = extracts.replacing(ORDERS, extracts.table(ORDERS).where(overlapping))
-
-    staged = check_lines(stage_lines(raw_lines(extracts), extracts, standing), extracts)
-    current = with_details(merge_lines(checkpointed(staged)).inserted(), extracts).select(
-        *FACT_MERGE.keys, F.struct(*_FACT_ATTRIBUTES).alias("current")
-    )
+    with Scratch(spark) as scratch:
+        fresh = load_facts(only_orders(extracts, overlapping, scratch), standing, scratch).inserted
+        packed = F.struct(*_FACT_ATTRIBUTES).alias("current")
+        current = checkpointed(fresh.select(*FACT_MERGE.keys, packed))
     compared = lookup(standing.facts, current, FACT_MERGE.keys, "inner").select(
         "product_key",
         "customer_key",

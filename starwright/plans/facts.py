@@ -57,14 +57,6 @@ def merge_lines(
     return Merge(checked, FACT_MERGE, target, insert_fault=F.col("fault"), scratch=scratch)
 
 
-def fact_load(merge: Merge, extracts: Extracts, dropped: DataFrame | None = None) -> Load:
-    """The facts that a merge inserts, and a quarantine of what it and the lookups left out."""
-    set_aside = merge.set_aside()
-    if dropped is not None:
-        set_aside = set_aside.unionByName(dropped.distinct())
-    return Load(FACT_ORDERS, with_details(merge.inserted(), extracts), set_aside.drop("fault"))
-
-
 def load_facts(
     extracts: Extracts, dimensions: Warehouse, scratch: Scratch, target: DataFrame | None = None
 ) -> Load:
@@ -75,14 +67,14 @@ def load_facts(
     """
     staged, dropped = split_by_reason(prepare_lines(extracts, dimensions, scratch))
     if target is None:
-        return fact_load(merge_lines(staged, scratch), extracts, dropped)
+        return _as_load(merge_lines(staged, scratch), extracts, dropped)
 
     # A line can match only within its order month, so the rest of the history is not joined.
     months = partitions_of(staged, FACT_ORDERS)
     in_reach = FACT_ORDERS.partition().isin(*months)
     merge = merge_lines(staged, scratch, target.where(in_reach))
     return replace(
-        fact_load(merge, extracts, dropped),
+        _as_load(merge, extracts, dropped),
         stored=merge.updated_target(),
         partitions=months,
         untouched=target.where(~in_reach),
@@ -125,5 +117,10 @@ def fact_order_lines(
         return Load(FACT_ORDER_LINES, facts, refused.distinct()).publish(Store(spark, output))
 
 
+def _as_load(merge: Merge, extracts: Extracts, dropped: DataFrame) -> Load:
+    set_aside = merge.set_aside().unionByName(dropped.distinct()).drop("fault")
+    return Load(FACT_ORDERS, with_details(merge.inserted(), extracts), set_aside)
+
+
 def _column_fault(facts: DataFrame) -> Column:
     return first_fault(field_faults(facts, FACT_ORDERS.fields))

@@ -16,13 +16,15 @@ from starwright.operators.constraints import (
     field_faults,
     first_fault,
     foreign_key_violations,
+    primary_key_violations,
 )
 from starwright.operators.lookup import lookup
+from starwright.operators.merge import split_matches
 from starwright.operators.reshape import stack
 from starwright.plans.dimensions import DIMENSIONS, Dimension
-from starwright.plans.facts import check_lines, fact_load, merge_lines
+from starwright.plans.facts import load_facts
 from starwright.plans.load import Load, split_by_reason
-from starwright.plans.staging import raw_lines, stage_lines, with_date_keys
+from starwright.plans.staging import only_orders, with_date_keys
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.locations import Location
@@ -75,16 +77,14 @@ def reload_period(
     Only the period's orders are staged, and only the months it overlaps are rewritten.
     """
     midnights = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day))
-    orders = extracts.table(ORDERS).where(F.col("order_date").between(*midnights))
-    extracts = extracts.replacing(ORDERS, orders)
     months = month_partitions(first_day, last_day)
     in_period = F.col("order_date_key").between(key_of(first_day), key_of(last_day))
     rest_of_months = store.read(FACT_ORDERS.name, months).where(~in_period.eqNullSafe(True))
 
     with Scratch(store.spark) as scratch:
-        staged = stage_lines(raw_lines(extracts), extracts, dimensions)
-        merge = merge_lines(scratch.keep(check_lines(staged, extracts)), scratch)
-        load = replace(fact_load(merge, extracts), stored=rest_of_months, partitions=months)
+        extracts = only_orders(extracts, F.col("order_date").between(*midnights), scratch)
+        fresh = load_facts(extracts, dimensions, scratch)
+        load = replace(fresh, stored=rest_of_months, partitions=months)
         store.publish(load.write(store, in_place=True))
 
 
@@ -121,20 +121,19 @@ def enforce_fact_constraints(store: Store, dimensions: Warehouse) -> DataFrame:
     nothing says which of them is right.
     """
     key = list(FACT_ORDERS.primary_key)
-    rest = F.struct(*(name for name in FACT_ORDERS.columns if name not in key))
     facts = store.read(FACT_ORDERS.name)
     with Scratch(store.spark) as scratch:
-        valid, faulty = split_by_reason(_with_row_faults(facts, dimensions, scratch))
-        per_key = scratch.keep(
-            valid.groupBy(*key).agg(
-                F.min(rest).alias("rest"), (F.min(rest) == F.max(rest)).alias("unique")
-            )
-        )
-        shared_keys = scratch.keep(per_key.where(~F.col("unique")).select(*key))
-        clashing = lookup(valid, shared_keys, key, "semi", profile=facts)
+        repeated = scratch.keep(primary_key_violations(facts, key).select(*key, "problem"))
+        checked = lookup(_with_row_faults(facts, dimensions, scratch), repeated, key, profile=facts)
+        # Most rows have no fault and a key of their own. Only the others need to be compared.
+        in_doubt = F.isnotnull("reason") | F.isnotnull("problem")
+        doubtful = scratch.keep(checked.where(in_doubt).drop("problem").distinct())
+        valid, faulty = split_by_reason(doubtful)
+        clashing, cleared = split_matches(valid, primary_key_violations(valid, key), key)
+
+        survivors = checked.where(~in_doubt).select(*facts.columns).unionByName(cleared)
         refused = faulty.unionByName(clashing.withColumn("reason", F.lit("primary key: repeated")))
-        survivors = per_key.where("unique").select(*key, "rest.*")
-        return Load(FACT_ORDERS, survivors, refused.distinct()).publish(store)
+        return Load(FACT_ORDERS, survivors, refused).publish(store)
 
 
 def fact_constrained_rewrite(

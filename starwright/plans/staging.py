@@ -8,7 +8,7 @@ only; the shipper's text and the total are added afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import calendar_key
@@ -18,6 +18,7 @@ from starwright.operators.lookup import lookup
 from starwright.plans.dimensions import CUSTOMER, PRODUCT, SUPPLIER
 from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.locations import Location
+from starwright.sources.scratch import Scratch
 from starwright.sources.warehouse import Warehouse, open_warehouse
 from starwright.tables import ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
 
@@ -48,6 +49,14 @@ def raw_lines(extracts: Extracts) -> DataFrame:
     return extracts.table(ORDER_DETAILS).select(*LINE_KEY, *MEASURES)
 
 
+def only_orders(extracts: Extracts, condition: Column, scratch: Scratch) -> Extracts:
+    """The extracts cut down to the orders that meet a condition, and to their lines."""
+    extracts = extracts.replacing(ORDERS, extracts.table(ORDERS).where(condition))
+    order_ids = extracts.distinct(ORDERS).select(*ORDERS.primary_key)
+    lines = lookup(raw_lines(extracts), order_ids, ORDERS.primary_key, "semi")
+    return extracts.replacing(ORDER_DETAILS, scratch.keep(lines))
+
+
 def resolve_lines(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Every line with the keys it finds, and as ``reason`` the first lookup it fails, if any."""
     reason = first_fault({name: F.isnull(column) for name, column in _LOOKUPS.items()})
