@@ -33,6 +33,8 @@ from starwright.sources.scratch import fresh_location
 _PUBLISHED = "_published"
 _UPCOMING = "_upcoming"
 _PARTITION = "part"
+# So many that partitions rarely share one. Adaptive execution merges and splits them by size.
+_WRITE_BUCKETS = 1024
 
 _log = logging.getLogger(__name__)
 
@@ -118,7 +120,7 @@ class Store:
             # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
             (
                 rows.withColumn(_PARTITION, spec.partition())
-                .hint("rebalance", _PARTITION)
+                .hint("rebalance", _WRITE_BUCKETS, _PARTITION)
                 .sortWithinPartitions(_PARTITION, *spec.sort_by)
                 .write.partitionBy(_PARTITION)
                 .parquet(self._folder.path(folder))
