@@ -32,13 +32,13 @@ class Scratch:
         self._spark = spark
         self._location = fresh_location(spark, "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as a stored table.
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute ``rows`` once and return them as a table stored with these Parquet ``options``.
 
         Besides cutting the lineage, this gives later steps column pruning and a measured size.
         """
         path = f"{self._location}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
