@@ -177,3 +177,38 @@ class _Anchored:
         """Count a run twice if it may repeat itself, as ``abababab`` does under a single anchor."""
         data = flat_bytes(self.stretches["text"])[0]
         return 1 + _may_repeat_itself(data, self.starts, self.ends, self.length, self.reach)
+
+
+def _lowest_hashes(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
+    """For the window that starts at each byte, the lowest hash of its substrings of that length."""
+    chunks = eight_bytes(np.concatenate((data, np.zeros(length, np.uint8))))
+    lowest = np.empty(len(data), np.uint64)
+    for start in range(0, len(data), _CACHED_WINDOWS):
+        count = min(_CACHED_WINDOWS, len(data) - start)
+        width = min(anchor_length, 8)
+        hashes = mix(chunks[start : start + count + length - width] & LOW_BYTES[width])
+        while width < anchor_length:
+            step = min(width, anchor_length - width)
+            hashes = mix(hashes[:-step]) + hashes[step:]
+            width += step
+        while width < length:
+            step = min(width - anchor_length + 1, length - width)
+            hashes = np.minimum(hashes[:-step], hashes[step:])
+            width += step
+        lowest[start : start + count] = hashes
+    return lowest
+
+
+def _may_repeat_itself(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, reach: int
+) -> np.ndarray:
+    """Mark every run that holds two equal windows, and a few others.
+
+    One occurrence anchors at most ``reach`` windows. If two that close are equal, the text between
+    them is periodic, and the bytes that start the run's last window also start an earlier one.
+    """
+    heads = eight_bytes(data) & LOW_BYTES[min(length - reach + 1, 8)]
+    through_run = np.diff(ends, prepend=0)
+    echoes = np.flatnonzero(heads[: through_run.sum()] == np.repeat(heads[ends - 1], through_run))
+    n_echoes = np.searchsorted(echoes, ends) - np.searchsorted(echoes, starts)
+    return (ends - starts > reach) | (n_echoes > 1)

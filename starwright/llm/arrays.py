@@ -46,10 +46,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def runs(marked: np.ndarray, breaks: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of true values that cross none of the ``breaks``."""
+    joined = np.zeros(len(marked) + 1, bool)
+    joined[1:-1] = marked[1:] & marked[:-1]
+    joined[breaks] = False
+    return np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starwright.errors import SchemaMismatch
+from starwright.operators.skew import shuffle_partitions
 from starwright.sources.scratch import Scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -49,3 +50,8 @@ def stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.keep(rows, **_WIDE_ROWS)
     finally:
         conf.set(_FREE_SHUFFLES, before)
+
+
+def spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows over all shuffle partitions, for work that is heavier than its bytes suggest."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)

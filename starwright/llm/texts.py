@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starwright.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from starwright.llm.arrays import GOLDEN, mix, offsets_of, ranges, runs
 
 MAX_BATCH_ROWS = 1 << 16
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -99,9 +99,5 @@ def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
 
 
 def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    ends = np.flatnonzero(inside & ~joined[1:]) + 1
+    starts, ends = runs(inside, breaks=offsets)
     return Words(data, starts, ends - starts, np.searchsorted(starts, offsets))
