@@ -76,6 +76,21 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> index_bits, packed & ((1 << index_bits) - 1)
 
 
+def sliding_windows(
+    offsets: np.ndarray, size: int, stride: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segment, start and length of windows that cover every segment that is not empty.
+
+    A segment's last window ends where it does, and only a segment under ``size`` has a shorter one.
+    """
+    lengths = np.diff(offsets)
+    slack = np.maximum(lengths - size, 0)
+    counts = np.where(lengths > 0, -(-slack // stride) + 1, 0)
+    segments = owners(counts)
+    starts = offsets[segments] + np.minimum(ranges(0, counts) * stride, slack[segments])
+    return segments, starts, np.minimum(lengths, size)[segments]
+
+
 def segment_sums(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum ``table[rows]`` over consecutive short segments: a sparse times a dense matrix."""
     longest_first = sort_with_order(lengths)[1][::-1]

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starwright.errors import SchemaMismatch
+from starwright.llm.texts import flat_bytes
 from starwright.operators.skew import shuffle_partitions
 from starwright.sources.scratch import Scratch
 
+_SUM_SLICES, _TASKS_PER_SUM = 64, 512
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes wide, so the writer has to look at a row group's size early and often.
 _WIDE_ROWS = {
@@ -55,3 +62,32 @@ def stored(rows: DataFrame, scratch: Scratch) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> GroupedData:
     """Group rows over all shuffle partitions, for work that is heavier than its bytes suggest."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
+def array_sum(
+    rows: DataFrame,
+    parts: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]],
+    zero: np.ndarray,
+) -> np.ndarray:
+    """Add up the arrays, all shaped like ``zero``, that ``parts`` makes of each task's batches.
+
+    They are added slice by slice and in two levels, so that no task hears from all the others.
+    """
+    shape, kind, schema = zero.shape, zero.dtype, "tasks long, slice long, total binary"
+
+    def in_task(batches):
+        total = np.zeros(shape, kind)
+        for part in parts(batches):
+            total += part
+        if total.any():
+            slices = [each.tobytes() for each in np.array_split(total.ravel(), _SUM_SLICES)]
+            tasks = [TaskContext.get().partitionId() // _TASKS_PER_SUM] * _SUM_SLICES
+            yield pa.record_batch({"tasks": tasks, "slice": range(_SUM_SLICES), "total": slices})
+
+    def add(group: pa.Table) -> pa.Table:
+        total = flat_bytes(group["total"])[0].view(kind).reshape(len(group), -1).sum(axis=0)
+        return group.slice(0, 1).set_column(2, "total", [[total.tobytes()]])
+
+    sums = rows.mapInArrow(in_task, schema).groupBy("tasks", "slice").applyInArrow(add, schema)
+    sums = sums.groupBy("slice").applyInArrow(add, schema).toArrow().sort_by("slice")
+    return flat_bytes(sums["total"])[0].view(kind).reshape(shape) if len(sums) else zero

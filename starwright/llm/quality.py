@@ -172,40 +172,63 @@ def _judge(
 def _with_signals(rows: DataFrame) -> DataFrame:
     text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
 
-    def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    def matches(pattern: str) -> Column:
+        return F.regexp_count("outline", F.lit(pattern))
 
     split = rows.withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
+            # Without its small letters a text is a fifth as long for the patterns that follow.
+            "outline": F.regexp_replace(text, r"\p{Ll}+", ""),
         }
     )
+    word_chars = F.length(F.concat_ws("", words))
     # A word is not plain if it holds a symbol or doubled exclamation or question marks.
-    odd_words = F.regexp_count(text, F.lit(r"(?:[#*$%&|<>=_~^{}\\]|[!?]{2})[^\x20\x09-\x0D]*"))
+    odd_words = matches(r"(?:[#*$%&|<>=_~^{}\\]|[!?]{2})[^\x20\x09-\x0D]*")
     signals = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": characters("[#*$%&|<>]"),
+        "word_chars": word_chars,
+        "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_plain_words": F.size(words) - odd_words,
-        "n_letters": F.length(F.regexp_replace(F.concat_ws("", words), r"[^\p{L}\p{M}]", "")),
-        "n_capitals": characters(r"\p{Lu}"),
+        "n_letters": word_chars - matches(r"[^\x20\x09-\x0D\p{L}\p{M}]"),
+        "n_capitals": matches(r"\p{Lu}"),
     }
-    return split.withColumn("windows", _sorted_windows(words)).select(
+    split = split.withColumn("hashed", _hashed_windows(words))
+    return split.withColumn("windows", _suspect_windows(words, F.col("hashed"))).select(
         *rows.columns, *(signal.cast("long").alias(name) for name, signal in signals.items())
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three consecutive words with their position, sorted so that equal ones are adjacent."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    parts = [F.slice(words, at + 1, count).alias(f"word_{at}") for at in range(3)]
-    positions = F.slice(F.sequence(F.lit(0), count), 1, count)
-    return F.sort_array(F.arrays_zip(*parts, positions.alias("position")))
+def _hashed_windows(words: Column) -> Column:
+    """Per three consecutive words, their hash and their position in one number, sorted."""
+
+    def packed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("long"), 32) + at
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return F.sort_array(F.transform(firsts, packed))
+
+
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The words and position of the windows that share a hash, with equal ones adjacent."""
+
+    def shares_hash(window: Column, at: Column) -> Column:
+        own, before, after = (
+            F.shiftright(each, 32) for each in (window, F.get(hashed, at - 1), F.get(hashed, at + 1))
+        )
+        return (own == before) | (own == after)
+
+    def spelled(window: Column) -> Column:
+        position = window.bitwiseAND(2**32 - 1).cast("int")
+        parts = (words[position + at].alias(f"word_{at}") for at in range(3))
+        return F.struct(*parts, position.alias("position"))
+
+    return F.sort_array(F.transform(F.filter(hashed, shares_hash), spelled))
 
 
 def _words_in_repeats(windows: Column) -> Column:

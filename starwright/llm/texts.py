@@ -15,10 +15,12 @@ MAX_BATCH_ROWS = 1 << 16
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches evenly into pieces with at most ``size`` bytes of ``text``, plus one document."""
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text", measure=pc.binary_length
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches evenly into pieces whose ``column`` measures at most ``size``, plus one row."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        lengths = measure(batch[column]).fill_null(0).to_numpy()
         offsets = offsets_of(lengths)
         targets = np.linspace(0, offsets[-1], offsets[-1] // size + 1, endpoint=False)
         by_rows = np.append(np.arange(0, len(lengths), MAX_BATCH_ROWS), len(lengths))
@@ -47,6 +49,14 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return column.cast(pa.binary())
 
 
+def dense_ids(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct values. Returns each value's number, and a position of each number."""
+    encoded = pc.dictionary_encode(pa.array(values))
+    ids, examples = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+    examples[ids] = np.arange(len(ids))
+    return ids, examples
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit number that starts at each byte, with zeros past the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
