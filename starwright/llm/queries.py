@@ -1,4 +1,4 @@
-"""Each operator applied to the tables in a folder, with a row of results for every input row.
+"""Each operator applied to the whole of its table in a folder.
 
 Where an operator rewrites texts, its report carries a digest in their place, so that two runs can
 be compared without storing the corpus again.
@@ -6,14 +6,21 @@ be compared without storing the corpus again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm.credentials import PATTERN_KINDS, find_secrets
+from starwright.llm.decontamination import find_leaks
+from starwright.llm.extraction import extract_text
 from starwright.llm.frames import texts_of
+from starwright.llm.jaccard import near_duplicate_groups
 from starwright.llm.lines import deduplicate_lines
+from starwright.llm.pieces import Vocabulary
 from starwright.llm.quality import score_quality
 from starwright.llm.repeats import remove_repeats
 from starwright.llm.sharding import assign_shards, regular_tree, shard_of
+from starwright.llm.tokens import decode, encode
+from starwright.llm.toxicity import fit_toxicity, score_toxicity
 
 N_SHARDS = 16
 
@@ -37,6 +44,15 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's toxicity, from a network that saw no label of the ``held_out`` fifth."""
+    docs, labels = (read_table(spark, location, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def common_lines(spark: SparkSession, location: str) -> DataFrame:
     """How many of each document's lines occur in ten documents, and a digest of the others."""
     cleaned = deduplicate_lines(read_table(spark, location, "documents"))
@@ -44,6 +60,49 @@ def common_lines(spark: SparkSession, location: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Each page's main text, and how many blocks went as template or for their markup."""
+    return extract_text(read_table(spark, location, "pages")).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "n_repeated",
+        "n_declared",
+    )
+
+
+def document_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's token ids, and whether decoding them gives its text back."""
+    vocabulary = Vocabulary.load(spark)
+    docs = texts_of(read_table(spark, location, "documents")).fillna({"text": ""})
+    encoded = encode(docs.withColumn("digest", F.xxhash64("text")), vocabulary)
+    return decode(encoded.withColumn("ids", F.col("token_ids")), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.col("ids").alias("token_ids"),
+        (F.xxhash64("text") == F.col("digest")).alias("round_trip"),
+    )
+
+
+def secret_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``; those of fixed patterns also as a digest."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return find_secrets(read_table(spark, location, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
     """Each document's place among 16 shards, and its shard once a 17th opens a new region."""
     data = F.coalesce("text", F.lit("")).cast("binary")
@@ -57,6 +116,11 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
     return assign_shards(manifest, regular_tree(N_SHARDS)).withColumn("grown_shard", grown)
 
 
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's group under links of 80% Jaccard similarity on five-word shingles."""
+    return near_duplicate_groups(read_table(spark, location, "documents"))
+
+
 def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
     return remove_repeats(read_table(spark, location, "documents")).select(
@@ -66,3 +130,8 @@ def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """The contaminated documents, each with every benchmark item that it gives away."""
+    return find_leaks(*(read_table(spark, location, name) for name in ("documents", "benchmark")))
