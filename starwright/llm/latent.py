@@ -80,12 +80,13 @@ def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 def term_vectors(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
     """What each term adds to a passage in the space of the ``rank`` leading singular vectors.
 
+    Each direction is divided by its singular value, or the few strongest would decide every cosine.
     ``texts`` is read once per step. Its ``weight`` says how much each text's passages count.
     """
     context = texts.sparkSession.sparkContext
     product = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING), "f4")
     for _ in range(_POWER_STEPS):
-        basis = context.broadcast(_leading_directions(product) * idf[:, None])
+        basis = context.broadcast(_thin_svd(product)[0] * idf[:, None])
 
         def multiply(batch: pa.RecordBatch, basis=basis) -> np.ndarray:
             passages = Passages.of(batch["text"], PASSAGE_WORDS)
@@ -97,19 +98,22 @@ def term_vectors(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
 
         product = _summed(texts, multiply, np.zeros_like(product))
         basis.destroy()
-    return np.ascontiguousarray(_leading_directions(product)[:, :rank] * idf[:, None])
+    # The product's singular values are the squares of those of the TF-IDF matrix. Adding that of
+    # a single passage keeps still fainter directions from being blown up.
+    directions, squares = _thin_svd(product)
+    return np.ascontiguousarray((directions / np.sqrt(squares + 1))[:, :rank] * idf[:, None])
 
 
 def _squared_norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return sum((terms == own).sum(axis=0) * idf[own] ** 2 for own in terms)
 
 
-def _leading_directions(matrix: np.ndarray) -> np.ndarray:
-    """The left singular vectors of a thin matrix, strongest first; zeros beyond its rank."""
+def _thin_svd(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Left singular vectors and values, strongest first; zeros and infinity beyond the rank."""
     matrix = matrix.astype(np.float64)
     squares, rotation = (part[..., ::-1] for part in np.linalg.eigh(matrix.T @ matrix))
-    squares = np.where(squares > 1e-12 * squares[0], squares, np.inf)
-    return (matrix @ (rotation / np.sqrt(squares))).astype(np.float32)
+    values = np.sqrt(np.where(squares > 1e-10 * squares[0], squares, np.inf))
+    return (matrix @ (rotation / values)).astype(np.float32), values.astype(np.float32)
 
 
 def _summed(texts: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], zero: np.ndarray):

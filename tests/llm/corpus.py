@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -73,3 +75,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def given_rows(scale: str, table: str, *columns: str) -> list[tuple]:
     read = pq.read_table(f"{given_tables(scale)}/{table}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in read.columns)))
+
+
+def write_corpus(folder: Path, docs: Iterable[Document], items: Iterable[Document] = ()) -> str:
+    """Write the tables ``documents`` and ``benchmark``."""
+    for name, key, rows in (("documents", "doc_id", docs), ("benchmark", "item_id", items)):
+        schema = pa.schema({key: pa.int64(), "text": pa.string()})
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def run_sql(sql: str, location: str) -> pa.Table:
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{location}/documents.parquet'")
+        return database.sql(sql).to_arrow_table()
