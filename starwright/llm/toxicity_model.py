@@ -22,7 +22,8 @@ _N_HIDDEN, _N_EMBEDDED = 16, 6
 _STEM_BYTES, _GRAM_BYTES = range(4, 9), 5
 _MIN_DOCUMENTS = 3
 _SCORED_WINDOWS, _TRAINED_WINDOWS, _TRAINING_BATCH_BYTES = 256, 64, 1 << 20
-_ROUNDS, _STEPS_PER_ROUND, _RATE, _EMBEDDING_RATE = 3, 200, 0.01, 0.05
+_PASSES, _STEPS_PER_PASS, _RATE, _EMBEDDING_RATE = 3, 200, 0.01, 0.05
+_DROPOUT, _INPUT_NOISE = 0.1, 0.15
 
 
 @dataclass(frozen=True)
@@ -101,12 +102,11 @@ class ToxicityModel:
         return logits
 
     def vectors(self, features: np.ndarray, n_features: np.ndarray) -> np.ndarray:
-        """Per word, its own embedding beside the mean of its characters'; then zeros for padding."""
+        """Per word, its own embedding beside the maximum over its features; then zeros to pad."""
         vectors = np.zeros((len(n_features) + 1, 2, _N_EMBEDDED), np.float32)
         firsts = np.cumsum(n_features) - n_features
         vectors[:-1, 0] = self.embeddings[features[firsts]]
-        totals = np.add.reduceat(self.embeddings.take(features, axis=0), firsts)
-        vectors[:-1, 1] = (totals - vectors[:-1, 0]) / np.sqrt(n_features - 1)[:, None]
+        vectors[:-1, 1] = np.maximum.reduceat(self.embeddings.take(features, axis=0), firsts)
         return vectors.reshape(len(vectors), -1)
 
     def run(self, vectors: np.ndarray, windows: np.ndarray, training: bool = False):
@@ -129,10 +129,10 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     model.weights["output_bias"] -= 3
     batches = [(inputs, labels) for inputs, labels in batches if len(inputs.words)]
     optimiser = Adam(model.weights)
-    for done in range(_ROUNDS if batches else 0):
+    for done in range(_PASSES if batches else 0):
         examples = [each for batch in batches for each in _worst_windows(model, *batch, done > 0)]
-        for chosen in rng.integers(len(examples), size=(_STEPS_PER_ROUND, _TRAINED_WINDOWS)):
-            _learn(model, optimiser, [examples[at] for at in chosen], _RATE / (1 + done))
+        for chosen in rng.integers(len(examples), size=(_STEPS_PER_PASS, _TRAINED_WINDOWS)):
+            _learn(model, optimiser, [examples[at] for at in chosen], _RATE / (1 + done), rng)
     return model
 
 
@@ -173,17 +173,25 @@ def _worst_windows(model: ToxicityModel, inputs: Inputs, labels: np.ndarray, tra
         yield labels[rows[at]], known[ranges(inputs.first_features[words], counts)], counts
 
 
-def _learn(model: ToxicityModel, optimiser: Adam, examples: list[tuple], rate: float) -> None:
+def _learn(
+    model: ToxicityModel, optimiser: Adam, examples: list, rate: float, rng: np.random.Generator
+) -> None:
     labels, features, counts = zip(*examples)
     lengths, steps = np.array(list(map(len, counts))), np.arange(WINDOW_WORDS)[:, None]
     features, counts = np.concatenate(features), np.concatenate(counts)
+    # Hiding some features prepares the network for spellings that it has not seen.
+    features[rng.random(len(features)) < _DROPOUT] = len(model.features)
     windows = np.where(steps < lengths, np.cumsum(lengths) - lengths + steps, -1)
-    logits, backward = model.run(model.vectors(features, counts), windows, training=True)
-    gradients, by_input = backward((sigmoid(logits) - np.array(labels)) / len(labels))
+    vectors = model.vectors(features, counts)
+    # Noise keeps it from learning mislabelled texts by heart.
+    noise = _INPUT_NOISE * rng.standard_normal(vectors.shape, np.float32)
+    logits, backward = model.run(vectors + noise, windows, training=True)
+    gradients, by_input = backward((sigmoid(logits) - np.array(labels, "f4")) / len(labels))
     optimiser.step(gradients, rate)
 
-    by_word = by_input.transpose(2, 0, 1)[windows.T >= 0]
-    by_feature = np.repeat(by_word[:, _N_EMBEDDED:] / np.sqrt(counts - 1)[:, None], counts, axis=0)
-    by_feature[np.cumsum(counts) - counts] = by_word[:, :_N_EMBEDDED]
-    np.subtract.at(model.embeddings, features, (_EMBEDDING_RATE * by_feature).astype(np.float32))
+    by_word, words = by_input.transpose(2, 0, 1)[windows.T >= 0], owners(counts)
+    is_maximum = model.embeddings[features] == vectors[words, _N_EMBEDDED:]
+    by_feature = by_word[words, _N_EMBEDDED:] * is_maximum
+    by_feature[np.cumsum(counts) - counts] += by_word[:, :_N_EMBEDDED]
+    np.subtract.at(model.embeddings, features, _EMBEDDING_RATE * by_feature)
     model.embeddings[-1] = 0
