@@ -38,7 +38,7 @@ PLAIN, MAIN, MAIN_HEADER, FURNITURE = range(4)
 
 
 class Block(NamedTuple):
-    """A block's text, the tags since the block before, and what the page declares it to be."""
+    """The tags since the block before, its text, its declared role, and if it is all links."""
 
     tags: str
     text: str
@@ -48,17 +48,16 @@ class Block(NamedTuple):
 
 def blocks_of(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed."""
-    blocks, tags, parts = [], [], []
-    opened, n_open, unlinked = [("", PLAIN)], Counter(), False
+    blocks, tags, parts, in_link = [], [], [], set()
+    opened, n_open = [("", PLAIN)], Counter()
 
     def end_block() -> None:
-        nonlocal unlinked
         if text := " ".join("".join(parts).split()):
             role = FURNITURE if opened[-1][1] == MAIN_HEADER else opened[-1][1]
-            blocks.append(Block(" ".join(tags), text, role, not unlinked))
+            blocks.append(Block(" ".join(tags), text, role, in_link == {True}))
             tags.clear()
         parts.clear()
-        unlinked = False
+        in_link.clear()
 
     def close(name: str) -> None:
         closed = None
@@ -72,7 +71,8 @@ def blocks_of(html: str) -> list[Block]:
     for text, _, slash, name, attributes in zip(*[pieces] * 5):
         if text:
             parts.append(_decoded(text))
-            unlinked = unlinked or not n_open["a"] and any(map(str.isalnum, parts[-1]))
+            if any(map(str.isalnum, parts[-1])):
+                in_link.add(n_open["a"] > 0)
         if not name:
             continue
         name = name.lower()
