@@ -18,7 +18,6 @@ from starwright.operators.reshape import union_all
 from starwright.schema import TEXT, Field, TableReader, TableSpec
 
 
-
 def any_null(columns: Iterable[str]) -> Column:
     return reduce(operator.or_, map(F.isnull, columns))
 
@@ -77,9 +76,8 @@ def domain_counts(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
 
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that hold a null or occur more than once, with ``row_count`` and ``problem``."""
-    problem = first_fault({"null_key": any_null(key), "repeated": F.col("row_count") > 1})
     counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counts.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return counts.withColumn("problem", _key_problem(key)).where(F.col("problem").isNotNull())
 
 
 def foreign_key_violations(rows: DataFrame, spec: TableSpec, read: TableReader) -> DataFrame:
@@ -119,13 +117,17 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def enforce(rows: DataFrame, spec: TableSpec, read: TableReader) -> None:
     """Raise unless ``rows`` keep every declared constraint. Only counts per rule are collected."""
-    fault = first_fault(field_faults(rows, spec.fields))
-    findings = [
-        rows.select(fault.alias("rule"), F.lit(1).alias("row_count")).dropna(),
-        primary_key_violations(rows, spec.primary_key).select(
-            F.concat(F.lit("primary key: "), "problem").alias("rule"), "row_count"
-        ),
-    ]
+    # Column rules ride on the primary key's aggregate, as numbers so that it needs no sort.
+    faults = field_faults(rows, spec.fields)
+    numbered = (F.when(applies, number) for number, applies in enumerate(faults.values(), 1))
+    checked = rows.withColumn("_fault", F.coalesce(*numbered, F.lit(None).cast("int")))
+    column_rule = F.elt(F.min("_fault"), *map(F.lit, faults), no_fault()).alias("rule")
+    per_key = checked.groupBy(*spec.primary_key).agg(
+        F.count("*").alias("row_count"),
+        F.struct(column_rule, F.count("_fault").alias("row_count")).alias("_rule"),
+    )
+    key_rule = F.concat(F.lit("primary key: "), _key_problem(spec.primary_key)).alias("rule")
+    findings = [per_key.select(F.inline(F.array("_rule", F.struct(key_rule, "row_count")))).dropna()]
     if spec.foreign_keys:
         findings.append(
             foreign_key_violations(rows, spec, read).select(
@@ -136,3 +138,7 @@ def enforce(rows: DataFrame, spec: TableSpec, read: TableReader) -> None:
     if broken:
         details = "; ".join(f"{rule} ({count} rows)" for rule, count in sorted(broken))
         raise ConstraintViolation(f"{spec.name} breaks its declaration: {details}")
+
+
+def _key_problem(key: Sequence[str]) -> Column:
+    return first_fault({"null_key": any_null(key), "repeated": F.col("row_count") > 1})

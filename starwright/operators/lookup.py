@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.skew import fits_broadcast, hot_keys, with_pieces
+from starwright.operators.skew import KeyProfile, fits_broadcast, is_small, with_pieces
 
 
 def lookup(
@@ -16,7 +16,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
-    profile: DataFrame | None = None,
+    profile: KeyProfile | DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -25,16 +25,21 @@ def lookup(
     several tasks, each of which gets a copy of the key's one table row. The result is the same
     either way.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``profile`` is a DataFrame with about the
-    key frequencies of ``rows`` that is cheaper to scan, typically the table they were read from.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``profile`` has about the key
+    frequencies of ``rows`` and is cheaper to scan; typically it is the table they were read from.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_broadcast(table, keys):
         return rows.join(F.broadcast(table), keys, how)
+    if is_small(table):
+        # It only looks small, and Spark would broadcast it by its size on storage.
+        table = table.hint("merge")
 
-    hot = hot_keys(rows if profile is None else profile, keys)
+    if not isinstance(profile, KeyProfile):
+        profile = KeyProfile(rows if profile is None else profile, keys)
+    hot = profile.hot_keys(keys)
     if hot is None:
         return rows.join(table, keys, how)
     # The input partition is the salt. Unlike a hash it splits exact copies, and unlike a random
@@ -52,10 +57,12 @@ def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     This spares a join with a small batch from shuffling the whole table. The range of the wanted
     keys lets the scan skip files, and the keys themselves filter the rest if they can be broadcast.
     """
-    if fits_broadcast(rows):
+    if is_small(rows):
         return rows
     ranges = wanted.agg(*(F.struct(F.min(key), F.max(key)) for key in wanted.columns)).first()
     for key, (lowest, highest) in zip(wanted.columns, ranges):
         rows = rows.where(F.col(key).between(lowest, highest))
     keys = wanted.distinct()
-    return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys, keys.columns):
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
+    return rows

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starwright.functions import ColumnOrName
 from starwright.operators.constraints import any_null, no_fault
 from starwright.operators.lookup import lookup
-from starwright.operators.skew import fits_broadcast, hot_keys, with_pieces
+from starwright.operators.skew import hot_keys, is_small, with_pieces
 from starwright.sources.scratch import Scratch
 
 
@@ -28,19 +28,24 @@ class MergeRule:
     """Rows match on ``keys``, a match overwrites ``update``, and loads apply in ``sequence``.
 
     Where one load holds a key on different rows, the row with the lowest ``tiebreak`` continues.
-    Without a tiebreak, such rows must be copies of each other.
+    Without a tiebreak, such rows must be copies of each other. Loads whose ``sequence`` starts with
+    one of the values in ``first`` apply before all others, in that order.
     """
 
     keys: tuple[str, ...]
     update: tuple[str, ...]
     sequence: tuple[str, ...] = ("source_db",)
     tiebreak: str | None = None
+    first: tuple[str, ...] = ()
 
     @property
     def keys_in_load(self) -> list[str]:
         return [*self.keys, *self.sequence]
 
     def load_order(self) -> Column:
+        if self.first:
+            head_start = F.array_position(F.lit(list(self.first[::-1])), F.col(self.sequence[0]))
+            return F.struct((-head_start).alias("place"), *self.sequence)
         return F.struct(*self.sequence) if len(self.sequence) > 1 else F.col(*self.sequence)
 
 
@@ -89,7 +94,7 @@ class Merge:
     def updated_target(self) -> DataFrame:
         """Every target row after the updates, repeats included, and whether it ``changed``."""
         updates = self._decisions.where("_updates_target").select(*self._rule.keys, "_latest")
-        if self._scratch and not fits_broadcast(updates):
+        if self._scratch and not is_small(updates):
             # Spark cannot tell how few rows the filter leaves. Stored apart, they can be measured.
             updates = self._scratch.keep(updates)
         current = F.struct(*self._rule.update)
@@ -206,6 +211,8 @@ def _thin_hot_keys(rows: DataFrame, rule: MergeRule) -> tuple[DataFrame, DataFra
     winners = F.broadcast(firsts.select(*rule.keys_in_load, rule.tiebreak))
     losers = crowded.join(winners, winners.columns, "anti").distinct()
     return ordinary.unionByName(firsts), losers
+
+
 def _pick_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,42 +4,63 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The search for hot keys samples about this much input per shuffle partition.
 _PROFILED_BYTES = 64 * 1024
 # A key is hot if it exceeds one of this many equal pieces of an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+_VARYING_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Each hot key with the number of ``_pieces`` to split it into; ``None`` if no key is hot.
+class KeyProfile:
+    """The hot keys of a table under several sets of key columns, from one scan when first needed.
 
     Frequencies come from a sample, which decides only how work is spread and never a result. There
-    can be no more hot keys than pieces in a shuffle, so the table is always small. Null is a key.
+    can be no more hot keys than pieces in a shuffle, so they are always few. Null is a key.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    all_pieces = _PIECES_PER_PARTITION * partitions
-    fraction = min(1.0, partitions * _PROFILED_BYTES / max(estimated_bytes(rows), 1))
-    # The rollup puts the size of the sample ahead of the most frequent keys.
-    counts = (
-        rows.select(F.struct(*keys).alias("key"))
-        .sample(fraction, seed=0)
-        .rollup("key")
-        .count()
-        .orderBy(F.desc("count"), F.col("key").isNotNull())
-        .limit(all_pieces + 1)
-        .select("key.*", "count")
-        .toArrow()
-    )
-    sampled, *frequencies = counts["count"].to_pylist() or [0]
-    needed = [math.ceil(count * all_pieces / sampled) for count in frequencies]
-    pieces = pa.array([number for number in needed if number > 1], pa.int32())
-    hot = counts.select(list(keys)).slice(1, len(pieces)).append_column("_pieces", pieces)
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self._rows = rows
+        self._names = {tuple(keys): f"key_{number}" for number, keys in enumerate(key_sets)}
+        self._partitions = shuffle_partitions(rows.sparkSession)
+
+    def hot_keys(self, keys: Sequence[str]) -> DataFrame | None:
+        """Each hot key with the number of ``_pieces`` to split it into; ``None`` if none is hot."""
+        name, all_pieces = self._names[tuple(keys)], _PIECES_PER_PARTITION * self._partitions
+        sampled = max(self._counts["count"].to_pylist(), default=0)
+        own = self._counts.filter(self._counts[name].is_valid())
+        needed = [math.ceil(count * all_pieces / sampled) for count in own["count"].to_pylist()]
+        pieces = pa.array([number for number in needed if number > 1], pa.int32())
+        if not len(pieces):
+            return None
+        hot = pa.table([*own[name][: len(pieces)].flatten(), pieces], [*keys, "_pieces"])
+        return self._rows.sparkSession.createDataFrame(hot)
+
+    @cached_property
+    def _counts(self) -> pa.Table:
+        """The size of the sample, and the most frequent keys in it."""
+        names = list(self._names.values())
+        share = self._partitions * _PROFILED_BYTES / max(estimated_bytes(self._rows), 1)
+        return (
+            self._rows.select(*(F.struct(*keys).alias(name) for keys, name in self._names.items()))
+            .sample(min(1.0, share), seed=0)
+            .groupingSets([[], *([name] for name in names)], *names)
+            .count()
+            .orderBy(F.desc("count"))
+            .limit(len(names) * _PIECES_PER_PARTITION * self._partitions + 1)
+            .toArrow()
+        )
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """What a ``KeyProfile`` says about a single set of key columns."""
+    return KeyProfile(rows, keys).hot_keys(keys)
 
 
 def with_pieces(rows: DataFrame, hot: DataFrame) -> DataFrame:
@@ -52,17 +73,33 @@ def with_pieces(rows: DataFrame, hot: DataFrame) -> DataFrame:
     )
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= threshold
+def fits_broadcast(table: DataFrame, keys: Sequence[str] = ()) -> bool:
+    """Whether a table with one row per key is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size of its inputs vouches for distinct keys and for a few numbers beside each. It says
+    nothing about text or pictures, which a dictionary or a join can repeat on every row for free.
+    So if the inputs are small and the table has such columns, its decoded size is measured.
+    """
+    if not is_small(table):
+        return False
+    fields = (field for field in table.schema if field.name not in keys)
+    lengths = [size for field in fields for size in _lengths(F.col(field.name), field.dataType)]
+    if not lengths:
+        return True
+    width = sum(lengths, F.lit(table._jdf.schema().defaultSize()).cast("long"))
+    return (table.agg(F.sum(width)).first()[0] or 0) <= _broadcast_threshold(table.sparkSession)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that a DataFrame reads is within the broadcast threshold."""
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate for a DataFrame, but no more than the size of everything it reads.
+    """About how many stored bytes it takes to compute a DataFrame; decoded, it may be far larger.
 
-    Without column statistics Spark takes a join to be as large as the product of its sides. A
-    chain of lookups multiplies no rows, so the sum of its inputs is the tighter bound.
+    This is Spark's estimate, but no more than all inputs together: without column statistics Spark
+    takes a join to be as large as the product of its sides.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
     inputs = plan.collectLeaves()
@@ -72,3 +109,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _lengths(value: Column, kind: T.DataType) -> list[Column]:
+    """The bytes in each part of a value whose width varies."""
+    if isinstance(kind, T.StructType):
+        return [size for field in kind for size in _lengths(value[field.name], field.dataType)]
+    varies = isinstance(kind, _VARYING_WIDTH)
+    return [F.coalesce(F.octet_length(value.cast("string")), F.lit(0))] if varies else []
