@@ -22,12 +22,12 @@ from starwright.sources.warehouse import open_warehouse
 # The weight that a week keeps for each week of its age.
 _LEVEL_DECAY = 0.6
 _SHARE_DECAY = 0.9
+_WEEKDAY_DECAY = 0.98
 _YEAR = 364
-# Last year's change is used only with this many days before it to measure its level from.
-_SEASON_RUN_UP = 28
-# It is one noisy observation, so only this power of it is expected again, and within these limits.
+# Last year's change is one noisy observation, so only this power of it is expected again. Both of
+# its ends get this share of today's level added, which keeps it finite where one of them is empty.
 _SEASON_DAMPING = 0.7
-_SEASON_LIMITS = (0.5, 2.0)
+_SEASON_SMOOTHING = 0.05
 
 
 def category_demand_forecast(
@@ -48,12 +48,15 @@ def category_demand_forecast(
     )
     daily = checkpointed(with_order_day(per_key))
     daily = daily.select("category_name", "order_day", "units")
-    history = daily.where(F.col("order_day") < start).withColumns(
-        {"age": F.datediff(F.lit(start), "order_day"), "units": F.greatest("units", F.lit(0))}
-    )
+    history = daily.where(F.col("order_day") < start)
+    # Days count back from the last one with facts. Those after it are not loaded yet, not empty.
+    known_until = (history.agg(F.max("order_day")).first()[0] or start) + timedelta(1)
+    age = F.datediff(F.lit(known_until), "order_day")
+    history = history.withColumns({"age": age, "units": F.greatest("units", F.lit(0))})
 
     weights = history.groupBy("category_name").agg(_decayed(_SHARE_DECAY).alias("weight"))
-    per_weight = F.element_at(F.lit(_units_per_weight(history, days)), F.dayofweek("forecast_day"))
+    by_weekday = _units_per_weight(history, (start - known_until).days, days)
+    per_weight = F.element_at(F.lit(by_weekday), F.dayofweek("forecast_day"))
     actual = daily.toDF("category_name", "forecast_day", "actual_quantity")
     return (
         weights.withColumn("forecast_day", F.explode(F.sequence(F.lit(start), F.lit(last_day))))
@@ -63,33 +66,36 @@ def category_demand_forecast(
     )
 
 
-def _units_per_weight(history: DataFrame, days: int) -> list[float]:
+def _units_per_weight(history: DataFrame, gap: int, days: int) -> list[float]:
     """The total demand expected on each weekday from Sunday, per unit of category weight."""
-    age, units, weekday = F.col("age"), F.col("units"), F.dayofweek("order_day")
-    by_weekday = (sum_units(F.when((weekday == n) & (age <= _YEAR), units)) for n in range(1, 8))
+    age, weekday = F.col("age"), F.dayofweek("order_day")
+    oldest = _YEAR - gap % _YEAR
+    youngest = max(oldest - days + 1, 1)
     total = history.agg(
         F.max(age).alias("span"),
         _decayed(_SHARE_DECAY).alias("weight"),
         _decayed(_LEVEL_DECAY).alias("recent"),
         _decayed(_LEVEL_DECAY, skip=_YEAR).alias("year_before"),
-        sum_units(F.when(age.between(_YEAR - days + 1, _YEAR), units)).alias("year_ahead"),
-        F.array(*by_weekday).alias("by_weekday"),
+        sum_units(F.when(age.between(youngest, oldest), F.col("units"))).alias("year_ahead"),
+        F.array(*(_decayed(_WEEKDAY_DECAY, only=weekday == n) for n in range(1, 8))).alias("days"),
     ).first()
-    if not sum(total.by_weekday):
+    if not total.weight:
         return [0.0] * 7
 
     weekly = _weekly_level(total.recent, total.span)
-    if total.span >= _YEAR + _SEASON_RUN_UP and total.year_before:
-        then = _weekly_level(total.year_before, total.span - _YEAR)
-        change = (total.year_ahead * 7 / min(days, _YEAR) / then) ** _SEASON_DAMPING
-        weekly *= min(max(change, _SEASON_LIMITS[0]), _SEASON_LIMITS[1])
-    return [weekly * part / sum(total.by_weekday) / total.weight for part in total.by_weekday]
+    # The season fades in with the share of last year's level that the history has seen.
+    run_up = max(total.span - _YEAR, 0)
+    trust = 1 - _LEVEL_DECAY ** (run_up / 7)
+    then = _weekly_level(total.year_before, max(run_up, 1))
+    ahead, padding = total.year_ahead * 7 / (oldest - youngest + 1), _SEASON_SMOOTHING * weekly + 1
+    weekly *= ((ahead + padding) / (then + padding)) ** (_SEASON_DAMPING * trust)
+    return [weekly * part / sum(total.days) / total.weight for part in total.days]
 
 
-def _decayed(decay: float, skip: int = 0) -> Column:
+def _decayed(decay: float, skip: int = 0, only: Column | bool = True) -> Column:
     """The units older than ``skip`` days, each week weighing ``decay`` times the next."""
     weeks = F.floor((F.col("age") - skip - 1) / 7)
-    return F.sum(F.when(weeks >= 0, F.col("units") * F.pow(decay, weeks)).otherwise(0.0))
+    return F.sum(F.when((weeks >= 0) & only, F.col("units") * F.pow(decay, weeks)).otherwise(0.0))
 
 
 def _weekly_level(decayed_units: float, span: int) -> float:

@@ -18,9 +18,6 @@ from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.tables import ORDERS
 
-# Orders due later than this are all equally safe, and those due before they are placed all late.
-_LONGEST_LEAD = 90
-
 
 def late_shipment_model(
     spark: SparkSession, location: Location, cutoff: date = date(2025, 7, 1)
@@ -53,10 +50,10 @@ def late_shipment_model(
 
 def _features(ordered: Column, due: Column) -> dict[str, Column]:
     """What is known when an order is placed. Text columns are categories to the model."""
-    lead = F.least(F.greatest(F.datediff(due, ordered), F.lit(-1)), F.lit(_LONGEST_LEAD))
+    lead = F.datediff(due, ordered)
     carrier = F.coalesce(F.col("ship_via").cast("string"), F.lit("none"))
     return {
-        "log_lead": F.log(lead + 2),
+        "log_lead": F.signum(lead) * F.log1p(F.abs(lead)),
         "lead": lead.cast("string"),
         "carrier": carrier,
         "carrier_and_lead": F.concat_ws(" ", carrier, lead.cast("string")),

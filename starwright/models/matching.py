@@ -4,8 +4,10 @@ Records that share a customer code are known matches and show how spellings, add
 contacts drift; records paired by chance are known non-matches. A logistic regression learns from
 both without seeing the code, so it also recognises a company that trades under two codes.
 
-Candidates come from blocks of records that agree on some fields. Each record is compared with the
-first record of each of its blocks, so the work is linear in the records however large a block is.
+Records whose fields are equal once normalised are paired with the first of them, which stands for
+them all from there on. Every two different records that share a block are then scored. A block takes
+two agreeing fields, one of which may be a name with a typo, or most of the whole record. So a phone
+that many companies share makes no block, and no record changes which others are compared.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from starwright.functions.text import customer_code, digits, folded
 from starwright.operators.components import star_edges
 from starwright.operators.constraints import any_null
 from starwright.operators.lookup import lookup
+from starwright.operators.pairs import tiled_pairs
 from starwright.operators.reshape import stack
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
@@ -29,17 +32,18 @@ from starwright.tables import CONTACT_COLUMNS, CUSTOMERS
 # Endings of company names that state a legal form and often change while the company does not.
 _LEGAL_FORMS = "( (CO|COOP|CORP|GMBH|GROUP|INC|LLC|LTD|PLC))+$"
 
+_FIELDS = ("name", "contact", "address", "city", "postal_code", "phone")
 _BLOCKS = (
-    ("code",),
-    ("name",),
-    ("phone",),
-    ("name", "phone"),
-    ("name", "postal_code"),
+    ("name", "address"),
     ("name", "contact"),
     ("phone", "contact"),
     ("address", "postal_code"),
     ("address", "contact"),
 )
+# Beside one of these, names may differ by a character.
+_BESIDE_A_TYPO = ("phone", "postal_code")
+# Each band is the few lowest hashes of all the trigrams of a record, under a seed of its own.
+_BANDS, _BAND_TRIGRAMS = 8, 10
 _COMPARED_BY_SPELLING = ("name", "address", "contact")
 _COMPARED_EXACTLY = ("name", "phone", "postal_code", "city")
 _CHANCE_GROUP_SIZE = 4
@@ -56,7 +60,7 @@ def customer_match_model(
     by_chance = F.col("found_by") == "chance"
     with Scratch(spark) as scratch:
         records = scratch.keep(_records(spark, location))
-        pairs = {"block": _block_pairs(records), "chance": _chance_pairs(records)}
+        pairs = {"block": _block_pairs(records, scratch), "chance": _chance_pairs(records)}
         compared = checkpointed(_compare(scratch.keep(stack(pairs, "found_by")), records))
         # Pairs that agree alike train as one weighted example, which bounds the cost of the fit.
         known = compared.where(F.col("same_code") | by_chance)
@@ -90,13 +94,43 @@ def _words(column: str) -> Column:
     return folded(F.regexp_replace(column, r"[^\p{L}\p{N}]+", " "))
 
 
-def _block_pairs(records: DataFrame) -> DataFrame:
-    blocks = (
-        F.when(~any_null(fields), F.xxhash64(F.lit(number), *fields))
-        for number, fields in enumerate(_BLOCKS)
-    )
-    members = records.select("record", F.explode(F.array(*blocks)).alias("block")).dropna()
-    return star_edges(members, "block", "record")
+def _block_pairs(records: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pairs to score, each as a ``node`` and a lower ``parent``."""
+    described = records.where(F.coalesce(*_FIELDS).isNotNull())
+    contents = described.select("record", F.to_json(F.struct(*_FIELDS)).alias("contents"))
+    copies = scratch.keep(star_edges(contents, "contents", "record"))
+    records = records.join(copies.withColumnRenamed("node", "record"), "record", "left")
+    by_fields = records.where(F.isnull("parent") & F.coalesce(*_FIELDS).isNotNull())
+    by_fields = by_fields.withColumn("trigrams", _trigrams()).select(F.explode(_blocks()), "record")
+    by_code = records.select(F.xxhash64("code"), F.coalesce("parent", "record"))
+    members = scratch.keep(by_fields.union(by_code).toDF("basket", "item").dropna().distinct())
+    pairs = tiled_pairs(members).select("item_2", "item_1").distinct()
+    return copies.union(pairs)
+
+
+def _blocks() -> Column:
+    def exact(fields: tuple[str, ...]) -> Column:
+        return F.when(~any_null(fields), F.xxhash64(F.lit(" ".join(fields)), *fields))
+
+    def typos(field: str) -> Column:
+        def without(at: Column) -> Column:
+            return F.xxhash64(F.lit(field), field, F.overlay("name", F.lit(""), at, 1))
+
+        places = F.sequence(F.lit(1), F.length("name") + 1)
+        return F.when(~any_null(["name", field]), F.transform(places, without)).otherwise(F.array())
+
+    def band(seed: int) -> Column:
+        hashes = F.transform("trigrams", lambda trigram: F.xxhash64(trigram, F.lit(seed)))
+        return F.xxhash64(F.slice(F.sort_array(hashes), 1, _BAND_TRIGRAMS))
+
+    whole = F.array(*map(exact, _BLOCKS), *map(band, range(_BANDS)))
+    return F.concat(whole, *map(typos, _BESIDE_A_TYPO))
+
+
+def _trigrams() -> Column:
+    text = F.concat_ws(" ", F.lit(""), *_COMPARED_BY_SPELLING, F.lit(""))
+    numbers = F.array_compact(F.array("phone", "postal_code", "city"))
+    return F.array_union(F.regexp_extract_all(text, F.lit("(?=(...))"), 1), numbers)
 
 
 def _chance_pairs(records: DataFrame) -> DataFrame:

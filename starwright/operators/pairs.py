@@ -35,22 +35,9 @@ def repeated_pairs(contents: DataFrame, scratch: Scratch) -> DataFrame:
 
 def candidate_pairs(contents: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs with their baskets ``away`` from home; one more counts if ``basket`` has ``item``."""
-    visits = scratch.keep(_away_from_home(contents))
-    tiles = visits.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_ITEMS).alias("tiles"))
-    visits = lookup(visits, tiles.where(F.col("tiles") > 1), "basket").fillna({"tiles": 1})
-
-    def side(number: int, tile) -> DataFrame:
-        rows = visits.select("basket", tile, "item", "home")
-        rows = rows.toDF("basket", "tile", f"item_{number}", f"home_{number}")
-        # A fixed number of tasks: the join writes far more than it reads, which Spark cannot see.
-        return rows.repartition(shuffle_partitions(contents.sparkSession), "basket", "tile")
-
-    own_tile = side(1, F.pmod(F.xxhash64("item"), "tiles"))
-    every_tile = side(2, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     guest = F.when(F.col("home_1") < F.col("home_2"), F.col("item_2")).otherwise(F.col("item_1"))
     return (
-        own_tile.join(every_tile, ["basket", "tile"])
-        .where(F.col("item_1") < F.col("item_2"))
+        tiled_pairs(scratch.keep(_away_from_home(contents)))
         .groupBy(
             "item_1",
             "item_2",
@@ -61,6 +48,25 @@ def candidate_pairs(contents: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def tiled_pairs(contents: DataFrame) -> DataFrame:
+    """Each two rows of a stored table with one ``basket``, their columns ending in 1 and 2.
+
+    The first has the lower ``item``. A large basket is shared out between tasks.
+    """
+    tiles = contents.groupBy("basket").agg(F.ceil(F.count("*") / _TILE_ITEMS).alias("tiles"))
+    tiled = lookup(contents, tiles.where(F.col("tiles") > 1), "basket").fillna({"tiles": 1})
+
+    def side(number: int, tile) -> DataFrame:
+        own = (F.col(name).alias(f"{name}_{number}") for name in contents.drop("basket").columns)
+        rows = tiled.select("basket", tile.alias("tile"), *own)
+        # A fixed number of tasks: the join writes far more than it reads, which Spark cannot see.
+        return rows.repartition(shuffle_partitions(contents.sparkSession), "basket", "tile")
+
+    own_tile = side(1, F.pmod(F.xxhash64("item"), "tiles"))
+    every_tile = side(2, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return own_tile.join(every_tile, ["basket", "tile"]).where(F.col("item_1") < F.col("item_2"))
+
+
 def _away_from_home(contents: DataFrame) -> DataFrame:
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     sized = lookup(contents, sizes, "basket", "inner")

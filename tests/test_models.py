@@ -16,11 +16,13 @@ import pytest
 
 from starwright.functions.dates import key_of
 from starwright.functions.expressions_sql import DATED_FACTS
+from starwright.models import matching
 from starwright.models.categories import _SMOOTHING, product_category_model
 from starwright.models.demand import category_demand_forecast
 from starwright.models.lateness import late_shipment_model
 from starwright.models.matching import customer_match_model
 from starwright.plans.staging import DATE_ROLES
+from starwright.sources.scratch import Scratch
 from tests.support import given_tables, run_sql, write_tables
 
 
@@ -268,3 +270,33 @@ def test_matching_tells_a_respelled_company_from_one_on_the_same_switchboard(spa
     matches = customer_match_model(spark, write_tables(tmp_path, {"src_customers": customers}))
     pairs = {(row.record, row.other_record) for row in matches.collect()}
     assert pairs == {(f"a:C{n:03d}", f"b:C{n:03d}") for n in range(60)} | {("a:C081", "b:TWIN")}
+
+
+def test_a_crowded_phone_hides_no_typo_and_makes_no_block(spark, tmp_path):
+    # All companies, people, addresses and numbers are made up for the test.
+    draw = random.Random(3)
+
+    def company(code, name, contact, address):
+        names = ("customer_id", "company_name", "contact_name", "address", "source_db", "phone")
+        return dict(zip(names, (code, name, contact, address, "a", "555-0100")))
+
+    def words():
+        return " ".join("".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(2))
+
+    crowd = [company(f"A{n}", f"{words()} Traders", words(), words()) for n in range(600)]
+    twins = [
+        company("X1", "Harbour Cheese Traders", "Jon Smyth", "1 Quay St"),
+        company("X2", "Harbor Cheese Traders", "John Smith", "1 Quay Street"),
+    ]
+    records = matching._records(spark, write_tables(tmp_path, {"src_customers": crowd + twins}))
+    assert matching._block_pairs(records, Scratch(spark)).collect() == [("a:X2", "a:X1")]
+
+
+def test_the_forecast_goes_on_from_a_history_that_ended_long_ago(spark, tmp_path):
+    days = [date(2022, 1, 1) + timedelta(age) for age in range(70)]
+    contents = {
+        "dw_order_facts": [{"product_key": 1, "order_date_key": key_of(d), "quantity": 5} for d in days],
+        "dw_products": [{"product_key": 1, "category_name": "Tea"}],
+    }
+    forecasts = category_demand_forecast(spark, write_tables(tmp_path, contents)).collect()
+    assert [row.forecast_quantity for row in forecasts] == pytest.approx([5] * 28)
