@@ -15,16 +15,21 @@ from starwright.tables import CUSTOMERS, ORDER_DETAILS, ORDERS, PRODUCTS, SUPPLI
 _SKETCH_BITS = 14
 # With this many counters a frequent-items sketch is off by less than 0.05% of the rows.
 _COUNTERS = 10_000
+# Sketches are first merged in this many groups, so that no task receives one from every split.
+_MERGE_GROUPS = 1024
 
 
 def key_overlap(rows: DataFrame, key: Column, a: str, b: str) -> DataFrame:
     """Estimate the different keys of databases ``a`` and ``b``, of either, and of both."""
-    sketches = rows.select("source_db", F.xxhash64(key).alias("key")).agg(
+    keys = rows.select("source_db", F.xxhash64(key).alias("key"), _merge_group())
+    parts = keys.groupBy("group").agg(
         *(
             F.theta_sketch_agg(F.when(F.col("source_db") == database, F.col("key")), _SKETCH_BITS)
             for database in (a, b)
         )
     )
+    merged = (F.theta_union_agg(side, _SKETCH_BITS) for side in "ab")
+    sketches = parts.toDF("group", "a", "b").agg(*merged)
     return sketches.toDF("a", "b").select(
         F.theta_sketch_estimate("a").alias("keys_a"),
         F.theta_sketch_estimate("b").alias("keys_b"),
@@ -36,14 +41,15 @@ def key_overlap(rows: DataFrame, key: Column, a: str, b: str) -> DataFrame:
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """Each ``key_value`` estimated to hold at least ``share`` of the non-null values."""
     at_most = int(1 / share) + 1
-    summary = (
-        rows.select(value.alias("value"))
-        .dropna()
-        .agg(
-            F.count("*").alias("total"),
-            F.expr(f"approx_top_k(value, {at_most}, {max(at_most, _COUNTERS)})").alias("top"),
-        )
+    counters = max(at_most, _COUNTERS)
+    parts = rows.where(value.isNotNull()).select(value.alias("value"), _merge_group())
+    parts = parts.groupBy("group").agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {at_most})")
+    # Spark cannot combine no sketches at all; with a group, an empty table gives no row instead.
+    summary = parts.groupBy(F.lit("all")).agg(F.sum("rows").alias("total"), top.alias("top"))
     return (
         summary.select("total", F.inline("top"))
         .where(F.col("count") >= F.col("total") * share)
@@ -82,3 +88,7 @@ def approx_hot_keys(spark: SparkSession, location: Location, share: float = 0.00
         "customer_id": frequent_values(extracts.table(ORDERS), customer_code(), share),
     }
     return stack(frequent, "column_name")
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")

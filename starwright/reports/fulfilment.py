@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starwright.errors import SchemaMismatch
 from starwright.functions.dates import FIRST_DAY, LAST_DAY, day_of, month_start
 from starwright.operators.constraints import any_null
 from starwright.plans.staging import DATE_ROLES, with_shipper
@@ -81,6 +82,8 @@ def open_order_backlog(spark: SparkSession, location: Location) -> DataFrame:
 def _entry_span(orders: DataFrame) -> tuple[date, date]:
     """The first and last day of order entry within the calendar; reversed if there is none."""
     first, last = orders.agg(day_of(F.min("entered_at")), day_of(F.max("entered_at"))).first()
+    if first is None and not orders.isEmpty():
+        raise SchemaMismatch("the orders lack entered_at, which only stacked extracts have")
     return max(first or LAST_DAY, FIRST_DAY), min(last or FIRST_DAY, LAST_DAY)
 
 
