@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.text import customer_code
-from starwright.operators.lookup import lookup
 from starwright.operators.merge import first_per_key
 from starwright.operators.reshape import stack
+from starwright.plans.consolidation import renumbered_pairs
 from starwright.plans.dimensions import CUSTOMER, SUPPLIER, Dimension
 from starwright.plans.staging import MEASURES
 from starwright.sources.extracts import Extracts, extract_name, open_extracts
 from starwright.sources.locations import Location
-from starwright.sources.scratch import checkpointed
+from starwright.sources.scratch import Scratch, checkpointed
 from starwright.tables import ORDER_DETAILS, ORDERS
 
 
@@ -81,25 +81,11 @@ def source_order_diff(
 def renumbered_orders(spark: SparkSession, location: Location) -> DataFrame:
     """Find orders that a later database holds under another id than the first one does.
 
-    Orders are the same if their customer, order date and set of products are. Comparing by id
-    takes these for two orders, and a fact table at line grain counts them twice.
+    Comparing by id takes these for two orders, and a fact table at line grain counts them twice.
+    ``renumbered_pairs`` says when two orders are taken to be one.
     """
-    extracts = open_extracts(spark, location)
-    order = list(ORDERS.primary_key)
-    # A hash of the set stands in for it, so that no order's lines are gathered in one row.
-    products = F.bit_xor(F.xxhash64("product_id")).alias("products")
-    lines = extracts.distinct(ORDER_DETAILS)
-    contents = lines.groupBy(*order).agg(F.count("*").alias("line_count"), products)
-    identity = ["customer_code", "order_date", "line_count", "products"]
-    headers = CUSTOMER.identify(extracts.distinct(ORDERS))
-    orders = checkpointed(headers.join(contents, order).select(*order, *identity).dropna())
-
-    firsts = first_per_key(orders, identity, F.struct(*order))
-    firsts = firsts.withColumnsRenamed({"source_db": "first_source", "order_id": "first_order_id"})
-    later = lookup(orders, firsts, identity).where(F.col("source_db") > F.col("first_source"))
-    under_same_id = orders.withColumnRenamed("source_db", "first_source")
-    renumbered = later.join(under_same_id, under_same_id.columns, "anti")
-    return renumbered.select(*order, "first_source", "first_order_id", "line_count")
+    with Scratch(spark) as scratch:
+        return checkpointed(renumbered_pairs(open_extracts(spark, location), scratch))
 
 
 def _conflicts(dimension: Dimension, extracts: Extracts) -> DataFrame:

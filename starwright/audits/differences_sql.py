@@ -1,6 +1,7 @@
 """The comparisons between databases in DuckDB SQL."""
 
 from starwright.functions.expressions_sql import CONTACT_WIDTHS, code, union_all
+from starwright.plans.consolidation_sql import RENUMBERED_PAIRS
 
 _ATTRIBUTES = {"customers": (*CONTACT_WIDTHS,), "suppliers": (*CONTACT_WIDTHS, "homepage")}
 _CONFLICTS = union_all(
@@ -49,21 +50,4 @@ FULL JOIN (SELECT DISTINCT * FROM src_orders WHERE source_db = 'b') b USING (ord
 LEFT JOIN lines USING (order_id)
 """
 
-RENUMBERED_ORDERS_SQL = f"""
-WITH orders AS (
-    SELECT source_db, order_id, {code()} AS customer, order_date,
-           list_sort(list(DISTINCT product_id)) AS products
-    FROM src_orders JOIN src_order_details USING (source_db, order_id)
-    WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
-    GROUP BY 1, 2, 3, 4
-),
-originals AS (
-    FROM orders
-    QUALIFY source_db = min(source_db) OVER (PARTITION BY customer, order_date, products)
-)
-SELECT later.source_db, later.order_id, originals.source_db AS first_source,
-       min(originals.order_id) AS first_order_id, len(products) AS line_count
-FROM orders later JOIN originals USING (customer, order_date, products)
-GROUP BY 1, 2, 3, 5
-HAVING NOT bool_or(originals.order_id = later.order_id)
-"""
+RENUMBERED_ORDERS_SQL = f"WITH {RENUMBERED_PAIRS} FROM pairs"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import date_key, month_partition
+from starwright.functions.dates import calendar_key, date_key, month_partition
 from starwright.functions.text import names_where
 from starwright.operators.lookup import lookup
 from starwright.operators.merge import first_per_key
@@ -18,7 +18,7 @@ from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.store import partitions_of
 from starwright.sources.warehouse import open_warehouse
-from starwright.tables import CATEGORIES, FACT_ORDERS, PRODUCTS
+from starwright.tables import CATEGORIES, FACT_ORDERS, ORDERS, PRODUCTS
 
 _OWN_ATTRIBUTES = ("discontinued", "quantity_per_unit", "reorder_level", "unit_price")
 _PRODUCT_ATTRIBUTES = ("category_name", *_OWN_ATTRIBUTES)
@@ -51,27 +51,32 @@ def dimension_drift(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def fact_drift(spark: SparkSession, location: Location) -> DataFrame:
-    """Find stored facts that a fresh load would book differently, with both of their totals.
+    """Find the stored facts that reloading their day would correct or remove, with both totals.
 
-    These are the rows that reloading their period would correct.
+    Only days on which the extracts have an order are judged. A fact is ``stale`` if a fresh load
+    would book it differently, and ``gone`` if it would not book it at all.
     """
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
-    stored_months = partitions_of(standing.facts, FACT_ORDERS)
-    overlapping = month_partition(date_key("order_date")).isin(*stored_months)
+    order_day = calendar_key("order_date", *standing.options.calendar_days).alias("order_date_key")
+    days = checkpointed(extracts.table(ORDERS).select(order_day).dropna().distinct())
+    in_reach, _ = standing.split_facts(partitions_of(days, FACT_ORDERS))
+    overlapping = month_partition(date_key("order_date")).isin(*partitions_of(in_reach, FACT_ORDERS))
     with Scratch(spark) as scratch:
         fresh = load_facts(only_orders(extracts, overlapping, scratch), standing, scratch).inserted
         packed = F.struct(*_FACT_ATTRIBUTES).alias("current")
         current = checkpointed(fresh.select(*FACT_MERGE.keys, packed))
-    compared = lookup(standing.facts, current, FACT_MERGE.keys, "inner").select(
+    judged, gone = lookup(in_reach, days, "order_date_key", "semi"), F.isnull("current")
+    compared = lookup(judged, current, FACT_MERGE.keys, profile=in_reach).select(
         "product_key",
         "customer_key",
         "order_date_key",
         "order_id",
-        _stale_columns(_FACT_ATTRIBUTES).alias("stale_columns"),
+        F.when(gone, "gone").otherwise("stale").alias("status"),
+        F.when(gone, "").otherwise(_stale_columns(_FACT_ATTRIBUTES)).alias("stale_columns"),
         F.col("total_price").alias("stored_total"),
         F.col("current.total_price").alias("source_total"),
     )
-    return compared.where(F.col("stale_columns") != "")
+    return compared.where((F.col("status") == "gone") | (F.col("stale_columns") != ""))
 
 
 def _stale_columns(names: Sequence[str]) -> Column:

@@ -29,8 +29,10 @@ WHERE status = 'retired' OR stale_columns <> ''
 
 FACT_DRIFT_SQL = f"""
 WITH {STANDING_LINES}, {merged_facts(keep_stored=False)}
-SELECT {TRIPLE}, d.order_id, {_STALE_FACT} AS stale_columns, d.total_price AS stored_total,
-       s.total_price::DECIMAL(30, 4) AS source_total
-FROM dw_order_facts d JOIN facts s USING ({TRIPLE})
-WHERE stale_columns <> ''
+SELECT {TRIPLE}, d.order_id, CASE WHEN s.is_new THEN 'stale' ELSE 'gone' END AS status,
+       CASE WHEN s.is_new THEN {_STALE_FACT} ELSE '' END AS stale_columns,
+       d.total_price AS stored_total, s.total_price::DECIMAL(30, 4) AS source_total
+FROM dw_order_facts d LEFT JOIN facts s USING ({TRIPLE})
+WHERE (status = 'gone' OR stale_columns <> '')
+  AND order_date_key IN (SELECT time_key FROM src_orders JOIN calendar ON midnight = order_date)
 """

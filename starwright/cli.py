@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import WarehouseError
 from starwright.jobs import JOBS
+from starwright.options import DEFAULT_OPTIONS, BuildOptions
 from starwright.plans.build import build_status, warehouse_build
+from starwright.plans.catalog import publish_by_name
 from starwright.plans.lines import append_order_lines, archive_summary
 from starwright.plans.refresh import warehouse_refresh
 from starwright.session import get_session
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Site, Sources
 from starwright.sources.store import Store
+from starwright.sources.warehouse import published_warehouse
 from starwright.tables import ORDER_DETAILS
 
 _SOURCES_HELP = "a folder of stacked extracts, or NAME=PLACE,NAME=PLACE for separate databases"
@@ -70,6 +73,17 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("warehouse")
     build.add_argument("--resume", action="store_true", help="keep the tables already finished")
     build.add_argument("--strict", action="store_true", help="fail rather than quarantine a row")
+    build.add_argument(
+        "--calendar",
+        nargs=2,
+        type=date.fromisoformat,
+        default=[DEFAULT_OPTIONS.calendar_start, DEFAULT_OPTIONS.calendar_end],
+        metavar=("START", "END"),
+        help="the calendar's first day, and the day after its last",
+    )
+    build.add_argument("--first", nargs="+", default=[], metavar="DB", help="load these first")
+    build.add_argument("--shipped", action="store_true", help="fill in the shipped date")
+    build.add_argument("--discounted", action="store_true", help="book totals net of discount")
 
     refresh = command("refresh", "merge new extracts into a standing warehouse", _refresh)
     refresh.add_argument("sources", type=_sources, help=_SOURCES_HELP)
@@ -97,14 +111,24 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("location")
     show.add_argument("table")
 
+    name = command("name", "make a warehouse's tables readable in SQL by name", _name)
+    name.add_argument("warehouse")
+    name.add_argument("database")
+
+    sql = command("sql", "run a query against a warehouse whose tables have names", _sql)
+    sql.add_argument("warehouse")
+    sql.add_argument("query")
+
     commands.add_parser("jobs", help="list the jobs and what each does")
     return parser
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return warehouse_build(
-        spark, options.sources, options.warehouse, resume=options.resume, strict=options.strict
+    chosen = BuildOptions(
+        *options.calendar, tuple(options.first), options.shipped, options.discounted
     )
+    modes = {"resume": options.resume, "strict": options.strict}
+    return warehouse_build(spark, options.sources, options.warehouse, chosen, **modes)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -125,6 +149,17 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Store(spark, options.location).read(options.table)
 
 
+def _name(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = Store(spark, options.warehouse)
+    publish_by_name(published_warehouse(store), store, options.database)
+    return spark.sql("SHOW VIEWS IN IDENTIFIER(?)", [options.database])
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    Store(spark, options.warehouse).attach()
+    return spark.sql(options.query)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}

@@ -27,3 +27,7 @@ class OutputInUse(WarehouseError):
 
 class NoSharedFolder(WarehouseError):
     """The cluster names no shared folder for intermediate tables."""
+
+
+class InvalidOptions(WarehouseError):
+    """A build's options contradict each other, or those of the build that it is to resume."""

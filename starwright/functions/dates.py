@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starwright.functions import ColumnOrName, as_column
 
-# The days that the warehouse calendar covers, both included. Every job takes its range from here.
+# The days that the warehouse calendar covers, both included, unless a build is given others.
 FIRST_DAY = date(1970, 12, 29)
 LAST_DAY = date(2049, 12, 31)
 
@@ -55,7 +58,7 @@ def date_key(moment: ColumnOrName) -> Column:
     return F.year(moment) * 10000 + F.month(moment) * 100 + F.dayofmonth(moment)
 
 
-def calendar_key(moment: ColumnOrName) -> Column:
+def calendar_key(moment: ColumnOrName, first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
     """The key of the calendar row that equals a timestamp, or null if there is none.
 
     Calendar rows are midnights, so a time of day finds nothing. The calendar has no gaps, which
@@ -64,7 +67,7 @@ def calendar_key(moment: ColumnOrName) -> Column:
     moment = as_column(moment)
     day = day_of(moment)
     is_midnight = moment == day.cast("timestamp_ntz")
-    return F.when(is_midnight & day.between(FIRST_DAY, LAST_DAY), date_key(day))
+    return F.when(is_midnight & day.between(first, last), date_key(day))
 
 
 def in_calendar_range(key: ColumnOrName) -> Column:
@@ -115,6 +118,17 @@ def month_partitions(first_day: date, last_day: date) -> frozenset[int]:
     return frozenset([*range(first // 100, last // 100 + 1), *beyond_calendar])
 
 
+def in_partitions(key: ColumnOrName, partitions: Collection[int]) -> Column:
+    """Whether a date key is stored in one of these partitions, with ranges that scans can apply."""
+    key, years = as_column(key), {}
+    for month in sorted(set(partitions) - {UNDATED}):
+        years.setdefault(month // 100, []).append(month)
+    ranges = [key.between(months[0] * 100, months[-1] * 100 + 99) for months in years.values()]
+    if UNDATED in partitions:
+        ranges.append(key.isNull() | ~in_calendar_range(key))
+    return reduce(operator.or_, ranges, F.lit(False)) & month_partition(key).isin(*partitions)
+
+
 def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """The number of month boundaries between two days."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

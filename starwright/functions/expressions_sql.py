@@ -4,12 +4,17 @@ Those modules state in SQL what each job returns, and the tests compare the two.
 differently on purpose: a calendar to join, windows for aggregates, sources taken one at a time.
 """
 
-CALENDAR = """
+
+def calendar(start: str = "1970-12-29", end: str = "2050-01-01") -> str:
+    return f"""
 calendar AS (
     SELECT midnight, midnight::DATE AS day, strftime(midnight, '%Y%m%d')::INT AS time_key
-    FROM range(TIMESTAMP '1970-12-29', TIMESTAMP '2050-01-01', INTERVAL 1 DAY) AS t(midnight)
+    FROM range(TIMESTAMP '{start}', TIMESTAMP '{end}', INTERVAL 1 DAY) AS t(midnight)
 )"""
 
+
+CALENDAR = calendar()
+
 DATED_FACTS = f"""{CALENDAR},
 dated_facts AS (
     SELECT f.*, c.day FROM dw_order_facts f JOIN calendar c ON c.time_key = f.order_date_key

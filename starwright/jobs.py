@@ -7,14 +7,19 @@ from starwright.audits import counts, differences, drift, integrity, readiness,
 from starwright.models import categories, demand, duplicates, lateness, matching
 from starwright.plans import (
     build,
+    catalog,
+    consolidation,
     dimensions,
     facts,
     feed,
+    history,
+    inferred,
     lines,
     maintenance,
     previews,
     refresh,
     staging,
+    summary,
 )
 from starwright.reports import calendar, estimates, fulfilment, products, revenue, star
 from starwright.streaming import order_lines, orders, product_feed
@@ -28,6 +33,12 @@ JOBS = {
         build.dim_suppliers,
         build.fact_orders,
         build.quarantine_summary,
+        build.warehouse_build_configured,
+        catalog.warehouse_catalog,
+        consolidation.order_consolidation,
+        history.dim_products_history,
+        inferred.fact_inferred_members,
+        summary.sales_summary_refresh,
         refresh.warehouse_refresh,
         refresh.dropped_lines_retry,
         dimensions.dim_products_upsert,

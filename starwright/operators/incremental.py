@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from starwright.operators.conform import bind_by_name
 from starwright.operators.lookup import narrow_to
 from starwright.schema import TableSpec
+from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store, partitions_of
 
 
@@ -21,7 +22,7 @@ def append_unseen(store: Store, spec: TableSpec, batch: DataFrame) -> Draft:
     batch, key = bind_by_name(batch, spec), list(spec.primary_key)
     new = batch.dropDuplicates(key)
     if spec.name in store.tables:
-        new = new.join(_stored_keys(store, spec, batch), key, "anti")
+        new = new.join(_stored_near(store, spec, batch), key, "anti")
     return store.write(spec, new, replacing=())
 
 
@@ -30,19 +31,24 @@ def upsert(
 ) -> Draft:
     """Write a batch into a table with one row per primary key; the key must fix the partition.
 
-    ``combine`` reduces any number of rows per key to one. Only partitions that already hold a key
-    of the batch are rewritten; to the others the batch is appended.
+    ``combine`` reduces any number of rows per key to one, and sees only the keys of the batch. New
+    keys are appended, and only a partition in which a stored row changes is rewritten.
     """
-    batch, rewritten = bind_by_name(batch, spec), frozenset()
-    if spec.name in store.tables:
-        key = list(spec.primary_key)
-        matched = _stored_keys(store, spec, batch).join(batch.select(*key).distinct(), key, "semi")
-        rewritten = partitions_of(matched, spec)
-        batch = batch.unionByName(store.read(spec.name, rewritten))
-    return store.write(spec, combine(batch), replacing=rewritten)
-
-
-def _stored_keys(store: Store, spec: TableSpec, batch: DataFrame) -> DataFrame:
-    """At least those stored primary keys that the batch also has."""
-    in_reach = store.read(spec.name, partitions_of(batch, spec)).select(*spec.primary_key)
+    batch, key = bind_by_name(batch, spec), list(spec.primary_key)
+    if spec.name not in store.tables:
+        return store.write(spec, combine(batch))
+    arrived = batch.select(*key)
+    matched = _stored_near(store, spec, batch).join(arrived.distinct(), key, "semi")
+    with Scratch(store.spark) as scratch:
+        before = scratch.keep(matched)
+        after = bind_by_name(combine(batch.unionByName(before)), spec)
+        different = scratch.keep(after.subtract(before))
+        rewritten = partitions_of(before.join(different, key, "semi"), spec)
+        unchanged = store.read(spec.name, rewritten).join(different, key, "anti")
+        return store.write(spec, different.unionByName(unchanged), replacing=rewritten)
+
+
+def _stored_near(store: Store, spec: TableSpec, batch: DataFrame) -> DataFrame:
+    """At least those stored rows whose primary key the batch also has."""
+    in_reach = store.read(spec.name, partitions_of(batch, spec))
     return narrow_to(in_reach, batch.select(*spec.primary_key))

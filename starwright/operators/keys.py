@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions import ColumnOrName
+from starwright.operators.lookup import lookup
 from starwright.sources.scratch import Scratch
 
 
@@ -39,6 +40,19 @@ def assign_keys(
     )
 
 
+def rank_within(
+    rows: DataFrame, rank: str, group: Sequence[str], order_by: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Number the rows of each group from 1. Unlike a window, this spreads a group over tasks.
+
+    The columns of ``group`` must not be null.
+    """
+    numbered = assign_keys(rows, "_number", [*group, *order_by], scratch)
+    firsts = numbered.groupBy(*group).agg(F.min("_number").alias("_first"))
+    position = F.col("_number") - F.col("_first") + 1
+    return lookup(numbered, firsts, group).select(*rows.columns, position.alias(rank))
+
+
 def highest_key(dimension: DataFrame, key: str) -> int:
     """The last key handed out, or 0 for an empty dimension."""
     return dimension.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]

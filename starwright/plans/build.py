@@ -7,29 +7,34 @@ until the last table is finished, and then get the new one all at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starwright.audits.counts import count_report
-from starwright.errors import ConstraintViolation, OutputInUse, TableNotFound
+from starwright.errors import ConstraintViolation, InvalidOptions, OutputInUse, TableNotFound
 from starwright.functions.money import GRAND_TOTAL, sum_amount, sum_units
 from starwright.operators.constraints import enforce
 from starwright.operators.lookup import lookup
 from starwright.operators.reshape import stack
+from starwright.operators.skew import KeyProfile
+from starwright.options import DEFAULT_OPTIONS, OPTIONS_NOTE, BuildOptions
 from starwright.plans.dimensions import DIMENSIONS, load_dimension, with_hex_picture
 from starwright.plans.facts import load_facts
 from starwright.plans.load import Load, quarantine_name
-from starwright.schema import TableSpec
+from starwright.schema import TEXT, TableSpec
 from starwright.session import run_together
 from starwright.sources.calendar import build_calendar
 from starwright.sources.extracts import Extracts, open_extracts
-from starwright.sources.locations import Location, Sources
+from starwright.sources.locations import Location, Sources, warehouse_at
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store
-from starwright.sources.warehouse import published_warehouse
+from starwright.sources.warehouse import Warehouse, published_warehouse
 from starwright.tables import (
     CATEGORIES,
     CUSTOMERS,
@@ -55,7 +60,16 @@ _SOURCES = {
 }
 STAR = tuple(_SOURCES)
 
+FULL_OPTIONS = BuildOptions(
+    calendar_start=date(1960, 1, 1),
+    calendar_end=date(2100, 1, 1),
+    first_sources=("b",),
+    shipped_dates=True,
+    discounted_totals=True,
+)
+
 _RUN = "run"
+_WHY_SET_ASIDE = StructType().add("source_db", TEXT).add("reason", TEXT)
 
 
 class Build:
@@ -64,9 +78,16 @@ class Build:
     A ``strict`` build fails where it would otherwise quarantine a row.
     """
 
-    def __init__(self, extracts: Extracts, store: Store, *, strict: bool = False):
+    def __init__(
+        self,
+        extracts: Extracts,
+        store: Store,
+        options: BuildOptions = DEFAULT_OPTIONS,
+        *,
+        strict: bool = False,
+    ):
         self._spark, self._extracts, self._strict = store.spark, extracts, strict
-        self._store, self._upcoming = store, store.upcoming()
+        self._store, self._upcoming, self._options = store, store.upcoming(), options
 
     def run(self, tables: Sequence[TableSpec] = STAR, *, resume: bool = False) -> DataFrame:
         """Publish ``tables`` and their count report, ``row_counts``, and return that report.
@@ -83,7 +104,10 @@ class Build:
         self._open_sources(tables)
         upcoming = self._upcoming
         earlier_runs = upcoming.notes.get(_RUN, 0) if resume else 0
-        upcoming.publish([], {_RUN: earlier_runs + 1}, reset=not earlier_runs)
+        if earlier_runs and (begun := published_warehouse(upcoming).options) != self._options:
+            raise InvalidOptions(f"the build to resume was begun with {begun}")
+        notes = {_RUN: earlier_runs + 1, OPTIONS_NOTE: self._options.to_note()}
+        upcoming.publish([], notes, reset=not earlier_runs)
 
         pending = [spec for spec in tables if _finished_note(spec) not in upcoming.notes]
         parents = (partial(self._finish, spec) for spec in pending if spec != FACT_ORDERS)
@@ -108,7 +132,8 @@ class Build:
 
     def _write(self, spec: TableSpec) -> Sequence[Draft]:
         if spec == DIM_TIME:
-            return [self._upcoming.write(spec, build_calendar(self._spark))]
+            days = self._options.calendar_start, self._options.calendar_end
+            return [self._upcoming.write(spec, build_calendar(self._spark, *days))]
         with Scratch(self._spark) as scratch:
             written = self._load(spec, scratch).write(self._upcoming)
         if self._strict:
@@ -119,13 +144,14 @@ class Build:
         if spec == FACT_ORDERS:
             return load_facts(self._extracts, published_warehouse(self._upcoming), scratch)
         dimension = next(dimension for dimension in DIMENSIONS if dimension.spec == spec)
-        return load_dimension(dimension, self._extracts, scratch)
+        return load_dimension(dimension, self._extracts, scratch, options=self._options)
 
 
 def warehouse_build(
     spark: SparkSession,
     source: Location | Sources,
     output: str | None = None,
+    options: BuildOptions = DEFAULT_OPTIONS,
     *,
     resume: bool = False,
     strict: bool = False,
@@ -135,10 +161,34 @@ def warehouse_build(
     Whatever ``output`` held is replaced. ``resume`` continues an unfinished build there, and
     ``strict`` fails the build rather than quarantine a row.
     """
-    build = Build(open_extracts(spark, source), Store(spark, output), strict=strict)
+    build = Build(open_extracts(spark, source), Store(spark, output), options, strict=strict)
     return build.run(resume=resume)
 
 
+def warehouse_build_configured(
+    spark: SparkSession,
+    source: Location | Sources,
+    output: str | None = None,
+    options: BuildOptions = FULL_OPTIONS,
+) -> DataFrame:
+    """Build with a wider calendar, ``b`` first, shipped dates and net totals, and show the facts.
+
+    Each fact comes with the members and names behind its keys and the week of its order, which is
+    where the effect of all four ``options`` can be seen.
+    """
+    warehouse = published_warehouse(_rebuild(spark, source, output, STAR, options))
+    names = {
+        DIM_PRODUCTS: {"product_name": "product_name", "category_name": "category_name"},
+        DIM_CUSTOMERS: {"customer_name": "company_name"},
+        DIM_SUPPLIERS: {"supplier_name": "company_name"},
+    }
+    facts = _with_members(warehouse, names)
+    weeks = warehouse.table(DIM_TIME).select("time_key", "week_of_year")
+    weeks = weeks.toDF("order_date_key", "order_week")
+    dated = lookup(facts, weeks, "order_date_key", profile=warehouse.facts)
+    return dated.select(*facts.columns, "order_week")
+
+
 def build_status(spark: SparkSession, location: str) -> DataFrame:
     """List the finished tables of the latest build: the run that finished each, rows and totals."""
     published = Store(spark, location)
@@ -199,37 +249,52 @@ def fact_orders(
     spark: SparkSession, source: Location | Sources, output: str | None = None
 ) -> DataFrame:
     """Load the dimensions and the facts, and show each fact with the members its keys stand for."""
-    warehouse = published_warehouse(_rebuild(spark, source, output, STAR))
-    facts = warehouse.facts
-    for dimension in DIMENSIONS:
-        members = dimension.identify(warehouse.table(dimension.spec))
-        members = members.select(dimension.key, dimension.member)
-        facts = lookup(facts, members, dimension.key, profile=warehouse.facts)
-    return facts.select(*FACT_ORDERS.columns, *(dimension.member for dimension in DIMENSIONS))
+    return _with_members(published_warehouse(_rebuild(spark, source, output, STAR)), {})
 
 
-def quarantine_summary(
-    spark: SparkSession, source: Location | Sources, output: str | None = None
-) -> DataFrame:
-    """Rebuild the warehouse and count the rows it set aside, by table, source and reason."""
-    store = _rebuild(spark, source, output, STAR)
+def quarantine_summary(spark: SparkSession, location: Location | Sources) -> DataFrame:
+    """Count the rows that the loads have set aside, by table, source and reason.
+
+    Where no load has published a quarantine yet, a trial build shows what one would set aside. A
+    stored fact that a rewrite has removed has no source.
+    """
+    store = Store(spark, None if isinstance(location, Mapping) else warehouse_at(location))
+    if not any(quarantine_name(spec) in store.tables for spec in STAR):
+        store = _rebuild(spark, location, None, STAR)
     quarantines = {
-        spec.name: store.read(quarantine_name(spec)).select("source_db", "reason")
+        spec.name: store.read(quarantine_name(spec)).to(_WHY_SET_ASIDE)
         for spec in STAR
-        if spec != DIM_TIME
+        if quarantine_name(spec) in store.tables
     }
     set_aside = stack(quarantines, "table_name")
     return set_aside.groupBy(*set_aside.columns).agg(F.count("*").alias("row_count"))
 
 
 def _rebuild(
-    spark: SparkSession, source: Location | Sources, output: str | None, tables: Sequence[TableSpec]
+    spark: SparkSession,
+    source: Location | Sources,
+    output: str | None,
+    tables: Sequence[TableSpec],
+    options: BuildOptions = DEFAULT_OPTIONS,
 ) -> Store:
     store = Store(spark, output)
-    Build(open_extracts(spark, source), store).run(tables)
+    Build(open_extracts(spark, source), store, options).run(tables)
     return store
 
 
+def _with_members(warehouse: Warehouse, names: Mapping[TableSpec, Mapping[str, str]]) -> DataFrame:
+    """The facts, the members that their keys stand for, and the named columns of those."""
+    facts = warehouse.facts
+    profile = KeyProfile(facts, *([dimension.key] for dimension in DIMENSIONS))
+    for dimension in DIMENSIONS:
+        shown = (F.col(name).alias(alias) for alias, name in names.get(dimension.spec, {}).items())
+        members = dimension.identify(warehouse.table(dimension.spec))
+        members = members.select(dimension.key, dimension.member, *shown)
+        facts = lookup(facts, members, dimension.key, profile=profile)
+    ids = (dimension.member for dimension in DIMENSIONS)
+    return facts.select(*FACT_ORDERS.columns, *ids, *chain(*names.values()))
+
+
 def _finished_note(spec: TableSpec) -> str:
     return f"{spec.name} finished in run"
 

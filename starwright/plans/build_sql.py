@@ -1,8 +1,8 @@
 """The warehouse built from nothing, in DuckDB SQL."""
 
 from starwright.audits.counts_sql import count_report
-from starwright.functions.expressions_sql import CALENDAR, code, five_wide
-from starwright.plans.dimensions_sql import REBUILT_DIMENSIONS
+from starwright.functions.expressions_sql import CALENDAR, NET, calendar, code, five_wide, week
+from starwright.plans.dimensions_sql import REBUILT_DIMENSIONS, merged_dimensions
 from starwright.plans.facts_sql import merged_facts
 from starwright.plans.staging_sql import resolved_lines
 
@@ -37,3 +37,20 @@ JOIN products USING (product_key)
 JOIN customers USING (customer_key)
 JOIN suppliers USING (supplier_key)
 """
+
+_B_FIRST = "(source_db <> 'b')::INT || source_db"
+
+WAREHOUSE_BUILD_CONFIGURED_SQL = f"""
+WITH {calendar("1960-01-01", "2100-01-01")}, {merged_dimensions(False, _B_FIRST)},
+     {resolved_lines("gross_lines", "")},
+lines AS (SELECT * REPLACE ({NET} AS total_price) FROM gross_lines),
+{merged_facts(False, _B_FIRST, "shipped_date_key")}
+SELECT facts.* EXCLUDE (is_new, changed), product_id, {code()} AS customer_code, supplier_id,
+       product_name, category_name, customers.company_name AS customer_name,
+       suppliers.company_name AS supplier_name, {week("day")}::VARCHAR AS order_week
+FROM facts
+JOIN products USING (product_key)
+JOIN customers USING (customer_key)
+JOIN suppliers USING (supplier_key)
+JOIN calendar ON time_key = order_date_key
+"""

@@ -7,7 +7,7 @@ would break the dimension's declaration is refused and quarantined.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from starwright.operators.constraints import field_faults, first_fault, no_fault
 from starwright.operators.keys import assign_keys, highest_key, key_map
 from starwright.operators.lookup import lookup
 from starwright.operators.merge import Merge, MergeRule
+from starwright.options import DEFAULT_OPTIONS, BuildOptions
 from starwright.plans.load import Load, split_by_reason
 from starwright.schema import TableSpec
 from starwright.session import run_together
@@ -73,6 +74,7 @@ class _Products(Dimension):
             extracts.table(self.source),
             names.withColumn("has_category", F.lit(True)),
             tables.CATEGORIES.primary_key,
+            profile=extracts.product_keys,
         )
         reason = first_fault({"category_id: unknown": F.isnull("has_category")})
         return named.withColumn("reason", reason).drop("has_category")
@@ -110,14 +112,20 @@ DIMENSIONS = (PRODUCT, CUSTOMER, SUPPLIER)
 
 
 def load_dimension(
-    dimension: Dimension, extracts: Extracts, scratch: Scratch, standing: Warehouse | None = None
+    dimension: Dimension,
+    extracts: Extracts,
+    scratch: Scratch,
+    standing: Warehouse | None = None,
+    options: BuildOptions = DEFAULT_OPTIONS,
 ) -> Load:
     """Merge all sources into an empty dimension, or into that of the ``standing`` warehouse.
 
     Stored rows keep their keys and are neither deleted nor rechecked. New keys continue from the
-    highest stored one, by source and then by member, so a rerun hands out the same keys.
+    highest stored one, by source and then by member, so a rerun hands out the same keys. A standing
+    warehouse has ``options`` of its own.
     """
-    spec, rule = dimension.spec, dimension.rule
+    first_sources = (standing.options if standing else options).first_sources
+    spec, rule = dimension.spec, replace(dimension.rule, first=first_sources)
     target = dimension.identify(standing.table(spec)) if standing else None
     incoming, unusable = split_by_reason(dimension.stage(extracts))
     merge = Merge(
@@ -131,7 +139,7 @@ def load_dimension(
     keyed = assign_keys(
         merge.inserted(),
         dimension.key,
-        ["source_db", dimension.member],
+        [rule.load_order(), dimension.member],
         scratch,
         after=highest_key(target, dimension.key) if standing else 0,
     )
@@ -159,7 +167,8 @@ def upsert_dimension(
     ``old_key`` repeats the key of a row that was stored before and is null for an insert.
     """
     with Scratch(store.spark) as scratch:
-        merged = load_dimension(dimension, extracts, scratch, standing).publish(store)
+        load = load_dimension(dimension, extracts, scratch, standing)
+        merged = load.publish(store, in_place=standing.lives_in(store, dimension.spec))
     key = F.col(dimension.key)
     old_key = F.when(key <= highest_key(standing.table(dimension.spec), dimension.key), key)
     return merged.select(key, old_key.alias("old_key"), *merged.columns[1:])

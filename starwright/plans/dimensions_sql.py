@@ -32,16 +32,18 @@ incoming_suppliers AS (
 )"""
 
 
-def _merged(entity: str, member: str, name: str, attributes: str, keep_stored: bool) -> str:
+def _merged(
+    entity: str, member: str, name: str, attributes: str, keep_stored: bool, order: str
+) -> str:
     return f"""
 stored_{entity}s AS (SELECT *, {member} AS member FROM dw_{entity}s WHERE {keep_stored}),
 latest_{entity}s AS (
     SELECT member, {name} AS latest_name FROM incoming_{entity}s WHERE may_update
-    QUALIFY row_number() OVER (PARTITION BY member ORDER BY source_db DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY member ORDER BY {order} DESC) = 1
 ),
 new_{entity}s AS (
     SELECT * FROM incoming_{entity}s ANTI JOIN stored_{entity}s USING (member) WHERE may_insert
-    QUALIFY row_number() OVER (PARTITION BY member ORDER BY source_db) = 1
+    QUALIFY row_number() OVER (PARTITION BY member ORDER BY {order}) = 1
 ),
 {entity}s AS (
     SELECT {entity}_key, {entity}_key AS old_key, {entity}_id,
@@ -49,24 +51,24 @@ new_{entity}s AS (
     FROM stored_{entity}s LEFT JOIN latest_{entity}s USING (member)
     UNION ALL
     SELECT (SELECT coalesce(max({entity}_key), 0) FROM stored_{entity}s)
-               + row_number() OVER (ORDER BY source_db, member),
+               + row_number() OVER (ORDER BY {order}, member),
            NULL, {entity}_id, latest_name, {attributes}
     FROM new_{entity}s JOIN latest_{entity}s USING (member)
 )"""
 
 
-def _dimensions(keep_stored: bool) -> str:
+def merged_dimensions(keep_stored: bool, order: str = "source_db") -> str:
     merges = (
         ("product", "product_id", "product_name", PRODUCT_ATTRIBUTES),
         ("customer", code(), "company_name", _CONTACT_ATTRIBUTES),
         ("supplier", "supplier_id", "company_name", f"{_CONTACT_ATTRIBUTES}, homepage"),
     )
-    return ",".join([_INCOMING, *(_merged(*merge, keep_stored) for merge in merges)])
+    return ",".join([_INCOMING, *(_merged(*merge, keep_stored, order) for merge in merges)])
 
 
 # Both define the tables products, customers and suppliers.
-REBUILT_DIMENSIONS = _dimensions(keep_stored=False)
-REFRESHED_DIMENSIONS = _dimensions(keep_stored=True)
+REBUILT_DIMENSIONS = merged_dimensions(keep_stored=False)
+REFRESHED_DIMENSIONS = merged_dimensions(keep_stored=True)
 
 DIM_PRODUCTS_UPSERT_SQL = f"""
 WITH {REFRESHED_DIMENSIONS} SELECT * REPLACE (hex(picture) AS picture) FROM products

@@ -2,19 +2,20 @@
 
 The table has one row per product, customer and order day. Sources apply in ascending
 ``source_db`` order: an unknown triple is inserted, a known one takes only the new ``order_id``.
-Totals are gross and the shipped date stays empty; ``fact_order_lines`` is the variant with both.
+Unless the warehouse's options say otherwise, totals are gross and the shipped date stays empty.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.money import discount_rate, net_total
+from starwright.functions.money import discount_rate
 from starwright.operators.constraints import field_faults, first_fault
 from starwright.operators.merge import Merge, MergeRule, first_per_key
+from starwright.options import DEFAULT_OPTIONS, BuildOptions
 from starwright.plans.load import Load, split_by_reason
 from starwright.plans.staging import DETAILS, raw_lines, resolve_lines, with_details
 from starwright.schema import TEXT, Field
@@ -38,46 +39,56 @@ FACT_ORDER_LINES = replace(
 )
 
 
-def check_lines(keyed: DataFrame, extracts: Extracts) -> DataFrame:
+def check_lines(
+    keyed: DataFrame, extracts: Extracts, options: BuildOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Add as ``fault`` the first column rule that a keyed line would break as a fact, if any."""
-    detailed = with_details(keyed.drop("shipped_date_key"), extracts)
-    return detailed.withColumn("fault", _column_fault(detailed)).drop(*DETAILS)
+    keyed = keyed if options.shipped_dates else keyed.drop("shipped_date_key")
+    detailed = with_details(keyed, extracts, options.discounted_totals)
+    faults = field_faults(detailed, FACT_ORDERS.fields)
+    if options.discounted_totals:
+        no_fraction = F.isnotnull("discount") & discount_rate().isNull()
+        faults = {"discount: out of range": no_fraction, **faults}
+    return detailed.withColumn("fault", first_fault(faults)).drop(*DETAILS)
 
 
 def prepare_lines(extracts: Extracts, dimensions: Warehouse, scratch: Scratch) -> DataFrame:
     """All delivered lines, resolved and checked, and stored so that the joins run only once."""
     resolved = resolve_lines(raw_lines(extracts), extracts, dimensions)
-    return scratch.keep(check_lines(resolved, extracts))
+    return scratch.keep(check_lines(resolved, extracts, dimensions.options))
 
 
 def merge_lines(
-    checked: DataFrame, scratch: Scratch | None = None, target: DataFrame | None = None
+    checked: DataFrame,
+    scratch: Scratch | None = None,
+    target: DataFrame | None = None,
+    options: BuildOptions = DEFAULT_OPTIONS,
 ) -> Merge:
     """Merge checked lines. A fault stops only an insert, since an update writes just the id."""
-    return Merge(checked, FACT_MERGE, target, insert_fault=F.col("fault"), scratch=scratch)
+    rule = replace(FACT_MERGE, first=options.first_sources)
+    return Merge(checked, rule, target, insert_fault=F.col("fault"), scratch=scratch)
 
 
 def load_facts(
-    extracts: Extracts, dimensions: Warehouse, scratch: Scratch, target: DataFrame | None = None
+    extracts: Extracts, dimensions: Warehouse, scratch: Scratch, standing: Warehouse | None = None
 ) -> Load:
-    """Merge all sources' lines into an empty fact table, or into ``target``.
+    """Merge all sources' lines into an empty fact table, or into that of ``standing``.
 
     The quarantine takes the lines that fail a lookup, repeat a triple within their source, or break
     a column rule.
     """
     staged, dropped = split_by_reason(prepare_lines(extracts, dimensions, scratch))
-    if target is None:
-        return _as_load(merge_lines(staged, scratch), extracts, dropped)
-
-    # A line can match only within its order month, so the rest of the history is not joined.
-    months = partitions_of(staged, FACT_ORDERS)
-    in_reach = FACT_ORDERS.partition().isin(*months)
-    merge = merge_lines(staged, scratch, target.where(in_reach))
-    return replace(
-        _as_load(merge, extracts, dropped),
-        stored=merge.updated_target(),
+    # A line can match only within its order month, so the rest of the history is not read.
+    months = partitions_of(staged, FACT_ORDERS) if standing else None
+    in_reach, untouched = standing.split_facts(months) if standing else (None, None)
+    merge = merge_lines(staged, scratch, in_reach, dimensions.options)
+    return Load(
+        FACT_ORDERS,
+        inserted=with_details(merge.inserted(), extracts, dimensions.options.discounted_totals),
+        quarantine=merge.set_aside().unionByName(dropped.distinct()).drop("fault"),
+        stored=merge.updated_target() if standing else None,
         partitions=months,
-        untouched=target.where(~in_reach),
+        untouched=untouched,
     )
 
 
@@ -90,8 +101,10 @@ def fact_orders_upsert(
     job again on its result changes nothing.
     """
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
+    store = Store(spark, output)
     with Scratch(spark) as scratch:
-        return load_facts(extracts, standing, scratch, standing.facts).publish(Store(spark, output))
+        load = load_facts(extracts, standing, scratch, standing)
+        return load.publish(store, in_place=standing.lives_in(store))
 
 
 def fact_order_lines(
@@ -102,25 +115,11 @@ def fact_order_lines(
     Orders of one day stay apart here. A line that several sources hold comes from the first.
     """
     extracts = open_extracts(spark, location)
-
-    def discounted(lines: DataFrame) -> DataFrame:
-        return with_details(lines, extracts).withColumn("total_price", net_total("total_price"))
-
     keyed = resolve_lines(raw_lines(extracts), extracts, open_warehouse(spark, location))
-    lines = discounted(keyed)
-    no_fraction = F.isnotnull("discount") & discount_rate().isNull()
-    fault = F.when(no_fraction, "discount: out of range").otherwise(_column_fault(lines))
-    checked = lines.withColumn("reason", F.coalesce("reason", fault)).drop(*DETAILS)
+    checked = check_lines(keyed, extracts, BuildOptions(shipped_dates=True, discounted_totals=True))
+    checked = checked.withColumn("reason", F.coalesce("reason", "fault")).drop("fault")
     with Scratch(spark) as scratch:
         accepted, refused = split_by_reason(scratch.keep(checked))
-        facts = discounted(first_per_key(accepted, FACT_ORDER_LINES.primary_key, "source_db"))
+        firsts = first_per_key(accepted, FACT_ORDER_LINES.primary_key, "source_db")
+        facts = with_details(firsts, extracts, discounted=True)
         return Load(FACT_ORDER_LINES, facts, refused.distinct()).publish(Store(spark, output))
-
-
-def _as_load(merge: Merge, extracts: Extracts, dropped: DataFrame) -> Load:
-    set_aside = merge.set_aside().unionByName(dropped.distinct()).drop("fault")
-    return Load(FACT_ORDERS, with_details(merge.inserted(), extracts), set_aside)
-
-
-def _column_fault(facts: DataFrame) -> Column:
-    return first_fault(field_faults(facts, FACT_ORDERS.fields))

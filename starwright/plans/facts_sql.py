@@ -18,28 +18,33 @@ def fact_columns(order_id: str, shipped_date_key: str = "NULL::INT") -> str:
     TRY_CAST(total_price AS DECIMAL(19, 4)) AS total_price, shipper_company, shipper_phone"""
 
 
-def merged_facts(keep_stored: bool) -> str:
+def merged_facts(
+    keep_stored: bool,
+    order: str = "source_db",
+    shipped_date_key: str = "NULL::INT",
+    stored: str = "dw_order_facts",
+) -> str:
     """Define ``facts`` from the table ``lines``, with ``is_new`` and ``changed`` flags."""
     return f"""
-stored_facts AS (SELECT * FROM dw_order_facts WHERE {keep_stored}),
+stored_facts AS (SELECT * FROM {stored} WHERE {keep_stored}),
 continuing AS (
     SELECT * FROM lines WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY source_db, {TRIPLE} ORDER BY order_id) = 1
 ),
 latest_orders AS (
     SELECT {TRIPLE}, order_id AS latest_id FROM continuing
-    QUALIFY row_number() OVER (PARTITION BY {TRIPLE} ORDER BY source_db DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY {TRIPLE} ORDER BY {order} DESC) = 1
 ),
 new_facts AS (
     SELECT * FROM continuing ANTI JOIN stored_facts USING ({TRIPLE}) WHERE {STORABLE}
-    QUALIFY row_number() OVER (PARTITION BY {TRIPLE} ORDER BY source_db) = 1
+    QUALIFY row_number() OVER (PARTITION BY {TRIPLE} ORDER BY {order}) = 1
 ),
 facts AS (
     SELECT {fact_columns("coalesce(latest_id, order_id)", "shipped_date_key")}, false AS is_new,
            latest_id IS NOT NULL AND latest_id IS DISTINCT FROM stored_facts.order_id AS changed
     FROM stored_facts LEFT JOIN latest_orders USING ({TRIPLE})
     UNION ALL
-    SELECT {fact_columns("latest_id")}, true, false
+    SELECT {fact_columns("latest_id", shipped_date_key)}, true, false
     FROM new_facts JOIN latest_orders USING ({TRIPLE})
 )"""
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import day_of
+from starwright.functions.dates import date_key, day_of, month_partition
 from starwright.functions.text import failed_to_parse, names_where, parse
 from starwright.operators.conform import conform
 from starwright.operators.merge import MergeRule, collapse_loads, last_per_key
+from starwright.plans.load import quarantine_name
 from starwright.schema import BIGINT, TEXT, Field, TableSpec
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
@@ -40,6 +43,15 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return feed.withColumns({**parsed, "bad_columns": bad_columns})
 
 
+def refused_feed(table: TableSpec) -> TableSpec:
+    """Declare the quarantine of a table that is loaded from the feed: messages with a ``reason``."""
+    return replace(
+        PRODUCT_FEED.extended(Field("reason", TEXT)),
+        name=quarantine_name(table),
+        partition=lambda: month_partition(date_key("landed_at")),
+    )
+
+
 def conform_schema(spark: SparkSession, location: Location) -> DataFrame:
     """Convert the product feed to the warehouse's types and name the values that do not convert.
 

@@ -53,6 +53,7 @@ def union_distinct(spark: SparkSession, location: Location) -> DataFrame:
 def append_order_lines(store: Store, extract: DataFrame) -> None:
     """Add an extract's lines to the archive, unchecked. Overlaps and replays add nothing twice."""
     store.publish([append_unseen(store, LINE_ARCHIVE, extract)])
+    store.compact(LINE_ARCHIVE)
 
 
 def archive_summary(store: Store) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.conform import conform
+from starwright.operators.conform import bind_by_name, conform
 from starwright.operators.reshape import union_all
 from starwright.schema import TableSpec
 from starwright.session import run_together
@@ -44,22 +44,34 @@ class Load:
     def write(self, store: Store, *, in_place: bool = False) -> Written:
         """Write the table and its quarantine without publishing them.
 
-        ``in_place`` says that the standing table is the one in ``store``, whose untouched
-        partitions then stay as they are instead of being copied.
+        ``in_place`` says that the standing table is the one in ``store``. Its untouched partitions
+        then stay as they are instead of being copied, and its quarantine keeps its earlier rows.
         """
         rows = self._union(self.stored) if in_place else self.rows()
         drafts = run_together(
             store.spark,
             lambda: store.write(self.spec, rows, self.partitions if in_place else None),
-            lambda: store.write(quarantine_spec(self.spec, self.quarantine), self.quarantine),
+            lambda: self._write_quarantine(store, in_place),
         )
         return Written(*drafts)
 
-    def publish(self, store: Store) -> DataFrame:
-        """Replace the table and its quarantine in ``store``, and return the table as read back."""
-        store.publish(self.write(store))
+    def publish(self, store: Store, *, in_place: bool = False) -> DataFrame:
+        """Publish what ``write`` writes, and return the table as read back."""
+        written = self.write(store, in_place=in_place)
+        store.publish(written)
+        store.compact(written.quarantine.spec)
         return store.read(self.spec.name)
 
+    def _write_quarantine(self, store: Store, in_place: bool) -> Draft:
+        if not in_place or quarantine_name(self.spec) not in store.tables:
+            return store.write(quarantine_spec(self.spec, self.quarantine), self.quarantine)
+        # Refused lines and refused facts have different columns, and the table has them all.
+        earlier = store.read(quarantine_name(self.spec))
+        both = earlier.unionByName(self.quarantine, allowMissingColumns=True)
+        spec = quarantine_spec(self.spec, both)
+        new = bind_by_name(self.quarantine, spec).subtract(bind_by_name(earlier, spec))
+        return store.write(spec, new, replacing=())
+
     def _union(self, *standing: DataFrame | None) -> DataFrame:
         kept = [rows.select(*self.spec.columns) for rows in standing if rows is not None]
         return union_all([conform(self.inserted, self.spec), *kept])

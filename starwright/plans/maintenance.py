@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import key_month, key_of, month_partitions
+from starwright.functions.dates import in_partitions, key_month, key_of, month_partitions
 from starwright.functions.money import sum_amount
 from starwright.operators.constraints import (
     any_null,
@@ -34,35 +34,23 @@ from starwright.sources.warehouse import EXPORT_NAMES, Warehouse, open_warehouse
 from starwright.tables import FACT_ORDERS, ORDERS
 
 
-def fill_shipped_dates(facts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Set empty shipped date keys from the source orders, and flag those rows as ``filled``.
+def shipped_date_backfill(
+    spark: SparkSession, location: Location, output: str | None = None
+) -> DataFrame:
+    """Write the fact table with its empty shipped dates filled in, and show which were.
 
     Order ids are reused between databases, so an order must also have the fact's order day. The
     first source with such a shipped order supplies the date. Keys that are set never change.
     """
-    same_order = ["order_id", "order_date_key"]
-    shipments = (
-        with_date_keys(orders)
-        .where(~any_null(["order_date_key", "shipped_date_key"]))
-        .groupBy(*same_order)
-        .agg(F.min_by("shipped_date_key", "source_db").alias("shipped_date_key"))
-    )
-    # Most of a history has its shipped date already, and stays out of the join.
-    has_key = F.isnotnull("shipped_date_key")
-    waiting = lookup(facts.where(~has_key).drop("shipped_date_key"), shipments, same_order)
-    settled = facts.where(has_key).withColumn("filled", F.lit(False))
-    return settled.unionByName(waiting.withColumn("filled", has_key))
-
-
-def shipped_date_backfill(
-    spark: SparkSession, location: Location, output: str | None = None
-) -> DataFrame:
-    """Write the fact table with its empty shipped dates filled in, and show which were."""
     standing, store = open_warehouse(spark, location), Store(spark, output)
-    facts = fill_shipped_dates(standing.facts, open_extracts(spark, location).table(ORDERS))
+    orders = with_date_keys(open_extracts(spark, location).table(ORDERS), standing.options)
+    shipped = orders.where(~any_null(["order_date_key", "shipped_date_key"]))
+    in_reach, others = standing.split_facts(partitions_of(shipped, FACT_ORDERS))
+    in_reach = checkpointed(_with_shipped_dates(in_reach, shipped))
+    facts = in_reach.unionByName(others.withColumn("filled", F.lit(False)))
     if standing.lives_in(store):
-        months = partitions_of(facts.where("filled"), FACT_ORDERS)
-        changed_months = facts.where(FACT_ORDERS.partition().isin(*months))
+        months = partitions_of(in_reach.where("filled"), FACT_ORDERS)
+        changed_months = in_reach.where(in_partitions("order_date_key", months))
         store.publish([store.write(FACT_ORDERS, changed_months, replacing=months)])
     else:
         store.replace(FACT_ORDERS, facts)
@@ -85,7 +73,7 @@ def reload_period(
         extracts = only_orders(extracts, F.col("order_date").between(*midnights), scratch)
         fresh = load_facts(extracts, dimensions, scratch)
         load = replace(fresh, stored=rest_of_months, partitions=months)
-        store.publish(load.write(store, in_place=True))
+        load.publish(store, in_place=True)
 
 
 def fact_period_reload(
@@ -101,7 +89,8 @@ def fact_period_reload(
     If ``output`` is the published warehouse itself, no copy is made.
     """
     standing, store = open_warehouse(spark, location), Store(spark, output)
-    before = _working_copy(standing, store)
+    standing.copy_to(store, [FACT_ORDERS])
+    before = store.read(FACT_ORDERS.name)
     reload_period(store, open_extracts(spark, location), standing, first_day, last_day)
 
     both = stack({"before": before, "after": store.read(FACT_ORDERS.name)}, "side")
@@ -133,7 +122,7 @@ def enforce_fact_constraints(store: Store, dimensions: Warehouse) -> DataFrame:
 
         survivors = checked.where(~in_doubt).select(*facts.columns).unionByName(cleared)
         refused = faulty.unionByName(clashing.withColumn("reason", F.lit("primary key: repeated")))
-        return Load(FACT_ORDERS, survivors, refused).publish(store)
+        return Load(FACT_ORDERS, survivors, refused).publish(store, in_place=True)
 
 
 def fact_constrained_rewrite(
@@ -142,10 +131,10 @@ def fact_constrained_rewrite(
     """Rewrite a copy of the fact table so that it keeps every declared constraint.
 
     Parquet enforces none of them, so a table that other tools wrote may break any. The rows that do
-    go to the quarantine with their reason.
+    are added to the quarantine with their reason, and later jobs in place leave them there.
     """
     standing, store = open_warehouse(spark, location), Store(spark, output)
-    _working_copy(standing, store)
+    standing.copy_to(store, [FACT_ORDERS])
     return enforce_fact_constraints(store, standing)
 
 
@@ -179,11 +168,16 @@ def dimension_duplicate_repair(
     return stack(reports, "table_name")
 
 
-def _working_copy(standing: Warehouse, store: Store) -> DataFrame:
-    """The facts in ``store``, copied there first unless that is where they stand."""
-    if standing.lives_in(store):
-        return standing.facts
-    return store.replace(FACT_ORDERS, standing.facts)
+def _with_shipped_dates(facts: DataFrame, shipped: DataFrame) -> DataFrame:
+    """Set empty shipped date keys from the shipped orders, and flag those rows as ``filled``."""
+    same_order = ["order_id", "order_date_key"]
+    first_date = F.min_by("shipped_date_key", "source_db").alias("shipped_date_key")
+    shipments = shipped.groupBy(*same_order).agg(first_date)
+    # Most of a history has its shipped date already, and stays out of the join.
+    has_key = F.isnotnull("shipped_date_key")
+    waiting = lookup(facts.where(~has_key).drop("shipped_date_key"), shipments, same_order)
+    settled = facts.where(has_key).withColumn("filled", F.lit(False))
+    return settled.unionByName(waiting.withColumn("filled", has_key))
 
 
 def _with_row_faults(facts: DataFrame, dimensions: Warehouse, scratch: Scratch) -> DataFrame:

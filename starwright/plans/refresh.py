@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from itertools import chain
 
@@ -9,20 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.reshape import stack, union_all
+from starwright.options import OPTIONS_NOTE
 from starwright.plans.dimensions import load_dimensions
 from starwright.plans.facts import load_facts
+from starwright.plans.held import hold_dropped_lines, retry_held_lines, take_recovered_lines
 from starwright.plans.load import Load, Written
-from starwright.plans.staging import LINE_KEY, raw_lines, unresolved_lines
 from starwright.schema import TableSpec
 from starwright.session import run_together
-from starwright.sources.extracts import Extracts, open_extracts
+from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location, Sources
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from starwright.sources.warehouse import EXPORT_NAMES, Warehouse, open_warehouse
 
-HELD_LINES = "held_lines"
-
 
 def warehouse_refresh(
     spark: SparkSession,
@@ -35,23 +35,30 @@ def warehouse_refresh(
     The warehouse lies beside the extracts unless it is named. Dimensions merge first, so lines of
     new members load too. All tables are published at once: a run that stops leaves nothing behind
     for readers, and its rerun gives the same tables. If ``output`` is the location of a published
-    warehouse itself, only the fact months that the extracts reach are rewritten.
+    warehouse itself, only the fact months that the extracts reach are read and rewritten. Lines
+    that a retry has recovered at ``output`` are loaded as well.
     """
-    extracts, standing = open_extracts(spark, source), open_warehouse(spark, warehouse or source)
-    store = Store(spark, output)
+    standing, store = open_warehouse(spark, warehouse or source), Store(spark, output)
+    extracts, emptied = take_recovered_lines(open_extracts(spark, source), store)
 
     with Scratch(spark) as scratch:
         loads = load_dimensions(spark, extracts, scratch, standing)
-        written = _write_all(loads, store)
+        written = _write_all(loads, standing, store)
         dimensions = standing.with_drafts(each.table for each in written)
-        loads.append(load_facts(extracts, dimensions, scratch, standing.facts))
-        changes = stack({EXPORT_NAMES[load.spec]: _changes(load) for load in loads}, "table_name")
+        merged = load_facts(extracts, dimensions, scratch, standing)
+        # The table and the log both need the updated facts, whose join is to run only once.
+        merged = replace(merged, stored=scratch.keep(merged.stored))
+        changes = {EXPORT_NAMES[load.spec]: _changes(load) for load in (*loads, merged)}
+        changes = stack(changes, "table_name")
         facts, log = run_together(
             spark,
-            lambda: loads[-1].write(store, in_place=standing.lives_in(store)),
+            lambda: merged.write(store, in_place=standing.lives_in(store)),
             lambda: store.write(TableSpec.like("refresh_changes", changes), changes),
         )
-        store.publish([*chain(*written), *facts, log])
+        options = {OPTIONS_NOTE: standing.options.to_note()}
+        store.publish([*chain(*written), *facts, log, *emptied], options)
+    for each in (*written, facts):
+        store.compact(each.quarantine.spec)
 
     after = {
         name: store.read(spec.name).agg(F.count("*").alias("rows_after"))
@@ -60,34 +67,14 @@ def warehouse_refresh(
     return log.rows.join(stack(after, "table_name"), "table_name")
 
 
-def hold_dropped_lines(extracts: Extracts, dimensions: Warehouse, store: Store) -> None:
-    """Keep the lines that fail a lookup in the table ``held_lines``, to be tried again."""
-    dropped = unresolved_lines(raw_lines(extracts), extracts, dimensions)
-    store.replace(TableSpec.like(HELD_LINES, dropped), dropped)
-
-
-def retry_held_lines(extracts: Extracts, dimensions: Warehouse, store: Store) -> DataFrame:
-    """Put the held lines through the lookups again, and tell which have ``recovered``.
-
-    Those will go in with the next fact load. The others stay held.
-    """
-    held = store.read(HELD_LINES)
-    failing = unresolved_lines(held.drop("reason"), extracts, dimensions)
-    still_held = store.replace(TableSpec.like(HELD_LINES, failing), failing)
-    before = held.select(*LINE_KEY, F.col("reason").alias("first_reason"))
-    after = still_held.select(*LINE_KEY, F.col("reason").alias("reason_after"))
-    return before.join(after, list(LINE_KEY), "left").withColumn(
-        "recovered", F.isnull("reason_after")
-    )
-
-
 def dropped_lines_retry(
     spark: SparkSession, location: Location, output: str | None = None
 ) -> DataFrame:
     """Retry the dropped lines after merging the dimensions, to tell early lines from bad ones.
 
     ``first_reason`` and ``reason_after`` name the first lookup that a line fails each time. The
-    merged dimensions and the lines still held are published to ``output``.
+    merged dimensions are published to ``output``. There the lines that still fail are held for the
+    next run, whatever its extracts hold, and the recovered ones wait for the next refresh.
     """
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     store = Store(spark, output)
@@ -95,14 +82,17 @@ def dropped_lines_retry(
         _, written = run_together(
             spark,
             lambda: hold_dropped_lines(extracts, standing, store),
-            lambda: _write_all(load_dimensions(spark, extracts, scratch, standing), store),
+            lambda: _write_all(load_dimensions(spark, extracts, scratch, standing), standing, store),
         )
     store.publish(chain(*written))
     return retry_held_lines(extracts, standing.with_drafts(each.table for each in written), store)
 
 
-def _write_all(loads: list[Load], store: Store) -> list[Written]:
-    return run_together(store.spark, *(partial(load.write, store) for load in loads))
+def _write_all(loads: list[Load], standing: Warehouse, store: Store) -> list[Written]:
+    writes = (
+        partial(load.write, store, in_place=standing.lives_in(store, load.spec)) for load in loads
+    )
+    return run_together(store.spark, *writes)
 
 
 def _changes(load: Load) -> DataFrame:
@@ -112,6 +102,7 @@ def _changes(load: Load) -> DataFrame:
         load.inserted.select(F.lit(None).cast("boolean").alias("changed")),
     ]
     if load.untouched is not None:
+        # No column of these is read, so Parquet answers from its footers.
         flags.append(load.untouched.select(F.lit(False).alias("changed")))
     return union_all(flags).agg(
         F.count("changed").alias("rows_before"),

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import calendar_key
-from starwright.functions.money import gross_total
+from starwright.functions.money import gross_total, net_total
 from starwright.operators.constraints import any_null, first_fault
 from starwright.operators.lookup import lookup
+from starwright.operators.skew import KeyProfile
+from starwright.options import DEFAULT_OPTIONS, BuildOptions
 from starwright.plans.dimensions import CUSTOMER, PRODUCT, SUPPLIER
 from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.locations import Location
@@ -31,7 +33,7 @@ DETAILS = ("total_price", "shipper_company", "shipper_phone")
 _SHIPPER_OF_ORDER = ("source_db", "ship_via")
 
 # What a line must find, in the order it is tested, and the column that stays null if it does not.
-_LOOKUPS = {
+LOOKUPS = {
     "order": "has_order",
     "shipper": "has_shipper",
     "source_product": "has_product",
@@ -59,13 +61,13 @@ def only_orders(extracts: Extracts, condition: Column, scratch: Scratch) -> Extr
 
 def resolve_lines(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Every line with the keys it finds, and as ``reason`` the first lookup it fails, if any."""
-    reason = first_fault({name: F.isnull(column) for name, column in _LOOKUPS.items()})
+    reason = first_fault({name: F.isnull(column) for name, column in LOOKUPS.items()})
     return _look_up(lines, extracts, dimensions).withColumn("reason", reason).drop(*_MARKERS)
 
 
 def stage_lines(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Only the lines that pass every lookup. Spark plans this with inner joins."""
-    found = _look_up(lines, extracts, dimensions).where(~any_null(_LOOKUPS.values()))
+    found = _look_up(lines, extracts, dimensions).where(~any_null(LOOKUPS.values()))
     return found.drop(*_MARKERS)
 
 
@@ -75,19 +77,21 @@ def unresolved_lines(lines: DataFrame, extracts: Extracts, dimensions: Warehouse
     return failed.select(*lines.columns, "reason").distinct()
 
 
-def with_details(lines: DataFrame, extracts: Extracts) -> DataFrame:
-    """Complete keyed lines with their gross ``total_price`` and their shipper's name and phone."""
-    return with_shipper(lines.withColumn("total_price", gross_total()), extracts, "left")
+def with_details(lines: DataFrame, extracts: Extracts, discounted: bool = False) -> DataFrame:
+    """Complete keyed lines with their ``total_price`` and their shipper's name and phone."""
+    total = net_total(gross_total()) if discounted else gross_total()
+    return with_shipper(lines.withColumn("total_price", total), extracts, "left")
 
 
 def with_shipper(rows: DataFrame, extracts: Extracts, how: str) -> DataFrame:
     """Add ``shipper_company`` and ``shipper_phone`` for each row's source and ``ship_via``."""
-    return lookup(rows, _shippers(extracts), _SHIPPER_OF_ORDER, how, profile=extracts.table(ORDERS))
+    return lookup(rows, _shippers(extracts), _SHIPPER_OF_ORDER, how, profile=extracts.order_keys)
 
 
-def with_date_keys(orders: DataFrame) -> DataFrame:
+def with_date_keys(orders: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Add the calendar key of each of an order's three dates; null where the calendar lacks it."""
-    return orders.withColumns(dict(zip(DATE_KEYS, map(calendar_key, DATE_ROLES))))
+    keys = (calendar_key(role, *options.calendar_days) for role in DATE_ROLES)
+    return orders.withColumns(dict(zip(DATE_KEYS, keys)))
 
 
 def lines_with_headers(extracts: Extracts, *header: str) -> DataFrame:
@@ -155,28 +159,30 @@ def date_role_lookup(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def _look_up(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
-    with_product = lookup(lines, _keyed_products(extracts, dimensions), PRODUCTS.primary_key)
-    orders = _keyed_orders(extracts, dimensions)
-    return lookup(with_product, orders, ORDERS.primary_key, profile=lines)
+    products, orders = _keyed_products(extracts, dimensions), _keyed_orders(extracts, dimensions)
+    profile = KeyProfile(lines, PRODUCTS.primary_key, ORDERS.primary_key)
+    with_product = lookup(lines, products, PRODUCTS.primary_key, profile=profile)
+    return lookup(with_product, orders, ORDERS.primary_key, profile=profile)
 
 
 def _keyed_products(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Each source's products with their key and that of the supplier which this source names."""
     raw = extracts.table(PRODUCTS).select(*PRODUCTS.primary_key, "supplier_id")
-    keyed = lookup(raw, PRODUCT.keys_in(dimensions), "product_id")
-    keyed = lookup(keyed, SUPPLIER.keys_in(dimensions), "supplier_id", profile=raw)
+    keyed = lookup(raw, PRODUCT.keys_in(dimensions), "product_id", profile=extracts.product_keys)
+    suppliers = SUPPLIER.keys_in(dimensions)
+    keyed = lookup(keyed, suppliers, "supplier_id", profile=extracts.product_keys)
     once = keyed.drop("supplier_id").dropDuplicates(list(PRODUCTS.primary_key))
     return once.withColumn("has_product", F.lit(True))
 
 
 def _keyed_orders(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     """Each source's orders with their customer key and date keys."""
-    raw = with_date_keys(CUSTOMER.identify(extracts.table(ORDERS))).select(
+    raw = with_date_keys(CUSTOMER.identify(extracts.table(ORDERS)), dimensions.options).select(
         *ORDERS.primary_key, "customer_code", "ship_via", *DATE_KEYS
     )
     shippers = _shippers(extracts).select(*_SHIPPER_OF_ORDER, F.lit(True).alias("has_shipper"))
-    keyed = lookup(raw, CUSTOMER.keys_in(dimensions), "customer_code")
-    keyed = lookup(keyed, shippers, _SHIPPER_OF_ORDER, profile=raw)
+    keyed = lookup(raw, CUSTOMER.keys_in(dimensions), "customer_code", profile=extracts.order_keys)
+    keyed = lookup(keyed, shippers, _SHIPPER_OF_ORDER, profile=extracts.order_keys)
     # Dropping copies last leaves the orders partitioned as the join with the lines needs them.
     once = keyed.drop("customer_code").dropDuplicates(list(ORDERS.primary_key))
     return once.withColumn("has_order", F.lit(True))

@@ -8,17 +8,20 @@ Jobs see no difference: every table is one DataFrame over all databases.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from starwright.errors import SchemaMismatch, TableNotFound
+from starwright.functions.text import customer_code
 from starwright.operators.conform import bind_by_name
 from starwright.operators.reshape import stack
+from starwright.operators.skew import KeyProfile
 from starwright.schema import TableReader, TableSpec
 from starwright.sources.locations import Location, Sources, sources_at
+from starwright.tables import ORDERS, PRODUCTS
 
 _CATALOG = "catalog:"
 # Columns that extraction adds and that the databases themselves do not have.
@@ -31,6 +34,18 @@ class Extracts:
     def __init__(self, read: TableReader):
         self.table = cache(read)
 
+    @cached_property
+    def order_keys(self) -> KeyProfile:
+        """How the orders spread over customers and over shippers."""
+        orders = self.table(ORDERS).withColumn("customer_code", customer_code())
+        return KeyProfile(orders, ["customer_code"], ["source_db", "ship_via"])
+
+    @cached_property
+    def product_keys(self) -> KeyProfile:
+        """How the product rows spread over ids, suppliers and categories."""
+        key_sets = ["product_id"], ["supplier_id"], ["source_db", "category_id"]
+        return KeyProfile(self.table(PRODUCTS), *key_sets)
+
     def distinct(self, spec: TableSpec, *columns: str) -> DataFrame:
         """A table without repeated deliveries: its primary key and ``columns``, or all of it.
 

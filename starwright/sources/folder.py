@@ -15,6 +15,11 @@ class Folder:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The location with its scheme, so that it means the same in any session."""
+        return self._files.makeQualified(self._as_path(self.location)).toString()
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
@@ -26,10 +31,8 @@ class Folder:
         entries = self._files.listStatus(self._child(name)) if self.has(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The file name that sorts last among those matching a glob, if any does."""
-        matches = self._files.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def size_of(self, name: str) -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()

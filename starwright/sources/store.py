@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from threading import Lock
@@ -29,12 +30,15 @@ from starwright.operators.conform import bind_by_name
 from starwright.schema import TableSpec
 from starwright.sources.folder import Folder
 from starwright.sources.scratch import fresh_location
+from starwright.sources.views import update_views
 
 _PUBLISHED = "_published"
 _UPCOMING = "_upcoming"
 _PARTITION = "part"
 # So many that partitions rarely share one. Adaptive execution merges and splits them by size.
 _WRITE_BUCKETS = 1024
+_FOLDERS_PER_PARTITION = 8
+_VIEWS = "views"
 
 _log = logging.getLogger(__name__)
 
@@ -69,8 +73,8 @@ class Store:
         self._folder = Folder(spark, location or fresh_location(spark, "store"))
         self._lock = Lock()
         self._number, self._tables, self._notes = 0, {}, {}
-        if listing := self._folder.last_match(f"{listings}/*.json"):
-            latest = json.loads(self._folder.read_text(f"{listings}/{listing}"))
+        if number := self._last_listing():
+            latest = json.loads(self._folder.read_text(self._listing(number)))
             self._number, self._tables = latest["number"], latest["tables"]
             self._notes = latest["notes"]
 
@@ -98,6 +102,13 @@ class Store:
             if partitions is None or _folder_partition(folder) in partitions
         ]
 
+    def folders(self, name: str) -> dict[int | None, list[str]]:
+        """A table's folders by partition. They tell a job which partitions have been written."""
+        by_partition = {}
+        for folder in self._tables[name]["folders"]:
+            by_partition.setdefault(_folder_partition(folder), []).append(folder)
+        return by_partition
+
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         paths = self.paths(name, partitions)
         schema = StructType.fromJson(self._tables[name]["schema"])
@@ -160,10 +171,36 @@ class Store:
         self.publish([self.write(spec, rows)])
         return self.read(spec.name)
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` beside a table's earlier contents and read all of it back."""
-        self.publish([self.write(spec, rows, replacing=())])
-        return self.read(spec.name)
+    def compact(self, spec: TableSpec) -> None:
+        """Merge the smallest folders of each partition that appends have left with too many."""
+        small = {
+            folder
+            for own in self.folders(spec.name).values()
+            if len(own) > _FOLDERS_PER_PARTITION
+            for folder in sorted(own, key=self._folder.size_of)[: -_FOLDERS_PER_PARTITION // 2]
+        }
+        if not small:
+            return
+        rows = self.spark.read.schema(spec.schema).parquet(*map(self._folder.path, small))
+        merged = self.write(spec, rows).folders
+        with self._lock:
+            table = self._tables[spec.name]
+            folders = [*(folder for folder in table["folders"] if folder not in small), *merged]
+            self._add_listing(self._tables | {spec.name: table | {"folders": folders}}, self._notes)
+
+    def show_in_catalog(self, database: str, tables: Iterable[str]) -> None:
+        """Make tables readable in SQL as ``database.table``, now and after every later publish."""
+        views = {"database": database, "tables": sorted(tables)}
+        if self._notes.get(_VIEWS) != views:
+            self.publish([], {_VIEWS: views})
+        self.attach()
+
+    def attach(self) -> str:
+        """Give this session the names that ``show_in_catalog`` set up. Returns their database."""
+        if _VIEWS not in self._notes:
+            raise TableNotFound(f"the tables at {self.location} have not been given names")
+        self._update_views(self._notes[_VIEWS]["tables"])
+        return self._notes[_VIEWS]["database"]
 
     def superseded_paths(self, name: str) -> list[str]:
         """The writes of a table that nothing in it uses any more, for a retention job to clear.
@@ -176,13 +213,34 @@ class Store:
 
     def _add_listing(self, tables: dict, notes: dict) -> None:
         number = self._number + 1
+        if _VIEWS in self._notes:
+            notes = {_VIEWS: self._notes[_VIEWS], **notes}
         listing = json.dumps({"number": number, "tables": tables, "notes": notes})
-        if not self._folder.create_text(f"{self._listings}/{number:010d}.json", listing):
+        if not self._folder.create_text(self._listing(number), listing):
             raise ConcurrentWrite(f"another job has published at {self.location}")
-        changed = sorted(name for name in tables if tables[name] != self._tables.get(name))
-        if changed:
-            _log.info("%s now lists new %s", self._folder.path(self._listings), ", ".join(changed))
+        names = sorted(tables.keys() | self._tables.keys())
+        changed = [name for name in names if tables.get(name) != self._tables.get(name)]
         self._number, self._tables, self._notes = number, tables, notes
+        if changed:
+            _log.info("%s has changed %s", self._folder.path(self._listings), ", ".join(changed))
+            self._update_views(changed)
+
+    def _update_views(self, names: Iterable[str]) -> None:
+        if views := self._notes.get(_VIEWS):
+            tables = {name: self._tables.get(name) for name in names if name in views["tables"]}
+            update_views(self.spark, views["database"], self._folder.absolute, tables)
+
+    def _listing(self, number: int) -> str:
+        return f"{self._listings}/{number:010d}.json"
+
+    def _last_listing(self) -> int:
+        """Listings are numbered from 1 without gaps, so a few probes find the last of many."""
+        limit = 1
+        while self._folder.has(self._listing(limit)):
+            limit *= 2
+        known = limit // 2
+        unprobed = range(known + 1, limit)
+        return known + bisect_left(unprobed, True, key=lambda n: not self._folder.has(self._listing(n)))
 
 
 def partitions_of(rows: DataFrame, spec: TableSpec) -> frozenset[int]:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starwright.functions.dates import in_partitions
 from starwright.functions.text import pad
+from starwright.options import OPTIONS_NOTE, BuildOptions
 from starwright.schema import TableReader, TableSpec
+from starwright.session import run_together
 from starwright.sources.calendar import build_calendar
 from starwright.sources.extracts import read_declared
 from starwright.sources.locations import Location, warehouse_at
@@ -28,9 +31,9 @@ EXPORT_NAMES = {
 class Warehouse:
     """The tables of the star as they stand, unchecked. Each is opened on first use."""
 
-    def __init__(self, read: TableReader, published_at: str | None = None):
-        self.table = cache(read)
-        self._published_at = published_at
+    def __init__(self, read: TableReader, store: Store | None = None):
+        self.table, self._store = cache(read), store
+        self.options = BuildOptions.from_note(store and store.notes.get(OPTIONS_NOTE))
 
     @property
     def products(self) -> DataFrame:
@@ -48,33 +51,49 @@ class Warehouse:
     def facts(self) -> DataFrame:
         return self.table(FACT_ORDERS)
 
-    def lives_in(self, store: Store) -> bool:
-        """Whether publishing to ``store`` updates this very warehouse."""
-        return self._published_at == store.location
+    def split_facts(self, months: Collection[int]) -> tuple[DataFrame, DataFrame]:
+        """The facts of some month partitions, read without touching the others, and the others."""
+        if self._is_published(FACT_ORDERS):
+            others = self._store.folders(FACT_ORDERS.name).keys() - months
+            return tuple(self._store.read(FACT_ORDERS.name, part) for part in (months, others))
+        inside = in_partitions("order_date_key", months)
+        return self.facts.where(inside), self.facts.where(~inside)
+
+    def lives_in(self, store: Store, spec: TableSpec = FACT_ORDERS) -> bool:
+        """Whether publishing to ``store`` updates this very table."""
+        return self._is_published(spec) and self._store.location == store.location
+
+    def copy_to(self, store: Store, specs: Iterable[TableSpec]) -> None:
+        """Publish tables unchanged in ``store``, unless that is where they stand."""
+        missing = [spec for spec in specs if not self.lives_in(store, spec)]
+        if missing:
+            writes = (lambda spec=spec: store.write(spec, self.table(spec)) for spec in missing)
+            drafts = run_together(store.spark, *writes)
+            store.publish(drafts, {OPTIONS_NOTE: self.options.to_note()})
 
     def with_drafts(self, drafts: Iterable[Draft]) -> Warehouse:
-        """The warehouse as it will be once ``drafts`` have replaced their tables."""
-        drafted = {draft.spec: draft.rows for draft in drafts}
-        return Warehouse(lambda spec: drafted[spec] if spec in drafted else self.table(spec))
+        """The warehouse as it will be once ``drafts`` have replaced their dimensions."""
+        new = {draft.spec: draft.rows for draft in drafts}
+        return Warehouse(lambda spec: new[spec] if spec in new else self.table(spec), self._store)
+
+    def _is_published(self, spec: TableSpec) -> bool:
+        return self._store is not None and spec.name in self._store.tables
 
 
 def open_warehouse(spark: SparkSession, location: Location) -> Warehouse:
-    """Open the star published at a location or, if there is none, the one exported to it."""
-    store = Store(spark, warehouse_at(location))
-    if any(spec.name in store.tables for spec in (DIM_TIME, *EXPORT_NAMES)):
-        return published_warehouse(store)
-    return Warehouse(lambda spec: _read_exported(spark, store.location, spec))
+    """Open the star at a location: each table as published there, or else as exported to it."""
+    return published_warehouse(Store(spark, warehouse_at(location)))
 
 
 def published_warehouse(store: Store) -> Warehouse:
-    """The tables of a store. One that was refreshed from an export has no calendar of its own."""
+    """The same for a store that is already open."""
 
     def read(spec: TableSpec) -> DataFrame:
-        if spec == DIM_TIME and spec.name not in store.tables:
-            return build_calendar(store.spark)
-        return store.read(spec.name)
+        if spec.name in store.tables:
+            return store.read(spec.name)
+        return _read_exported(store, spec)
 
-    return Warehouse(read, store.location)
+    return Warehouse(read, store)
 
 
 def with_supplier_code(suppliers: DataFrame) -> DataFrame:
@@ -83,10 +102,11 @@ def with_supplier_code(suppliers: DataFrame) -> DataFrame:
     return suppliers.withColumn("supplier_code", pad("supplier_id", width))
 
 
-def _read_exported(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
+def _read_exported(store: Store, spec: TableSpec) -> DataFrame:
     # Exports leave out what can be derived: the calendar and the supplier code.
     if spec == DIM_TIME:
-        return build_calendar(spark)
+        options = BuildOptions.from_note(store.notes.get(OPTIONS_NOTE))
+        return build_calendar(store.spark, options.calendar_start, options.calendar_end)
     schema = StructType([field for field in spec.schema if field.name != "supplier_code"])
-    rows = read_declared(spark, f"{location}/{EXPORT_NAMES[spec]}.parquet", schema)
+    rows = read_declared(store.spark, f"{store.location}/{EXPORT_NAMES[spec]}.parquet", schema)
     return with_supplier_code(rows).select(*spec.columns) if spec == DIM_SUPPLIERS else rows

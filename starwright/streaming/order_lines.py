@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,28 @@ from starwright.operators.constraints import domain_faults, first_fault
 from starwright.operators.incremental import append_unseen, upsert
 from starwright.operators.lookup import narrow_to
 from starwright.operators.merge import first_per_key
+from starwright.operators.skew import estimated_bytes
+from starwright.plans.dimensions import DIMENSIONS
 from starwright.plans.facts import FACT_MERGE, check_lines
 from starwright.plans.lines import LINE_ARCHIVE
-from starwright.plans.load import quarantine_name, split_by_reason
-from starwright.plans.staging import resolve_lines, with_details
+from starwright.plans.load import quarantine_name
+from starwright.plans.staging import LINE_KEY, LOOKUPS, resolve_lines, with_details
 from starwright.schema import BIGINT, TEXT, Field
 from starwright.session import run_together
-from starwright.sources.extracts import open_extracts
+from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
-from starwright.sources.store import Draft, Store
-from starwright.sources.warehouse import open_warehouse
-from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stream_store
-from starwright.tables import FACT_ORDERS, ORDER_DETAILS, ORDERS, PRODUCTS
+from starwright.sources.store import Draft, Store, partitions_of
+from starwright.sources.warehouse import Warehouse, open_warehouse
+from starwright.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    change_layout,
+    read_stream,
+    run_stream,
+    stream_store,
+)
+from starwright.tables import FACT_ORDERS, ORDER_DETAILS, ORDERS, PRODUCTS, SHIPPERS
 
 # Each fact remembers which line supplied it, so that a line arriving later can still outrank it.
 STREAMED_FACTS = replace(
@@ -35,6 +45,11 @@ STREAMED_FACTS = replace(
     ),
     primary_key=FACT_MERGE.keys,
 )
+_DAILY_FACTS = replace(STREAMED_FACTS, partition=lambda: F.col("order_date_key"))
+_BY_DAY, _LOOKUP_FILES = "facts by day", "lookup files"
+# A table smaller than this is kept by month, since a folder per day would hold next to nothing.
+_BY_DAY_FROM_BYTES = 64 << 20
+
 REFUSED_LINES = replace(
     LINE_ARCHIVE.extended(Field("reason", TEXT)), name=quarantine_name(FACT_ORDERS)
 )
@@ -51,11 +66,13 @@ def stream_fact_orders(
     """Keep a fact table current from arriving order lines, whatever order they arrive in.
 
     Among the valid lines of a product, customer and day, the first source's lowest order supplies
-    the fact and the last source's lowest order supplies its ``order_id``.
+    the fact and the last source's lowest order supplies its ``order_id``. A line that comes before
+    its order or a member is quarantined, and tried again once the tables it looks up have changed.
     """
     store = stream_store(spark, output, "fact_orders")
     lines = read_stream(spark, location, ORDER_DETAILS, pace)
-    run_stream(lines, store, partial(_merge_lines, store, location), pace)
+    if not run_stream(lines, store, partial(_merge_lines, store, location), pace):
+        _retry_early_lines(store, open_extracts(spark, location), open_warehouse(spark, location))
     return store.read(STREAMED_FACTS.name).select(*FACT_ORDERS.columns)
 
 
@@ -85,20 +102,58 @@ def _merge_lines(
     # Opened for each batch, so that a long run sees the orders and members added meanwhile.
     extracts = open_extracts(store.spark, location)
     dimensions = open_warehouse(store.spark, location)
+    _retry_early_lines(store, extracts, dimensions)
+    lines = scratch.keep(_with_reason(batch, extracts, dimensions))
+    if _BY_DAY not in store.notes:
+        size = sum(map(estimated_bytes, [lines, *map(store.read, store.tables)]))
+        if size > _BY_DAY_FROM_BYTES:
+            change_layout(store, _DAILY_FACTS, {_BY_DAY: True})
+    return run_together(
+        store.spark,
+        lambda: _upsert_facts(store, lines, extracts),
+        lambda: append_unseen(store, REFUSED_LINES, lines.where(F.isnotnull("reason"))),
+    )
+
+
+def _retry_early_lines(store: Store, extracts: Extracts, dimensions: Warehouse) -> None:
+    """Load the quarantined lines that now pass their lookups, if those tables have new files."""
+    sources = (partial(extracts.table, spec) for spec in (ORDERS, PRODUCTS, SHIPPERS))
+    members = (partial(dimensions.table, dimension.spec) for dimension in DIMENSIONS)
+    tables = run_together(store.spark, *sources, *members)
+    files = [(sorted(table.inputFiles()), estimated_bytes(table)) for table in tables]
+    notes = {_LOOKUP_FILES: sha256(repr(files).encode()).hexdigest()}
+    if REFUSED_LINES.name not in store.tables:
+        store.publish([], notes)
+    if notes.items() <= store.notes.items():
+        return
+
+    early = store.read(REFUSED_LINES.name).where(F.col("reason").isin(*LOOKUPS))
+    retried = _with_reason(early.withColumnRenamed("reason", "before"), extracts, dimensions)
+    with Scratch(store.spark) as scratch:
+        moved_on = scratch.keep(retried.where(~F.col("reason").eqNullSafe(F.col("before"))))
+        months = partitions_of(moved_on, REFUSED_LINES)
+        staying = store.read(REFUSED_LINES.name, months).join(moved_on, list(LINE_KEY), "anti")
+        refused = moved_on.where(F.isnotnull("reason")).select(staying.columns).union(staying)
+        quarantine = store.write(REFUSED_LINES, refused, replacing=months)
+        store.publish([_upsert_facts(store, moved_on, extracts), quarantine], notes)
+
+
+def _with_reason(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
+    """Key the lines, and give as ``reason`` the first lookup or column rule that each fails."""
     for spec in (ORDERS, PRODUCTS):
-        needed = narrow_to(extracts.table(spec), batch.select(*spec.primary_key))
+        needed = narrow_to(extracts.table(spec), lines.select(*spec.primary_key))
         extracts = extracts.replacing(spec, needed)
-    lines = scratch.keep(check_lines(resolve_lines(batch, extracts, dimensions), extracts))
-    accepted, refused = split_by_reason(lines.withColumn("reason", F.coalesce("reason", "fault")))
+    checked = check_lines(resolve_lines(lines, extracts, dimensions), extracts)
+    return checked.withColumn("reason", F.coalesce("reason", "fault"))
+
+
+def _upsert_facts(store: Store, lines: DataFrame, extracts: Extracts) -> Draft:
     source = F.col("source_db")
-    facts = with_details(accepted, extracts).withColumns(
+    facts = with_details(lines.where(F.isnull("reason")), extracts).withColumns(
         {"first_source": source, "first_order_id": F.col("order_id"), "last_source": source}
     )
-    return run_together(
-        store.spark,
-        lambda: upsert(store, STREAMED_FACTS, facts, _combine_facts),
-        lambda: append_unseen(store, REFUSED_LINES, refused),
-    )
+    spec = _DAILY_FACTS if _BY_DAY in store.notes else STREAMED_FACTS
+    return upsert(store, spec, facts, _combine_facts)
 
 
 def _combine_facts(facts: DataFrame) -> DataFrame:

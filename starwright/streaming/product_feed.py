@@ -14,46 +14,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.functions.dates import date_key, month_partition
 from starwright.operators.conform import bind_by_name
 from starwright.operators.constraints import field_faults, first_fault
 from starwright.operators.incremental import append_unseen
-from starwright.operators.keys import assign_keys, highest_key
+from starwright.operators.keys import assign_keys
 from starwright.operators.lookup import lookup
-from starwright.operators.merge import MergeRule, collapse_loads, split_matches
+from starwright.operators.merge import MergeRule, collapse_loads
 from starwright.plans.dimensions import PRODUCT
-from starwright.plans.feed import parse_feed
-from starwright.plans.load import quarantine_name, split_by_reason
-from starwright.schema import BIGINT, TEXT, TIMESTAMP, Field, TableSpec
+from starwright.plans.feed import parse_feed, refused_feed
+from starwright.plans.load import split_by_reason
+from starwright.schema import BIGINT, TIMESTAMP, Field, TableSpec
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store, partitions_of
 from starwright.sources.warehouse import open_warehouse
-from starwright.streaming.runner import CATCH_UP, Pace, read_stream, run_stream, stream_store
+from starwright.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    change_layout,
+    read_stream,
+    run_stream,
+    stream_store,
+)
 from starwright.tables import DIM_PRODUCTS, PRODUCT_FEED, PRODUCTS
 
-REFUSED_CHANGES = replace(
-    PRODUCT_FEED.extended(Field("reason", TEXT)),
-    name=quarantine_name(DIM_PRODUCTS),
-    partition=lambda: month_partition(date_key("landed_at")),
-)
+REFUSED_CHANGES = refused_feed(DIM_PRODUCTS)
 
 _VERSION = StructType().add("changed_at", TIMESTAMP).add("feed_id", BIGINT)
 _TRACKED_PRODUCTS = DIM_PRODUCTS.extended(
     Field("old_key", BIGINT), Field("first_version", _VERSION), Field("last_version", _VERSION)
 )
 _FROM_LAST = ("product_name", "last_version")
+_WIDE = ("description", "picture")
 _FROM_FIRST = tuple(
     name
     for name in _TRACKED_PRODUCTS.columns
-    if name not in ("product_key", "old_key", "product_id", *_FROM_LAST)
+    if name not in ("product_key", "old_key", "product_id", *_FROM_LAST, *_WIDE)
 )
 _BY_VERSION = MergeRule(("product_id",), _FROM_LAST, sequence=("changed_at", "feed_id"))
 
 _BUCKETS = "product buckets"
-_PRODUCTS_PER_BUCKET = 1_000_000
+_PRODUCTS_PER_BUCKET = 100_000
+# Published with the dimension, so that no batch has to scan it for these.
+_TOTALS = TableSpec("product_totals", (Field("products", BIGINT), Field("last_key", BIGINT)))
 
 
 def stream_dim_products(
@@ -69,24 +74,36 @@ def stream_dim_products(
         _copy_dimension(open_warehouse(spark, location).products, store)
     feed = read_stream(spark, location, PRODUCT_FEED, pace)
     run_stream(feed, store, partial(_apply_feed, store, location), pace)
-    shown = [name for name in DIM_PRODUCTS.columns[1:] if name not in ("description", "picture")]
+    shown = [name for name in DIM_PRODUCTS.columns[1:] if name not in _WIDE]
     return store.read(DIM_PRODUCTS.name).select("product_key", "old_key", *shown)
 
 
 def _bucketed(buckets: int) -> TableSpec:
-    """The dimension in hash buckets of its ids; a batch rewrites only the buckets it touches."""
+    """The dimension in hash buckets of its ids; a batch rewrites only the buckets it changes."""
     return replace(_TRACKED_PRODUCTS, partition=lambda: F.pmod(F.hash("product_id"), buckets))
 
 
+def _buckets_for(products: int) -> int:
+    return max(math.ceil(products / _PRODUCTS_PER_BUCKET), 1)
+
+
+def _totals(products: DataFrame) -> DataFrame:
+    return products.agg(F.count("*").alias("products"), F.max("product_key").alias("last_key"))
+
+
 def _copy_dimension(products: DataFrame, store: Store) -> None:
-    buckets = max(math.ceil(products.count() / _PRODUCTS_PER_BUCKET), 1)
+    totals = store.write(_TOTALS, _totals(products))
+    buckets = _buckets_for(totals.rows.first().products)
     copy = store.write(_bucketed(buckets), products.withColumn("old_key", F.col("product_key")))
-    store.publish([copy], {_BUCKETS: buckets})
+    store.publish([copy, totals], {_BUCKETS: buckets})
 
 
 def _apply_feed(
     store: Store, location: Location, batch: DataFrame, scratch: Scratch
 ) -> list[Draft]:
+    needed = _buckets_for(store.read(_TOTALS.name).first().products)
+    if needed > 2 * store.notes[_BUCKETS]:
+        change_layout(store, _bucketed(needed), {_BUCKETS: needed})
     extracts = open_extracts(store.spark, location)
     parsed = parse_feed(batch.withColumn("message", F.struct(*batch.columns)))
     staged = PRODUCT.stage(extracts.replacing(PRODUCTS, parsed))
@@ -94,41 +111,60 @@ def _apply_feed(
     broken_rule = first_fault(field_faults(staged, DIM_PRODUCTS.fields))
     reason = F.coalesce(unreadable, "reason", broken_rule)
     accepted, refused = split_by_reason(scratch.keep(staged.withColumn("reason", reason)))
-    return run_together(
+    products, quarantine = run_together(
         store.spark,
         lambda: _upsert_products(store, extracts, accepted.drop("message"), scratch),
         lambda: append_unseen(store, REFUSED_CHANGES, refused.select("message.*", "reason")),
     )
+    return [*products, quarantine]
 
 
-def _upsert_products(store: Store, extracts: Extracts, valid: DataFrame, scratch: Scratch) -> Draft:
-    spec = _bucketed(store.notes[_BUCKETS])
+def _upsert_products(
+    store: Store, extracts: Extracts, valid: DataFrame, scratch: Scratch
+) -> list[Draft]:
+    spec, totals = _bucketed(store.notes[_BUCKETS]), store.read(_TOTALS.name)
     version = F.struct(*_BY_VERSION.sequence)
     versions = valid.withColumns({"first_version": version, "last_version": version})
     changes = scratch.keep(collapse_loads(versions, _BY_VERSION))
-    touched = partitions_of(changes, spec)
-    stored = store.read(spec.name, touched)
+    changes = scratch.keep(_effective(changes, store.read(spec.name, partitions_of(changes, spec))))
+    unknown, known = changes.where("is_new"), changes.where("NOT is_new")
 
-    _, unknown = split_matches(changes, stored, ["product_id"])
-    last_key = highest_key(store.read(spec.name), "product_key")
+    last_key = totals.first().last_key or 0
     new = assign_keys(unknown, "product_key", ["product_id"], scratch, after=last_key)
-    rows = _apply_changes(stored, PRODUCT.complete(changes, extracts)).unionByName(
+    rewritten = partitions_of(known, spec)
+    rows = _apply_changes(store.read(spec.name, rewritten), known, extracts).unionByName(
         bind_by_name(PRODUCT.complete(new, extracts), spec)
     )
-    return store.write(spec, rows, replacing=touched)
+    totals = totals.union(_totals(new)).agg(F.sum("products"), F.max("last_key"))
+    return [store.write(spec, rows, rewritten), store.write(_TOTALS, totals.toDF(*_TOTALS.columns))]
 
 
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    change = F.col("change")
-    newer = (change["last_version"] > F.col("last_version")) | (
-        change.isNotNull() & F.isnull("last_version")
+def _effective(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes that are for a new product, or ``newer`` or ``older`` than all that it has had."""
+    seen = stored.groupBy("product_id").agg(
+        F.struct(F.min("first_version").alias("first"), F.max("last_version").alias("last"))
     )
-    # Rows copied from the standing dimension have no first version, so nothing precedes them.
-    older = change["first_version"] < F.col("first_version")
+    flags = {
+        "is_new": F.isnull("seen"),
+        "newer": F.coalesce(F.col("last_version") > F.col("seen.last"), F.lit(True)),
+        # Rows copied from the standing dimension have no first version, so nothing precedes them.
+        "older": F.col("first_version") < F.col("seen.first"),
+    }
+    compared = changes.join(seen.toDF("product_id", "seen"), "product_id", "left")
+    return compared.withColumns(flags).where("newer OR older").drop("seen")
+
+
+def _apply_changes(stored: DataFrame, changes: DataFrame, extracts: Extracts) -> DataFrame:
+    change = F.col("change")
+    packed = changes.select("product_id", F.struct("*").alias("change"))
+    joined = lookup(stored, packed, "product_id").withColumn("old", F.struct(*_WIDE)).drop(*_WIDE)
+    # Pictures are attached only now, so that they are never copied onto the changes.
+    joined = PRODUCT.complete(joined.select("*", "change.source_db", "change.category_id"), extracts)
     updates = {
-        name: F.when(applies, change[name]).otherwise(F.col(name))
-        for names, applies in ((_FROM_LAST, newer), (_FROM_FIRST, older))
+        name: F.when(change[flag], change[name]).otherwise(F.col(name))
+        for names, flag in ((_FROM_LAST, "newer"), (_FROM_FIRST, "older"))
         for name in names
     }
-    packed = changes.select("product_id", F.struct(*updates).alias("change"))
-    return lookup(stored, packed, "product_id").withColumns(updates).drop("change")
+    for name in _WIDE:
+        updates[name] = F.when(change["older"], F.col(name)).otherwise(F.col("old")[name])
+    return joined.withColumns(updates).select(stored.columns)

@@ -32,11 +32,14 @@ _LAST_BATCH = "last batch"
 class Pace:
     """How many landed files make a batch, and how often to look for more.
 
-    Without an ``interval`` such as ``"1 minute"``, a job takes in what has landed and stops.
+    Without an ``interval`` such as ``"1 minute"``, a job takes in what has landed and stops. Spark
+    remembers the names of files for ``file_memory``, and skips a file that lands with a modification
+    time further than that behind the newest.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    file_memory: str = "365d"
 
 
 CATCH_UP = Pace()
@@ -68,26 +71,29 @@ def read_stream(spark: SparkSession, location: Location, spec: TableSpec, pace:
     return (
         spark.readStream.schema(spec.schema)
         .option("maxFilesPerTrigger", pace.files_per_batch)
-        # By default Spark skips a file whose modification time is a week behind the newest.
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", pace.file_memory)
         .parquet(path)
     )
 
 
-def run_stream(stream: DataFrame, store: Store, write_batch: BatchWriter, pace: Pace) -> None:
+def run_stream(stream: DataFrame, store: Store, write_batch: BatchWriter, pace: Pace) -> bool:
     """Publish what ``write_batch`` drafts for each batch, resuming where the last run stopped.
 
     A batch's tables are published together with its number. If the job stops before that, Spark
-    repeats the batch against unchanged tables; if it stops after, the repeat is skipped.
+    repeats the batch against unchanged tables; if it stops after, the repeat is skipped. Returns
+    whether there was a new batch.
     """
-    failures = []
+    failures, last_before = [], store.notes.get(_LAST_BATCH)
 
     def publish(batch: DataFrame, number: int) -> None:
         if number == store.notes.get(_LAST_BATCH):
             return
         try:
             with Scratch(store.spark) as scratch:
-                store.publish(write_batch(batch, scratch), {_LAST_BATCH: number})
+                drafts = list(write_batch(batch, scratch))
+            store.publish(drafts, {_LAST_BATCH: number})
+            for draft in drafts:
+                store.compact(draft.spec)
         except WarehouseError as failure:
             failures.append(failure)
             raise
@@ -108,3 +114,10 @@ def run_stream(stream: DataFrame, store: Store, write_batch: BatchWriter, pace:
         raise
     finally:
         query.stop()
+    return store.notes.get(_LAST_BATCH) != last_before
+
+
+def change_layout(store: Store, spec: TableSpec, notes: Mapping[str, object]) -> None:
+    """Store a table that has outgrown its partitions under new ones. Its rows stay the same."""
+    stored = [store.write(spec, store.read(spec.name))] if spec.name in store.tables else []
+    store.publish(stored, notes)

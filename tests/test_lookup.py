@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.operators.lookup import lookup, narrow_to
-from starwright.operators.skew import fits_broadcast, hot_keys
+from starwright.operators.skew import fits_broadcast, hot_keys, is_small
+from starwright.plans.build import fact_orders
+from starwright.reports.products import reorder_alerts
 from starwright.sources.scratch import Scratch
 from tests.support import assert_same_rows, largest_partition
 
@@ -56,3 +58,33 @@ def test_a_table_is_broadcast_only_within_the_threshold(spark):
 def test_joins_that_salting_would_corrupt_are_rejected(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(dimension(spark), dimension(spark), "key", "full")
+
+
+def test_a_join_that_widens_rows_is_measured_and_not_broadcast(spark):
+    keep = Scratch(spark).keep
+    changes = keep(spark.range(20_000).withColumn("category", F.lit(1)))
+    pictures = keep(spark.sql("SELECT 1 AS category, binary(repeat('x', 12000)) AS picture"))
+    wide = changes.join(pictures, "category").select("id", F.struct("picture").alias("change"))
+    assert is_small(wide) and not fits_broadcast(wide, ["id"])
+    assert fits_broadcast(wide.where("id < 100"), ["id"])
+    plan = lookup(changes, keep(wide), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
+def test_a_build_profiles_each_table_once(spark_at_scale, odd_location, monkeypatch):
+    frame, profiled = type(spark_at_scale.range(0)), []
+
+    def sample(rows, *arguments, original=frame.sample, **options):
+        profiled.append(sorted(path.rpartition("/")[2] for path in rows.inputFiles()))
+        return original(rows, *arguments, **options)
+
+    monkeypatch.setattr(frame, "sample", sample)
+    fact_orders(spark_at_scale, odd_location)
+    assert len(profiled) <= 9
+    for table in ("src_orders", "src_order_details", "src_products"):
+        assert profiled.count([f"{table}.parquet"]) == 1
+
+
+def test_reorder_alerts_filter_the_facts_in_the_scan(spark_at_scale, odd_location):
+    plan = reorder_alerts(spark_at_scale, odd_location)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(order_date_key,19701229)" in plan

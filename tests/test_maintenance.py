@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from starwright.operators.constraints import enforce
 from starwright.plans import maintenance, refresh
+from starwright.plans.build import quarantine_summary
+from starwright.plans.dimensions import dim_suppliers_upsert
+from starwright.plans.facts import load_facts
 from starwright.plans.maintenance_sql import FACT_PERIOD_RELOAD_SQL
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Site
+from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from starwright.sources.warehouse import EXPORT_NAMES, open_warehouse
 from starwright.tables import FACT_ORDERS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, write_tables
+from tests.test_build import SOURCES, rows, sale
 
 
 @pytest.fixture
@@ -91,3 +96,53 @@ def test_a_repaired_warehouse_needs_no_repair(spark, site):
     assert not maintenance.dimension_duplicate_repair(spark, site, site.warehouse).isEmpty()
     assert maintenance.dimension_duplicate_repair(spark, site).isEmpty()
     assert open_warehouse(spark, site).facts.count() == facts
+
+
+def test_held_lines_outlive_their_extract_and_load_once_they_recover(spark, tmp_path):
+    def extract(name, order_id, customer_id, **tables):
+        sales = [sale("a", order_id, customer_id=customer_id)]
+        tables = SOURCES | {"src_orders": sales, "src_order_details": sales} | tables
+        return write_tables(tmp_path / name, tables)
+
+    output = str(tmp_path / "output")
+    late = [{"source_db": "a", "customer_id": "LATE", "company_name": "Late"}]
+    refresh.dropped_lines_retry(spark, extract("first", 1, "LATE"), output)
+    second = extract("second", 2, "NEVER", src_customers=late)
+    retried = refresh.dropped_lines_retry(spark, second, output)
+    assert dict(retried.select("order_id", "recovered").collect()) == {1: True, 2: False}
+
+    refresh.warehouse_refresh(spark, second, output=output)
+    tables = ("fact_orders", "held_lines", "recovered_lines")
+    assert [rows(Store(spark, output), name, "order_id") for name in tables] == [[(1,)], [(2,)], []]
+
+
+def test_quarantined_facts_stay_once_through_later_jobs_in_place(spark, site):
+    def quarantine():
+        return Store(spark, site.warehouse).read("fact_orders_quarantine")
+
+    maintenance.fact_constrained_rewrite(spark, site, site.warehouse)
+    removed = quarantine()
+    assert sum(row.row_count for row in quarantine_summary(spark, site).collect()) == removed.count()
+    for _ in range(2):
+        maintenance.fact_period_reload(spark, site, site.warehouse)
+    assert removed.count() < quarantine().count() == quarantine().distinct().count()
+    assert_same_rows(quarantine().where(F.isnull("source_db")).to(removed.schema), removed)
+
+
+def test_a_merge_reads_only_the_months_that_its_lines_reach(spark, site, odd_rows, tmp_path):
+    february = [row for row in odd_rows["src_orders"] if str(row["order_date"])[:7] == "2024-02"]
+    sources = write_tables(tmp_path / "sources", odd_rows | {"src_orders": february})
+    standing = open_warehouse(spark, site)
+    load = load_facts(open_extracts(spark, sources), standing, Scratch(spark), standing)
+    read = [path for path in load.stored.inputFiles() if "/fact_orders/" in path]
+    assert read and all("/part=202402/" in path for path in read)
+
+    exported, _ = open_warehouse(spark, sources).split_facts({202402})
+    assert "GreaterThanOrEqual(order_date_key,20240200)" in exported._jdf.queryExecution().toString()
+
+
+def test_publishing_one_dimension_leaves_the_rest_of_an_export_readable(spark, odd_rows, tmp_path):
+    location = write_tables(tmp_path, odd_rows)
+    merged = dim_suppliers_upsert(spark, location, location)
+    assert open_warehouse(spark, location).suppliers.count() == merged.count()
+    assert open_warehouse(spark, location).facts.count() == len(odd_rows["dw_order_facts"])

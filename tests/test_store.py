@@ -39,7 +39,7 @@ def test_columns_bind_by_name(store):
     store.replace(SALES, reordered)
     assert seen_by_a_reader(store) == [(7, 1, None)]
     with pytest.raises(SchemaMismatch, match="lack the columns id"):
-        store.append(SALES, sales(store).drop("id"))
+        store.replace(SALES, sales(store).drop("id"))
 
 
 def test_a_draft_is_invisible_until_published(store):
@@ -97,6 +97,14 @@ def test_an_upsert_rewrites_only_partitions_with_a_match(store):
     assert unmatched in store.paths("sales") and matched not in store.paths("sales")
 
 
+def test_many_appends_leave_few_folders(store):
+    for number in range(11):
+        store.publish([store.write(SALES, sales(store, (number, 1, "a")), replacing=())])
+        store.compact(SALES)
+        assert len(Store(store.spark, store.location).paths("sales")) <= 8
+    assert seen_by_a_reader(store) == [(number, 1, "a") for number in range(11)]
+
+
 def test_scratch_lives_in_the_shared_folder_and_removes_only_its_own(spark):
     lasting = Scratch(spark).keep(spark.range(3))
     with Scratch(spark) as scratch:

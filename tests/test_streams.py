@@ -12,6 +12,7 @@ from starwright.sources.store import Store
 from starwright.streaming import order_lines, orders, product_feed
 from starwright.streaming.runner import Pace
 from tests.support import assert_same_rows, bag, run_sql, sql_of, write_rows
+from tests.test_build import SOURCES, sale
 
 LANDINGS = 3
 ONE_FILE = Pace(files_per_batch=1)
@@ -120,3 +121,43 @@ def test_a_stream_does_not_share_its_output(spark, odd_location, tmp_path):
     orders.stream_reconcile_counts(spark, odd_location, str(tmp_path))
     with pytest.raises(OutputInUse):
         orders.stream_daily_orders(spark, odd_location, str(tmp_path))
+
+
+def test_a_line_loads_when_its_header_arrives_later(spark, odd_rows, odd_location, tmp_path):
+    job, landing = order_lines.stream_fact_orders, Landing(tmp_path, odd_rows, ["src_orders"])
+    landing.land(0)
+    early = job(spark, landing.location, landing.output)
+    for part in range(1, LANDINGS):
+        landing.land(part)
+    final = job(spark, landing.location, landing.output)
+    assert early.count() < final.count()
+    assert_same_rows(final, run_sql(sql_of(job), odd_location))
+    assert_quarantine_as_in_one_batch(job, spark, landing, odd_location, "fact_orders_quarantine")
+
+
+def test_repeats_rewrite_nothing_and_a_changed_fact_only_its_day(spark, tmp_path, monkeypatch):
+    def days_after(part, lines):
+        name = "src_order_details"
+        write_rows(Path(landing.location, f"{name}.parquet", f"{part}.parquet"), name, lines)
+        order_lines.stream_fact_orders(spark, landing.location, landing.output)
+        return Store(spark, landing.output).folders("fact_orders")
+
+    monkeypatch.setattr(order_lines, "_BY_DAY_FROM_BYTES", 0)
+    sales = [sale("a", 1, day=3), sale("a", 2, day=4), sale("a", 0, day=4)]
+    members = {
+        "dw_products": [{"product_key": 1, "product_id": 1}],
+        "dw_customers": [{"customer_key": 1, "customer_id": "ABCD"}],
+        "dw_suppliers": [{"supplier_key": 1, "supplier_id": 1}],
+    }
+    landing = Landing(tmp_path, SOURCES | members | {"src_orders": sales}, ["src_order_details"])
+    before, after = days_after(0, sales[:2]), days_after(1, sales)
+    assert after[19970903] == before[19970903] and after[19970904] != before[19970904]
+
+
+def test_replayed_product_changes_rewrite_no_bucket(spark, odd_rows, tmp_path):
+    landing, written = Landing(tmp_path, odd_rows, ["src_product_feed"]), []
+    for part in (0, LANDINGS):
+        landing.land(part)
+        product_feed.stream_dim_products(spark, landing.location, landing.output)
+        written.append(Store(spark, landing.output).paths("dim_products"))
+    assert written[0] == written[1]
