@@ -11,7 +11,6 @@ window as the anchor, and those that are still frequent are cut into pieces whos
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges, sort_with_order
+from starwright.llm.arrays import changes, mix, offsets_of, ranges, sort_with_order
 from starwright.llm.blocks import MESSAGES, Blocks, answers_in, entries_in, questions, replies
 from starwright.llm.frames import stored
 from starwright.llm.texts import LOW_BYTES, binary_column, eight_bytes, flat_bytes

@@ -91,18 +91,6 @@ def sliding_windows(
     return segments, starts, np.minimum(lengths, size)[segments]
 
 
-def segment_sums(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Sum ``table[rows]`` over consecutive short segments: a sparse times a dense matrix."""
-    longest_first = sort_with_order(lengths)[1][::-1]
-    starts = offsets_of(lengths)[longest_first]
-    sums = np.zeros((len(lengths), table.shape[1]), table.dtype)
-    for step, alive in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
-        sums[:alive] += table.take(rows[starts[:alive] + step], axis=0)
-    in_order = np.empty_like(sums)
-    in_order[longest_first] = sums
-    return in_order
-
-
 class KeyIndex:
     """Finds well-mixed 64-bit keys in a list of distinct ones, faster than a binary search."""
 

@@ -59,9 +59,9 @@ def extract_text(
     malformed addresses share one host. Pages with the same text count as one, but each gets its
     row. Other columns are ignored, and an empty table gives no rows.
     """
-    spark = pages.sparkSession
+    spark, host = pages.sparkSession, F.xxhash64(F.lower(F.regexp_extract("url", _HOST, 1)))
     pages = isolated(pages, page_id="long", url="string", html="string").select(
-        "page_id", "url", "html", F.xxhash64(F.lower(F.regexp_extract("url", _HOST, 1))).alias("host")
+        "page_id", "url", "html", host.alias("host")
     )
     groups = F.ceil(F.sum(F.octet_length("html")) / _GROUP_BYTES).alias("groups")
     large = pages.groupBy("host").agg(groups).where(F.col("groups") > 1)

@@ -1,10 +1,10 @@
 """An exact self-join on the Jaccard similarity of word shingles, and the groups that it links.
 
 Documents with equal sets collapse into one. Each prefix shingle then names the most typical set
-that holds it, and every set joins the *circle* of each set that its prefix names. Similar sets share
-a prefix shingle, so they meet in a circle, and a large group of near copies makes a few circles
-where it would make millions of pairs. Circles are cut into tiles, which ``prefixes`` filters under
-several orders and verifies. Shingles are compared by 64-bit hashes.
+that holds it, and every set joins the *circle* of each set that its prefix names. Similar sets
+share a prefix shingle, so they meet in a circle, and a large group of near copies makes a few
+circles where it would make millions of pairs. Circles are cut into tiles, which ``prefixes``
+filters under several orders and verifies. Shingles are compared by 64-bit hashes.
 
 To find groups, members are first compared with the centre of their circle only. That links most of
 them, and what is compared afterwards are just the pairs that are not yet in one group.
@@ -55,8 +55,8 @@ def near_duplicate_groups(
 
     Words are split at ASCII white space, with A-Z in lower case. A text with too few words is one
     shingle; a null or blank one has none and is linked to nothing. Repeated rows are copies, and a
-    null id names no group unless all its ids are null. Other columns are ignored, and an empty table
-    gives no rows.
+    null id names no group unless all its ids are null. Other columns are ignored, and an empty
+    table gives no rows.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     with Scratch(docs.sparkSession) as own:
@@ -70,7 +70,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), scratch: Scratch | None = None
 ) -> DataFrame:
-    """One row of each of the ``near_duplicate_groups``, one with its lowest id, with all columns."""
+    """Of each of the ``near_duplicate_groups`` one row with its lowest id, with all columns."""
     scratch, rows = scratch or Scratch(docs.sparkSession), whole_documents(docs)
     blocks = store_blocks(rows, _BLOCK_BYTES, scratch)
     with Scratch(docs.sparkSession) as own:
@@ -88,9 +88,9 @@ def similarity_join(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between two different sets, and the documents that have each set.
 
-    Links are a ``set``, a higher ``other`` and their ``jaccard``; members are ``doc_id`` and ``set``.
-    Odd rows are treated as by ``near_duplicate_groups``. Unlike groups, the links can grow with the
-    square of the number of near copies.
+    Links are a ``set``, a higher ``other`` and their ``jaccard``; members are ``doc_id`` and
+    ``set``. Odd rows are treated as by ``near_duplicate_groups``. Unlike groups, the links can grow
+    with the square of the number of near copies.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     join = _Join(store_blocks(texts_of(docs), _BLOCK_BYTES, scratch), similarity, scratch)
@@ -101,18 +101,20 @@ def similarity_join(
 
 
 class _Join:
-    """The documents of a corpus as ``members`` of distinct ``sets``, and their ``seats`` in circles."""
+    """Documents as ``members`` of distinct ``sets``, and the ``seats`` of those in circles."""
 
     def __init__(self, blocks: Blocks, similarity: Similarity, scratch: Scratch):
         self._similarity, self._scratch = similarity, scratch
         described = shingle_sets(blocks, similarity.words, similarity.percent, scratch)
         linkable = described.where(F.col("digest").isNotNull())
         alike = (F.first(name).alias(name) for name in ("size", "rarity", "shared"))
-        self.sets = stored(linkable.groupBy("digest").agg(F.min("row").alias("set"), *alike), scratch)
+        distinct = linkable.groupBy("digest").agg(F.min("row").alias("set"), *alike)
+        self.sets = stored(distinct, scratch)
 
         own = ["row", "doc_id", "size"]
         alone = described.where(F.col("digest").isNull()).select(*own, F.col("row").alias("set"))
-        copies = lookup(linkable.select(*own, "digest"), self.sets.select("digest", "set"), "digest")
+        names = self.sets.select("digest", "set")
+        copies = lookup(linkable.select(*own, "digest"), names, "digest")
         self.members = alone.unionByName(copies.drop("digest"))
         self.seats = self._seats()
 
@@ -159,7 +161,8 @@ class _Join:
         def links(left: pa.Table, right: pa.Table) -> pa.Table:
             return _links(left, right, similarity, spanning)
 
-        tiled = side(seated.where(probes), "rows", "columns").cogroup(side(seated, "columns", "rows"))
+        probing = side(seated.where(probes), "rows", "columns")
+        tiled = probing.cogroup(side(seated, "columns", "rows"))
         return tiled.applyInArrow(links, _LINKS)
 
     def _seats(self) -> DataFrame:
@@ -182,7 +185,8 @@ class _Join:
 
 def _regrouped(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     parents = components.withColumnRenamed("node", column)
-    return lookup(rows, parents, column).withColumn(column, F.coalesce("parent", column)).drop("parent")
+    joined = lookup(rows, parents, column)
+    return joined.withColumn(column, F.coalesce("parent", column)).drop("parent")
 
 
 def _postings(sets: pa.RecordBatch, percent: int) -> pa.RecordBatch:
@@ -205,7 +209,9 @@ def _postings(sets: pa.RecordBatch, percent: int) -> pa.RecordBatch:
 def _links(left: pa.Table, right: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     ones, others = left["group"].to_numpy(), right["group"].to_numpy()
     left, right, apart = Tile.of(left), Tile.of(right), ones[:, None] != others
-    rows, columns, overlaps = similar_pairs(left, right, apart, similarity.percent, similarity.orders)
+    rows, columns, overlaps = similar_pairs(
+        left, right, apart, similarity.percent, similarity.orders
+    )
     unions = left.sizes[rows] + right.sizes[columns] - overlaps
     if spanning:
         ones, others = _stars(ones[rows], others[columns])

@@ -1,8 +1,9 @@
 """A latent semantic space for short passages, by a distributed randomised SVD.
 
 Words are hashed into a fixed number of terms, so everything that is collected or broadcast here has
-a fixed size. The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011): tasks multiply
-their own rows of the TF-IDF matrix with a thin basis, and only the sums of those products are seen.
+a fixed size. The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011): tasks
+multiply their own rows of the TF-IDF matrix with a thin basis, and only the sums of those products
+are seen.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ _OVERSAMPLING, _POWER_STEPS = 8, 2
 
 @dataclass(frozen=True)
 class Passages:
-    """The hashed ``words`` of a batch of texts, cut into passages of ``terms`` that start at ``starts``.
+    """The hashed ``words`` of a batch of texts, and the row, start and terms of each passage.
 
     ``terms`` has a column per passage, filled up with ``N_TERMS`` where a text is too short.
     """

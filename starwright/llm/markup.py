@@ -10,7 +10,8 @@ from typing import NamedTuple
 _HIDDEN = "script|style|title|template|textarea|noscript|iframe|svg"
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"<]*"|=\s*'[^'<]*'|=)*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(?P<hidden>{_HIDDEN})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=hidden)\s*>|\Z)"
     rf"|<(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?|<[!?/][^>]*>?",
     re.IGNORECASE | re.DOTALL,
 )
@@ -111,4 +112,5 @@ def _role(name: str, attributes: str, around: int) -> int:
             return FURNITURE
     if name in _FURNITURE_ELEMENTS or words & _FURNITURE_WORDS and name not in _INLINE:
         return FURNITURE
-    return MAIN if name in ("article", "main") or around == MAIN_HEADER and name in _HEADINGS else around
+    is_title = around == MAIN_HEADER and name in _HEADINGS
+    return MAIN if is_title or name in ("article", "main") else around

@@ -141,7 +141,8 @@ class Vocabulary:
             # Of merges with equal scores, the leftmost is made.
             merged[pairs] = (across > on_left) & (across >= on_right)
             going = ~merged[pairs] & np.isfinite(np.maximum(on_left, on_right))
-            left, right = (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
+            left_first = on_left >= on_right
+            left, right = (left + left_first)[going], (right + ~left_first)[going]
             pairs = pairs[going]
         return merged
 

@@ -79,7 +79,8 @@ def similar_pairs(
 
 def _only_candidates(left: Tile, right: Tile, candidates: np.ndarray) -> tuple[Tile, Tile]:
     """Empty the sets that have no partner left."""
-    return left.heads(left.counts * candidates.any(1)), right.heads(right.counts * candidates.any(0))
+    in_left, in_right = candidates.any(axis=1), candidates.any(axis=0)
+    return left.heads(left.counts * in_left), right.heads(right.counts * in_right)
 
 
 def _overlaps(left: Tile, right: Tile) -> np.ndarray:
@@ -92,7 +93,8 @@ def _overlaps(left: Tile, right: Tile) -> np.ndarray:
     def incidences(tile: Tile):
         columns = np.searchsorted(common[:-1], tile.shingles)
         found = common[columns] == tile.shingles
-        rows, (parts, columns) = owners(tile.counts)[found], np.divmod(columns[found], _MATRIX_COLUMNS)
+        rows = owners(tile.counts)[found]
+        parts, columns = np.divmod(columns[found], _MATRIX_COLUMNS)
         for part in range((len(common) - 1) // _MATRIX_COLUMNS + 1):
             matrix = np.zeros((len(tile.sizes), min(len(common), _MATRIX_COLUMNS)), np.float32)
             matrix[rows[parts == part], columns[parts == part]] = 1

@@ -219,7 +219,8 @@ def _suspect_windows(words: Column, hashed: Column) -> Column:
 
     def shares_hash(window: Column, at: Column) -> Column:
         own, before, after = (
-            F.shiftright(each, 32) for each in (window, F.get(hashed, at - 1), F.get(hashed, at + 1))
+            F.shiftright(each, 32)
+            for each in (window, F.get(hashed, at - 1), F.get(hashed, at + 1))
         )
         return (own == before) | (own == after)
 

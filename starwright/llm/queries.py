@@ -50,7 +50,9 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def common_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -23,7 +23,8 @@ windows AS (
 ),
 repeats AS (
     SELECT doc, count(DISTINCT position + step) AS n_repeated
-    FROM (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc, phrase) > 1),
+    FROM (FROM windows WHERE phrase IS NOT NULL
+          QUALIFY count(*) OVER (PARTITION BY doc, phrase) > 1),
          range(3) AS steps(step)
     GROUP BY doc
 ),

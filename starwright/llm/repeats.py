@@ -33,7 +33,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 100, scratch: Scratch | None = None
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, the removed byte ``spans``, and the bytes that are ``kept``.
+    """Per row: ``doc_id``, ``n_bytes``, the removed byte ``spans``, and the bytes ``kept``.
 
     A byte goes if it lies in a string of ``min_bytes`` that also starts earlier: in a document with
     a lower id, or earlier in the same one. No string crosses documents. A cut may split a

@@ -97,7 +97,7 @@ def assign_shards(rows: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
 
 
 def write_shards(rows: DataFrame, tree: Sequence[Shard], path: str, key: str = "doc_id") -> None:
-    """Write a new folder with a Parquet partition per shard, each file in the order of its slots."""
+    """Write a new folder with a Parquet partition per shard, each file in slot order."""
     placed = assign_shards(rows, tree, key).sortWithinPartitions("shard", "slot")
     placed.write.partitionBy("shard").parquet(path)
 

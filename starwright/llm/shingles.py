@@ -29,8 +29,9 @@ def shingle_sets(blocks: Blocks, width: int, percent: int, scratch: Scratch) ->
     """Per document: its ``row`` number, ``doc_id`` and the ``size`` of its set.
 
     If at least ``percent`` of the set occurs elsewhere too, also its ``digest``, its ``shared``
-    hashes by rising frequency, and a ``rarity`` that is lowest for the most typical of similar sets.
-    Shingles whose short fingerprints collide are counted together, which changes only that order.
+    hashes by rising frequency, and a ``rarity`` that is lowest for the most typical of similar
+    sets. Shingles whose short fingerprints collide are counted together, which changes only that
+    order.
     """
     buckets = blocks.buckets(_TEXT_BYTES_PER_BUCKET)
 

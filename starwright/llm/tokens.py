@@ -44,8 +44,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``token_ids`` by its ``text``, which undoes ``encode``.
 
-    As in SentencePiece, U+2581 in a text comes back as a space. Null gives null. Control symbols and
-    ids that are null or unknown give no text, and bytes that are not UTF-8 give U+FFFD. Other
+    As in SentencePiece, U+2581 in a text comes back as a space. Null gives null. Control symbols
+    and ids that are null or unknown give no text, and bytes that are not UTF-8 give U+FFFD. Other
     columns are kept, except one that is already called ``text``.
     """
 
@@ -98,7 +98,8 @@ def _converted(
             yield batch.set_column(at, target.name, column)
 
     schema = StructType([target if field.name == name else field for field in rows.schema])
-    return rows.mapInArrow(each, schema).toDF(*docs.columns[:at], target.name, *docs.columns[at + 1 :])
+    names = [*docs.columns[:at], target.name, *docs.columns[at + 1 :]]
+    return rows.mapInArrow(each, schema).toDF(*names)
 
 
 def _edges(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary):
@@ -153,4 +154,5 @@ def _best_paths(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) -
         at = at - vocabulary.lengths[last[at]]
         at = at[~is_cut[at]]
     borders = np.flatnonzero(on_path)
-    return pa.ListArray.from_arrays(np.searchsorted(borders, offsets), last[borders[1:]].astype("i4"))
+    path = last[borders[1:]].astype(np.int32)
+    return pa.ListArray.from_arrays(np.searchsorted(borders, offsets), path)

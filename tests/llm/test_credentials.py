@@ -18,8 +18,9 @@ from tests.llm.corpus import ODD_DOCUMENTS, frame, given_rows, with_clashing_col
 
 RANKS = {"dragon": 5, "password": 1, "horse": 900}
 PARTS = ["dragon", "p4ssword", "1987", "24.12.1987", "asdf", "abab", "789", "-", "X", "é", "%"]
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    ("assign", ASSIGN, 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 )
@@ -44,7 +45,8 @@ def brute_force(doc_id, text):
 
 def test_each_pattern_is_recognised():
     value = "Dr4gon24.12.1987zxcvfr§¶§¶§¶§¶Q%é"
-    found = [(each.pattern, value[each.start : each.end]) for each in cheapest_segments(value, RANKS)]
+    segments = cheapest_segments(value, RANKS)
+    found = [(each.pattern, value[each.start : each.end]) for each in segments]
     assert found == [
         ("word", "Dr4gon"),
         ("date", "24.12.1987"),
@@ -57,7 +59,8 @@ def test_each_pattern_is_recognised():
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=5).map("".join))
 def test_no_segmentation_is_cheaper(value):
-    patterned, forced = list(guessing.patterned_segments(value, RANKS)), guessing.brute_force_bits(value)
+    patterned = list(guessing.patterned_segments(value, RANKS))
+    forced = guessing.brute_force_bits(value)
 
     @cache
     def cheapest(start):

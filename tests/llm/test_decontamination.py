@@ -37,10 +37,13 @@ def test_subsequences_and_quotations_match_brute_force(item, text):
     def longest(i, j):
         if i == len(item) or j == len(text):
             return 0
-        return 1 + longest(i + 1, j + 1) if item[i] == text[j] else max(longest(i + 1, j), longest(i, j + 1))
+        if item[i] == text[j]:
+            return 1 + longest(i + 1, j + 1)
+        return max(longest(i + 1, j), longest(i, j + 1))
 
     assert Item(item, "").common_subsequence(text) == longest(0, 0)
-    assert Item(item, "").is_quoted(text, 4) == any(item[i : i + 4] in text for i in range(len(item) - 3))
+    quoted = any(item[i : i + 4] in text for i in range(len(item) - 3))
+    assert Item(item, "").is_quoted(text, 4) == quoted
 
 
 def test_the_randomised_svd_finds_the_space_of_the_exact_one(spark):

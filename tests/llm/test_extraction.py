@@ -33,17 +33,20 @@ def texts_of(*htmls: str) -> list[str]:
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<p>a &amp;lt; b &#233;&copy;\n\t c<p>un<b>bro</b>ken<br>next", "a &lt; b é© c\nunbroken\nnext"),
-        ('<SCRIPT>var t="</p>"</script><style>p{}</style><!-- <p>no --><title>t</title>1 < 2', "1 < 2"),
+        ("<p>a &amp;lt; b &#233;&copy;\n\t c", "a &lt; b é© c"),
+        ("<p>one<p>un<b>bro</b>ken<br>next", "one\nunbroken\nnext"),
+        ('<SCRIPT>var t="</p>"</script><style>p{}</style>1 < 2', "1 < 2"),
+        ("<!-- <p>no --><title>t</title>* * *", "* * *"),
         ('<p title="a > b">text<script>never closed', "text"),
         ("<nav>menu</nav><form>name</form><aside>more</aside>body<footer>end", "body"),
         ("<ul><li><a>Home</a> | <li><a>News</a></ul><p>see <a>this</a>", "see this"),
         ('<div class="has-sidebar"><p>body</p><div id="cookie-notice">ok</div></div>', "body"),
-        ("x<article><header><h1>Title</h1>by me</header><p>body<p hidden>no</article>y", "Title\nbody"),
-        ('<main><p>body<section class="comments"><article>first!</article></section></main>', "body"),
+        ("x<article><header><h1>Title</h1>by me</header><p>body</article>y", "Title\nbody"),
+        ("<p>shown<p hidden>not shown", "shown"),
+        ('<main><p>body<div class="comments"><article>first!</article></div></main>', "body"),
         (f"&#{'9' * 5000};", "�"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_a_lone_page_is_cleaned_by_its_markup(html, text):
     assert texts_of(html) == [text]

@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from starwright.llm import jaccard, prefixes
 from starwright.llm.jaccard import (

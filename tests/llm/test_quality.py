@@ -39,7 +39,8 @@ def test_verdicts_agree_with_labels_they_never_saw(spark):
     report = queries.document_quality(spark, given_tables("sf0.01"))
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().toString())
     rows = report.collect()
-    judged = [row.kept == labels[row[0]] for row in rows if row[0] in labels and not row.base_failed]
+    labelled = (row for row in rows if row.doc_id in labels and not row.base_failed)
+    judged = [row.kept == labels[row.doc_id] for row in labelled]
     assert sum(judged) > 0.98 * len(judged) > 300
     assert not any(row.kept for row in rows if row.base_failed)
 
