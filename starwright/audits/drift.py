@@ -60,7 +60,8 @@ def fact_drift(spark: SparkSession, location: Location) -> DataFrame:
     order_day = calendar_key("order_date", *standing.options.calendar_days).alias("order_date_key")
     days = checkpointed(extracts.table(ORDERS).select(order_day).dropna().distinct())
     in_reach, _ = standing.split_facts(partitions_of(days, FACT_ORDERS))
-    overlapping = month_partition(date_key("order_date")).isin(*partitions_of(in_reach, FACT_ORDERS))
+    stored_months = partitions_of(in_reach, FACT_ORDERS)
+    overlapping = month_partition(date_key("order_date")).isin(*stored_months)
     with Scratch(spark) as scratch:
         fresh = load_facts(only_orders(extracts, overlapping, scratch), standing, scratch).inserted
         packed = F.struct(*_FACT_ATTRIBUTES).alias("current")

@@ -5,9 +5,9 @@ contacts drift; records paired by chance are known non-matches. A logistic regre
 both without seeing the code, so it also recognises a company that trades under two codes.
 
 Records whose fields are equal once normalised are paired with the first of them, which stands for
-them all from there on. Every two different records that share a block are then scored. A block takes
-two agreeing fields, one of which may be a name with a typo, or most of the whole record. So a phone
-that many companies share makes no block, and no record changes which others are compared.
+them all from there on. Every two different records that share a block are then scored. A block
+takes two agreeing fields, one of which may be a name with a typo, or most of the whole record. So a
+phone that many companies share makes no block, and no record changes which others are compared.
 """
 
 from __future__ import annotations

@@ -127,7 +127,8 @@ def enforce(rows: DataFrame, spec: TableSpec, read: TableReader) -> None:
         F.struct(column_rule, F.count("_fault").alias("row_count")).alias("_rule"),
     )
     key_rule = F.concat(F.lit("primary key: "), _key_problem(spec.primary_key)).alias("rule")
-    findings = [per_key.select(F.inline(F.array("_rule", F.struct(key_rule, "row_count")))).dropna()]
+    both_rules = F.inline(F.array("_rule", F.struct(key_rule, "row_count")))
+    findings = [per_key.select(both_rules).dropna()]
     if spec.foreign_keys:
         findings.append(
             foreign_key_violations(rows, spec, read).select(

@@ -25,7 +25,7 @@ from starwright.tables import FACT_ORDERS
 
 
 def publish_by_name(standing: Warehouse, store: Store, database: str) -> None:
-    """Make the five tables of the star readable in ``database``, copying them to ``store`` first."""
+    """Copy the five tables of the star to ``store``, and name them in ``database``."""
     standing.copy_to(store, STAR)
     store.show_in_catalog(database, (spec.name for spec in STAR))
 
@@ -54,7 +54,8 @@ def _seen_by_name(spark: SparkSession, database: str) -> DataFrame:
             link = next(field.name for field in FACT_ORDERS.fields if field.references == spec)
             linked = facts.groupBy(link).sum("facts", "total_price")
             linked = linked.toDF(*spec.primary_key, "facts", "total_price")
-            rows = spark.table(view_name(database, spec.name)).join(linked, *spec.primary_key, "left")
+            members = spark.table(view_name(database, spec.name))
+            rows = members.join(linked, list(spec.primary_key), "left")
         return rows.agg(
             F.count("*").alias("row_counts"),
             sum_units("facts").alias("linked_facts"),

@@ -8,7 +8,10 @@ from starwright.plans.staging_sql import resolved_lines
 
 def _seen(moment: str, prefix: str, facts: str) -> str:
     tables = {
-        f"dim_{each}s": (f"{prefix}{each}s", f"{each}_key IN (SELECT {each}_key FROM {prefix}{each}s)")
+        f"dim_{each}s": (
+            f"{prefix}{each}s",
+            f"{each}_key IN (SELECT {each}_key FROM {prefix}{each}s)",
+        )
         for each in ("product", "customer", "supplier")
     }
     tables["dim_time"] = ("calendar", "order_date_key IN (SELECT time_key FROM calendar)")

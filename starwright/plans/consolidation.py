@@ -60,9 +60,9 @@ def order_consolidation(
     """Merge copied and renumbered orders under one master each, so that every sale counts once.
 
     The master is the first header by database and id, and each product's line comes from the first
-    header that has one. ``surplus_gross`` is what the order's other lines would have added. Published
-    are ``order_masters``, the map from every header, ``master_orders``, ``master_lines``, and as
-    ``master_lines_quarantine`` the surplus lines and those without a header.
+    header that has one. ``surplus_gross`` is what the order's other lines would have added.
+    Published are ``order_masters``, the map from every header, ``master_orders``, ``master_lines``,
+    and as ``master_lines_quarantine`` the surplus lines and those without a header.
     """
     extracts, store = open_extracts(spark, location), Store(spark, output)
     with Scratch(spark) as scratch:
@@ -88,13 +88,14 @@ def order_consolidation(
 def _look_alikes(extracts: Extracts, scratch: Scratch) -> DataFrame:
     """Each order once for every ``later_source`` in which, or from which, it may be renumbered."""
     # Hashes stand in for the sets, so that no order's lines are gathered in one row.
+    line = F.struct("product_id", *MEASURES).cast("string")
     contents = (
         extracts.distinct(ORDER_DETAILS)
         .groupBy(*_ORDER)
         .agg(
             F.count("*").alias("line_count"),
             F.bit_xor(F.xxhash64("product_id")).alias("products"),
-            F.bit_xor(F.xxhash64(F.struct("product_id", *MEASURES).cast("string"))).alias("measures"),
+            F.bit_xor(F.xxhash64(line)).alias("measures"),
         )
     )
     headers = CUSTOMER.identify(extracts.distinct(ORDERS)).select(

@@ -44,7 +44,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def refused_feed(table: TableSpec) -> TableSpec:
-    """Declare the quarantine of a table that is loaded from the feed: messages with a ``reason``."""
+    """Declare the quarantine of a table loaded from the feed: messages with a ``reason``."""
     return replace(
         PRODUCT_FEED.extended(Field("reason", TEXT)),
         name=quarantine_name(table),

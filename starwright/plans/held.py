@@ -1,7 +1,7 @@
 """Keeping order lines that fail a lookup until they can be loaded.
 
-A later extract need not repeat a line, nor its order, product or shipper. So a line is held together
-with those three rows, and they fill in for whatever the extracts of a later run lack.
+A later extract need not repeat a line, nor its order, product or shipper. So a line is held
+together with those three rows, and they fill in for whatever the extracts of a later run lack.
 """
 
 from __future__ import annotations

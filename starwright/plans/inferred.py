@@ -124,7 +124,7 @@ def _placeholders(
     dimension: Dimension, waiting: DataFrame, warehouse: Warehouse, scratch: Scratch
 ) -> DataFrame:
     key, member = dimension.key, dimension.member
-    # A stored fact may hold a key that its dimension lacks, and must not come to name a placeholder.
+    # A stored fact may hold a key that its dimension lacks, which no placeholder must get.
     in_use = warehouse.table(dimension.spec).select(key).union(warehouse.facts.select(key))
     missing = waiting.where(F.isnull(key)).select(member).distinct()
     rows = assign_keys(missing, key, [member], scratch, after=highest_key(in_use, key))

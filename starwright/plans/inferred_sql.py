@@ -26,7 +26,8 @@ extended_{each}s AS (
 _REPORTS = union_all(
     f"""SELECT 'dw_{each}s' AS table_name, member::VARCHAR AS member_id, member_key,
                {each}_key IS NOT NULL AS completed, coalesce({name}, 'Unknown') AS member_name,
-               (SELECT count(*) FROM facts f WHERE is_new AND f.{each}_key = member_key) AS fact_rows
+               (SELECT count(*) FROM facts f WHERE is_new AND f.{each}_key = member_key)
+                   AS fact_rows
         FROM missing_{each}s LEFT JOIN {each}s ON {member} = member"""
     for each, (member, name) in _MEMBERS.items()
 )

@@ -79,10 +79,11 @@ def dropped_lines_retry(
     extracts, standing = open_extracts(spark, location), open_warehouse(spark, location)
     store = Store(spark, output)
     with Scratch(spark) as scratch:
+        loads = load_dimensions(spark, extracts, scratch, standing)
         _, written = run_together(
             spark,
             lambda: hold_dropped_lines(extracts, standing, store),
-            lambda: _write_all(load_dimensions(spark, extracts, scratch, standing), standing, store),
+            lambda: _write_all(loads, standing, store),
         )
     store.publish(chain(*written))
     return retry_held_lines(extracts, standing.with_drafts(each.table for each in written), store)

@@ -11,7 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import FIRST_DAY, LAST_DAY, UNDATED, key_month, key_of, month_partition
+from starwright.functions.dates import (
+    FIRST_DAY,
+    LAST_DAY,
+    UNDATED,
+    key_month,
+    key_of,
+    month_partition,
+)
 from starwright.functions.money import sum_amount, sum_units
 from starwright.plans.facts import load_facts
 from starwright.plans.maintenance import reload_period
@@ -76,6 +83,7 @@ def sales_summary_refresh(
 
     # Inside a struct, nulls match.
     group, figures = F.struct(*_GROUP).alias("group"), F.struct(*final.drop(*_GROUP).columns)
-    compared = final.select("*", group).join(first.select(group, figures.alias("first")), "group", "left")
+    first = first.select(group, figures.alias("first"))
+    compared = final.select("*", group).join(first, "group", "left")
     status = F.when(F.isnull("first"), "new").when(F.col("first") == figures, "same")
     return compared.select(*final.columns, status.otherwise("changed").alias("status"))

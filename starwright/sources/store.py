@@ -235,12 +235,16 @@ class Store:
 
     def _last_listing(self) -> int:
         """Listings are numbered from 1 without gaps, so a few probes find the last of many."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(self._listing(number))
+
         limit = 1
-        while self._folder.has(self._listing(limit)):
+        while not is_missing(limit):
             limit *= 2
         known = limit // 2
         unprobed = range(known + 1, limit)
-        return known + bisect_left(unprobed, True, key=lambda n: not self._folder.has(self._listing(n)))
+        return known + bisect_left(unprobed, True, key=is_missing)
 
 
 def partitions_of(rows: DataFrame, spec: TableSpec) -> frozenset[int]:

@@ -140,7 +140,7 @@ def _upsert_products(
 
 
 def _effective(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The changes that are for a new product, or ``newer`` or ``older`` than all that it has had."""
+    """The changes for a new product, and those ``newer`` or ``older`` than all it has had."""
     seen = stored.groupBy("product_id").agg(
         F.struct(F.min("first_version").alias("first"), F.max("last_version").alias("last"))
     )
@@ -159,7 +159,8 @@ def _apply_changes(stored: DataFrame, changes: DataFrame, extracts: Extracts) ->
     packed = changes.select("product_id", F.struct("*").alias("change"))
     joined = lookup(stored, packed, "product_id").withColumn("old", F.struct(*_WIDE)).drop(*_WIDE)
     # Pictures are attached only now, so that they are never copied onto the changes.
-    joined = PRODUCT.complete(joined.select("*", "change.source_db", "change.category_id"), extracts)
+    joined = joined.select("*", "change.source_db", "change.category_id")
+    joined = PRODUCT.complete(joined, extracts)
     updates = {
         name: F.when(change[flag], change[name]).otherwise(F.col(name))
         for names, flag in ((_FROM_LAST, "newer"), (_FROM_FIRST, "older"))

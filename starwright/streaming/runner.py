@@ -33,8 +33,8 @@ class Pace:
     """How many landed files make a batch, and how often to look for more.
 
     Without an ``interval`` such as ``"1 minute"``, a job takes in what has landed and stops. Spark
-    remembers the names of files for ``file_memory``, and skips a file that lands with a modification
-    time further than that behind the newest.
+    remembers the names of files for ``file_memory``, and skips a file that lands with a
+    modification time further than that behind the newest.
     """
 
     files_per_batch: int = 1000

@@ -153,7 +153,8 @@ CUSTOMERS = table(
 
 
 def test_spellings_of_a_code_within_one_source_are_a_repeated_key(run):
-    assert run("check_merge_keys", src_customers=CUSTOMERS) == {("src_customers", "a", "AB", 3, 2): 1}
+    found = run("check_merge_keys", src_customers=CUSTOMERS)
+    assert found == {("src_customers", "a", "AB", 3, 2): 1}
 
 
 def test_the_profile_tells_null_from_blank(run):
@@ -169,7 +170,8 @@ def test_only_the_lowest_spelling_conflicts_and_null_differs_from_empty(run):
 
 
 def test_a_match_is_unchanged_only_if_every_stored_row_has_the_name(run):
-    stored = table("customer_key customer_id company_name", (7, "ab   ", "Inn"), (4, "AB   ", "Inn"))
+    columns = "customer_key customer_id company_name"
+    stored = table(columns, (7, "ab   ", "Inn"), (4, "AB   ", "Inn"))
     assert set(run("merge_match_split", src_customers=CUSTOMERS, dw_customers=stored)) == {
         ("a", "AB", 2, 4, "unchanged"),
         ("a", "ab ", 2, 4, "update"),
@@ -205,7 +207,8 @@ SALES = {
 
 
 def test_two_orders_of_a_day_collide_whatever_their_time(run):
-    assert run("check_fact_merge_keys", **SALES) == {("a", 7, "AB", date(2024, 5, 1), 2, 1, 2, 5): 1}
+    found = run("check_fact_merge_keys", **SALES)
+    assert found == {("a", 7, "AB", date(2024, 5, 1), 2, 1, 2, 5): 1}
 
 
 def test_orders_are_compared_by_header_and_then_by_lines(run):
@@ -226,7 +229,8 @@ def test_the_union_counts_sources_and_not_deliveries(run):
 
 
 def test_daily_totals_count_one_line_per_product_customer_and_day(run):
-    facts = table("order_date_key total_price", (20240501, 20), (20240502, 11), (0, None), (None, 5))
+    columns = "order_date_key total_price"
+    facts = table(columns, (20240501, 20), (20240502, 11), (0, None), (None, 5))
     assert set(run("reconcile_daily_totals", **SALES, dw_order_facts=facts)) == {
         (20240501, 1, 20, 1, 20, "equal"),
         (20240502, 1, 10, 1, 11, "different"),
@@ -249,7 +253,8 @@ def test_products_drift_from_their_first_source(run):
 
 def test_a_fact_whose_source_line_is_gone_has_drifted_unless_its_day_is_not_covered(run):
     columns = "order_id product_key order_date_key quantity total_price"
-    facts = table(columns, (10, 1, 19970903, 2, 20), (8, 2, 19970903, 1, 10), (9, 2, 19970902, 1, 10))
+    stale, gone = (10, 1, 19970903, 2, 20), (8, 2, 19970903, 1, 10)
+    facts = table(columns, stale, gone, (9, 2, 19970902, 1, 10))
     shared = {"customer_key": 1, "supplier_key": 1, "required_date_key": 19970903, "discount": 0.1}
     shared |= {"unit_price": Decimal(10), "shipper_company": "Vans a", "shipper_phone": "1"}
     found = run(
@@ -289,7 +294,8 @@ def test_renumbered_orders_pair_one_to_one(run):
 
 def test_consolidation_follows_chains_and_counts_every_line_once(run):
     lines = [*RENUMBERING, *table(LINE, ("b", 1, 8, 3, 1), ("a", 99, 7, 10, 1))]
-    merged = run("order_consolidation", "header_count > 1", src_orders=RENUMBERING, src_order_details=lines)
+    tables = {"src_orders": RENUMBERING, "src_order_details": lines}
+    merged = run("order_consolidation", "header_count > 1", **tables)
     assert set(merged) == {
         ("a", 1, "AB", may(1), 2, 2, 13, 10),
         ("a", 11, "AB", may(2), 2, 1, 20, 20),

@@ -122,7 +122,8 @@ def test_quarantined_facts_stay_once_through_later_jobs_in_place(spark, site):
 
     maintenance.fact_constrained_rewrite(spark, site, site.warehouse)
     removed = quarantine()
-    assert sum(row.row_count for row in quarantine_summary(spark, site).collect()) == removed.count()
+    summary = quarantine_summary(spark, site).collect()
+    assert sum(row.row_count for row in summary) == removed.count()
     for _ in range(2):
         maintenance.fact_period_reload(spark, site, site.warehouse)
     assert removed.count() < quarantine().count() == quarantine().distinct().count()
@@ -138,7 +139,8 @@ def test_a_merge_reads_only_the_months_that_its_lines_reach(spark, site, odd_row
     assert read and all("/part=202402/" in path for path in read)
 
     exported, _ = open_warehouse(spark, sources).split_facts({202402})
-    assert "GreaterThanOrEqual(order_date_key,20240200)" in exported._jdf.queryExecution().toString()
+    plan = exported._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(order_date_key,20240200)" in plan
 
 
 def test_publishing_one_dimension_leaves_the_rest_of_an_export_readable(spark, odd_rows, tmp_path):

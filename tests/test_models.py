@@ -295,7 +295,9 @@ def test_a_crowded_phone_hides_no_typo_and_makes_no_block(spark, tmp_path):
 def test_the_forecast_goes_on_from_a_history_that_ended_long_ago(spark, tmp_path):
     days = [date(2022, 1, 1) + timedelta(age) for age in range(70)]
     contents = {
-        "dw_order_facts": [{"product_key": 1, "order_date_key": key_of(d), "quantity": 5} for d in days],
+        "dw_order_facts": [
+            {"product_key": 1, "order_date_key": key_of(day), "quantity": 5} for day in days
+        ],
         "dw_products": [{"product_key": 1, "category_name": "Tea"}],
     }
     forecasts = category_demand_forecast(spark, write_tables(tmp_path, contents)).collect()

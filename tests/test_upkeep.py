@@ -31,7 +31,7 @@ def test_options_apply_to_the_build_and_to_later_refreshes(spark, tmp_path):
         return write_tables(tmp_path / name, tables)
 
     warehouse = str(tmp_path / "warehouse")
-    options = ["--calendar", "1960-01-01", "2000-01-01", "--first", "b", "--shipped", "--discounted"]
+    options = "--calendar 1960-01-01 2000-01-01 --first b --shipped --discounted".split()
     assert main(["build", extract("first", 1965), warehouse, *options]) == 0
     warehouse_refresh(spark, extract("second", 1966), warehouse, warehouse)
     store = Store(spark, warehouse)
@@ -39,7 +39,8 @@ def test_options_apply_to_the_build_and_to_later_refreshes(spark, tmp_path):
         (1965, 19970903, 81),
         (1966, 19970903, 81),
     ]
-    assert rows(store, "dim_products", "product_id", "product_name", "unit_price")[0] == (1, "Tea", 20)
+    products = rows(store, "dim_products", "product_id", "product_name", "unit_price")
+    assert products[0] == (1, "Tea", 20)
 
 
 def test_contradictory_options_are_refused(spark, empty_location):
@@ -88,9 +89,13 @@ def test_a_late_change_splits_a_version_and_a_replay_writes_nothing(spark, tmp_p
 
 def test_a_placeholder_stays_open_until_its_member_arrives(spark, tmp_path):
     sales = [sale("a", 1, customer_id="new")]
-    tables, output = SOURCES | {"src_orders": sales, "src_order_details": sales}, str(tmp_path / "dw")
+    tables = SOURCES | {"src_orders": sales, "src_order_details": sales}
+    output = str(tmp_path / "warehouse")
     first = fact_inferred_members(spark, write_tables(tmp_path / "first", tables), output)
-    known = [("dw_products", "1", 1, True, "Green Tea", 1), ("dw_suppliers", "1", 1, True, "Mill", 1)]
+    known = [
+        ("dw_products", "1", 1, True, "Green Tea", 1),
+        ("dw_suppliers", "1", 1, True, "Mill", 1),
+    ]
     assert sorted(first.collect()) == [("dw_customers", "NEW", 1, False, "Unknown", 1), *known]
 
     tables["src_customers"] = [{"source_db": "a", "customer_id": "New", "company_name": "Shop"}]
