@@ -40,7 +40,7 @@ def upsert(
     arrived = batch.select(*key)
     matched = _stored_near(store, spec, batch).join(arrived.distinct(), key, "semi")
     with Scratch(store.spark) as scratch:
-        before = scratch.keep(matched)
+        before = scratch.keep(matched.select(*spec.columns))
         after = bind_by_name(combine(batch.unionByName(before)), spec)
         different = scratch.keep(after.subtract(before))
         rewritten = partitions_of(before.join(different, key, "semi"), spec)

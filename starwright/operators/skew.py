@@ -34,18 +34,24 @@ class KeyProfile:
         """Each hot key with the number of ``_pieces`` to split it into; ``None`` if none is hot."""
         name, all_pieces = self._names[tuple(keys)], _PIECES_PER_PARTITION * self._partitions
         sampled = max(self._counts["count"].to_pylist(), default=0)
-        own = self._counts.filter(self._counts[name].is_valid())
+        own = self._counts.filter(self._counts[name])
         needed = [math.ceil(count * all_pieces / sampled) for count in own["count"].to_pylist()]
         pieces = pa.array([number for number in needed if number > 1], pa.int32())
         if not len(pieces):
             return None
-        hot = pa.table([*own[name][: len(pieces)].flatten(), pieces], [*keys, "_pieces"])
-        return self._rows.sparkSession.createDataFrame(hot)
+        hot = {key: own[f"{name} {key}"][: len(pieces)] for key in keys}
+        return self._rows.sparkSession.createDataFrame(pa.table({**hot, "_pieces": pieces}))
 
     @cached_property
     def _counts(self) -> pa.Table:
-        """The size of the sample, and the most frequent keys in it."""
+        """The size of the sample, and the most frequent keys in it with a flag for their set."""
         names = list(self._names.values())
+        flags = (F.isnotnull(name).alias(name) for name in names)
+        values = (
+            F.col(name)[key].alias(f"{name} {key}")
+            for keys, name in self._names.items()
+            for key in keys
+        )
         share = self._partitions * _PROFILED_BYTES / max(estimated_bytes(self._rows), 1)
         return (
             self._rows.select(*(F.struct(*keys).alias(name) for keys, name in self._names.items()))
@@ -54,6 +60,7 @@ class KeyProfile:
             .count()
             .orderBy(F.desc("count"))
             .limit(len(names) * _PIECES_PER_PARTITION * self._partitions + 1)
+            .select("count", *flags, *values)
             .toArrow()
         )
 
