@@ -47,8 +47,13 @@ RULES = (
     Rule("letters", "n_letters < 0.75 * word_chars", "n_letters >= 0.9 * word_chars"),
     Rule("capitals", "n_capitals > 0.4 * n_letters", "n_capitals <= 0.1 * n_letters"),
     Rule("plain_words", "n_plain_words < 0.7 * n_words", "n_plain_words >= 0.85 * n_words"),
-    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines >= 3"),
-    Rule("repeated_phrases", "n_repeat_words > 0.3 * n_words", "n_repeat_words <= 0.1 * n_words"),
+    # One sentence said twice, as a header and a footer, is no sign of junk even in a short text.
+    Rule("repeated_lines", "n_dup_lines > 1 + 0.3 * n_lines", "n_dup_lines = 0 AND n_lines >= 3"),
+    Rule(
+        "repeated_phrases",
+        "n_repeat_words > 30 + 0.3 * n_words",
+        "n_repeat_words <= 0.1 * n_words",
+    ),
     Rule(
         "vocabulary",
         "n_distinct_words < 0.8 * pow(n_words, 0.8)",

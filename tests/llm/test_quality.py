@@ -49,6 +49,7 @@ def test_one_failed_rule_does_not_reject_but_several_do(spark):
     # The junk is corrupted on purpose for the test.
     docs = [(n, prose(n, 120)) for n in range(40)]
     docs += [(50, prose(50, 120).upper()), (51, prose(51, 120).replace(" ", "### "))]
+    docs += [(52, "\n".join([prose(52, 12), prose(53, 40, 40), prose(52, 12)]))]
     verdicts = {row.doc_id: row for row in score_quality(frame(spark, docs)).collect()}
     assert JUNK in verdicts[50].votes
     assert [doc_id for doc_id, row in verdicts.items() if not row.kept] == [51]
