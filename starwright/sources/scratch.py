@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -13,14 +15,17 @@ from starwright.errors import NoSharedFolder
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A path nobody has used yet, inside the folder that ``spark.checkpoint.dir`` names.
 
-    Only a session on a single machine may leave that unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that unset; it then gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starwright-"))
+        own_folder = tempfile.mkdtemp(prefix="starwright-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/starwright/{label}-{uuid4().hex}"
 
