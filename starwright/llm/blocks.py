@@ -3,7 +3,8 @@
 A Spark row per shingle would shuffle many times the corpus. Instead documents are stored in blocks
 of a few megabytes, and each block sends its distinct keys to hash buckets as packed arrays. A
 bucket answers entry by entry, and the answers are grouped back to their block. However frequent a
-key is, it costs one entry per block.
+key is, it costs one entry per block. Buckets grow in number with the corpus, not in size, so on
+many terabytes the arrays get short and the cost approaches that of a row per entry.
 """
 
 from __future__ import annotations

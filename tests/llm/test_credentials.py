@@ -34,7 +34,7 @@ TRICKY = [
 
 def brute_force(doc_id, text):
     spans = sorted(
-        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
         for place, (kind, pattern, group, length) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
