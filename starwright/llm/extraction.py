@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.arrays import changes, offsets_of, owners
 from starwright.llm.frames import isolated, stored
-from starwright.llm.markup import FURNITURE, MAIN, Block, blocks_of
+from starwright.llm.markup import ARTICLE, FURNITURE, MAIN, PLAIN, Block, blocks_of
 from starwright.llm.suffixes import suffix_array
 from starwright.llm.texts import bounded_batches, dense_ids, spaced_words
 from starwright.operators.lookup import lookup
@@ -88,10 +88,12 @@ def main_texts(htmls: list[str], template: Template) -> Iterator[tuple[str, int,
     for blocks in parsed:
         roles = np.array([block.role for block in blocks])
         sizes = np.array([len(block.text) for block in blocks])
-        main = roles == MAIN
+        article = roles == ARTICLE
+        if MAIN in roles:
+            roles[roles == PLAIN] = FURNITURE
         repeated = _boilerplate(spreads[blocks], sizes, roles, len(distinct), template)
         links = np.array([block.linked for block in blocks], bool)
-        declared = ~repeated & (~main if main.any() else (roles == FURNITURE) | links)
+        declared = ~repeated & (~article if article.any() else (roles == FURNITURE) | links)
         text = "\n".join(block.text for block in compress(blocks, ~(repeated | declared)))
         yield text, int(repeated.sum()), int(declared.sum())
 
@@ -100,10 +102,10 @@ def _boilerplate(
     spread: np.ndarray, sizes: np.ndarray, roles: np.ndarray, n_pages: int, template: Template
 ) -> np.ndarray:
     """Mark the blocks of one page that go because other pages hold them too."""
-    main = roles == MAIN
-    if main.any():
-        inside = main & (spread >= max(template.article_pages, template.article_share * n_pages))
-        return ~main & (spread > 1) | inside & (2 * sizes[inside].sum() < sizes[main].sum())
+    article = roles == ARTICLE
+    if article.any():
+        inside = article & (spread >= max(template.article_pages, template.article_share * n_pages))
+        return ~article & (spread > 1) | inside & (2 * sizes[inside].sum() < sizes[article].sum())
     repeated = spread >= max(2, template.share * n_pages)
     own = ~repeated & (roles != FURNITURE)
     if own.any():

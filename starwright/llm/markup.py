@@ -35,7 +35,7 @@ _FURNITURE_WORDS = set(
 )
 _LAYOUT_WORDS = {"has", "no", "with", "without"}
 
-PLAIN, MAIN, MAIN_HEADER, FURNITURE = range(4)
+PLAIN, MAIN, ARTICLE, ARTICLE_HEADER, FURNITURE = range(5)
 
 
 class Block(NamedTuple):
@@ -54,7 +54,7 @@ def blocks_of(html: str) -> list[Block]:
 
     def end_block() -> None:
         if text := " ".join("".join(parts).split()):
-            role = FURNITURE if opened[-1][1] == MAIN_HEADER else opened[-1][1]
+            role = FURNITURE if opened[-1][1] == ARTICLE_HEADER else opened[-1][1]
             blocks.append(Block(" ".join(tags), text, role, in_link == {True}))
             tags.clear()
         parts.clear()
@@ -100,8 +100,8 @@ def _decoded(text: str) -> str:
 def _role(name: str, attributes: str, around: int) -> int:
     if around == FURNITURE:
         return FURNITURE
-    if name == "header" and around == MAIN:
-        return MAIN_HEADER
+    if name == "header" and around == ARTICLE:
+        return ARTICLE_HEADER
     words = set()
     if attributes and name not in ("html", "body"):
         attributes = attributes.lower()
@@ -112,5 +112,6 @@ def _role(name: str, attributes: str, around: int) -> int:
             return FURNITURE
     if name in _FURNITURE_ELEMENTS or words & _FURNITURE_WORDS and name not in _INLINE:
         return FURNITURE
-    is_title = around == MAIN_HEADER and name in _HEADINGS
-    return MAIN if is_title or name in ("article", "main") else around
+    if name == "article" or around == ARTICLE_HEADER and name in _HEADINGS:
+        return ARTICLE
+    return MAIN if around == PLAIN and (name == "main" or 'role="main"' in attributes) else around

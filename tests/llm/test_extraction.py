@@ -42,11 +42,13 @@ def texts_of(*htmls: str) -> list[str]:
         ("<ul><li><a>Home</a> | <li><a>News</a></ul><p>see <a>this</a>", "see this"),
         ('<div class="has-sidebar"><p>body</p><div id="cookie-notice">ok</div></div>', "body"),
         ("x<article><header><h1>Title</h1>by me</header><p>body</article>y", "Title\nbody"),
+        ("top<main><p>body<p><a>Read on</a></main>end", "body"),
+        ("<main><article>body</article><div>a reader says</div></main>", "body"),
         ("<p>shown<p hidden>not shown", "shown"),
         ('<main><p>body<div class="comments"><article>first!</article></div></main>', "body"),
         (f"&#{'9' * 5000};", "�"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_lone_page_is_cleaned_by_its_markup(html, text):
     assert texts_of(html) == [text]
