@@ -41,25 +41,6 @@ class Vocabulary:
     leftmost: np.ndarray
     rightmost: np.ndarray
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str | None = None) -> Vocabulary:
-        """Read a lossless model: one with byte fallback that does not normalise its input.
-
-        ``path`` is on any file system Spark can reach; the default is in ``TOKENIZER_DIR``.
-        """
-        path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-        folder, _, name = path.rpartition("/")
-        model = SentencePieceProcessor(model_proto=Folder(spark, folder or ".").read_bytes(name))
-        byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not model.is_byte(byte_ids[0]) or model.normalize(" Ａ  ﬁ\n") != "▁▁Ａ▁▁ﬁ\n":
-            raise ValueError("the model must have byte fallback and must not normalise text")
-        special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        ids = range(len(model))
-        pieces = [None if any(test(n) for test in special) else model.id_to_piece(n) for n in ids]
-        scores = [model.get_score(n) for n in ids]
-        # The scores of a BPE model are ranks, and those of a unigram model log-probabilities.
-        return cls.of(pieces, scores, byte_ids, bpe=all(score.is_integer() for score in scores))
-
     @classmethod
     def of(
         cls, pieces: list[str | None], scores: list[float], byte_ids: list[int], bpe: bool
@@ -147,5 +128,24 @@ class Vocabulary:
         return merged
 
 
+def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
+    """Read a lossless model: one with byte fallback that does not normalise its input.
+
+    ``path`` is on any file system Spark can reach; the default is in ``TOKENIZER_DIR``.
+    """
+    path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
+    folder, _, name = path.rpartition("/")
+    model = SentencePieceProcessor(model_proto=Folder(spark, folder or ".").read_bytes(name))
+    byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+    if not model.is_byte(byte_ids[0]) or model.normalize(" Ａ  ﬁ\n") != "▁▁Ａ▁▁ﬁ\n":
+        raise ValueError("the model must have byte fallback and must not normalise text")
+    special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+    ids = range(len(model))
+    pieces = [None if any(test(n) for test in special) else model.id_to_piece(n) for n in ids]
+    scores = [model.get_score(n) for n in ids]
+    # The scores of a BPE model are ranks, and those of a unigram model log-probabilities.
+    return Vocabulary.of(pieces, scores, byte_ids, bpe=all(score.is_integer() for score in scores))
+
+
 def _slots(pairs: np.ndarray) -> np.ndarray:
     return (mix(pairs) & np.uint64(_REMEMBERED_PAIRS - 1)).view(np.int64)

@@ -15,7 +15,7 @@ from starwright.llm.extraction import extract_text
 from starwright.llm.frames import texts_of
 from starwright.llm.jaccard import near_duplicate_groups
 from starwright.llm.lines import deduplicate_lines
-from starwright.llm.pieces import Vocabulary
+from starwright.llm.pieces import load_vocabulary
 from starwright.llm.quality import score_quality
 from starwright.llm.repeats import remove_repeats
 from starwright.llm.sharding import assign_shards, regular_tree, shard_of
@@ -76,7 +76,7 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, location: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    vocabulary = Vocabulary.load(spark)
+    vocabulary = load_vocabulary(spark)
     docs = texts_of(read_table(spark, location, "documents")).fillna({"text": ""})
     encoded = encode(docs.withColumn("digest", F.xxhash64("text")), vocabulary)
     return decode(encoded.withColumn("ids", F.col("token_ids")), vocabulary).select(

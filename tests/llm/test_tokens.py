@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from starwright.llm import queries
-from starwright.llm.pieces import DEFAULT_MODEL, Vocabulary
+from starwright.llm.pieces import DEFAULT_MODEL, Vocabulary, load_vocabulary
 from starwright.llm.tokens import decode, decode_ids, encode, encode_texts
 from tests.llm.corpus import ODD_DOCUMENTS, frame, given_rows, with_clashing_columns
 from tests.support import bag, given_tables
@@ -27,7 +27,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def vocabulary(spark):
-    return Vocabulary.load(spark)
+    return load_vocabulary(spark)
 
 
 @settings(deadline=None, max_examples=40)
