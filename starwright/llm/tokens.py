@@ -22,8 +22,8 @@ from starwright.llm.pieces import SPACE_MARK, Vocabulary
 from starwright.llm.suffixes import suffix_array
 from starwright.llm.texts import binary_column, bounded_batches, flat_bytes
 
-_BATCH_BYTES = 8 << 20
-_INDEXED_BYTES = 1 << 19
+_BATCH_BYTES = 3 << 20
+_INDEXED_BYTES = 1 << 18
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
