@@ -6,6 +6,7 @@ between finding each document's worst window and learning the label on that wind
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -118,38 +119,47 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit a model to texts that fit in memory. Without words it scores every text near 0."""
     rng = np.random.default_rng(seed)
     labelled = pa.record_batch({"text": texts, "toxic": toxic.astype(np.int8)})
-    batches = [
-        (Inputs.of(batch["text"]), batch["toxic"].to_numpy())
-        for batch in bounded_batches([labelled], _TRAINING_BATCH_BYTES)
-    ]
-    features, evidence = _feature_evidence(batches)
+
+    def batches() -> Iterator[tuple[Inputs, np.ndarray]]:
+        # Made anew for each pass, because the inputs are several times the size of the texts.
+        for batch in bounded_batches([labelled], _TRAINING_BATCH_BYTES):
+            if len((inputs := Inputs.of(batch["text"])).words):
+                yield inputs, batch["toxic"].to_numpy()
+
+    features, evidence = _feature_evidence(batches())
     embeddings = rng.normal(0, 0.02, (len(features) + 1, _N_EMBEDDED)).astype(np.float32)
     embeddings[:-1, 0], embeddings[-1] = evidence, 0
     model = ToxicityModel(features, embeddings, initial_weights(2 * _N_EMBEDDED, _N_HIDDEN, rng))
     model.weights["output_bias"] -= 3
-    batches = [(inputs, labels) for inputs, labels in batches if len(inputs.words)]
     optimiser = Adam(model.weights)
-    for done in range(_PASSES if batches else 0):
-        examples = [each for batch in batches for each in _worst_windows(model, *batch, done > 0)]
+    for done in range(_PASSES):
+        examples = [each for batch in batches() for each in _worst_windows(model, *batch, done > 0)]
+        if not examples:
+            break
         for chosen in rng.integers(len(examples), size=(_STEPS_PER_PASS, _TRAINED_WINDOWS)):
             _learn(model, optimiser, [examples[at] for at in chosen], _RATE / (1 + done), rng)
     return model
 
 
-def _feature_evidence(batches: list[tuple[Inputs, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _feature_evidence(
+    batches: Iterable[tuple[Inputs, np.ndarray]],
+) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent features, and the log-odds that each adds for toxicity, if beyond chance.
 
     Embeddings start from this, which shows the network the few words of a long text that matter.
     """
-    features, counts = np.zeros(0, np.uint64), np.zeros((2, 0))
+    features, counts = np.zeros(0, np.uint64), np.zeros((2, 0), np.int32)
     for inputs, labels in batches:
         rows, seen = inputs.features_per_text()
-        features, counts = np.append(features, seen), np.hstack((counts, [labels[rows], rows >= 0]))
-        numbers, examples = dense_ids(features)
-        features, counts = features[examples], np.array([np.bincount(numbers, c) for c in counts])
-    frequent = np.lexsort((features, -counts[1]))[:MAX_FEATURES]
-    frequent = frequent[counts[1, frequent] >= _MIN_DOCUMENTS]
-    frequent = frequent[np.argsort(features[frequent])]
+        distinct, numbers = np.unique(seen, return_inverse=True)
+        places = np.searchsorted(features, distinct)
+        new = places == np.searchsorted(features, distinct, side="right")
+        features = np.insert(features, places[new], distinct[new])
+        counts = np.insert(counts, places[new], 0, axis=1)
+        found = [np.bincount(numbers, labels[rows]), np.bincount(numbers)]
+        counts[:, np.searchsorted(features, distinct)] += np.array(found, np.int32)
+    frequent = np.flatnonzero(counts[1] >= _MIN_DOCUMENTS)
+    frequent = np.sort(frequent[np.argsort(-counts[1, frequent], kind="stable")[:MAX_FEATURES]])
     n_toxic, n_texts = counts[:, frequent]
     usual = (n_toxic.sum() + 1) / (n_texts.sum() + 2)
     own = (n_toxic + usual) / (n_texts + 1)
