@@ -19,7 +19,7 @@ from starwright.llm.pieces import load_vocabulary
 from starwright.llm.quality import score_quality
 from starwright.llm.repeats import remove_repeats
 from starwright.llm.sharding import assign_shards, regular_tree, shard_of
-from starwright.llm.tokens import decode, encode
+from starwright.llm.tokens import encode
 from starwright.llm.toxicity import fit_toxicity, score_toxicity
 
 N_SHARDS = 16
@@ -76,14 +76,9 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, location: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    vocabulary = load_vocabulary(spark)
     docs = texts_of(read_table(spark, location, "documents")).fillna({"text": ""})
-    encoded = encode(docs.withColumn("digest", F.xxhash64("text")), vocabulary)
-    return decode(encoded.withColumn("ids", F.col("token_ids")), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.col("ids").alias("token_ids"),
-        (F.xxhash64("text") == F.col("digest")).alias("round_trip"),
+    return encode(docs, load_vocabulary(spark), verify=True).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip"
     )
 
 

@@ -8,13 +8,14 @@ gives; the library itself only reads the model file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from starwright.llm.arrays import changes, offsets_of, ranges, sort_with_order
 from starwright.llm.frames import isolated
@@ -24,21 +25,29 @@ from starwright.llm.texts import binary_column, bounded_batches, flat_bytes
 
 _BATCH_BYTES = 3 << 20
 _INDEXED_BYTES = 1 << 18
+_TEXT = T.StructField("text", T.StringType())
+_TOKEN_IDS = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
+_ROUND_TRIP = T.StructField("round_trip", T.BooleanType())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Replace the column ``text`` by its ``token_ids``, without start or end marks.
 
     A null text gives null and an empty one no ids. Texts of any length are encoded whole, and each
-    row on its own. Other columns are kept, except one that is already called ``token_ids``.
+    row on its own. With ``verify`` the ids are decoded again, and a last column ``round_trip`` says
+    whether that gave the text back. Other columns are kept, unless they have one of those names.
     """
 
     def convert(batches, vocabulary: Vocabulary):
         for batch in bounded_batches(batches, _BATCH_BYTES):
-            yield batch, encode_texts(batch["text"], vocabulary)
+            columns = [encode_texts(batch["text"], vocabulary)]
+            if verify:
+                decoded = decode_ids(columns[0], vocabulary)
+                columns.append(pc.equal(decoded, batch["text"]).fill_null(True))
+            yield batch, columns
 
-    target = StructField("token_ids", ArrayType(IntegerType()))
-    return _converted(docs, "text", StringType(), target, convert, vocabulary)
+    targets = [_TOKEN_IDS, _ROUND_TRIP] if verify else [_TOKEN_IDS]
+    return _converted(docs, _TEXT, targets, convert, vocabulary)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,10 +60,9 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def convert(batches, vocabulary: Vocabulary):
         for batch in bounded_batches(batches, _BATCH_BYTES // 4, "token_ids", pc.list_value_length):
-            yield batch, decode_ids(batch["token_ids"], vocabulary)
+            yield batch, [decode_ids(batch["token_ids"], vocabulary)]
 
-    target = StructField("text", StringType())
-    return _converted(docs, "token_ids", ArrayType(IntegerType()), target, convert, vocabulary)
+    return _converted(docs, _TOKEN_IDS, [_TEXT], convert, vocabulary)
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -86,20 +94,28 @@ def decode_ids(token_ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
 
 
 def _converted(
-    docs: DataFrame, name: str, kind: DataType, target: StructField, convert, vocabulary: Vocabulary
+    docs: DataFrame,
+    source: T.StructField,
+    targets: list[T.StructField],
+    convert: Callable,
+    vocabulary: Vocabulary,
 ) -> DataFrame:
-    docs = docs.drop(target.name)
-    rows = isolated(docs, **{name: kind.simpleString()})
-    at = rows.columns.index(name)
+    """Put the first column that ``convert`` makes in place of ``source``, and the others last."""
+    names = [field.name for field in targets]
+    docs = docs.drop(*names)
+    rows = isolated(docs, **{source.name: source.dataType.simpleString()})
+    at, inner_names = rows.columns.index(source.name), rows.columns
     arrays = docs.sparkSession.sparkContext.broadcast(asdict(vocabulary))
 
+    def spliced(old: list, new: list) -> list:
+        return [*old[:at], new[0], *old[at + 1 :], *new[1:]]
+
     def each(batches):
-        for batch, column in convert(batches, Vocabulary(**arrays.value)):
-            yield batch.set_column(at, target.name, column)
+        for batch, columns in convert(batches, Vocabulary(**arrays.value)):
+            yield pa.record_batch(spliced(batch.columns, columns), spliced(inner_names, names))
 
-    schema = StructType([target if field.name == name else field for field in rows.schema])
-    names = [*docs.columns[:at], target.name, *docs.columns[at + 1 :]]
-    return rows.mapInArrow(each, schema).toDF(*names)
+    schema = T.StructType(spliced(rows.schema.fields, targets))
+    return rows.mapInArrow(each, schema).toDF(*spliced(docs.columns, names))
 
 
 def _edges(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary):
