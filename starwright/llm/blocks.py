@@ -64,17 +64,19 @@ class Blocks:
         return self.table.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(each, schema)
 
 
-def store_blocks(docs: DataFrame, block_bytes: int, scratch: Scratch) -> Blocks:
+def store_blocks(
+    docs: DataFrame, block_bytes: int, scratch: Scratch, measured: str = "text"
+) -> Blocks:
     """Pack documents where they are. Stored, the blocks are the same for every later task."""
 
     def pack(batches) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        for block, batch in enumerate(bounded_batches(batches, block_bytes), first):
+        for block, batch in enumerate(bounded_batches(batches, block_bytes, measured), first):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                 writer.write_batch(batch)
-            size, packed = len(flat_bytes(batch["text"])[0]), sink.getvalue().to_pybytes()
+            size, packed = len(flat_bytes(batch[measured])[0]), sink.getvalue().to_pybytes()
             yield pa.record_batch({"block": [block], "n_bytes": [size], "documents": [packed]})
 
     table = stored(docs.mapInArrow(pack, "block long, n_bytes long, documents binary"), scratch)

@@ -2,7 +2,8 @@
 
 A host's pages are turned into streams of tags and words and concatenated. A suffix array over that
 brings equal substrings together, and those that many distinct pages hold are the site's template.
-Blocks that it covers go; the unique runs between them are the text.
+Blocks that it covers go; the unique runs between them are the text. A large host has a suffix array
+for each group of its pages, and their counts are added up, so its size changes no result.
 
 Repetition cannot show a reader's comment or a rotating advert, nor anything on a host with a single
 page. So blocks that the markup itself sets apart from the content go as well.
@@ -11,42 +12,41 @@ page. So blocks that the markup itself sets apart from the content go as well.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import compress
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from starwright.llm.arrays import changes, offsets_of, owners
+from xxhash import xxh3_64_intdigest
+
+from starwright.llm.arrays import changes, mix, owners
+from starwright.llm.blocks import (
+    MESSAGES,
+    Blocks,
+    answers_in,
+    entries_in,
+    questions,
+    replies,
+    store_blocks,
+)
 from starwright.llm.frames import isolated, stored
-from starwright.llm.markup import ARTICLE, FURNITURE, MAIN, PLAIN, Block, blocks_of
-from starwright.llm.suffixes import suffix_array
-from starwright.llm.texts import bounded_batches, dense_ids, spaced_words
+from starwright.llm.markup import blocks_of
+from starwright.llm.templates import OUTLINES, VERDICTS, Template, keys_in, outlines_of, verdicts_on
+from starwright.llm.texts import bounded_batches, dense_ids
 from starwright.operators.lookup import lookup
-from starwright.operators.skew import shuffle_partitions
+from starwright.operators.skew import estimated_bytes, shuffle_partitions
 from starwright.sources.scratch import Scratch
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
-_RESULT = "page_id long, url string, text string, n_repeated long, n_declared long"
-# A host with more HTML than this is dealt at random into groups, each of which shows its template.
+_BLOCK = pa.struct({"tags": "string", "text": "string", "role": "int32", "linked": "bool"})
+_PARSED = "page long, blocks array<struct<tags: string, text: string, role: int, linked: boolean>>"
+_SIGHTING = np.dtype([("key", "<u8"), ("pages", "<u4")])
+_COUNT = np.dtype("<u4")
+# A host with more HTML than this is dealt at random into groups.
 _GROUP_BYTES = 1 << 20
-
-
-@dataclass(frozen=True)
-class Template:
-    """Boilerplate is covered by runs of ``tokens`` that other pages of the host hold too.
-
-    Around a page's own text, one other page is enough. But articles get quoted, so amid that text
-    it takes a ``share`` of the pages. Within what the markup declares to be the article it takes
-    ``article_share`` and ``article_pages``, and the boilerplate must be the lesser part of it.
-    """
-
-    tokens: int = 6
-    share: float = 0.4
-    article_share: float = 0.8
-    article_pages: int = 4
+_BLOCK_BYTES, _KEY_BYTES_PER_BUCKET = 4 << 20, 16 << 20
 
 
 def extract_text(
@@ -63,91 +63,104 @@ def extract_text(
     pages = isolated(pages, page_id="long", url="string", html="string").select(
         "page_id", "url", "html", host.alias("host")
     )
+    with Scratch(spark) as own:
+        outlines = store_blocks(_outlines(pages, template, own), _BLOCK_BYTES, own, "substrings")
+        verdicts = stored(_verdicts(outlines, template), scratch or Scratch(spark))
+
+    # Parsing the pages again costs less than storing their words meanwhile.
+    texts = _parsed(pages).select("page_id", "url", "page", F.col("blocks.text").alias("texts"))
+    share = min(1.0, shuffle_partitions(spark) * _GROUP_BYTES / max(estimated_bytes(pages), 1))
+    judged = lookup(texts, verdicts, "page", profile=_parsed(pages.sample(share, seed=0)))
+    text = F.array_join(F.filter("texts", lambda _, at: F.col("kept")[at]), "\n")
+    return judged.select("page_id", "url", text.alias("text"), "n_repeated", "n_declared")
+
+
+def parse_pages(pages: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace ``html`` by its ``blocks`` and by ``page``, a hash of those and of the ``host``."""
+    blocks = [blocks_of(html or "") for html in pages["html"].to_pylist()]
+    digests = np.array([xxh3_64_intdigest(repr(own)) for own in blocks], np.uint64)
+    names = (digests + mix(pages["host"].to_numpy())).view(np.int64)
+    parsed = pages.drop_columns("html").append_column("page", pa.array(names))
+    return parsed.append_column("blocks", pa.array(blocks, pa.list_(_BLOCK)))
+
+
+def _parsed(pages: DataFrame, once_per_task: bool = False) -> DataFrame:
+    def parse(batches):
+        seen = set()
+        for parsed in map(parse_pages, bounded_batches(batches, _GROUP_BYTES, "html")):
+            if once_per_task:
+                rows = {page: row for row, page in enumerate(parsed["page"].to_pylist())}
+                parsed = parsed.take(pa.array([rows[page] for page in set(rows) - seen], "int64"))
+                seen.update(rows)
+            yield parsed
+
+    return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, {_PARSED}")
+
+
+def _outlines(pages: DataFrame, template: Template, scratch: Scratch) -> DataFrame:
+    """The outline of each distinct page. Its copies are thinned out before they meet in a group."""
     groups = F.ceil(F.sum(F.octet_length("html")) / _GROUP_BYTES).alias("groups")
-    large = pages.groupBy("host").agg(groups).where(F.col("groups") > 1)
-    pages = lookup(pages, stored(large, scratch or Scratch(spark)), "host")
-    group = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1)))
-    dealt = pages.select("page_id", "url", "html", F.xxhash64("host", group).alias("group"))
-
-    def extract(batches):
-        for rows in _groups(batches):
-            found = main_texts([row["html"] or "" for row in rows], template)
-            ids, urls = ([row[name] for row in rows] for name in ("page_id", "url"))
-            columns = [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), *zip(*found)]
-            yield pa.record_batch(columns, ["page_id", "url", "text", "n_repeated", "n_declared"])
-
-    dealt = dealt.repartition(shuffle_partitions(spark), "group")
-    return dealt.sortWithinPartitions("group", "page_id", "url").mapInArrow(extract, _RESULT)
-
-
-def main_texts(htmls: list[str], template: Template) -> Iterator[tuple[str, int, int]]:
-    """For each page of one host: its text, and the blocks dropped as repeated and as declared."""
-    parsed = [tuple(blocks_of(html)) for html in htmls]
-    distinct = list(dict.fromkeys(parsed))
-    spreads = dict(zip(distinct, _spreads(distinct, template.tokens)))
-    for blocks in parsed:
-        roles = np.array([block.role for block in blocks])
-        sizes = np.array([len(block.text) for block in blocks])
-        article = roles == ARTICLE
-        if MAIN in roles:
-            roles[roles == PLAIN] = FURNITURE
-        repeated = _boilerplate(spreads[blocks], sizes, roles, len(distinct), template)
-        links = np.array([block.linked for block in blocks], bool)
-        declared = ~repeated & (~article if article.any() else (roles == FURNITURE) | links)
-        text = "\n".join(block.text for block in compress(blocks, ~(repeated | declared)))
-        yield text, int(repeated.sum()), int(declared.sum())
-
-
-def _boilerplate(
-    spread: np.ndarray, sizes: np.ndarray, roles: np.ndarray, n_pages: int, template: Template
-) -> np.ndarray:
-    """Mark the blocks of one page that go because other pages hold them too."""
-    article = roles == ARTICLE
-    if article.any():
-        inside = article & (spread >= max(template.article_pages, template.article_share * n_pages))
-        return ~article & (spread > 1) | inside & (2 * sizes[inside].sum() < sizes[article].sum())
-    repeated = spread >= max(2, template.share * n_pages)
-    own = ~repeated & (roles != FURNITURE)
-    if own.any():
-        # The page's own text is as rare as the bulk of what is left, which may have a few copies.
-        copies = np.quantile(spread[own], 0.5, weights=sizes[own], method="inverted_cdf")
-        unique, places = np.flatnonzero(own & (spread <= copies)), np.arange(len(spread))
-        repeated |= (spread > copies) & ((places < unique[0]) | (places > unique[-1]))
-    return repeated
-
-
-def _spreads(pages: list[tuple[Block, ...]], width: int) -> list[np.ndarray]:
-    """Per block: on how many pages the substrings occur that cover four fifths of its words."""
-    streams = [part for blocks in pages for block in blocks for part in (block.tags, block.text)]
-    tokens = spaced_words(pa.array(streams, pa.large_string()))
-    first_blocks = offsets_of([len(blocks) for blocks in pages])
-    page_bounds = tokens.offsets[2 * first_blocks]
-    page_of = owners(np.diff(page_bounds))
-
-    suffixes, begins = suffix_array(dense_ids(tokens.hashes())[0], width)
-    substrings, on_page = np.cumsum(begins) - 1, page_of[suffixes]
-    within_page = suffixes + width <= page_bounds[on_page + 1]
-    n_pages = np.bincount(substrings, changes(substrings, on_page) & within_page)
-    starting = np.zeros(len(suffixes), np.int64)
-    starting[suffixes] = n_pages[substrings] * within_page
-    covering = starting.copy()
-    for shift in range(1, width):
-        np.maximum(covering[shift:], starting[:-shift], out=covering[shift:])
-
-    lengths = np.diff(tokens.offsets)
-    ascending = np.sort(owners(lengths) << 32 | covering) & 0xFFFFFFFF
-    return np.split(ascending[(tokens.offsets[:-1] + lengths // 5)[1::2]], first_blocks[1:-1])
-
-
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """The rows of each group. One that repeated rows have swollen comes in several parts."""
-    rows, size = [], 0
-    for batch in bounded_batches(batches, _GROUP_BYTES, "html"):
-        for row in batch.to_pylist():
-            if rows and (row["group"] != rows[0]["group"] or size > 4 * _GROUP_BYTES):
-                yield rows
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row["html"] or "") + 64
-    if rows:
-        yield rows
+    large = stored(pages.groupBy("host").agg(groups).where(F.col("groups") > 1), scratch)
+    sized = lookup(pages.select("host", "html"), large, "host").fillna({"groups": 1})
+    group = F.xxhash64("host", F.pmod("page", "groups"))
+    dealt = _parsed(sized, once_per_task=True).withColumn("group", group)
+    dealt = dealt.repartition(shuffle_partitions(pages.sparkSession), "group")
+
+    def outline(batches):
+        for rows in _distinct_by_group(batches):
+            yield from outlines_of(rows, rows["groups"][0].as_py() == 1, template).to_batches()
+
+    return dealt.sortWithinPartitions("group", "page").mapInArrow(outline, OUTLINES)
+
+
+def _distinct_by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The distinct pages of each group, from rows that are sorted by ``group`` and ``page``."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        last = None
+        for batch in filter(len, batches):
+            pages = batch["page"].to_numpy()
+            batch, last = batch.filter(changes(pages) & (pages != last)), pages[-1]
+            groups = batch["group"].to_numpy()
+            bounds = [*np.flatnonzero(changes(groups)), len(groups)]
+            yield from ((groups[start], batch[start:end]) for start, end in zip(bounds, bounds[1:]))
+
+    for _, own in groupby(pieces(), itemgetter(0)):
+        yield pa.Table.from_batches([piece for _, piece in own])
+
+
+def _verdicts(outlines: Blocks, template: Template) -> DataFrame:
+    """Count each substring's pages over its whole host, and judge every page by those counts."""
+    buckets = outlines.buckets(_KEY_BYTES_PER_BUCKET)
+
+    def ask(block: int, pages: pa.Table) -> pa.Table:
+        keys, bounds = keys_in(pages)
+        places = _by_key(keys)
+        starts = np.flatnonzero(changes(keys[places]))
+        on_new_page = changes(keys[places], owners(np.diff(bounds))[places])
+        entries = np.zeros(len(starts), _SIGHTING)
+        entries["key"] = keys[places[starts]]
+        entries["pages"] = np.add.reduceat(on_new_page, starts, dtype=np.int64)
+        return questions(block, entries["key"], entries, buckets)
+
+    def judge(block: int, pages: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, _ = keys_in(pages)
+        places, counts = _by_key(keys), np.zeros(len(keys), np.int64)
+        counts[places] = answers_in(answers, _COUNT)[np.cumsum(changes(keys[places])) - 1]
+        return verdicts_on(pages, counts, template)
+
+    counted = outlines.map(ask, MESSAGES).groupBy("bucket").applyInArrow(_tally, MESSAGES)
+    return outlines.meet(counted, judge, VERDICTS)
+
+
+def _by_key(keys: np.ndarray) -> np.ndarray:
+    """The positions of the keys other than 0, in the order of those keys."""
+    places = np.flatnonzero(keys)
+    return places[np.argsort(keys[places], kind="stable")]
+
+
+def _tally(messages: pa.Table) -> pa.Table:
+    entries = entries_in(messages, _SIGHTING)
+    numbers, _ = dense_ids(entries["key"].copy())
+    totals = np.bincount(numbers, entries["pages"]).astype(_COUNT)
+    return replies(messages, _SIGHTING, totals[numbers])

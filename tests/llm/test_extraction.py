@@ -5,13 +5,18 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starwright.llm import extraction, queries
-from starwright.llm.extraction import Template, extract_text, main_texts
+from starwright.llm.extraction import extract_text, parse_pages
+from starwright.llm.templates import Template, keys_in, outlines_of, verdicts_on
+from starwright.sources.scratch import checkpointed
 from tests.llm.corpus import given_rows, prose, with_clashing_columns
 from tests.support import bag, given_tables, largest_partition
 
@@ -27,7 +32,18 @@ def unlabelled_page(article: str, advert: int) -> str:
 
 
 def texts_of(*htmls: str) -> list[str]:
-    return [text for text, _, _ in main_texts(list(htmls), Template())]
+    """The texts of one host's pages, with the pages of each substring counted by brute force."""
+    parsed = parse_pages(pa.record_batch({"host": [1] * len(htmls), "html": list(htmls)}))
+    distinct = pa.table(parsed.take(np.unique(parsed["page"], return_index=True)[1]))
+    outlines = outlines_of(distinct, True, Template())
+    keys, bounds = keys_in(outlines)
+    n_pages = Counter(key for own in np.split(keys, bounds[1:-1]) for key in set(own) - {0})
+    verdicts = verdicts_on(outlines, np.array([n_pages[key] for key in keys]), Template())
+    kept = {row["page"]: row["kept"] for row in verdicts.to_pylist()}
+    return [
+        "\n".join(block["text"] for block in compress(row["blocks"], kept[row["page"]]))
+        for row in parsed.to_pylist()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -86,6 +102,31 @@ def test_a_hot_host_is_split_and_odd_rows_get_their_result(wide_cluster, monkeyp
     assert largest_partition(found) < len(pages) / 4
 
 
+@pytest.mark.parametrize("group_bytes", [300, 30_000])
+def test_splitting_a_host_changes_no_text(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(extraction, "_GROUP_BYTES", group_bytes)
+    notice = "Please support our work by becoming a member today."
+    stories = [prose(n + 1000, 30, 30) for n in range(200)]
+    # Each advert is on two pages, and the notice on just enough or just too few articles.
+    pages = [("plain", unlabelled_page(text, n // 2), text) for n, text in enumerate(stories)]
+    for n, text in enumerate(stories):
+        bare, noticed = (f"<article><p>{text}</p>{end}</article>" for end in ("", notice))
+        pages.append(("enough", noticed if n < 160 else bare, text))
+        pages.append(("few", noticed, f"{text}\n{notice}") if n < 159 else ("few", bare, text))
+    pages += [(host, f"{html}<!-- a copy -->", text) for host, html, text in pages[:250]]
+    rows = [(n, f"https://{host}.example/{n}", html) for n, (host, html, _) in enumerate(pages)]
+    found = extract_text(spark.createDataFrame(rows, PAGES)).select("page_id", "text")
+    assert sorted(found.collect()) == [(n, text) for n, (_, _, text) in enumerate(pages)]
+
+
+def test_copies_of_one_page_are_spread_over_tasks(wide_cluster):
+    stories = [prose(n if n % 2 else 0, 40) for n in range(600)]
+    pages = [(n, f"//example.org/{n}", unlabelled_page(text, 0)) for n, text in enumerate(stories)]
+    found = extract_text(checkpointed(wide_cluster.createDataFrame(pages, PAGES).repartition(8)))
+    assert dict(found.select("page_id", "text").collect()) == dict(enumerate(stories))
+    assert largest_partition(found) < len(pages) / 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).isEmpty()
 
