@@ -16,6 +16,7 @@ from starwright.operators.incremental import append_unseen, upsert
 from starwright.operators.lookup import narrow_to
 from starwright.operators.merge import first_per_key
 from starwright.operators.skew import estimated_bytes
+from starwright.options import BuildOptions
 from starwright.plans.dimensions import DIMENSIONS
 from starwright.plans.facts import FACT_MERGE, check_lines
 from starwright.plans.lines import LINE_ARCHIVE
@@ -68,6 +69,7 @@ def stream_fact_orders(
     Among the valid lines of a product, customer and day, the first source's lowest order supplies
     the fact and the last source's lowest order supplies its ``order_id``. A line that comes before
     its order or a member is quarantined, and tried again once the tables it looks up have changed.
+    The order of sources, shipped dates and totals follow the options of the warehouse.
     """
     store = stream_store(spark, output, "fact_orders")
     lines = read_stream(spark, location, ORDER_DETAILS, pace)
@@ -110,7 +112,7 @@ def _merge_lines(
             change_layout(store, _DAILY_FACTS, {_BY_DAY: True})
     return run_together(
         store.spark,
-        lambda: _upsert_facts(store, lines, extracts),
+        lambda: _upsert_facts(store, lines, extracts, dimensions.options),
         lambda: append_unseen(store, REFUSED_LINES, lines.where(F.isnotnull("reason"))),
     )
 
@@ -135,7 +137,8 @@ def _retry_early_lines(store: Store, extracts: Extracts, dimensions: Warehouse)
         staying = store.read(REFUSED_LINES.name, months).join(moved_on, list(LINE_KEY), "anti")
         refused = moved_on.where(F.isnotnull("reason")).select(staying.columns).union(staying)
         quarantine = store.write(REFUSED_LINES, refused, replacing=months)
-        store.publish([_upsert_facts(store, moved_on, extracts), quarantine], notes)
+        facts = _upsert_facts(store, moved_on, extracts, dimensions.options)
+        store.publish([facts, quarantine], notes)
 
 
 def _with_reason(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
@@ -143,25 +146,31 @@ def _with_reason(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) ->
     for spec in (ORDERS, PRODUCTS):
         needed = narrow_to(extracts.table(spec), lines.select(*spec.primary_key))
         extracts = extracts.replacing(spec, needed)
-    checked = check_lines(resolve_lines(lines, extracts, dimensions), extracts)
+    checked = check_lines(resolve_lines(lines, extracts, dimensions), extracts, dimensions.options)
     return checked.withColumn("reason", F.coalesce("reason", "fault"))
 
 
-def _upsert_facts(store: Store, lines: DataFrame, extracts: Extracts) -> Draft:
-    source = F.col("source_db")
-    facts = with_details(lines.where(F.isnull("reason")), extracts).withColumns(
+def _upsert_facts(
+    store: Store, lines: DataFrame, extracts: Extracts, options: BuildOptions
+) -> Draft:
+    source, valid = F.col("source_db"), lines.where(F.isnull("reason"))
+    facts = with_details(valid, extracts, options.discounted_totals).withColumns(
         {"first_source": source, "first_order_id": F.col("order_id"), "last_source": source}
     )
     spec = _DAILY_FACTS if _BY_DAY in store.notes else STREAMED_FACTS
-    return upsert(store, spec, facts, _combine_facts)
+    return upsert(store, spec, facts, partial(_combine_facts, options=options))
 
 
-def _combine_facts(facts: DataFrame) -> DataFrame:
+def _combine_facts(facts: DataFrame, options: BuildOptions) -> DataFrame:
     """Reduce stored and arriving rows to one per triple; the order of reduction does not matter."""
+    first_load, last_load = (
+        replace(FACT_MERGE, sequence=(source,), first=options.first_sources).load_order()
+        for source in ("first_source", "last_source")
+    )
     # Inverting the bits reverses the order of the ids and, unlike negation, cannot overflow.
-    precedence = F.struct("last_source", F.bitwise_not("order_id"))
+    precedence = F.struct(last_load, F.bitwise_not("order_id"))
     latest = F.max_by(F.struct("last_source", "order_id"), precedence).alias("latest")
-    origin = F.struct("first_source", "first_order_id")
+    origin = F.struct(first_load, "first_order_id")
     first = first_per_key(facts, FACT_MERGE.keys, origin, latest)
     return first.withColumns({name: F.col("latest")[name] for name in ("last_source", "order_id")})
 

@@ -18,6 +18,7 @@ from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Site
 from starwright.sources.store import Store
 from starwright.sources.warehouse import open_warehouse
+from starwright.streaming.order_lines import stream_fact_orders
 from starwright.tables import FACT_ORDERS, PRODUCT_FEED
 from tests.support import assert_same_rows, write_tables
 from tests.test_build import SOURCES, rows, sale
@@ -43,6 +44,18 @@ def test_options_apply_to_the_build_and_to_later_refreshes(spark, tmp_path):
     assert products[0] == (1, "Tea", 20)
 
 
+def test_a_stream_books_the_facts_that_a_build_with_options_does(spark, tmp_path):
+    sales = [sale("a", 1), sale("b", 101, quantity=9)]
+    tables = SOURCES | {"src_orders": sales, "src_order_details": sales}
+    extracts, warehouse = write_tables(tmp_path / "extracts", tables), str(tmp_path / "warehouse")
+    options = BuildOptions(first_sources=("b",), shipped_dates=True, discounted_totals=True)
+    warehouse_build(spark, extracts, warehouse, options)
+    facts = stream_fact_orders(spark, Site(extracts, warehouse))
+    booked = facts.select("order_id", "shipped_date_key", "total_price")
+    assert booked.collect() == [(1, 19970903, 81)]
+    assert_same_rows(facts, Store(spark, warehouse).read("fact_orders"))
+
+
 def test_contradictory_options_are_refused(spark, empty_location):
     with pytest.raises(InvalidOptions, match="not before"):
         BuildOptions(date(2000, 1, 1), date(2000, 1, 1))
