@@ -70,24 +70,24 @@ def calendar_key(moment: ColumnOrName, first: date = FIRST_DAY, last: date = LAS
     return F.when(is_midnight & day.between(first, last), date_key(day))
 
 
-def in_calendar_range(key: ColumnOrName) -> Column:
+def in_calendar_range(key: ColumnOrName, first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
     """Whether a key lies between the calendar's first and last. Parquet scans can apply this."""
-    return as_column(key).between(key_of(FIRST_DAY), key_of(LAST_DAY))
+    return as_column(key).between(key_of(first), key_of(last))
 
 
-def is_calendar_key(key: ColumnOrName) -> Column:
+def is_calendar_key(key: ColumnOrName, first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
     """Whether a yyyymmdd key names a day of the calendar, unlike 0 or 20230230."""
     year, month, day = key_year(key), key_month(key) % 100, as_column(key) % 100
     is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
     february = F.when(is_leap, 29).otherwise(28)
     days = F.when(month == 2, february).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    return in_calendar_range(key) & month.between(1, 12) & day.between(1, days)
+    return in_calendar_range(key, first, last) & month.between(1, 12) & day.between(1, days)
 
 
-def calendar_day(key: ColumnOrName) -> Column:
+def calendar_day(key: ColumnOrName, first: date = FIRST_DAY, last: date = LAST_DAY) -> Column:
     """The calendar day that a yyyymmdd key names, or null if there is none."""
     day = F.make_date(key_year(key), key_month(key) % 100, as_column(key) % 100)
-    return F.when(is_calendar_key(key), day)
+    return F.when(is_calendar_key(key, first, last), day)
 
 
 def key_year(key: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.dates import key_of
 from starwright.functions.money import sum_units
-from starwright.reports.star import dated, with_category, with_order_day
+from starwright.reports.star import dated_facts, with_category, with_order_day
 from starwright.sources.locations import Location
 from starwright.sources.scratch import checkpointed
 from starwright.sources.warehouse import open_warehouse
@@ -39,14 +39,14 @@ def category_demand_forecast(
     """
     warehouse = open_warehouse(spark, location)
     last_day = start + timedelta(days - 1)
-    facts = dated(warehouse.facts).where(F.col("order_date_key") <= key_of(last_day))
+    facts = dated_facts(warehouse).where(F.col("order_date_key") <= key_of(last_day))
     per_key = (
         with_category(facts, warehouse)
         .where(F.isnotnull("category_name"))
         .groupBy("category_name", "order_date_key")
         .agg(sum_units("quantity").alias("units"))
     )
-    daily = checkpointed(with_order_day(per_key))
+    daily = checkpointed(with_order_day(per_key, warehouse))
     daily = daily.select("category_name", "order_day", "units")
     history = daily.where(F.col("order_day") < start)
     # Days count back from the last one with facts. Those after it are not loaded yet, not empty.

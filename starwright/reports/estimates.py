@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import key_month
-from starwright.reports.star import dated, with_category
+from starwright.reports.star import dated_facts, with_category
 from starwright.schema import MONEY, TableSpec
 from starwright.sources.locations import Location
 from starwright.sources.store import Store
@@ -23,7 +23,7 @@ _EXACT_AS_DOUBLE = 10**11
 
 def monthly_customer_sketches(warehouse: Warehouse) -> DataFrame:
     """One sketch of the buyers per category and ``order_month``, with its exact ``fact_rows``."""
-    facts = dated(warehouse.facts.where(F.isnotnull("customer_key")))
+    facts = dated_facts(warehouse).where(F.isnotnull("customer_key"))
     return (
         with_category(facts, warehouse)
         .groupBy("category_name", key_month("order_date_key").alias("order_month"))

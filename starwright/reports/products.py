@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.lookup import lookup
 from starwright.operators.pairs import repeated_pairs
-from starwright.reports.star import dated
+from starwright.reports.star import dated_facts
 from starwright.sources.locations import Location
 from starwright.sources.scratch import Scratch, checkpointed
 from starwright.sources.warehouse import open_warehouse
@@ -31,7 +31,7 @@ def reorder_alerts(spark: SparkSession, location: Location) -> DataFrame:
         "supplier_key",
     )
     sales = (
-        dated(warehouse.facts)
+        dated_facts(warehouse)
         .groupBy("product_key")
         .agg(
             F.sum("quantity").alias("units_sold"),

@@ -19,7 +19,7 @@ from starwright.functions.money import (
     sum_units,
 )
 from starwright.operators.lookup import lookup
-from starwright.reports.star import dated, with_category, with_order_day
+from starwright.reports.star import dated_facts, with_category, with_order_day
 from starwright.sources.locations import Location
 from starwright.sources.warehouse import open_warehouse
 
@@ -36,7 +36,7 @@ def revenue_by_category_quarter(spark: SparkSession, location: Location) -> Data
     warehouse = open_warehouse(spark, location)
     breakdown = ("year", "quarter_label", "category_name")
     per_day = (
-        with_category(dated(warehouse.facts), warehouse)
+        with_category(dated_facts(warehouse), warehouse)
         .groupBy("order_date_key", "category_name")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -45,7 +45,7 @@ def revenue_by_category_quarter(spark: SparkSession, location: Location) -> Data
         )
     )
     totals = (
-        with_order_day(per_day)
+        with_order_day(per_day, warehouse)
         .withColumns(
             {"year": F.year("order_day"), "quarter_label": dates.quarter_label("order_day")}
         )
@@ -70,12 +70,13 @@ def weekly_revenue_by_country(spark: SparkSession, location: Location) -> DataFr
     countries = warehouse.customers.select("customer_key", "country")
     # Lines collapse into orders first, which is all that the two distinct counts need.
     orders = (
-        dated(warehouse.facts)
+        dated_facts(warehouse)
         .groupBy("order_id", "customer_key", "order_date_key")
         .agg(F.sum("total_price").alias("revenue"))
     )
+    orders = with_order_day(orders, warehouse)
     return (
-        lookup(with_order_day(orders), countries, "customer_key", profile=warehouse.facts)
+        lookup(orders, countries, "customer_key", profile=warehouse.facts)
         .groupBy(
             F.year("order_day").alias("year"),
             dates.week_of_year("order_day").alias("week_of_year"),
@@ -95,12 +96,13 @@ def daily_revenue_calendar(spark: SparkSession, location: Location) -> DataFrame
     Days without facts have 0. ``revenue_year_ago`` is that of the same weekday 52 weeks earlier,
     and null before the series is that old.
     """
+    warehouse = open_warehouse(spark, location)
     per_key = (
-        dated(open_warehouse(spark, location).facts)
+        dated_facts(warehouse)
         .groupBy("order_date_key")
         .agg(F.count("*").alias("fact_rows"), F.sum("total_price").alias("revenue"))
     )
-    daily = with_order_day(per_key)
+    daily = with_order_day(per_key, warehouse)
     series = daily.agg(F.min("order_day").alias("start"), F.max("order_day").alias("end")).select(
         "start", F.explode(F.sequence("start", "end")).alias("day")
     )
@@ -132,7 +134,7 @@ def top_products_per_category(spark: SparkSession, location: Location, top: int
     """Rank the best-selling products of each category and year; ties go to the lower key."""
     warehouse = open_warehouse(spark, location)
     yearly = (
-        dated(warehouse.facts)
+        dated_facts(warehouse)
         .groupBy("product_key", dates.key_year("order_date_key").alias("year"))
         .agg(sum_amount("total_price").alias("revenue"))
     )
@@ -154,7 +156,7 @@ def supplier_yearly_revenue(spark: SparkSession, location: Location) -> DataFram
     """
     warehouse = open_warehouse(spark, location)
     yearly = (
-        dated(warehouse.facts)
+        dated_facts(warehouse)
         .groupBy("supplier_key", dates.key_year("order_date_key").alias("year"))
         .agg(
             sum_amount(gross_total()).alias("gross"),
@@ -179,7 +181,7 @@ def customer_cohorts(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = open_warehouse(spark, location)
     monthly = (
-        dated(warehouse.facts)
+        dated_facts(warehouse)
         .groupBy("customer_key", dates.key_month("order_date_key").alias("month"))
         .agg(F.sum("total_price").alias("revenue"))
         .join(warehouse.customers.select("customer_key"), "customer_key")

@@ -12,13 +12,15 @@ from starwright.sources.store import Store
 from starwright.sources.warehouse import Warehouse, open_warehouse
 
 
-def dated(facts: DataFrame) -> DataFrame:
-    """The rows whose ``order_date_key`` names a day of the calendar."""
-    return facts.where(is_calendar_key("order_date_key"))
+def dated_facts(warehouse: Warehouse) -> DataFrame:
+    """The facts whose ``order_date_key`` names a day of the warehouse's own calendar."""
+    calendar = warehouse.options.calendar_days
+    return warehouse.facts.where(is_calendar_key("order_date_key", *calendar))
 
 
-def with_order_day(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("order_day", calendar_day("order_date_key"))
+def with_order_day(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    calendar = warehouse.options.calendar_days
+    return facts.withColumn("order_day", calendar_day("order_date_key", *calendar))
 
 
 def with_category(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -37,10 +39,10 @@ def flatten_star(warehouse: Warehouse) -> DataFrame:
     }
     for key, attributes in described.items():
         facts = lookup(facts, attributes, key, profile=warehouse.facts)
-    roles = ("order", "required", "shipped")
+    roles, calendar = ("order", "required", "shipped"), warehouse.options.calendar_days
     return facts.select(
         "order_id",
-        *(calendar_day(f"{role}_date_key").alias(f"{role}_day") for role in roles),
+        *(calendar_day(f"{role}_date_key", *calendar).alias(f"{role}_day") for role in roles),
         *(name for attributes in described.values() for name in attributes.columns[1:]),
         "shipper_company",
         "quantity",

@@ -14,6 +14,8 @@ from starwright.plans.build import warehouse_build
 from starwright.plans.catalog import publish_by_name
 from starwright.plans.inferred import fact_inferred_members
 from starwright.plans.refresh import warehouse_refresh
+from starwright.reports.revenue import revenue_by_category_quarter
+from starwright.reports.star import star_flat_export
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Site
 from starwright.sources.store import Store
@@ -24,7 +26,7 @@ from tests.support import assert_same_rows, write_tables
 from tests.test_build import SOURCES, rows, sale
 
 
-def test_options_apply_to_the_build_and_to_later_refreshes(spark, tmp_path):
+def test_options_apply_to_the_build_and_to_later_refreshes_and_reports(spark, tmp_path):
     def extract(name, year):
         old = {"order_date": datetime(year, 1, 1)}
         sales = [sale("a", year, **old), sale("b", year + 100, quantity=9, **old)]
@@ -43,6 +45,11 @@ def test_options_apply_to_the_build_and_to_later_refreshes(spark, tmp_path):
     products = rows(store, "dim_products", "product_id", "product_name", "unit_price")
     assert products[0] == (1, "Tea", 20)
 
+    yearly = revenue_by_category_quarter(spark, warehouse).where("level = 1")
+    assert sorted(yearly.select("year", "revenue").collect()) == [(1965, 81), (1966, 81)]
+    exported = star_flat_export(spark, warehouse).collect()
+    assert {row.order_day for row in exported} == {date(1965, 1, 1), date(1966, 1, 1)}
+
 
 def test_a_stream_books_the_facts_that_a_build_with_options_does(spark, tmp_path):
     sales = [sale("a", 1), sale("b", 101, quantity=9)]
