@@ -46,6 +46,8 @@ _SIGHTING = np.dtype([("key", "<u8"), ("pages", "<u4")])
 _COUNT = np.dtype("<u4")
 # A host with more HTML than this is dealt at random into groups.
 _GROUP_BYTES = 1 << 20
+# Pages with very many copies are looked for in this much input per shuffle partition.
+_PROFILED_BYTES = 1 << 16
 _BLOCK_BYTES, _KEY_BYTES_PER_BUCKET = 4 << 20, 16 << 20
 
 
@@ -69,7 +71,7 @@ def extract_text(
 
     # Parsing the pages again costs less than storing their words meanwhile.
     texts = _parsed(pages).select("page_id", "url", "page", F.col("blocks.text").alias("texts"))
-    share = min(1.0, shuffle_partitions(spark) * _GROUP_BYTES / max(estimated_bytes(pages), 1))
+    share = min(1.0, shuffle_partitions(spark) * _PROFILED_BYTES / max(estimated_bytes(pages), 1))
     judged = lookup(texts, verdicts, "page", profile=_parsed(pages.sample(share, seed=0)))
     text = F.array_join(F.filter("texts", lambda _, at: F.col("kept")[at]), "\n")
     return judged.select("page_id", "url", text.alias("text"), "n_repeated", "n_declared")

@@ -53,7 +53,7 @@ def blocks_of(html: str) -> list[Block]:
     opened, n_open = [("", PLAIN)], Counter()
 
     def end_block() -> None:
-        if text := " ".join("".join(parts).split()):
+        if text := _collapsed("".join(parts)):
             role = FURNITURE if opened[-1][1] == ARTICLE_HEADER else opened[-1][1]
             blocks.append(Block(" ".join(tags), text, role, in_link == {True}))
             tags.clear()
@@ -92,6 +92,11 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
+def _collapsed(text: str) -> str:
+    # Of all white space only the space is printable, so most blocks need not be split into words.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decoded(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and none over seven is a character.
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text)) if "&" in text else text
