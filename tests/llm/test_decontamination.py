@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starwright.llm import latent, queries
-from starwright.llm.decontamination import Search, drop_leaks, find_leaks
-from starwright.llm.matching import Item
+from starwright.llm import clues, latent, queries
+from starwright.llm.decontamination import ItemIndex, Search, drop_leaks, find_leaks
+from starwright.llm.matching import Evidence, Item
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     edited,
@@ -102,6 +102,50 @@ def test_recall_on_the_given_tables_against_brute_force(spark, tmp_path):
     assert len(found & planted) >= 0.95 * len(planted)
 
 
+def large_benchmark() -> list[tuple]:
+    return [(n, prose(10_000 + n, 16 + n % 40, 60), f"answer {n}") for n in range(3000)]
+
+
+def test_reworded_items_of_a_large_benchmark_are_all_found(spark):
+    # Made up for the test: items with as many words replaced by ordinary ones as a leak allows.
+    rng, items, docs = random.Random(0), large_benchmark(), []
+    for n, text, answer in items[:300]:
+        words, answered = text.split(), n % 3 == 0
+        for at in rng.sample(range(len(words)), len(words) * (5 if answered else 3) // 10):
+            words[at] = rng.choice(rng.choice(items)[1].split())
+        docs.append((n, buried(" ".join(words + [answer] * answered), n)))
+    found = find_leaks(frame(spark, docs), spark.createDataFrame(items, ITEMS))
+    assert set(bag(found.select("doc_id", "item_id"))) == {(n, n) for n, _ in docs}
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_the_search_equals_a_check_of_every_passage_with_every_item(monkeypatch, seed):
+    def text(longest):
+        return [f"w{rng.randrange(4 + seed)}" for _ in range(rng.randint(0, longest))]
+
+    monkeypatch.setattr(clues, "_HITS_AT_ONCE", 200)
+    rng = random.Random(seed)
+    evidence = rng.choice([Evidence(quotation=99), Evidence(0.5, 0.3, 99, 3)])
+    items, docs = [(text(30), text(2)) for _ in range(20)], [text(150) for _ in range(15)]
+    items = [(words, answer) for words, answer in items if len(words) >= evidence.min_words]
+    expected = []
+    for number, (words, answer) in enumerate(items):
+        item = Item(words, answer or words[-3:])
+        reach = item.size + item.size // 4 + len(item.answer)
+        for row, doc in enumerate(docs):
+            for start in {min(at, max(len(doc) - 16, 0)) for at in range(0, len(doc), 12)}:
+                around = doc[max(start - reach, 0) : start + 16 + reach]
+                if words and (leak := item.leak_in(around, evidence)):
+                    expected.append((row, number, *leak))
+
+    texts, answers = ([" ".join(words) for words in column] for column in zip(*items))
+    table = pa.table({"item_id": range(len(items)), "text": texts, "answer": answers})
+    vectors = np.random.default_rng(seed).standard_normal((latent.N_TERMS + 1, 16), "f4")
+    index = ItemIndex(table, 1 + abs(vectors[:, 0]), vectors, evidence)
+    found = index.leaks(pa.array(map(" ".join, docs)), Search().cosine)
+    assert sorted((row, number, *leak) for row, number, _, *leak in found) == sorted(expected)
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "a question", None)]), (ODD_DOCUMENTS, [])])
 def test_an_empty_table_gives_no_leaks(spark, docs, items):
     assert find_leaks(frame(spark, docs), spark.createDataFrame(items, ITEMS)).isEmpty()
