@@ -9,7 +9,15 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from starwright.llm.arrays import KeyIndex, changes, offsets_of, owners, ranges, sort_with_order
+from starwright.llm.arrays import (
+    KeyIndex,
+    changes,
+    offsets_of,
+    owners,
+    ranges,
+    sliding_windows,
+    sort_with_order,
+)
 from starwright.llm.latent import PASSAGE_WORDS, Passages, terms_of
 from starwright.llm.matching import Evidence
 
@@ -99,6 +107,22 @@ class Rewordings:
         return np.sort(np.concatenate(seen))
 
 
+class Quotations:
+    """Finds every ``length`` words in a row of an item, or all of a shorter one, at any offset."""
+
+    def __init__(self, items: Passages, length: int):
+        numbers, starts, lengths = sliding_windows(items.offsets, max(length, 1), 1)
+        needed = np.ones(len(items.offsets) - 1, np.int64)
+        self._by_length: dict[int, Clues] = {}
+        for size in np.unique(lengths).tolist():
+            keys = _phrases(items.words, size)[starts[lengths == size]]
+            self._by_length[size] = Clues(numbers[lengths == size], keys, needed)
+
+    def near(self, passages: Passages, reach: np.ndarray) -> Pairs:
+        for length, clues in self._by_length.items():
+            yield from clues.near(passages, _phrases(passages.words, length), reach)
+
+
 def _phrases(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` words in a row. Their order is left for ``matching`` to check."""
     sums = np.append(np.uint64(0), np.cumsum(words))

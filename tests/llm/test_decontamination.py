@@ -118,6 +118,23 @@ def test_reworded_items_of_a_large_benchmark_are_all_found(spark):
     assert set(bag(found.select("doc_id", "item_id"))) == {(n, n) for n, _ in docs}
 
 
+def test_quotations_of_a_large_benchmark_are_found_at_every_offset(spark):
+    items = large_benchmark() + [(-size, prose(size, size, 60), None) for size in range(3, 16)]
+    words = {n: text.split() for n, text, _ in items}
+    whole = [(n, words[n]) for n in range(-15, 5) if n in words]
+    parts = [(n, words[n][at : at + 13]) for at, n in enumerate(range(39, 43 * 40, 40))]
+    too_short = [(n, quoted[1:]) for n, quoted in parts]
+    docs, expected = [], set()
+    for at, (n, quoted) in enumerate(whole + parts + too_short):
+        for offset in range(12):
+            key = len(docs)
+            docs.append((key, f"{prose(key + 100, 24 + offset)} {' '.join(quoted)} {prose(1, 30)}"))
+            if at < len(whole + parts):
+                expected.add((key, n))
+    found = find_leaks(frame(spark, docs), spark.createDataFrame(items, ITEMS))
+    assert set(bag(found.select("doc_id", "item_id"))) == expected
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_the_search_equals_a_check_of_every_passage_with_every_item(monkeypatch, seed):
     def text(longest):
@@ -125,9 +142,8 @@ def test_the_search_equals_a_check_of_every_passage_with_every_item(monkeypatch,
 
     monkeypatch.setattr(clues, "_HITS_AT_ONCE", 200)
     rng = random.Random(seed)
-    evidence = rng.choice([Evidence(quotation=99), Evidence(0.5, 0.3, 99, 3)])
+    evidence = rng.choice([Evidence(), Evidence(0.5, 0.3, 99, 3), Evidence(quotation=3)])
     items, docs = [(text(30), text(2)) for _ in range(20)], [text(150) for _ in range(15)]
-    items = [(words, answer) for words, answer in items if len(words) >= evidence.min_words]
     expected = []
     for number, (words, answer) in enumerate(items):
         item = Item(words, answer or words[-3:])
