@@ -26,20 +26,19 @@ BatchWriter = Callable[[DataFrame, Scratch], Iterable[Draft]]
 
 _OWNER = "stream"
 _LAST_BATCH = "last batch"
+# Spark silently skips a file modified longer than this before the newest, as a backfill may be.
+_ANY_AGE = f"{2**63 - 1}ms"
 
 
 @dataclass(frozen=True)
 class Pace:
     """How many landed files make a batch, and how often to look for more.
 
-    Without an ``interval`` such as ``"1 minute"``, a job takes in what has landed and stops. Spark
-    remembers the names of files for ``file_memory``, and skips a file that lands with a
-    modification time further than that behind the newest.
+    Without an ``interval`` such as ``"1 minute"``, a job takes in what has landed and stops.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
-    file_memory: str = "365d"
 
 
 CATCH_UP = Pace()
@@ -56,7 +55,7 @@ def stream_store(spark: SparkSession, output: str | None, name: str) -> Store:
 
 
 def read_stream(spark: SparkSession, location: Location, spec: TableSpec, pace: Pace) -> DataFrame:
-    """Follow an extract under its declared schema as its files land."""
+    """Follow an extract under its declared schema as its files land, however old they are."""
     sources = sources_at(location)
     if isinstance(sources, Mapping):
         raise TableNotFound("a stream needs a folder of stacked extracts, not separate databases")
@@ -71,7 +70,7 @@ def read_stream(spark: SparkSession, location: Location, spec: TableSpec, pace:
     return (
         spark.readStream.schema(spec.schema)
         .option("maxFilesPerTrigger", pace.files_per_batch)
-        .option("maxFileAge", pace.file_memory)
+        .option("maxFileAge", _ANY_AGE)
         .parquet(path)
     )
 

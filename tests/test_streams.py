@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -135,6 +136,20 @@ def test_a_line_loads_when_its_header_arrives_later(spark, odd_rows, odd_locatio
     assert_quarantine_as_in_one_batch(job, spark, landing, odd_location, "fact_orders_quarantine")
 
 
+def test_a_backfill_loads_however_old_its_files_are(spark, odd_rows, odd_location, tmp_path):
+    job = order_lines.stream_fact_orders
+    landing = Landing(tmp_path, odd_rows, ["src_order_details"])
+    landing.land(0)
+    job(spark, landing.location, landing.output)
+    folder = Path(landing.location, "src_order_details.parquet")
+    two_years_back = (folder / "0.parquet").stat().st_mtime - 2 * 365 * 86_400
+    for part, modified in ((1, two_years_back), (2, 1)):
+        landing.land(part)
+        os.utime(folder / f"{part}.parquet", (modified, modified))
+    final = job(spark, landing.location, landing.output)
+    assert_same_rows(final, run_sql(sql_of(job), odd_location))
+
+
 def test_repeats_rewrite_nothing_and_a_changed_fact_only_its_day(spark, tmp_path, monkeypatch):
     def days_after(part, lines):
         name = "src_order_details"
