@@ -34,7 +34,7 @@ TRICKY = [
 
 def brute_force(doc_id, text):
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, length) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -97,3 +97,9 @@ def test_the_fixed_patterns_match_brute_force_and_stay_among_the_spans(spark, tm
     for row in rows:
         fixed = ",".join(span for span in row.spans.split(",") if not span.startswith("password"))
         assert sha256(fixed.encode()).hexdigest() == row.base_sha256
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    docs = [(1, "😀 Token = '0000000000000000' secret=tooshort")]
+    (row,) = queries.secret_spans(spark, write_corpus(tmp_path, docs)).collect()
+    assert row[:5] == (1, 1, 0, 1, sha256(b"assign:2:27,hex:11:27").hexdigest())
