@@ -27,6 +27,7 @@ from starwright.llm.latent import (
     Passages,
     embed,
     inverse_frequencies,
+    passage_terms,
     term_vectors,
     unit_rows,
 )
@@ -57,13 +58,12 @@ class Search:
     """A passage is a candidate from this ``cosine`` on, in a space of ``rank`` dimensions.
 
     Items are searched for in blocks of about ``block_bytes``. The space is fitted to a block and to
-    a random sample of about ``sample_bytes`` of documents; all documents are then searched.
-    Passages under the cosine are looked up by their words, so no setting here can lose a leak.
+    all documents, which are then all searched. Passages under the cosine are looked up by their
+    words, so no setting here can lose a leak.
     """
 
     cosine: float = 0.7
     rank: int = 64
-    sample_bytes: int = 8 << 20
     block_bytes: int = 8 << 20
 
 
@@ -124,15 +124,14 @@ def _leaks(
     item_bytes = items.agg(F.sum(sizes)).first()[0] or 0
     n_blocks = item_bytes // search.block_bytes + 1
 
-    idf, corpus_bytes = inverse_frequencies(texts.select("text"))
-    share = min(1.0, search.sample_bytes / max(corpus_bytes, 1))
+    # Fitting reads the corpus several times, so it is split into words only once for that.
+    corpus = stored(passage_terms(texts), scratch)
+    idf, corpus_bytes = inverse_frequencies(corpus)
     # However large the corpus, it has half as much say in the space as a block of items.
-    weight = item_bytes / n_blocks / max(share * corpus_bytes, 1) / 2
-    sample = texts.where(F.pmod("digest", F.lit(1 << 40)) < share * (1 << 40)).select("text")
-    sample = stored(sample.distinct().withColumn("weight", F.lit(weight)), scratch)
+    corpus = corpus.withColumn("weight", F.lit(item_bytes / n_blocks / max(corpus_bytes, 1) / 2))
 
     def leaks_of(block: DataFrame) -> DataFrame:
-        fitted = sample.unionByName(block.select("text", F.lit(1.0).alias("weight")))
+        fitted = corpus.unionByName(passage_terms(block).withColumn("weight", F.lit(1.0)))
         vectors = term_vectors(fitted, idf, search.rank)
         shared = spark.sparkContext.broadcast((block.toArrow(), idf, vectors))
 

@@ -3,26 +3,31 @@
 Words are hashed into a fixed number of terms, so everything that is collected or broadcast here has
 a fixed size. The SVD is the subspace iteration of Halko, Martinsson and Tropp (2011): tasks
 multiply their own rows of the TF-IDF matrix with a thin basis, and only the sums of those products
-are seen.
+are seen. Every passage of every text takes part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from starwright.llm.arrays import sliding_windows
+from starwright.llm.arrays import changes, owners, sliding_windows
 from starwright.llm.frames import array_sum
-from starwright.llm.texts import bounded_batches, flat_bytes, plain_words
+from starwright.llm.texts import binary_column, bounded_batches, flat_bytes, plain_words
 
 N_TERMS = 1 << 15
 PASSAGE_WORDS = 16
 _BATCH_BYTES = 1 << 20
 _OVERSAMPLING, _POWER_STEPS = 8, 2
+# So many sums stay in the processor's cache while their parts are added.
+_SUMS_AT_ONCE = 1024
+_PARTS_PER_SUM = 4
 
 
 @dataclass(frozen=True)
@@ -64,15 +69,35 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / (np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None] + 1e-12)
 
 
+def passage_terms(texts: DataFrame) -> DataFrame:
+    """Per batch of texts, its ``n_bytes`` and the packed ``terms`` of all its passages.
+
+    That is all that fitting needs of a text, at two bytes a word.
+    """
+
+    def each(batches):
+        for batch in bounded_batches(batches, _BATCH_BYTES):
+            terms = _sorted_terms(batch["text"])[0].ravel()
+            packed = binary_column(terms, np.array([0, len(terms)]))
+            yield pa.record_batch({"terms": packed, "n_bytes": [len(flat_bytes(batch["text"])[0])]})
+
+    return texts.select("text").mapInArrow(each, "terms binary, n_bytes long")
+
+
 def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Each term's IDF over the passages of all documents, then 0 for padding; and their bytes."""
+    """Each term's IDF over the passages of all documents, then 0 for padding; and their bytes.
+
+    ``docs`` holds either ``text`` or what ``passage_terms`` has made of it.
+    """
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        terms = np.sort(Passages.of(batch["text"], PASSAGE_WORDS).terms.T.astype("i4", order="C"))
-        counts = np.bincount(terms[np.diff(terms, prepend=-1) > 0], minlength=N_TERMS + 1)
-        return np.append(counts[:N_TERMS], [len(terms), len(flat_bytes(batch["text"])[0])])
+    def count(batches):
+        for batch in bounded_batches(batches, _BATCH_BYTES, "terms"):
+            terms = _unpacked(batch)[0].astype("i4")
+            counts = np.bincount(terms[np.diff(terms, prepend=-1) > 0], minlength=N_TERMS + 1)
+            yield np.append(counts[:N_TERMS], [len(terms), batch["n_bytes"].to_numpy().sum()])
 
-    totals = _summed(docs, count, np.zeros(N_TERMS + 2, np.int64))
+    passages = passage_terms(docs) if "text" in docs.columns else docs
+    totals = array_sum(passages, count, np.zeros(N_TERMS + 2, np.int64))
     counts, (n_passages, n_bytes) = totals[:N_TERMS], totals[N_TERMS:].tolist()
     weights = np.log1p((n_passages - counts + 0.5) / (counts + 0.5))
     return np.append(weights, 0).astype(np.float32), n_bytes
@@ -82,22 +107,14 @@ def term_vectors(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
     """What each term adds to a passage in the space of the ``rank`` leading singular vectors.
 
     Each direction is divided by its singular value, or the few strongest would decide every cosine.
-    ``texts`` is read once per step. Its ``weight`` says how much each text's passages count.
+    ``texts`` holds either ``text`` or what ``passage_terms`` has made of it, and is read once per
+    step. Its ``weight`` says how much each row's passages count.
     """
     context = texts.sparkSession.sparkContext
     product = np.random.default_rng(0).standard_normal((len(idf), rank + _OVERSAMPLING), "f4")
     for _ in range(_POWER_STEPS):
-        basis = context.broadcast(_thin_svd(product)[0] * idf[:, None])
-
-        def multiply(batch: pa.RecordBatch, basis=basis) -> np.ndarray:
-            passages = Passages.of(batch["text"], PASSAGE_WORDS)
-            scale = batch["weight"].to_numpy()[passages.rows] / _squared_norms(passages.terms, idf)
-            projected = embed(passages.terms, basis.value).T * scale
-            terms = passages.terms.ravel()
-            columns = [np.bincount(terms, np.tile(p, PASSAGE_WORDS), len(idf)) for p in projected]
-            return (np.array(columns, np.float32) * idf).T
-
-        product = _summed(texts, multiply, np.zeros_like(product))
+        basis = context.broadcast((_thin_svd(product)[0] * idf[:, None], idf))
+        product = array_sum(texts, partial(_product, basis), np.zeros_like(product))
         basis.destroy()
     # The product's singular values are the squares of those of the TF-IDF matrix. Adding that of
     # a single passage keeps still fainter directions from being blown up.
@@ -105,8 +122,74 @@ def term_vectors(texts: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
     return np.ascontiguousarray((directions / np.sqrt(squares + 1))[:, :rank] * idf[:, None])
 
 
+def _product(basis: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """``A.T @ A @ basis`` for one task's rows ``A`` of the weighted TF-IDF matrix."""
+    vectors, idf = basis.value
+    total = np.zeros_like(vectors)
+    for terms, weights in _weighted_passages(batches):
+        if len(terms):
+            projected = _sums_of(vectors, terms)
+            projected[:-1] *= (weights / _squared_norms(terms, idf)).astype("f4")[:, None]
+            _add_by_term(total, terms, projected)
+    yield total * idf[:, None]
+
+
+def _weighted_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    for whole in batches:
+        column = "text" if "text" in whole.column_names else "terms"
+        for batch in bounded_batches([whole], _BATCH_BYTES, column):
+            terms, rows = _sorted_terms(batch["text"]) if column == "text" else _unpacked(batch)
+            yield terms, batch["weight"].to_numpy()[rows]
+
+
+def _sorted_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of ascending terms for each passage, and the row that each passage comes from."""
+    passages = Passages.of(texts, PASSAGE_WORDS)
+    return np.sort(passages.terms.T.astype("i4", order="C")).astype(np.uint16), passages.rows
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(batch["terms"])
+    terms = data.view(np.uint16).reshape(-1, PASSAGE_WORDS)
+    return terms, owners(np.diff(offsets) // (PASSAGE_WORDS * terms.itemsize))
+
+
+def _sums_of(vectors: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The sum of the vectors that each row of ``parts`` names, and after those a row of zeros."""
+    sums = np.zeros((len(parts) + 1, vectors.shape[1]), vectors.dtype)
+    for first in range(0, len(parts), _SUMS_AT_ONCE):
+        some = parts[first : first + _SUMS_AT_ONCE]
+        sums[first : first + len(some)] = embed(some.T, vectors)
+    return sums
+
+
+def _add_by_term(total: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each passage's vector to the row of each of its terms. The last vector must be zero.
+
+    A term's vectors are added a few at a time, and so are those sums, until only one is left.
+    """
+    order = np.argsort(terms.ravel(), kind="stable")
+    terms, sources = terms.ravel()[order], order // PASSAGE_WORDS
+    while len(terms):
+        starts = np.flatnonzero(changes(terms))
+        counts = np.diff(starts, append=len(terms))
+        n_sums = -(-counts // _PARTS_PER_SUM)
+        firsts = np.cumsum(n_sums) - n_sums
+        parts = np.full(n_sums.sum() * _PARTS_PER_SUM, len(vectors) - 1)
+        parts[np.arange(len(terms)) + np.repeat(firsts * _PARTS_PER_SUM - starts, counts)] = sources
+        vectors, done = _sums_of(vectors, parts.reshape(-1, _PARTS_PER_SUM)), n_sums == 1
+        total[terms[starts[done]]] += vectors[firsts[done]]
+        sources = np.flatnonzero(np.repeat(~done, n_sums))
+        terms = np.repeat(terms[starts], n_sums)[sources]
+
+
 def _squared_norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return sum((terms == own).sum(axis=0) * idf[own] ** 2 for own in terms)
+    """Of passages with ascending terms. A term's nth occurrence adds 2n - 1 times its square."""
+    norms, odd, previous = np.zeros(len(terms), "f4"), 0, -1
+    for own in terms.T.astype("i4", order="C"):
+        odd, previous = np.where(own == previous, odd + 2, 1), own
+        norms += odd * idf[own] ** 2
+    return norms
 
 
 def _thin_svd(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +198,3 @@ def _thin_svd(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     squares, rotation = (part[..., ::-1] for part in np.linalg.eigh(matrix.T @ matrix))
     values = np.sqrt(np.where(squares > 1e-10 * squares[0], squares, np.inf))
     return (matrix @ (rotation / values)).astype(np.float32), values.astype(np.float32)
-
-
-def _summed(texts: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], zero: np.ndarray):
-    return array_sum(texts, lambda batches: map(part, bounded_batches(batches, _BATCH_BYTES)), zero)

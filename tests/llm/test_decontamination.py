@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starwright.llm import clues, latent, queries
+from starwright.llm import clues, decontamination, latent, queries
 from starwright.llm.decontamination import ItemIndex, Search, drop_leaks, find_leaks
 from starwright.llm.matching import Evidence, Item
 from tests.llm.corpus import (
@@ -165,3 +165,32 @@ def test_the_search_equals_a_check_of_every_passage_with_every_item(monkeypatch,
 @pytest.mark.parametrize("docs, items", [([], [(1, "a question", None)]), (ODD_DOCUMENTS, [])])
 def test_an_empty_table_gives_no_leaks(spark, docs, items):
     assert find_leaks(frame(spark, docs), spark.createDataFrame(items, ITEMS)).isEmpty()
+
+
+@pytest.mark.parametrize("operator", [find_leaks, drop_leaks])
+def test_every_document_of_a_large_corpus_shapes_the_space(spark, monkeypatch, operator):
+    # Made up for the test: 20 MB of padding, and in each document one word that no other has.
+    words, spaces = [f"word{n}" for n in range(40)], []
+    docs = spark.range(len(words), numPartitions=2).selectExpr(
+        "id AS doc_id", "concat('word', id, repeat(' ', 500000)) AS text"
+    )
+
+    def fit(*arguments):
+        spaces.append(latent.term_vectors(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "term_vectors", fit)
+    operator(docs, spark.createDataFrame([(1, prose(1, 200), None)], ITEMS))
+    terms = latent.Passages.of(pa.array(words), 16).terms[0]
+    assert spaces[0][terms].any(axis=1).all()
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 9), min_size=16, max_size=16), min_size=1, max_size=40))
+def test_sums_by_term_and_norms_match_the_dense_matrix(passages):
+    terms, idf = np.sort(passages).astype(np.uint16), np.arange(1, 11, dtype="f4")
+    matrix = (terms[:, :, None] == np.arange(10)).sum(axis=1)
+    basis, total = np.arange(30.0).reshape(10, 3), np.zeros((10, 3))
+    latent._add_by_term(total, terms, latent._sums_of(basis, terms))
+    assert np.array_equal(total, matrix.T @ matrix @ basis)
+    assert np.array_equal(latent._squared_norms(terms, idf), ((matrix * idf) ** 2).sum(axis=1))
