@@ -34,6 +34,7 @@ from starwright.llm.latent import (
 from starwright.llm.matching import Evidence, Item
 from starwright.llm.texts import bounded_batches, plain_words
 from starwright.operators.lookup import lookup
+from starwright.operators.skew import estimated_bytes
 from starwright.sources.scratch import Scratch
 
 _LEAKS = {
@@ -45,6 +46,7 @@ _LEAKS = {
     "answered": "boolean",
 }
 _BATCH_BYTES = 1 << 20
+_FITTED_BYTES_PER_TASK = 32 << 20
 _DOCUMENT_STRIDE, _ITEM_STRIDE = 12, 6
 _COSINES_AT_ONCE = 1 << 19
 _CLOSING_WORDS = 3
@@ -126,6 +128,9 @@ def _leaks(
 
     # Fitting reads the corpus several times, so it is split into words only once for that.
     corpus = stored(passage_terms(texts), scratch)
+    # Every task hands in a whole matrix, so it should have far more than that to read.
+    n_tasks = estimated_bytes(corpus) // _FITTED_BYTES_PER_TASK
+    corpus = corpus.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism))
     idf, corpus_bytes = inverse_frequencies(corpus)
     # However large the corpus, it has half as much say in the space as a block of items.
     corpus = corpus.withColumn("weight", F.lit(item_bytes / n_blocks / max(corpus_bytes, 1) / 2))
