@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.operators.shuffles import spread
 from starwright.operators.skew import KeyProfile, fits_broadcast, is_small, with_pieces
 
 
@@ -17,6 +18,7 @@ def lookup(
     how: str = "left",
     *,
     profile: KeyProfile | DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
@@ -27,6 +29,7 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``profile`` has about the key
     frequencies of ``rows`` and is cheaper to scan; typically it is the table they were read from.
+    ``tasks`` is the number of partitions of the shuffle, should there be one.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -41,14 +44,15 @@ def lookup(
         profile = KeyProfile(rows if profile is None else profile, keys)
     hot = profile.hot_keys(keys)
     if hot is None:
-        return rows.join(table, keys, how)
+        return spread(rows, keys, tasks).join(spread(table, keys, tasks), keys, how)
     # The input partition is the salt. Unlike a hash it splits exact copies, and unlike a random
     # number it is the same when a lost task runs again.
     own_salt = F.spark_partition_id() % F.col("_pieces")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    spread = with_pieces(rows, hot).withColumn("_salt", own_salt)
-    copied = with_pieces(table, hot).withColumn("_salt", every_salt)
-    return spread.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    salted = with_pieces(rows, hot).withColumn("_salt", own_salt).drop("_pieces")
+    copied = with_pieces(table, hot).withColumn("_salt", every_salt).drop("_pieces")
+    keys = [*keys, "_salt"]
+    return spread(salted, keys, tasks).join(spread(copied, keys, tasks), keys, how).drop("_salt")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:

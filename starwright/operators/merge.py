@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starwright.functions import ColumnOrName
 from starwright.operators.constraints import any_null, no_fault
 from starwright.operators.lookup import lookup
-from starwright.operators.skew import hot_keys, is_small, with_pieces
+from starwright.operators.skew import hot_keys, is_small, split_hot
 from starwright.sources.scratch import Scratch
 
 
@@ -202,8 +202,7 @@ def _thin_hot_keys(rows: DataFrame, rule: MergeRule) -> tuple[DataFrame, DataFra
     hot = hot_keys(rows, rule.keys)
     if hot is None:
         return rows, None
-    marked, is_hot = with_pieces(rows, hot), F.col("_pieces") > 1
-    ordinary, crowded = (marked.where(side).drop("_pieces") for side in (~is_hot, is_hot))
+    ordinary, crowded = split_hot(rows, hot)
     if not rule.tiebreak:
         return ordinary.unionByName(crowded.distinct()), None
     firsts = first_per_key(crowded, rule.keys_in_load, rule.tiebreak)

@@ -80,6 +80,12 @@ def with_pieces(rows: DataFrame, hot: DataFrame) -> DataFrame:
     )
 
 
+def split_hot(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not among the ``hot_keys``, and those whose key is."""
+    marked, is_hot = with_pieces(rows, hot), F.col("_pieces") > 1
+    return marked.where(~is_hot).drop("_pieces"), marked.where(is_hot).drop("_pieces")
+
+
 def fits_broadcast(table: DataFrame, keys: Sequence[str] = ()) -> bool:
     """Whether a table with one row per key is within ``spark.sql.autoBroadcastJoinThreshold``.
 

@@ -15,6 +15,7 @@ from starwright.functions.dates import calendar_key
 from starwright.functions.money import gross_total, net_total
 from starwright.operators.constraints import any_null, first_fault
 from starwright.operators.lookup import lookup
+from starwright.operators.shuffles import gather_copies, tasks_for
 from starwright.operators.skew import KeyProfile
 from starwright.options import DEFAULT_OPTIONS, BuildOptions
 from starwright.plans.dimensions import CUSTOMER, PRODUCT, SUPPLIER
@@ -99,8 +100,10 @@ def lines_with_headers(extracts: Extracts, *header: str) -> DataFrame:
 
     The join brings the copies of a line together, so dropping them afterwards needs no shuffle.
     """
-    orders = extracts.distinct(ORDERS, *header)
-    return lookup(raw_lines(extracts), orders, ORDERS.primary_key, "inner")
+    lines, orders = raw_lines(extracts), extracts.table(ORDERS).select(*ORDERS.primary_key, *header)
+    tasks = tasks_for(lines, orders)
+    orders = _without_copies(orders, extracts, tasks)
+    return lookup(lines, orders, ORDERS.primary_key, "inner", tasks=tasks)
 
 
 def fact_staging_join(spark: SparkSession, location: Location) -> DataFrame:
@@ -188,6 +191,12 @@ def _keyed_orders(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     return once.withColumn("has_order", F.lit(True))
 
 
+def _without_copies(orders: DataFrame, extracts: Extracts, tasks: int | None) -> DataFrame:
+    """Each order once, partitioned as a join with the lines in so many ``tasks`` needs them."""
+    gathered = gather_copies(orders, ORDERS.primary_key, tasks, extracts.order_keys)
+    return gathered.dropDuplicates(list(ORDERS.primary_key))
+
+
 def _shippers(extracts: Extracts) -> DataFrame:
     shippers = extracts.distinct(SHIPPERS, "company_name", "phone")
     return shippers.toDF(*_SHIPPER_OF_ORDER, "shipper_company", "shipper_phone")

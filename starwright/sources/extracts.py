@@ -36,9 +36,9 @@ class Extracts:
 
     @cached_property
     def order_keys(self) -> KeyProfile:
-        """How the orders spread over customers and over shippers."""
+        """How the orders spread over customers, shippers and their own ids."""
         orders = self.table(ORDERS).withColumn("customer_code", customer_code())
-        return KeyProfile(orders, ["customer_code"], ["source_db", "ship_via"])
+        return KeyProfile(orders, ["customer_code"], ["source_db", "ship_via"], ORDERS.primary_key)
 
     @cached_property
     def product_keys(self) -> KeyProfile:
