@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.shuffles import spread
+from starwright.operators.shuffles import spread, tasks_for
 from starwright.operators.skew import KeyProfile, fits_broadcast, is_small, with_pieces
 
 
@@ -55,6 +55,42 @@ def lookup(
     return spread(salted, keys, tasks).join(spread(copied, keys, tasks), keys, how).drop("_salt")
 
 
+def lookup_star(
+    facts: DataFrame, tables: Mapping[str, DataFrame], pair: Sequence[str]
+) -> DataFrame:
+    """Left ``lookup`` of ``tables``, each by its own integer key, that moves the facts little.
+
+    The two keys of ``pair`` should occur in far fewer combinations than there are facts. If neither
+    table can be broadcast, the combinations are looked up, and the facts are shuffled once for
+    both. That follows the other shuffles, and broadcasts come last, so few added columns travel.
+    """
+    small = [key for key, table in tables.items() if fits_broadcast(table, [key])]
+    paired = [] if set(pair) & set(small) else list(pair)
+    single = [key for key in tables if key not in (*small, *paired)]
+    # A combination with one null key must still find the other, so nulls become flagged zeros.
+    flags = {f"_no_{key}": key for key in paired}
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        zeros = {key: F.coalesce(key, F.lit(0)) for key in paired}
+        return rows.withColumns({flag: F.isnull(key) for flag, key in flags.items()} | zeros)
+
+    combination = [*paired, *flags]
+    key_sets = [[key] for key in (*single, *paired)] + ([combination] if paired else [])
+    profile, tasks, rows = KeyProfile(flagged(facts), *key_sets), tasks_for(facts), facts
+    for key in single:
+        rows = lookup(rows, tables[key], key, profile=profile, tasks=tasks)
+    if paired:
+        described = facts.select(*paired).distinct()
+        for key in paired:
+            described = lookup(described, tables[key], key, profile=profile)
+        rows = lookup(flagged(rows), flagged(described), combination, profile=profile, tasks=tasks)
+        keys = {key: F.when(~F.col(flag), F.col(key)) for flag, key in flags.items()}
+        rows = rows.withColumns(keys).drop(*flags)
+    for key in small:
+        rows = rows.join(F.broadcast(tables[key]), key, "left")
+    return rows
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cheaply drop most rows of a large table whose key is not among the ``wanted`` ones.
 

@@ -20,9 +20,8 @@ from starwright.audits.counts import count_report
 from starwright.errors import ConstraintViolation, InvalidOptions, OutputInUse, TableNotFound
 from starwright.functions.money import GRAND_TOTAL, sum_amount, sum_units
 from starwright.operators.constraints import enforce
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import lookup, lookup_star
 from starwright.operators.reshape import stack
-from starwright.operators.skew import KeyProfile
 from starwright.options import DEFAULT_OPTIONS, OPTIONS_NOTE, BuildOptions
 from starwright.plans.dimensions import DIMENSIONS, load_dimension, with_hex_picture
 from starwright.plans.facts import load_facts
@@ -45,6 +44,7 @@ from starwright.tables import (
     FACT_ORDERS,
     ORDER_DETAILS,
     ORDERS,
+    PRODUCT_AND_SUPPLIER,
     PRODUCTS,
     SHIPPERS,
     SUPPLIERS,
@@ -284,13 +284,12 @@ def _rebuild(
 
 def _with_members(warehouse: Warehouse, names: Mapping[TableSpec, Mapping[str, str]]) -> DataFrame:
     """The facts, the members that their keys stand for, and the named columns of those."""
-    facts = warehouse.facts
-    profile = KeyProfile(facts, *([dimension.key] for dimension in DIMENSIONS))
+    described = {}
     for dimension in DIMENSIONS:
         shown = (F.col(name).alias(alias) for alias, name in names.get(dimension.spec, {}).items())
         members = dimension.identify(warehouse.table(dimension.spec))
-        members = members.select(dimension.key, dimension.member, *shown)
-        facts = lookup(facts, members, dimension.key, profile=profile)
+        described[dimension.key] = members.select(dimension.key, dimension.member, *shown)
+    facts = lookup_star(warehouse.facts, described, PRODUCT_AND_SUPPLIER)
     ids = (dimension.member for dimension in DIMENSIONS)
     return facts.select(*FACT_ORDERS.columns, *ids, *chain(*names.values()))
 

@@ -217,3 +217,5 @@ FACT_ORDERS = TableSpec(
     partition=lambda: month_partition("order_date_key"),
     sort_by=("order_date_key",),
 )
+# A product has one supplier in each source, so the facts hold few combinations of these.
+PRODUCT_AND_SUPPLIER = ("product_key", "supplier_key")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.audits.readiness import check_fact_merge_keys
 from starwright.operators import shuffles
+from starwright.operators.lookup import lookup_star
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
 
 
@@ -54,3 +55,16 @@ def test_no_task_gathers_all_copies_of_a_hot_row(wide_cluster):
 
 def test_merge_keys_are_checked_in_tasks_sized_by_the_input(small_tasks, odd_location):
     assert_sized_by_input(check_fact_merge_keys, small_tasks, odd_location, 2)
+
+
+def test_a_pair_of_keys_costs_the_facts_one_shuffle_and_keeps_nulls_and_zeros_apart(small_tasks):
+    facts = small_tasks.range(420).selectExpr(
+        "id", "nullif(id % 7, 1) AS a", "nullif(id % 5, 1) AS b", "nullif(id % 6, 1) AS c"
+    )
+    members = small_tasks.range(4).selectExpr("id", "string(id) AS name")
+    tables, expected = {key: members.toDF(key, f"{key}_name") for key in "abc"}, facts
+    for key, table in tables.items():
+        expected = expected.join(table, key, "left")
+    found = lookup_star(facts, tables, ["a", "b"])
+    assert plan_of(found).partition("Range (0, 420")[0].count("Exchange hashpartitioning") == 2
+    assert_same_rows(found.select(expected.columns), expected)
