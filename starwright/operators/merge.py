@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starwright.functions import ColumnOrName
 from starwright.operators.constraints import any_null, no_fault
 from starwright.operators.lookup import lookup
+from starwright.operators.shuffles import in_ranges, tasks_for
 from starwright.operators.skew import hot_keys, is_small, split_hot
 from starwright.sources.scratch import Scratch
 
@@ -30,6 +31,9 @@ class MergeRule:
     Where one load holds a key on different rows, the row with the lowest ``tiebreak`` continues.
     Without a tiebreak, such rows must be copies of each other. Loads whose ``sequence`` starts with
     one of the values in ``first`` apply before all others, in that order.
+
+    A merge ``in_ranges`` shuffles by ranges of the keys instead of by their hash. Where nearby
+    keys have much in common, that shuffle and all later ones and writes compress far better.
     """
 
     keys: tuple[str, ...]
@@ -37,6 +41,7 @@ class MergeRule:
     sequence: tuple[str, ...] = ("source_db",)
     tiebreak: str | None = None
     first: tuple[str, ...] = ()
+    in_ranges: bool = False
 
     @property
     def keys_in_load(self) -> list[str]:
@@ -76,6 +81,8 @@ class Merge:
         }
         # Hot keys are aggregated first, so no window below ever has to hold one.
         contenders, losers = _thin_hot_keys(incoming, rule)
+        if rule.in_ranges and target is None:
+            contenders = in_ranges(contenders, rule.keys, tasks_for(incoming))
         decided = self._decide(self._mark_stored(self._rank(contenders)).withColumns(faults))
         if losers is not None:
             outranked = losers.withColumn("outcome", F.lit("outranked"))

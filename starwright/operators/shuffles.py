@@ -34,6 +34,11 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Like ``spread``, but nearby keys stay together. Finding the bounds reads the rows again."""
+    return rows.repartitionByRange(tasks, *keys) if tasks else rows
+
+
 def gather_copies(
     rows: DataFrame, keys: Sequence[str], tasks: int | None, profile: KeyProfile | None = None
 ) -> DataFrame:

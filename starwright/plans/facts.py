@@ -26,10 +26,12 @@ from starwright.sources.store import Store, partitions_of
 from starwright.sources.warehouse import Warehouse, open_warehouse
 from starwright.tables import FACT_ORDERS
 
+# In this order of keys the lines of an order, which share most of their columns, stay together.
 FACT_MERGE = MergeRule(
-    keys=("customer_key", "product_key", "order_date_key"),
+    keys=("order_date_key", "customer_key", "product_key"),
     update=("order_id",),
     tiebreak="order_id",
+    in_ranges=True,
 )
 
 FACT_ORDER_LINES = replace(

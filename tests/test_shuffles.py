@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starwright.audits.readiness import check_fact_merge_keys
 from starwright.operators import shuffles
 from starwright.operators.lookup import lookup_star
+from starwright.plans.facts import merge_lines
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
 
 
@@ -68,3 +69,23 @@ def test_a_pair_of_keys_costs_the_facts_one_shuffle_and_keeps_nulls_and_zeros_ap
     found = lookup_star(facts, tables, ["a", "b"])
     assert plan_of(found).partition("Range (0, 420")[0].count("Exchange hashpartitioning") == 2
     assert_same_rows(found.select(expected.columns), expected)
+
+
+def checked_lines(session):
+    return session.range(600).selectExpr(
+        "int(id % 5) AS order_date_key",
+        "id % 7 AS customer_key",
+        "id % 4 AS product_key",
+        "string(id % 3) AS source_db",
+        "id AS order_id",
+        "if(id % 11 = 0, 'bad', NULL) AS fault",
+    )
+
+
+def test_facts_are_merged_in_ranges_of_days(small_tasks, monkeypatch):
+    lines = checked_lines(small_tasks)
+    ranged = merge_lines(lines).inserted()
+    assert "Exchange rangepartitioning(order_date_key" in plan_of(ranged)
+    assert len(shuffles_by(ranged, "product_key")) == 1
+    monkeypatch.undo()
+    assert_same_rows(ranged, merge_lines(lines).inserted())
