@@ -81,8 +81,9 @@ class Merge:
         }
         # Hot keys are aggregated first, so no window below ever has to hold one.
         contenders, losers = _thin_hot_keys(incoming, rule)
-        if rule.in_ranges and target is None:
-            contenders = in_ranges(contenders, rule.keys, tasks_for(incoming))
+        if rule.in_ranges:
+            contenders = self._in_ranges(contenders, incoming)
+        self._carried = [name for name in contenders.columns if name == "_standing"]
         decided = self._decide(self._mark_stored(self._rank(contenders)).withColumns(faults))
         if losers is not None:
             outranked = losers.withColumn("outcome", F.lit("outranked"))
@@ -91,7 +92,7 @@ class Merge:
 
     def outcomes(self) -> DataFrame:
         """Each distinct row with its ``outcome``: inserted, matched, refused or outranked."""
-        return self._decisions.select(*self._columns, "outcome")
+        return self._decisions.where(F.isnotnull("outcome")).select(*self._columns, "outcome")
 
     def inserted(self) -> DataFrame:
         """The new rows, with the updates of later loads already applied."""
@@ -100,13 +101,9 @@ class Merge:
 
     def updated_target(self) -> DataFrame:
         """Every target row after the updates, repeats included, and whether it ``changed``."""
-        updates = self._decisions.where("_updates_target").select(*self._rule.keys, "_latest")
-        if self._scratch and not is_small(updates):
-            # Spark cannot tell how few rows the filter leaves. Stored apart, they can be measured.
-            updates = self._scratch.keep(updates)
         current = F.struct(*self._rule.update)
         matched = (
-            lookup(self._target, updates, self._rule.keys)
+            self._target_with_latest()
             .withColumn("_latest", F.coalesce("_latest", current))
             .withColumn("changed", ~current.eqNullSafe(F.col("_latest")))
         )
@@ -117,6 +114,33 @@ class Merge:
         rows = self._decisions.where(F.col("outcome").isin("refused", "outranked"))
         return rows.select(*self._columns, "reason").fillna({"reason": "merge key: repeated"})
 
+    def _in_ranges(self, rows: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Shuffle large input by ranges, and the target with it as ``_standing`` rows.
+
+        The windows then match both, and no join is needed. A target with a hot key is still joined.
+        """
+        keys, target = self._rule.keys, self._target
+        if target is None:
+            return in_ranges(rows, keys, tasks_for(incoming))
+        if not (tasks := tasks_for(incoming, target)) or hot_keys(target, keys) is not None:
+            return rows
+        standing = target.select(*keys, F.struct(*target.drop(*keys).columns).alias("_standing"))
+        return in_ranges(rows.unionByName(standing, allowMissingColumns=True), keys, tasks)
+
+    def _is_standing(self) -> Column:
+        return F.isnotnull("_standing") if self._carried else F.lit(False)
+
+    def _target_with_latest(self) -> DataFrame:
+        keys = self._rule.keys
+        if self._carried:
+            standing = self._decisions.where(self._is_standing())
+            return standing.select(*keys, "_standing.*", "_latest")
+        updates = self._decisions.where("_updates_target").select(*keys, "_latest")
+        if self._scratch and not is_small(updates):
+            # Spark cannot tell how few rows the filter leaves. Stored apart, they can be measured.
+            updates = self._scratch.keep(updates)
+        return lookup(self._target, updates, keys)
+
     def _rank(self, rows: DataFrame) -> DataFrame:
         """Drop copies, and flag the one row that ``_continues`` for each key and load."""
         rule = self._rule
@@ -128,12 +152,15 @@ class Merge:
             return ~reduce(operator.and_, same)
 
         ranked = rows.withColumns({"_continues": starts(rule.sequence), "_new": starts(position)})
-        return ranked.where("_new")
+        return ranked.where(F.col("_new") | self._is_standing())
 
     def _mark_stored(self, rows: DataFrame) -> DataFrame:
         if self._target is None:
             return rows.withColumn("_stored", F.lit(False))
         keys = list(self._rule.keys)
+        if self._carried:
+            standing = F.count("_standing").over(Window.partitionBy(*keys))
+            return rows.withColumn("_stored", standing > 0)
         stored_keys = self._target.select(*keys).distinct().withColumn("_stored", F.lit(True))
         return rows.join(stored_keys, keys, "left").fillna({"_stored": False})
 
@@ -152,13 +179,15 @@ class Merge:
         )
         fault = F.when(F.col("_known"), F.col("_update_fault")).otherwise(F.col("_insert_fault"))
         outcome = (
-            F.when(~continues, "outranked")
+            F.when(self._is_standing(), None)
+            .when(~continues, "outranked")
             .when(fault.isNotNull(), "refused")
             .when(F.col("_known"), "matched")
             .otherwise("inserted")
         )
         verdict = outcome.alias("outcome"), F.when(continues, fault).alias("reason")
-        return in_context.select(*self._columns, *verdict, "_latest", "_updates_target")
+        matching = self._carried or ["_updates_target"]
+        return in_context.select(*self._columns, *verdict, "_latest", *matching)
 
 
 def merge(target: DataFrame, loads: DataFrame, rule: MergeRule) -> DataFrame:

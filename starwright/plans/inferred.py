@@ -18,7 +18,7 @@ from starwright.operators.merge import MergeRule, merge
 from starwright.operators.reshape import stack, union_all
 from starwright.plans.dimensions import CUSTOMER, DIMENSIONS, SUPPLIER, Dimension, load_dimension
 from starwright.plans.facts import load_facts
-from starwright.plans.staging import raw_lines, resolve_lines
+from starwright.plans.staging import LINE_KEY, raw_lines, resolve_lines
 from starwright.schema import BIGINT, BOOLEAN, TEXT, Field, TableSpec
 from starwright.session import run_together
 from starwright.sources.extracts import Extracts, open_extracts
@@ -107,7 +107,7 @@ def fact_inferred_members(
 
 def _waiting_lines(extracts: Extracts, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """The lines that lack nothing but members, with the ids of their customer and supplier."""
-    lines = resolve_lines(raw_lines(extracts), extracts, warehouse).where(
+    lines = resolve_lines(raw_lines(extracts).select(*LINE_KEY), extracts, warehouse).where(
         F.col("reason").isin("product", "supplier", "customer")
         & ~any_null(["order_date_key", "required_date_key"])
     )

@@ -89,3 +89,21 @@ def test_facts_are_merged_in_ranges_of_days(small_tasks, monkeypatch):
     assert len(shuffles_by(ranged, "product_key")) == 1
     monkeypatch.undo()
     assert_same_rows(ranged, merge_lines(lines).inserted())
+
+
+@pytest.mark.parametrize("copies", [1, 900])
+def test_a_target_without_hot_keys_is_merged_without_a_join(small_tasks, monkeypatch, copies):
+    lines = checked_lines(small_tasks)
+    target = small_tasks.range(-copies, 300).select(F.greatest("id", F.lit(0)).alias("id"))
+    target = target.selectExpr(
+        "nullif(id, 3) AS order_id",
+        "nullif(id % 6, 5) AS product_key",
+        "id % 11 AS customer_key",
+        "int(id % 5) AS order_date_key",
+    )
+    together = merge_lines(lines, target=target)
+    assert ("Join" in plan_of(together.updated_target())) == (copies > 1)
+    monkeypatch.undo()
+    joined = merge_lines(lines, target=target)
+    for part in ("updated_target", "inserted", "outcomes", "set_aside"):
+        assert_same_rows(getattr(together, part)(), getattr(joined, part)())
