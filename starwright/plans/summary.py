@@ -20,6 +20,7 @@ from starwright.functions.dates import (
     month_partition,
 )
 from starwright.functions.money import sum_amount, sum_units
+from starwright.operators.shuffles import even_tasks, spread
 from starwright.plans.facts import load_facts
 from starwright.plans.maintenance import reload_period
 from starwright.schema import TableSpec
@@ -38,6 +39,18 @@ _SUMMARISED = "summarised folders"
 _EDGES = {UNDATED, key_of(FIRST_DAY) // 100, key_of(LAST_DAY) // 100}
 
 
+def summarise(facts: DataFrame) -> DataFrame:
+    """The rows, buyers, units and revenue of each month and product."""
+    facts = facts.withColumn("order_month", key_month("order_date_key"))
+    # Left to itself, Spark shuffles all figures once by buyer and once more by group.
+    return spread(facts, _GROUP, even_tasks(facts, _GROUP)).groupBy(*_GROUP).agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("customer_key").alias("buyers"),
+        sum_units("quantity").alias("total_quantity"),
+        sum_amount("total_price").alias("revenue"),
+    )
+
+
 def refresh_summary(store: Store) -> DataFrame:
     """Bring the summary up to date with the facts in ``store``, and return it as read back."""
     now = {str(month): folders for month, folders in store.folders(FACT_ORDERS.name).items()}
@@ -46,13 +59,7 @@ def refresh_summary(store: Store) -> DataFrame:
     if months & _EDGES:
         months |= _EDGES
     if months or SALES_SUMMARY not in store.tables:
-        facts = store.read(FACT_ORDERS.name, months)
-        rows = facts.groupBy(key_month("order_date_key").alias("order_month"), "product_key").agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("customer_key").alias("buyers"),
-            sum_units("quantity").alias("total_quantity"),
-            sum_amount("total_price").alias("revenue"),
-        )
+        rows = summarise(store.read(FACT_ORDERS.name, months))
         first_key = F.col("order_month") * 100 + 1
         spec = TableSpec.like(SALES_SUMMARY, rows, partition=lambda: month_partition(first_key))
         store.publish([store.write(spec, rows, replacing=months)], {_SUMMARISED: now})
@@ -82,8 +89,9 @@ def sales_summary_refresh(
     final = refresh_summary(store)
 
     # Inside a struct, nulls match.
-    group, figures = F.struct(*_GROUP).alias("group"), F.struct(*final.drop(*_GROUP).columns)
-    first = first.select(group, figures.alias("first"))
-    compared = final.select("*", group).join(first, "group", "left")
+    figures = F.struct(*final.drop(*_GROUP).columns)
+    first = first.select(*_GROUP, figures).toDF(*(f"first_{name}" for name in _GROUP), "first")
+    same_group = [F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in _GROUP]
+    compared = final.join(first, same_group, "left")
     status = F.when(F.isnull("first"), "new").when(F.col("first") == figures, "same")
     return compared.select(*final.columns, status.otherwise("changed").alias("status"))

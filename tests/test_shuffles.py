@@ -11,6 +11,7 @@ from starwright.audits.readiness import check_fact_merge_keys
 from starwright.operators import shuffles
 from starwright.operators.lookup import lookup_star
 from starwright.plans.facts import merge_lines
+from starwright.plans.summary import summarise
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
 
 
@@ -107,3 +108,17 @@ def test_a_target_without_hot_keys_is_merged_without_a_join(small_tasks, monkeyp
     joined = merge_lines(lines, target=target)
     for part in ("updated_target", "inserted", "outcomes", "set_aside"):
         assert_same_rows(getattr(together, part)(), getattr(joined, part)())
+
+
+def test_a_summary_shuffles_the_facts_once(small_tasks, monkeypatch):
+    facts = checked_lines(small_tasks).selectExpr(
+        "20240101 + 100 * order_date_key AS order_date_key",
+        "product_key",
+        "customer_key",
+        "int(order_id) AS quantity",
+        "decimal(order_id) AS total_price",
+    )
+    summary = summarise(facts)
+    assert len(shuffles_by(summary, "product_key")) == 1
+    monkeypatch.undo()
+    assert_same_rows(summary, summarise(facts))
