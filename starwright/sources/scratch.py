@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import NoSharedFolder
 
+PARQUET_OPTIONS = {"compression": "zstd"}
+
 
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A path nobody has used yet, inside the folder that ``spark.checkpoint.dir`` names.
@@ -43,7 +45,7 @@ class Scratch:
         Besides cutting the lineage, this gives later steps column pruning and a measured size.
         """
         path = f"{self._location}/{uuid4().hex}"
-        rows.write.options(**options).parquet(path)
+        rows.write.options(**PARQUET_OPTIONS | options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

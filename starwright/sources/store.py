@@ -29,7 +29,7 @@ from starwright.errors import ConcurrentWrite, TableNotFound
 from starwright.operators.conform import bind_by_name
 from starwright.schema import TableSpec
 from starwright.sources.folder import Folder
-from starwright.sources.scratch import fresh_location
+from starwright.sources.scratch import PARQUET_OPTIONS, fresh_location
 from starwright.sources.views import update_views
 
 _PUBLISHED = "_published"
@@ -125,7 +125,7 @@ class Store:
         folder = f"{spec.name}/{uuid4().hex}"
         rows = bind_by_name(rows, spec)
         if spec.partition is None:
-            rows.write.parquet(self._folder.path(folder))
+            rows.write.options(**PARQUET_OPTIONS).parquet(self._folder.path(folder))
             folders = (folder,)
         else:
             # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
@@ -133,7 +133,8 @@ class Store:
                 rows.withColumn(_PARTITION, spec.partition())
                 .hint("rebalance", _WRITE_BUCKETS, _PARTITION)
                 .sortWithinPartitions(_PARTITION, *spec.sort_by)
-                .write.partitionBy(_PARTITION)
+                .write.options(**PARQUET_OPTIONS)
+                .partitionBy(_PARTITION)
                 .parquet(self._folder.path(folder))
             )
             names = self._folder.names_in(folder)

@@ -12,6 +12,9 @@ from starwright.operators import shuffles
 from starwright.operators.lookup import lookup_star
 from starwright.plans.facts import merge_lines
 from starwright.plans.summary import summarise
+from starwright.schema import TableSpec
+from starwright.sources.scratch import Scratch
+from starwright.sources.store import Store
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
 
 
@@ -122,3 +125,10 @@ def test_a_summary_shuffles_the_facts_once(small_tasks, monkeypatch):
     assert len(shuffles_by(summary, "product_key")) == 1
     monkeypatch.undo()
     assert_same_rows(summary, summarise(facts))
+
+
+def test_intermediate_and_published_tables_are_compressed_with_zstd(spark):
+    rows = spark.range(10)
+    specs = [TableSpec.like("rows", rows, partition=by) for by in (None, lambda: F.col("id") % 2)]
+    for table in (Scratch(spark).keep(rows), *(Store(spark).replace(spec, rows) for spec in specs)):
+        assert {path.split(".")[-2] for path in table.inputFiles()} == {"zstd"}
