@@ -162,10 +162,12 @@ def date_role_lookup(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def _look_up(lines: DataFrame, extracts: Extracts, dimensions: Warehouse) -> DataFrame:
-    products, orders = _keyed_products(extracts, dimensions), _keyed_orders(extracts, dimensions)
+    tasks = tasks_for(lines, extracts.table(ORDERS))
+    products = _keyed_products(extracts, dimensions)
+    orders = _keyed_orders(extracts, dimensions, tasks)
     profile = KeyProfile(lines, PRODUCTS.primary_key, ORDERS.primary_key)
     with_product = lookup(lines, products, PRODUCTS.primary_key, profile=profile)
-    return lookup(with_product, orders, ORDERS.primary_key, profile=profile)
+    return lookup(with_product, orders, ORDERS.primary_key, profile=profile, tasks=tasks)
 
 
 def _keyed_products(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
@@ -178,7 +180,7 @@ def _keyed_products(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     return once.withColumn("has_product", F.lit(True))
 
 
-def _keyed_orders(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
+def _keyed_orders(extracts: Extracts, dimensions: Warehouse, tasks: int | None) -> DataFrame:
     """Each source's orders with their customer key and date keys."""
     raw = with_date_keys(CUSTOMER.identify(extracts.table(ORDERS)), dimensions.options).select(
         *ORDERS.primary_key, "customer_code", "ship_via", *DATE_KEYS
@@ -187,7 +189,7 @@ def _keyed_orders(extracts: Extracts, dimensions: Warehouse) -> DataFrame:
     keyed = lookup(raw, CUSTOMER.keys_in(dimensions), "customer_code", profile=extracts.order_keys)
     keyed = lookup(keyed, shippers, _SHIPPER_OF_ORDER, profile=extracts.order_keys)
     # Dropping copies last leaves the orders partitioned as the join with the lines needs them.
-    once = keyed.drop("customer_code").dropDuplicates(list(ORDERS.primary_key))
+    once = _without_copies(keyed.drop("customer_code"), extracts, tasks)
     return once.withColumn("has_order", F.lit(True))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starwright.audits.readiness import check_fact_merge_keys
 from starwright.operators import shuffles
 from starwright.operators.lookup import lookup_star
+from starwright.plans import staging
 from starwright.plans.facts import merge_lines
 from starwright.plans.summary import summarise
 from starwright.schema import TableSpec
@@ -132,3 +133,7 @@ def test_intermediate_and_published_tables_are_compressed_with_zstd(spark):
     specs = [TableSpec.like("rows", rows, partition=by) for by in (None, lambda: F.col("id") % 2)]
     for table in (Scratch(spark).keep(rows), *(Store(spark).replace(spec, rows) for spec in specs)):
         assert {path.split(".")[-2] for path in table.inputFiles()} == {"zstd"}
+
+
+def test_lines_are_staged_in_tasks_sized_by_the_input(small_tasks, odd_location):
+    assert_sized_by_input(staging.fact_staging_join, small_tasks, odd_location, 2)
