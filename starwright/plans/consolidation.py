@@ -12,6 +12,7 @@ from starwright.operators.components import connected_components
 from starwright.operators.keys import rank_within
 from starwright.operators.lookup import lookup
 from starwright.operators.reshape import union_all
+from starwright.operators.shuffles import even_tasks, spread
 from starwright.plans.dimensions import CUSTOMER
 from starwright.plans.staging import MEASURES
 from starwright.schema import TableSpec
@@ -66,17 +67,13 @@ def order_consolidation(
     """
     extracts, store = open_extracts(spark, location), Store(spark, output)
     with Scratch(spark) as scratch:
-        masters = scratch.keep(_masters(extracts, scratch))
-        lines = lookup(extracts.distinct(ORDER_DETAILS), masters, _ORDER)
-        # Lines without a header stay apart under their own order.
-        sale = (F.coalesce(master, own) for master, own in zip(_MASTER, _ORDER))
-        place = F.row_number().over(Window.partitionBy(*sale, "product_id").orderBy(*_ORDER))
-        reason = F.when(F.isnull("master_source"), "order").when(place > 1, "surplus")
-        lines = scratch.keep(lines.withColumn("reason", reason))
-        own_master = masters.where(F.struct(*_ORDER) == F.struct(*_MASTER))
+        headers = scratch.keep(_masters(extracts, scratch))
+        masters = headers.select(*_ORDER, *_MASTER)
+        lines = scratch.keep(_placed_lines(extracts, masters))
+        own_master = headers.where(F.struct(*_ORDER) == F.struct(*_MASTER))
         tables = {
             "order_masters": masters,
-            "master_orders": extracts.distinct(ORDERS).join(own_master, _ORDER, "semi"),
+            "master_orders": own_master.drop(*_MASTER),
             "master_lines": lines.where(F.isnull("reason")).drop("reason"),
             "master_lines_quarantine": lines.where(F.isnotnull("reason")),
         }
@@ -85,12 +82,30 @@ def order_consolidation(
     return _report(store)
 
 
+def _lines_by_order(extracts: Extracts) -> DataFrame:
+    """The distinct lines. Unless an order is hot, their one shuffle also serves steps by order."""
+    lines = extracts.table(ORDER_DETAILS)
+    gathered = spread(lines, _ORDER, even_tasks(lines, _ORDER))
+    return gathered.dropDuplicates(list(ORDER_DETAILS.primary_key))
+
+
+def _placed_lines(extracts: Extracts, masters: DataFrame) -> DataFrame:
+    """Each distinct line with its master, and the ``reason`` why it does not count, if any."""
+    delivered = extracts.table(ORDER_DETAILS)
+    lines = lookup(_lines_by_order(extracts), masters, _ORDER, profile=delivered)
+    # Lines without a header stay apart under their own order.
+    sale = (F.coalesce(master, own) for master, own in zip(_MASTER, _ORDER))
+    place = F.row_number().over(Window.partitionBy(*sale, "product_id").orderBy(*_ORDER))
+    reason = F.when(F.isnull("master_source"), "order").when(place > 1, "surplus")
+    return lines.withColumn("reason", reason)
+
+
 def _look_alikes(extracts: Extracts, scratch: Scratch) -> DataFrame:
     """Each order once for every ``later_source`` in which, or from which, it may be renumbered."""
     # Hashes stand in for the sets, so that no order's lines are gathered in one row.
     line = F.struct("product_id", *MEASURES).cast("string")
     contents = (
-        extracts.distinct(ORDER_DETAILS)
+        _lines_by_order(extracts)
         .groupBy(*_ORDER)
         .agg(
             F.count("*").alias("line_count"),
@@ -126,9 +141,7 @@ def _masters(extracts: Extracts, scratch: Scratch) -> DataFrame:
     edges = twins.where(F.col("node") != F.col("parent")).union(pairs)
     parents = connected_components(edges, scratch).select("node.*", "parent.*")
     masters = extracts.distinct(ORDERS).join(parents.toDF(*_ORDER, *_MASTER), _ORDER, "left")
-    return masters.select(
-        *_ORDER, *(F.coalesce(master, own).alias(master) for master, own in zip(_MASTER, _ORDER))
-    )
+    return masters.withColumns({name: F.coalesce(name, own) for name, own in zip(_MASTER, _ORDER)})
 
 
 def _report(store: Store) -> DataFrame:

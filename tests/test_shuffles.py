@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from starwright.audits.readiness import check_fact_merge_keys
 from starwright.operators import shuffles
 from starwright.operators.lookup import lookup_star
-from starwright.plans import staging
+from starwright.plans import consolidation, staging
 from starwright.plans.facts import merge_lines
 from starwright.plans.summary import summarise
 from starwright.schema import TableSpec
+from starwright.sources.extracts import open_extracts
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
@@ -137,3 +138,19 @@ def test_intermediate_and_published_tables_are_compressed_with_zstd(spark):
 
 def test_lines_are_staged_in_tasks_sized_by_the_input(small_tasks, odd_location):
     assert_sized_by_input(staging.fact_staging_join, small_tasks, odd_location, 2)
+
+
+def test_lines_lose_their_copies_and_find_their_masters_in_one_shuffle(
+    small_tasks, odd_location, monkeypatch
+):
+    extracts = open_extracts(small_tasks, odd_location)
+    masters = small_tasks.range(1000).selectExpr(
+        "chr(97 + id % 2) AS source_db",
+        "id DIV 2 AS order_id",
+        "'a' AS master_source",
+        "id DIV 4 AS master_order_id",
+    )
+    placed = consolidation._placed_lines(extracts, masters)
+    assert plan_of(placed).partition("FileScan")[0].count("Exchange hashpartitioning") == 2
+    monkeypatch.undo()
+    assert_same_rows(placed, consolidation._placed_lines(extracts, masters))
