@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.functions.dates import calendar_day, is_calendar_key
-from starwright.operators.lookup import lookup
+from starwright.operators.lookup import lookup, lookup_star
 from starwright.schema import TableSpec
 from starwright.sources.locations import Location
 from starwright.sources.store import Store
 from starwright.sources.warehouse import Warehouse, open_warehouse
+from starwright.tables import PRODUCT_AND_SUPPLIER
 
 
 def dated_facts(warehouse: Warehouse) -> DataFrame:
@@ -31,14 +32,12 @@ def with_category(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def flatten_star(warehouse: Warehouse) -> DataFrame:
     """Every fact with the names behind its keys and the days behind its three date keys."""
-    facts = warehouse.facts
     described = {
         "product_key": warehouse.products.select("product_key", "product_name", "category_name"),
         "customer_key": _company(warehouse.customers, "customer"),
         "supplier_key": _company(warehouse.suppliers, "supplier"),
     }
-    for key, attributes in described.items():
-        facts = lookup(facts, attributes, key, profile=warehouse.facts)
+    facts = lookup_star(warehouse.facts, described, PRODUCT_AND_SUPPLIER)
     roles, calendar = ("order", "required", "shipped"), warehouse.options.calendar_days
     return facts.select(
         "order_id",

@@ -13,10 +13,12 @@ from starwright.operators.lookup import lookup_star
 from starwright.plans import consolidation, staging
 from starwright.plans.facts import merge_lines
 from starwright.plans.summary import summarise
+from starwright.reports.star import flatten_star, star_flat_export
 from starwright.schema import TableSpec
 from starwright.sources.extracts import open_extracts
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
+from starwright.sources.warehouse import open_warehouse
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
 
 
@@ -154,3 +156,9 @@ def test_lines_lose_their_copies_and_find_their_masters_in_one_shuffle(
     assert plan_of(placed).partition("FileScan")[0].count("Exchange hashpartitioning") == 2
     monkeypatch.undo()
     assert_same_rows(placed, consolidation._placed_lines(extracts, masters))
+
+
+def test_the_flat_export_shuffles_the_facts_twice(small_tasks, odd_location):
+    flat = flatten_star(open_warehouse(small_tasks, odd_location))
+    assert plan_of(flat).partition("FileScan")[0].count("Exchange hashpartitioning") == 2
+    assert_same_rows(flat, run_sql(sql_of(star_flat_export), odd_location))
