@@ -15,6 +15,7 @@ from starwright.operators.constraints import domain_faults, first_fault
 from starwright.operators.incremental import append_unseen, upsert
 from starwright.operators.lookup import narrow_to
 from starwright.operators.merge import first_per_key
+from starwright.operators.shuffles import even_tasks, in_ranges
 from starwright.operators.skew import estimated_bytes
 from starwright.options import BuildOptions
 from starwright.plans.dimensions import DIMENSIONS
@@ -171,6 +172,8 @@ def _combine_facts(facts: DataFrame, options: BuildOptions) -> DataFrame:
     precedence = F.struct(last_load, F.bitwise_not("order_id"))
     latest = F.max_by(F.struct("last_source", "order_id"), precedence).alias("latest")
     origin = F.struct(first_load, "first_order_id")
+    # Few rows share a triple, and plain rows in ranges are far smaller than partial aggregates.
+    facts = in_ranges(facts, FACT_MERGE.keys, even_tasks(facts, FACT_MERGE.keys))
     first = first_per_key(facts, FACT_MERGE.keys, origin, latest)
     return first.withColumns({name: F.col("latest")[name] for name in ("last_source", "order_id")})
 

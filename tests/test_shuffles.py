@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starwright.audits.readiness import check_fact_merge_keys
 from starwright.operators import shuffles
 from starwright.operators.lookup import lookup_star
+from starwright.options import DEFAULT_OPTIONS
 from starwright.plans import consolidation, staging
 from starwright.plans.facts import merge_lines
 from starwright.plans.summary import summarise
@@ -19,6 +20,7 @@ from starwright.sources.extracts import open_extracts
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from starwright.sources.warehouse import open_warehouse
+from starwright.streaming import order_lines
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
 
 
@@ -162,3 +164,13 @@ def test_the_flat_export_shuffles_the_facts_twice(small_tasks, odd_location):
     flat = flatten_star(open_warehouse(small_tasks, odd_location))
     assert plan_of(flat).partition("FileScan")[0].count("Exchange hashpartitioning") == 2
     assert_same_rows(flat, run_sql(sql_of(star_flat_export), odd_location))
+
+
+def test_streamed_facts_are_combined_in_ranges_of_days(small_tasks, monkeypatch):
+    facts = checked_lines(small_tasks).selectExpr(
+        "*", "source_db AS first_source", "source_db AS last_source", "order_id AS first_order_id"
+    )
+    combined = order_lines._combine_facts(facts, DEFAULT_OPTIONS).drop("latest")
+    assert re.findall(r"Exchange (\w+)", plan_of(combined)) == ["rangepartitioning"]
+    monkeypatch.undo()
+    assert_same_rows(combined, order_lines._combine_facts(facts, DEFAULT_OPTIONS).drop("latest"))
