@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starwright.functions import money
 from starwright.functions.dates import date_key, month_partition, month_start
 from starwright.operators.incremental import append_unseen
+from starwright.operators.shuffles import gather_copies, tasks_for
 from starwright.plans.staging import LINE_KEY, MEASURES
 from starwright.sources.extracts import open_extracts
 from starwright.sources.locations import Location
@@ -44,7 +45,8 @@ def union_distinct(spark: SparkSession, location: Location) -> DataFrame:
 
     A line on which the databases disagree appears once for each version.
     """
-    lines = open_extracts(spark, location).table(ORDER_DETAILS)
+    delivered = open_extracts(spark, location).table(ORDER_DETAILS)
+    lines = gather_copies(delivered, ["order_id", "product_id"], tasks_for(delivered))
     return lines.groupBy("order_id", "product_id", *MEASURES).agg(
         F.count_distinct("source_db").alias("sources")
     )

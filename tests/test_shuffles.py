@@ -13,6 +13,7 @@ from starwright.operators.lookup import lookup_star
 from starwright.options import DEFAULT_OPTIONS
 from starwright.plans import consolidation, staging
 from starwright.plans.facts import merge_lines
+from starwright.plans.lines import union_distinct
 from starwright.plans.summary import summarise
 from starwright.reports.star import flatten_star, star_flat_export
 from starwright.schema import TableSpec
@@ -174,3 +175,7 @@ def test_streamed_facts_are_combined_in_ranges_of_days(small_tasks, monkeypatch)
     assert re.findall(r"Exchange (\w+)", plan_of(combined)) == ["rangepartitioning"]
     monkeypatch.undo()
     assert_same_rows(combined, order_lines._combine_facts(facts, DEFAULT_OPTIONS).drop("latest"))
+
+
+def test_sources_are_combined_in_one_shuffle_sized_by_the_input(small_tasks, odd_location):
+    assert_sized_by_input(union_distinct, small_tasks, odd_location, 1)
