@@ -179,3 +179,7 @@ def test_streamed_facts_are_combined_in_ranges_of_days(small_tasks, monkeypatch)
 
 def test_sources_are_combined_in_one_shuffle_sized_by_the_input(small_tasks, odd_location):
     assert_sized_by_input(union_distinct, small_tasks, odd_location, 1)
+
+
+def test_headers_are_flattened_in_tasks_sized_by_the_input(small_tasks, odd_location):
+    assert_sized_by_input(staging.order_line_join, small_tasks, odd_location, 2)
