@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from starwright.operators.conform import bind_by_name
 from starwright.operators.lookup import narrow_to
+from starwright.operators.shuffles import gather_copies, tasks_for
 from starwright.schema import TableSpec
 from starwright.sources.scratch import Scratch
 from starwright.sources.store import Draft, Store, partitions_of
@@ -20,9 +21,10 @@ def append_unseen(store: Store, spec: TableSpec, batch: DataFrame) -> Draft:
     however long ago the first one came.
     """
     batch, key = bind_by_name(batch, spec), list(spec.primary_key)
-    new = batch.dropDuplicates(key)
-    if spec.name in store.tables:
-        new = new.join(_stored_near(store, spec, batch), key, "anti")
+    stored = [_stored_near(store, spec, batch).select(*key)] if spec.name in store.tables else []
+    new = gather_copies(batch, key, tasks_for(batch, *stored)).dropDuplicates(key)
+    if stored:
+        new = new.join(stored[0], key, "anti")
     return store.write(spec, new, replacing=())
 
 

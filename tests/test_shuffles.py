@@ -13,7 +13,7 @@ from starwright.operators.lookup import lookup_star
 from starwright.options import DEFAULT_OPTIONS
 from starwright.plans import consolidation, staging
 from starwright.plans.facts import merge_lines
-from starwright.plans.lines import union_distinct
+from starwright.plans.lines import LINE_ARCHIVE, append_order_lines, union_distinct
 from starwright.plans.summary import summarise
 from starwright.reports.star import flatten_star, star_flat_export
 from starwright.schema import TableSpec
@@ -22,6 +22,7 @@ from starwright.sources.scratch import Scratch
 from starwright.sources.store import Store
 from starwright.sources.warehouse import open_warehouse
 from starwright.streaming import order_lines
+from starwright.tables import ORDER_DETAILS
 from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
 
 
@@ -183,3 +184,19 @@ def test_sources_are_combined_in_one_shuffle_sized_by_the_input(small_tasks, odd
 
 def test_headers_are_flattened_in_tasks_sized_by_the_input(small_tasks, odd_location):
     assert_sized_by_input(staging.order_line_join, small_tasks, odd_location, 2)
+
+
+def test_appends_drop_copies_in_tasks_sized_by_the_input(small_tasks, odd_location):
+    sizes = []
+
+    class Watched(Store):
+        def write(self, spec, rows, replacing=None):
+            sizes.extend(shuffles_by(rows, "order_id"))
+            return super().write(spec, rows, replacing)
+
+    store = Watched(small_tasks)
+    lines = open_extracts(small_tasks, odd_location).table(ORDER_DETAILS)
+    for extract in (lines.where("order_id % 2 = 0"), lines):
+        append_order_lines(store, extract)
+    assert min(sizes) > 2
+    assert_same_rows(store.read(LINE_ARCHIVE.name), lines.distinct())
