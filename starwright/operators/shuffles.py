@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwright.operators.skew import KeyProfile, estimated_bytes, hot_keys, split_hot
 
@@ -18,6 +19,9 @@ _LEAST_TASK_BYTES = 512 << 10
 _MOST_TASKS = 1 << 17
 # Spark's estimate is beyond this for a source that does not know its size.
 _UNKNOWN_BYTES = 1 << 55
+# Cut into more files, a full input split gives files that cost more to open than to read.
+_FILES_PER_TASK = 32
+_STEPS_WITHOUT_SHUFFLE = ("LogicalRelation", "Filter", "Project", "Union")
 
 
 def tasks_for(*tables: DataFrame) -> int | None:
@@ -56,3 +60,29 @@ def even_tasks(rows: DataFrame, keys: Sequence[str]) -> int | None:
     """``tasks_for`` the rows, unless a key is so hot that it must shrink before any shuffle."""
     tasks = tasks_for(rows)
     return tasks if tasks and hot_keys(rows, keys) is None else None
+
+
+def straight_from_files(rows: DataFrame) -> bool:
+    """Whether rows stay in the tasks that read them from files, so that a second read is cheap."""
+
+    def stays(step) -> bool:
+        if step.nodeName() == "Join":
+            return "broadcast" in step.hint().rightHint().toString() and stays(step.left())
+        children = step.children()
+        inputs = (children.apply(i) for i in range(children.size()))
+        return step.nodeName() in _STEPS_WITHOUT_SHUFFLE and all(map(stays, inputs))
+
+    return stays(rows._jdf.queryExecution().optimizedPlan())
+
+
+def worth_gathering(rows: DataFrame, partition: str) -> bool:
+    """Whether to shuffle rows before writing them into a folder for each ``partition``.
+
+    Large input that comes straight from files is spared that, unless a scan of this one column
+    shows that its tasks would each write to very many folders.
+    """
+    if not tasks_for(rows) or not straight_from_files(rows):
+        return True
+    files = rows.select(F.spark_partition_id().alias("_task"), partition).distinct()
+    allowed = F.count_distinct(partition) + _FILES_PER_TASK * F.count_distinct("_task")
+    return files.agg(F.count("*") > allowed).first()[0]

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from starwright.errors import ConcurrentWrite, TableNotFound
 from starwright.operators.conform import bind_by_name
+from starwright.operators.shuffles import worth_gathering
 from starwright.schema import TableSpec
 from starwright.sources.folder import Folder
 from starwright.sources.scratch import PARQUET_OPTIONS, fresh_location
@@ -122,17 +123,23 @@ class Store:
         By default they will replace the table. With ``replacing`` they replace only those
         partitions and are added to the others, so an empty collection appends.
         """
+        return self._write(spec, rows, replacing, compacting=False)
+
+    def _write(
+        self, spec: TableSpec, rows: DataFrame, replacing: Collection[int] | None, compacting: bool
+    ) -> Draft:
         folder = f"{spec.name}/{uuid4().hex}"
         rows = bind_by_name(rows, spec)
         if spec.partition is None:
             rows.write.options(**PARQUET_OPTIONS).parquet(self._folder.path(folder))
             folders = (folder,)
         else:
-            # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
+            rows = rows.withColumn(_PARTITION, spec.partition())
+            if compacting or worth_gathering(rows, _PARTITION):
+                # This gathers each partition into few files, yet splits a large one over tasks.
+                rows = rows.hint("rebalance", _WRITE_BUCKETS, _PARTITION)
             (
-                rows.withColumn(_PARTITION, spec.partition())
-                .hint("rebalance", _WRITE_BUCKETS, _PARTITION)
-                .sortWithinPartitions(_PARTITION, *spec.sort_by)
+                rows.sortWithinPartitions(_PARTITION, *spec.sort_by)
                 .write.options(**PARQUET_OPTIONS)
                 .partitionBy(_PARTITION)
                 .parquet(self._folder.path(folder))
@@ -183,7 +190,7 @@ class Store:
         if not small:
             return
         rows = self.spark.read.schema(spec.schema).parquet(*map(self._folder.path, small))
-        merged = self.write(spec, rows).folders
+        merged = self._write(spec, rows, None, compacting=True).folders
         with self._lock:
             table = self._tables[spec.name]
             folders = [*(folder for folder in table["folders"] if folder not in small), *merged]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starwright.audits.readiness import check_fact_merge_keys
@@ -12,6 +13,7 @@ from starwright.operators import shuffles
 from starwright.operators.lookup import lookup_star
 from starwright.options import DEFAULT_OPTIONS
 from starwright.plans import consolidation, staging
+from starwright.plans.catalog import warehouse_catalog
 from starwright.plans.facts import merge_lines
 from starwright.plans.lines import LINE_ARCHIVE, append_order_lines, union_distinct
 from starwright.plans.summary import summarise
@@ -200,3 +202,46 @@ def test_appends_drop_copies_in_tasks_sized_by_the_input(small_tasks, odd_locati
         append_order_lines(store, extract)
     assert min(sizes) > 2
     assert_same_rows(store.read(LINE_ARCHIVE.name), lines.distinct())
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The rows of every Parquet write, by its path."""
+    seen, write = {}, DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
+def gathered(writes, table: str) -> list[bool]:
+    """For each write of a table, whether its rows were shuffled by their partition."""
+    return ["REBALANCE" in plan_of(rows) for path, rows in writes.items() if f"/{table}/" in path]
+
+
+def test_copied_and_merged_facts_are_written_without_a_shuffle(small_tasks, odd_location, writes):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    report = warehouse_catalog(small_tasks, odd_location)
+    assert gathered(writes, "fact_orders") == [False, False]
+    assert_same_rows(report, run_sql(sql_of(warehouse_catalog), odd_location))
+
+
+@pytest.mark.parametrize("partition, scattered", [("id DIV 100", False), ("id % 50", True)])
+def test_stored_rows_are_gathered_only_if_scattered(small_tasks, writes, partition, scattered):
+    rows = Scratch(small_tasks).keep(small_tasks.range(5000, numPartitions=4))
+    small_tasks.conf.set("spark.sql.files.minPartitionNum", "4")
+    spec = TableSpec.like("rows", rows, partition=lambda: F.expr(partition))
+    table = Store(small_tasks).replace(spec, rows)
+    assert gathered(writes, "rows") == [scattered] and len(table.inputFiles()) < 54
+    assert_same_rows(table, rows)
+
+
+def test_compacting_gathers_the_files_of_each_partition(small_tasks):
+    rows, store = small_tasks.range(100), Store(small_tasks)
+    spec = TableSpec.like("rows", rows, partition=lambda: F.col("id") % 2)
+    store.publish([store.write(spec, rows, ()) for _ in range(9)])
+    store.compact(spec)
+    assert len(store.read("rows").inputFiles()) == 10 and store.read("rows").count() == 900
