@@ -16,7 +16,7 @@ from starwright.functions.money import gross_total, net_total
 from starwright.operators.constraints import any_null, first_fault
 from starwright.operators.lookup import lookup
 from starwright.operators.shuffles import gather_copies, tasks_for
-from starwright.operators.skew import KeyProfile
+from starwright.operators.skew import KeyProfile, fits_broadcast
 from starwright.options import DEFAULT_OPTIONS, BuildOptions
 from starwright.plans.dimensions import CUSTOMER, PRODUCT, SUPPLIER
 from starwright.sources.extracts import Extracts, open_extracts
@@ -98,12 +98,19 @@ def with_date_keys(orders: DataFrame, options: BuildOptions = DEFAULT_OPTIONS) -
 def lines_with_headers(extracts: Extracts, *header: str) -> DataFrame:
     """The delivered lines whose source has their order, with the named columns of that order.
 
-    The join brings the copies of a line together, so dropping them afterwards needs no shuffle.
+    The copies of a line end up together in tasks sized by the input, so dropping them afterwards
+    needs no shuffle. Those of a very frequent line may be gone already.
     """
     lines, orders = raw_lines(extracts), extracts.table(ORDERS).select(*ORDERS.primary_key, *header)
     tasks = tasks_for(lines, orders)
     orders = _without_copies(orders, extracts, tasks)
-    return lookup(lines, orders, ORDERS.primary_key, "inner", tasks=tasks)
+    key = ORDERS.primary_key
+    profile = KeyProfile(lines, key, LINE_KEY)
+    joined = lookup(lines, orders, key, "inner", profile=profile, tasks=tasks)
+    if tasks and (fits_broadcast(orders, key) or profile.hot_keys(key) is not None):
+        # Unlike a plain shuffled join, a broadcast or salted one leaves the copies apart.
+        return gather_copies(joined, LINE_KEY, tasks, profile)
+    return joined
 
 
 def fact_staging_join(spark: SparkSession, location: Location) -> DataFrame:

@@ -25,7 +25,7 @@ from starwright.sources.store import Store
 from starwright.sources.warehouse import open_warehouse
 from starwright.streaming import order_lines
 from starwright.tables import ORDER_DETAILS
-from tests.support import assert_same_rows, largest_partition, run_sql, sql_of
+from tests.support import assert_same_rows, largest_partition, run_sql, sql_of, write_tables
 
 
 @pytest.fixture
@@ -245,3 +245,25 @@ def test_compacting_gathers_the_files_of_each_partition(small_tasks):
     store.publish([store.write(spec, rows, ()) for _ in range(9)])
     store.compact(spec)
     assert len(store.read("rows").inputFiles()) == 10 and store.read("rows").count() == 900
+
+
+@pytest.mark.parametrize(
+    "threshold, products",
+    [("10m", 3000), ("-1", 3000), ("-1", 1)],
+    ids=["broadcast orders", "hot order", "hot line"],
+)
+def test_flattened_lines_lose_their_copies_in_sized_tasks_after_any_join(
+    small_tasks, odd_rows, tmp_path, threshold, products
+):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shipper = odd_rows["src_shippers"][0]
+    order = {"source_db": shipper["source_db"], "order_id": 10**9}
+    added = {
+        "src_orders": [order | {"ship_via": shipper["shipper_id"]}],
+        "src_order_details": [order | {"product_id": n % products} for n in range(3000)],
+    }
+    tables = odd_rows | {name: odd_rows[name] + rows for name, rows in added.items()}
+    location = write_tables(tmp_path, tables)
+    flat = staging.order_line_join(small_tasks, location)
+    assert shuffles_by(flat, "product_id")[0] >= 12
+    assert_same_rows(flat, run_sql(sql_of(staging.order_line_join), location))
