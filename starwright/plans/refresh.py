@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators.reshape import stack, union_all
+from starwright.operators.shuffles import straight_from_files
 from starwright.options import OPTIONS_NOTE
 from starwright.plans.dimensions import load_dimensions
 from starwright.plans.facts import load_facts
@@ -46,8 +47,9 @@ def warehouse_refresh(
         written = _write_all(loads, standing, store)
         dimensions = standing.with_drafts(each.table for each in written)
         merged = load_facts(extracts, dimensions, scratch, standing)
-        # The table and the log both need the updated facts, whose join is to run only once.
-        merged = replace(merged, stored=scratch.keep(merged.stored))
+        if not straight_from_files(merged.stored):
+            # The table and the log both need the updated facts, whose shuffle is to run only once.
+            merged = replace(merged, stored=scratch.keep(merged.stored))
         changes = {EXPORT_NAMES[load.spec]: _changes(load) for load in (*loads, merged)}
         changes = stack(changes, "table_name")
         facts, log = run_together(

@@ -16,6 +16,7 @@ from starwright.plans import consolidation, staging
 from starwright.plans.catalog import warehouse_catalog
 from starwright.plans.facts import merge_lines
 from starwright.plans.lines import LINE_ARCHIVE, append_order_lines, union_distinct
+from starwright.plans.refresh import warehouse_refresh
 from starwright.plans.summary import summarise
 from starwright.reports.star import flatten_star, star_flat_export
 from starwright.schema import TableSpec
@@ -267,3 +268,9 @@ def test_flattened_lines_lose_their_copies_in_sized_tasks_after_any_join(
     flat = staging.order_line_join(small_tasks, location)
     assert shuffles_by(flat, "product_id")[0] >= 12
     assert_same_rows(flat, run_sql(sql_of(staging.order_line_join), location))
+
+
+def test_a_refresh_makes_no_extra_copy_of_the_updated_facts(small_tasks, odd_location, writes):
+    report = warehouse_refresh(small_tasks, odd_location)
+    assert not any({"changed", "order_id"} <= set(rows.columns) for rows in writes.values())
+    assert_same_rows(report, run_sql(sql_of(warehouse_refresh), odd_location))
