@@ -60,7 +60,8 @@ class Merge:
     The two faults name the rule that a row breaks as an insert or as an update and are null for a
     good row; a row good enough to insert must be good enough to update. A refused insert leaves
     its key open for a later load. ``incoming`` is scanned for hot keys first, so it should be cheap
-    to read. With a ``scratch`` folder the decisions are computed once for all of the results.
+    to read. With a ``scratch`` folder the decisions are computed once for the inserted, updated and
+    set-aside rows, and only what those need is stored; ``outcomes`` computes them anew.
     """
 
     def __init__(
@@ -88,15 +89,20 @@ class Merge:
         if losers is not None:
             outranked = losers.withColumn("outcome", F.lit("outranked"))
             decided = decided.unionByName(outranked, allowMissingColumns=True)
-        self._decisions = scratch.keep(decided) if scratch else decided
+        self._decisions = self._all_decisions = decided
+        if scratch:
+            for_target = self._is_standing() if self._carried else F.col("_updates_target")
+            needed = for_target | (F.col("outcome") != "matched")
+            self._decisions = scratch.keep(decided.where(needed))
 
     def outcomes(self) -> DataFrame:
         """Each distinct row with its ``outcome``: inserted, matched, refused or outranked."""
-        return self._decisions.where(F.isnotnull("outcome")).select(*self._columns, "outcome")
+        return self._all_decisions.where(F.isnotnull("outcome")).select(*self._columns, "outcome")
 
     def inserted(self) -> DataFrame:
         """The new rows, with the updates of later loads already applied."""
         new = self._decisions.where(F.col("outcome") == "inserted")
+        new = new.withColumn("_latest", F.coalesce("_latest", F.struct(*self._rule.update)))
         return _overwrite(new, self._rule).select(*self._columns)
 
     def updated_target(self) -> DataFrame:
@@ -170,11 +176,14 @@ class Merge:
         may_insert = F.when(continues & F.isnull("_insert_fault"), load)
         may_update = F.when(continues & F.isnull("_update_fault"), load)
         inserted_earlier = F.coalesce(F.min(may_insert).over(same_key) < load, F.lit(False))
+        is_last = F.max(may_update).over(same_key) == may_update
+        latest = F.max_by(F.struct(*self._rule.update), may_update).over(same_key)
         in_context = rows.withColumns(
             {
                 "_known": stored | inserted_earlier,
-                "_latest": F.max_by(F.struct(*self._rule.update), may_update).over(same_key),
-                "_updates_target": stored & (F.max(may_update).over(same_key) == may_update),
+                # A new row that no later load updates need not repeat its own values.
+                "_latest": F.when(stored | ~is_last, latest),
+                "_updates_target": stored & is_last,
             }
         )
         fault = F.when(F.col("_known"), F.col("_update_fault")).otherwise(F.col("_insert_fault"))

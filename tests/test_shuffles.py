@@ -14,7 +14,7 @@ from starwright.operators.lookup import lookup_star
 from starwright.options import DEFAULT_OPTIONS
 from starwright.plans import consolidation, staging
 from starwright.plans.catalog import warehouse_catalog
-from starwright.plans.facts import merge_lines
+from starwright.plans.facts import fact_orders_upsert, merge_lines
 from starwright.plans.lines import LINE_ARCHIVE, append_order_lines, union_distinct
 from starwright.plans.refresh import warehouse_refresh
 from starwright.plans.summary import summarise
@@ -274,3 +274,17 @@ def test_a_refresh_makes_no_extra_copy_of_the_updated_facts(small_tasks, odd_loc
     report = warehouse_refresh(small_tasks, odd_location)
     assert not any({"changed", "order_id"} <= set(rows.columns) for rows in writes.values())
     assert_same_rows(report, run_sql(sql_of(warehouse_refresh), odd_location))
+
+
+def test_an_upsert_stores_only_the_decisions_that_it_needs(small_tasks, odd_location, writes):
+    small_tasks.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    lines = checked_lines(small_tasks)
+    target = lines.where("order_id < 50").drop("source_db", "fault")
+    kept, plain = merge_lines(lines, Scratch(small_tasks), target), merge_lines(lines, None, target)
+    decisions = small_tasks.read.parquet(*writes)
+    assert decisions.where("outcome = 'matched' OR _latest.order_id = order_id").isEmpty()
+    for part in ("updated_target", "inserted", "outcomes", "set_aside"):
+        assert_same_rows(getattr(kept, part)(), getattr(plain, part)())
+    merged = fact_orders_upsert(small_tasks, odd_location)
+    assert gathered(writes, "fact_orders") == [False]
+    assert_same_rows(merged, run_sql(sql_of(fact_orders_upsert), odd_location))
